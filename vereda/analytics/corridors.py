@@ -7,6 +7,7 @@ from vereda.clean import stock
 from vereda.functions.numbers import WIDE_INTEGER, magnitude, percent, percent_change
 from vereda.functions.text import trimmed
 from vereda.operators.dedup import keep_first
+from vereda.operators.frames import highest, where_computed
 from vereda.operators.numbering import number_within
 from vereda.operators.page_rank import page_rank
 from vereda.storage.scratch import stage
@@ -68,7 +69,7 @@ def growth(lines: DataFrame) -> DataFrame:
 
 def centrality(lines: DataFrame, damping: float) -> DataFrame:
     """The PageRank ``score`` and ``inbound`` stock of every place on a corridor in use in the latest year."""
-    latest = _as_first_stated(lines.where(F.col("year") == lines.agg(F.max("year")).first()[0]))
+    latest = _as_first_stated(where_computed(lines, F.col("year") == highest(lines, "year")))
     in_use = latest.where((F.col("stock") > 0) & (F.col("origin") != F.col("destination")))
     edges = stage(in_use.select("origin", "destination", "stock"))
     inbound = edges.groupBy(F.col("destination").alias("place")).agg(F.sum("stock").alias("inbound"))

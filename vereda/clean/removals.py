@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.clean import incidents, stock, survey
-from vereda.operators.frames import row_counts, union_all, union_tagged
+from vereda.operators.frames import row_counts, union_all, union_tagged, where_computed
 from vereda.operators.joins import flag_found
 
 REASONS = ("incomplete", "out_of_range", "repeated")
@@ -25,7 +25,7 @@ def removed_rows(lines: DataFrame, answers: DataFrame, reports: DataFrame) -> di
 
     surplus = (F.col("delivered") - F.col("is_first").cast("int")).alias("copies")
     return {
-        "stock": raw_lines.select("raw.*", stock.flaw().alias("reason"), one).where(F.col("reason").isNotNull()),
+        "stock": where_computed(raw_lines, stock.flaw().isNotNull()).select("raw.*", reason(stock.flaw()), one),
         "survey": answers.join(first_answers, "answer_id", "anti").select("*", reason(survey.flaw()), one),
         "incidents": flag_found(deliveries, first_reports, "is_first")
         .select(*reports.columns, reason(incidents.flaw()), surplus)

@@ -12,7 +12,7 @@ from vereda.extract import files, responses
 from vereda.functions.numbers import WIDE_INTEGER, magnitude, rounded_percent
 from vereda.functions.text import code_key, trimmed
 from vereda.operators.dedup import keep_first
-from vereda.operators.frames import union_tagged
+from vereda.operators.frames import union_tagged, where_computed
 from vereda.sources.tables import Tables
 from vereda.storage.scratch import stage
 from vereda.vocabulary import FIRST_YEAR, HOME_COUNTRY
@@ -39,7 +39,7 @@ def conformed(net_migration: DataFrame, indicator: DataFrame, population: DataFr
         at_home.select(no_code, "origin", "year", "total", source_order("line_id")),
     ]
     named = {name: rows.toDF("iso", "country", "year", "value", "source_order") for name, rows in zip(SOURCES, sources)}
-    usable = union_tagged(named, "source").where((F.col("year") >= FIRST_YEAR) & F.col("value").isNotNull())
+    usable = where_computed(union_tagged(named, "source"), (F.col("year") >= FIRST_YEAR) & F.col("value").isNotNull())
     return usable.select(
         "source",
         code_key("iso").alias("iso"),

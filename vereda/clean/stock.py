@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.functions.numbers import to_grouped_number, to_year
+from vereda.operators.frames import where_computed
 from vereda.vocabulary import FIRST_YEAR
 
 
@@ -21,4 +22,4 @@ def flaw() -> Column:
 
 def kept(typed_lines: DataFrame) -> DataFrame:
     """The complete lines of the years studied. Repeats and restatements stay."""
-    return typed_lines.where(flaw().isNull())
+    return where_computed(typed_lines, flaw().isNull())

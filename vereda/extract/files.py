@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vereda.functions.numbers import to_grouped_number, to_nearest_whole, to_number, to_whole, to_year
 from vereda.functions.survey import SURVEY_CODES, survey_labels
+from vereda.operators.frames import where_computed
 from vereda.sources.deliveries import Feed, field_at, file_state
 from vereda.vocabulary import INDICATOR_YEARS, NET_MIGRATION_SERIES
 
@@ -95,7 +96,7 @@ def wide_indicator(files: DataFrame, series: str = NET_MIGRATION_SERIES) -> Data
     """One series of the files that have a column per year, as a row per country and year."""
     records = INDICATOR.records(files, year_columns=_year_columns)
     cells = records.select("*", F.inline(F.when(F.col("series") == series, F.col("year_columns"))))
-    return cells.select(
+    figures = cells.select(
         "file_id",
         (F.col("place") + 1).alias("column_no"),
         "record_no",
@@ -103,7 +104,8 @@ def wide_indicator(files: DataFrame, series: str = NET_MIGRATION_SERIES) -> Data
         "iso",
         "year",
         to_nearest_whole(field_at(F.col("place"))).alias("net_migration"),
-    ).where(F.col("net_migration").isNotNull())
+    )
+    return where_computed(figures, F.col("net_migration").isNotNull())
 
 
 def survey(files: DataFrame) -> DataFrame:
@@ -119,5 +121,5 @@ def unusable_files(files: DataFrame, feed: Feed, series: str = NET_MIGRATION_SER
     if feed is INDICATOR:
         has_series = F.col("text").rlike(rf'[,\n"]{re.escape(series)}(?:[,\r\n"]|\z)')
         reason = F.when((reason == "ok") & ~has_series, "missing_series").otherwise(reason)
-    # A filter on the reason would be pushed below the decoding and repeat it for every header sought.
-    return feed.documents(files).select("file_id", "path", F.explode(F.array_remove(F.array(reason), "ok")).alias("reason"))
+    states = feed.documents(files).select("file_id", "path", reason.alias("reason"))
+    return where_computed(states, F.col("reason") != "ok")

@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -30,6 +30,15 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were costly to compute, such as numbers parsed from text.
+
+    Spark moves an ordinary filter below the projection, and then parses each value again for every
+    mention of it. A generator that yields one row or none stays where it is.
+    """
+    return rows.select("*", F.explode(F.when(condition, F.array(F.lit(0)))).alias("_kept")).drop("_kept")
+
+
 def row_counts(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """One row per named frame with its ``row_count``."""
     return union_tagged({name: frame.agg(F.count("*").alias("row_count")) for name, frame in frames.items()}, tag)

@@ -166,14 +166,17 @@ def _survey(state: Increments, raw: Mapping[str, DataFrame]) -> tuple[DataFrame,
     return unseen.select(*PROFILE), survey_load(unseen, state.warehouse, *last_ids)
 
 
-def _risks(state: Increments, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _new_risks(state: Increments, raw: Mapping[str, DataFrame]) -> DataFrame:
     derived = incidents.derived_risks(incidents.tidy(outputs.incident_reports(raw)))
     as_stored = derived.withColumn("stored_as", F.substring("description", 1, dimensions.STORED_RISK_LENGTH))
     known = state.warehouse["risks"].select(F.col("description").alias("stored_as"))
     unknown = keep_first(as_stored, ["stored_as"], "first_report_id").join(known, "stored_as", "anti")
-    risks = dimensions.new_risks(unknown, state.last_id("risks"))
-    allocated = links.risk_links(links.linkable(risks), links.line_up(state.warehouse["migrations"]), state.last_id("migration_risk"))
-    return {"risks": risks.drop("cause"), "migration_risk": links.risk_rows(allocated)}
+    return dimensions.new_risks(unknown, state.last_id("risks"))
+
+
+def _new_links(state: Increments, risks: DataFrame, new_migrations: DataFrame) -> DataFrame:
+    lineup = links.line_up(state.warehouse["migrations"].unionByName(new_migrations))
+    return links.risk_rows(links.risk_links(links.linkable(risks), lineup, state.last_id("migration_risk")))
 
 
 def merge_deliveries(state: Increments) -> bool:
@@ -187,12 +190,22 @@ def merge_deliveries(state: Increments) -> bool:
         lambda: _new_countries(state, raw),
         lambda: stage(_latest_figures(state, raw)),
         lambda: _survey(state, raw),
-        lambda: _risks(state, raw),
+        lambda: _new_risks(state, raw),
     )
     with_countries = state.warehouse.replacing(countries=state.warehouse["countries"].unionByName(countries))
-    added, restated = _statistic_changes(state, figures, with_countries)
+    (added, restated), risk_links = together(
+        state.spark,
+        lambda: _statistic_changes(state, figures, with_countries),
+        lambda: _new_links(state, risks, survey.migrations),
+    )
 
-    new_rows = {"countries": countries, "global_statistics": added.select(*restated.columns), **survey.tables, **risks}
+    new_rows = {
+        "countries": countries,
+        "risks": risks.drop("cause"),
+        "global_statistics": added.select(*restated.columns),
+        **survey.tables,
+        "migration_risk": risk_links,
+    }
     changes = [*inserts(new_rows), survey.status_updates, BulkChange("global_statistics", "Update", restated)]
     ledger = ["figure", "total_migrants", "source_order", "id"]
     state.publish(

@@ -117,13 +117,15 @@ def stored_violations(tables: Tables) -> DataFrame:
     """The breaches in the six-table layout, under the table and column names of that layout."""
     warehouse = Warehouse.stored(tables.spark, tables.folder)
 
-    def in_catalog(name: str) -> DataFrame:
-        stored_name = relabel("column_name", dict(zip(TABLES[name].columns, PACKED[name].columns)))
-        return Constraints.of(warehouse, name).violations().withColumn("column_name", stored_name)
+    def under_stored_names(constraints: Constraints, names: dict[str, str]) -> DataFrame:
+        return constraints.violations().withColumn("column_name", relabel("column_name", names))
 
     packed = {
-        "catalog_entries": union_all(map(in_catalog, CATALOG_TABLES.values())),
-        "migration_links": Constraints.of_stored_links(tables).violations(),
+        "catalog_entries": union_all(
+            under_stored_names(Constraints.of(warehouse, name), dict(zip(TABLES[name].columns, PACKED[name].columns)))
+            for name in CATALOG_TABLES.values()
+        ),
+        "migration_links": under_stored_names(Constraints.of_stored_links(tables), {"typed_entry": "entry_id"}),
     }
     plain = all_violations(warehouse, ["countries", "migrants", "migrations", "global_statistics"])
     return plain.unionByName(union_tagged(packed, "table_name"))
