@@ -209,6 +209,7 @@ class Maker:
                 (number, pick([2013, 2015, 2016, 2019, 2024]), pick(countries), pick(totals), pick(shares), pick(sources))
                 for number in self.ids(110)
             ],
+            "change_calls": self.with_copies([self.call(number) for number in self.ids(1900)]),
         }
 
 

@@ -6,6 +6,8 @@ each other ``deletions``: the key of a row and the call it was ``deleted_by``, i
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +45,9 @@ def held_by_rows(children: DataFrame, column: str, deletions: DataFrame | None =
     return with_deletion(children, deletions).select(column, "deleted_by", forever).toDF("held", "free_after", "free_before")
 
 
-def held_by_inserts(verdicts: DataFrame, column: str) -> DataFrame:
-    """Holds on parent rows by inserted children, each from its call on."""
-    return with_outcome(verdicts, "inserted").select(column, "call_id").toDF("held", "free_before")
+def held_by_calls(calls: DataFrame, column: str) -> DataFrame:
+    """Holds on parent rows by the calls that give them a child, each from its call on."""
+    return calls.select(column, "call_id").toDF("held", "free_before")
 
 
 def settle_deletes(rows: DataFrame, key: str, batch: DataFrame, holds: Sequence[DataFrame]) -> DataFrame:
@@ -73,23 +75,34 @@ def judge_deletes(batch: DataFrame, deletions: DataFrame) -> DataFrame:
     return found.select(*batch.columns, outcome.otherwise("referenced").alias("outcome"), "holds")
 
 
+def _with_stored_clash(checked: DataFrame, batch: DataFrame, lives: DataFrame, key: dict[str, Column]) -> DataFrame:
+    """Make ``duplicate`` the fault of sound calls whose unique key a stored row still holds."""
+    parts = {f"part_{name}": part for name, part in key.items()}
+    until = F.max(F.coalesce("deleted_by", F.lit(AFTER_ALL_CALLS))).alias("taken_until")
+    taken = lives.withColumns(parts).groupBy(*parts).agg(until)
+    # Only the keys that the batch asks for go on to the lookup's own shuffle.
+    asked = taken.join(batch.withColumns(parts).select(*parts).distinct(), list(parts), "semi")
+    fault = F.coalesce("fault", F.when(F.col("call_id") <= F.col("taken_until"), "duplicate"))
+    return lookup(checked.withColumns(parts), asked, *parts).withColumn("fault", fault).select(*checked.columns)
+
+
+def _as_one_value(key: dict[str, Column]) -> Column:
+    """A unique key as a single value, which is null if any part is."""
+    parts = list(key.values())
+    return parts[0] if len(parts) == 1 else F.when(reduce(and_, map(F.isnotnull, parts)), F.struct(*parts))
+
+
 def judge_inserts(constraints: Constraints, batch: DataFrame, deletions: DataFrame | None = None) -> DataFrame:
     """Outcomes ``bad_<column>``, ``duplicate`` or ``inserted``. A deletion frees a row's unique keys for later calls."""
     checked = constraints.with_fault(batch)
-    keys = {f"key_{column}": key for column, key in constraints.unique_keys().items()}
-    if not keys:
+    claims = {}
+    for key in constraints.unique_keys():
+        checked = _with_stored_clash(checked, batch, with_deletion(constraints.rows, deletions), key)
+        claims[f"claim_{len(claims)}"] = _as_one_value(key)
+    if not claims:
         return checked.select(*batch.columns, F.coalesce("fault", F.lit("inserted")).alias("outcome"))
-
-    checked = checked.withColumns(keys)
-    for name, key in keys.items():
-        until = F.max(F.coalesce("deleted_by", F.lit(AFTER_ALL_CALLS))).alias("taken_until")
-        taken = with_deletion(constraints.rows, deletions).groupBy(key.alias(name)).agg(until)
-        # Only the keys that the batch asks for go on to the lookup's own shuffle.
-        taken = taken.join(batch.select(key.alias(name)).distinct(), name, "semi")
-        clash = F.when(F.col("call_id") <= F.col("taken_until"), "duplicate")
-        checked = lookup(checked, taken, name).withColumn("fault", F.coalesce("fault", clash)).drop("taken_until")
     checked = stage(checked)
-    winners = first_come(checked.where(F.col("fault").isNull()), "call_id", list(keys))
+    winners = first_come(checked.where(F.col("fault").isNull()).withColumns(claims), "call_id", list(claims))
     outcome = F.coalesce("fault", F.when(F.col("wins"), "inserted").otherwise("duplicate"))
     return flag_found(checked, winners, "wins").select(*batch.columns, outcome.alias("outcome"))
 

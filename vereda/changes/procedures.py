@@ -56,12 +56,12 @@ def insert_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> Applied:
 def update_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> Applied:
     """Set the batch's columns in the rows it names by key. At most one may be unique, and only on its own."""
     constraints = Constraints.of(warehouse, name)
-    touched = [key for key in constraints.table.unique if set(key) & set(batch.columns)]
-    if sum(map(len, touched)) > 1:
-        raise ValueError(f"a batch cannot update the unique keys {touched} of {name}")
+    touched = [part for key in constraints.unique_keys() if key.keys() & set(batch.columns) for part in key.values()]
+    if len(touched) > 1:
+        raise ValueError(f"the batch sets more of the unique keys of {name} than one key of one column")
     verdicts = judging.judge_updates(constraints, _with_defaults(batch))
     if touched:
-        claim = {"scope": F.lit(name), "member": F.col(TABLES[name].key), "name": constraints.unique_keys()[touched[0][0]]}
+        claim = {"scope": F.lit(name), "member": F.col(TABLES[name].key), "name": touched[0]}
         verdicts = stage(verdicts)
         renames = judging.with_outcome(verdicts, "updated").withColumns(claim)
         verdicts = judging.refuse_taken_names(verdicts, constraints.rows.withColumns(claim), renames)

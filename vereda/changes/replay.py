@@ -1,12 +1,11 @@
 """Replay calls on migrants, migrations and links together, without stepping through them.
 
 Calls can name only rows that were stored at the start, and nothing deletes a link. Influence thus
-runs one way, and four steps settle it all:
+runs one way, and three steps settle it all:
 
-1. links are judged as if their migrations stayed;
-2. a migration is deleted unless a stored link, or one inserted before, holds it;
-3. new migrations are judged as if their migrants stayed, given the slots that step 2 frees;
-4. a migrant is deleted once its stored migrations are gone, unless a new one came first.
+1. a migration is deleted unless a stored link, or one asked for before, holds it;
+2. new migrations are judged as if their migrants stayed, given the slots that step 1 frees;
+3. a migrant is deleted once its stored migrations are gone, unless a new one came first.
 
 An insert whose parent turns out to be deleted before it is then refused. That frees nothing for
 another call, since every rival for its unique key names the same parent.
@@ -15,10 +14,12 @@ another call, since every rival for its unique key names the same parent.
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vereda.changes import judging
 from vereda.changes.applying import TableChanges
 from vereda.changes.calls import batch_of
+from vereda.concurrency import together
 from vereda.operators.frames import union_all, union_tagged
 from vereda.sources.tables import Tables
 from vereda.warehouse.constraints import Constraints, with_typed_entry
@@ -29,13 +30,24 @@ def constraints_of(tables: Tables, name: str) -> Constraints:
     return Constraints.of(Warehouse.stored(tables.spark, tables.folder), name)
 
 
+def _link_calls(tables: Tables) -> DataFrame:
+    batches = {kind: batch_of(tables, f"create_migration_{kind}") for kind in LINK_TABLES}
+    return with_typed_entry(union_tagged(batches, "kind"))
+
+
 def link_changes(tables: Tables) -> TableChanges:
     """The calls that insert links of either kind."""
-    batch = union_tagged({kind: batch_of(tables, f"create_migration_{kind}") for kind in LINK_TABLES}, "kind")
-    verdicts = judging.judge_inserts(Constraints.of_stored_links(tables), with_typed_entry(batch))
+    verdicts = judging.judge_inserts(Constraints.of_stored_links(tables), _link_calls(tables))
     return TableChanges("migration_links", tables["migration_links"], inserts=verdicts.drop("typed_entry"))
 
 
+def _held_by_link_calls(tables: Tables) -> DataFrame:
+    """A call with a sound entry either inserts its link or repeats one, so either way its migration is held."""
+    calls = _link_calls(tables).withColumnRenamed("migration_id", "target")
+    sound = Constraints.of_stored_links(tables).with_fault(calls).where(F.col("fault").isNull())
+    return judging.held_by_calls(sound, "target")
+
+
 def migration_changes(tables: Tables, *further_holds: DataFrame) -> tuple[TableChanges, DataFrame]:
     """The calls that create, update and delete migrations, and the deletions among them."""
     constraints = constraints_of(tables, "migrations")
@@ -52,30 +64,35 @@ def migration_changes(tables: Tables, *further_holds: DataFrame) -> tuple[TableC
     return changes, deletions
 
 
-def replay(tables: Tables) -> list[TableChanges]:
-    """The changes to migrants, migrations and links when all their calls act on one another."""
-    links = link_changes(tables)
-    migrations, migration_deletions = migration_changes(tables, judging.held_by_inserts(links.inserts, "migration_id"))
-
+def _migrant_changes(tables: Tables, *holds: DataFrame) -> tuple[TableChanges, DataFrame]:
     constraints = constraints_of(tables, "migrants")
     deletes = batch_of(tables, "delete_migrant")
-    holds = [
-        judging.held_by_rows(migrations.rows, "migrant_id", migration_deletions),
-        judging.held_by_inserts(migrations.inserts, "migrant_id"),
-    ]
-    migrant_deletions = judging.settle_deletes(constraints.rows, "migrant_id", deletes, holds)
-    migrants = TableChanges(
+    deletions = judging.settle_deletes(constraints.rows, "migrant_id", deletes, holds)
+    changes = TableChanges(
         "migrants",
         constraints.rows,
         inserts=judging.judge_inserts(constraints, batch_of(tables, "create_migrant")),
-        updates=judging.judge_updates(constraints, batch_of(tables, "update_migrant"), migrant_deletions),
-        deletes=judging.judge_deletes(deletes, migrant_deletions),
+        updates=judging.judge_updates(constraints, batch_of(tables, "update_migrant"), deletions),
+        deletes=judging.judge_deletes(deletes, deletions),
+    )
+    return changes, deletions
+
+
+def _without_orphans(changes: TableChanges, parent_deletions: DataFrame) -> TableChanges:
+    return replace(changes, inserts=judging.refuse_orphans(changes.inserts, parent_deletions))
+
+
+def replay(tables: Tables) -> list[TableChanges]:
+    """The changes to migrants, migrations and links when all their calls act on one another."""
+    links, (migrations, migration_deletions) = together(
+        tables.spark, lambda: link_changes(tables), lambda: migration_changes(tables, _held_by_link_calls(tables))
+    )
+    migrants, migrant_deletions = _migrant_changes(
+        tables,
+        judging.held_by_rows(migrations.rows, "migrant_id", migration_deletions),
+        judging.held_by_calls(judging.with_outcome(migrations.inserts, "inserted"), "migrant_id"),
     )
-    return [
-        migrants,
-        replace(migrations, inserts=judging.refuse_orphans(migrations.inserts, migrant_deletions)),
-        replace(links, inserts=judging.refuse_orphans(links.inserts, migration_deletions)),
-    ]
+    return [migrants, _without_orphans(migrations, migrant_deletions), _without_orphans(links, migration_deletions)]
 
 
 def with_pending_audit(tables: Tables) -> Warehouse:

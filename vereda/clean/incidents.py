@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vereda.extract.files import INCIDENTS
 from vereda.functions.numbers import to_whole, to_year
 from vereda.functions.text import classify, trimmed
+from vereda.operators.frames import convert_columns
 from vereda.vocabulary import DEFAULT_RISK_TYPE, FIRST_INCIDENT_YEAR, LAST_YEAR, RISK_KEYWORDS, UNKNOWN
 
 # Reports that agree in all of these columns, once cleaned, are one incident.
@@ -24,19 +25,16 @@ def flaw() -> Column:
 
 
 def _label(name: str) -> Column:
-    text = trimmed(name)
-    return F.when(text != "nan", text).otherwise(UNKNOWN)
+    bare = trimmed(name)
+    return F.when(bare != "nan", bare).otherwise(UNKNOWN)
 
 
 def tidy(reports: DataFrame) -> DataFrame:
     """The reports of the years studied, with junk counts as 0 and missing labels as ``Unknown``."""
-    return reports.where(_in_years_studied()).withColumns(
-        {
-            "incident_year": to_year("incident_year"),
-            **{count: F.coalesce(to_whole(count), F.lit(0)) for count in COUNTS},
-            **{label: _label(label) for label in LABELS},
-        }
+    labelled = reports.where(_in_years_studied()).withColumns(
+        {"incident_year": to_year("incident_year"), **{label: _label(label) for label in LABELS}}
     )
+    return convert_columns(labelled, COUNTS, lambda text: F.coalesce(to_whole(text), F.lit(0)))
 
 
 def distinct_incidents(reports: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vereda.functions.numbers import to_grouped_number, to_nearest_whole, to_number, to_whole, to_year
 from vereda.functions.survey import SURVEY_CODES, survey_labels
-from vereda.operators.frames import where_computed
+from vereda.operators.frames import convert_columns, where_computed
 from vereda.sources.deliveries import Feed, field_at, file_state
 from vereda.vocabulary import INDICATOR_YEARS, NET_MIGRATION_SERIES
 
@@ -110,8 +110,8 @@ def wide_indicator(files: DataFrame, series: str = NET_MIGRATION_SERIES) -> Data
 
 def survey(files: DataFrame) -> DataFrame:
     """Survey answers with their codes as integers and as labels."""
-    codes = [to_whole(code).try_cast("int").alias(code) for code in SURVEY_CODES]
-    answers = SURVEY.records(files).select("file_id", "record_no", *codes)
+    records = SURVEY.records(files).select("file_id", "record_no", *SURVEY_CODES)
+    answers = convert_columns(records, SURVEY_CODES, lambda text: to_whole(text).try_cast("int"))
     return answers.withColumns(survey_labels()).withColumnsRenamed(SURVEY_RENAMES)
 
 

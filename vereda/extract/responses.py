@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.functions.numbers import to_nearest_whole, to_whole, to_year
+from vereda.operators.frames import convert_columns
 from vereda.sources.paging import answered_requests, from_body
 from vereda.vocabulary import HOME_COUNTRY, INDICATOR_YEARS, UNKNOWN
 
 # Asylum seekers by sex and age band, then all together.
 AGE_BANDS = ("0_4", "5_11", "12_17", "18_59", "60", "total")
-DEMOGRAPHIC_COUNTS = (*(f"{sex}_{band}" for sex in "fm" for band in AGE_BANDS), "total")
+BAND_COUNTS = tuple(f"{sex}_{band}" for sex in "fm" for band in AGE_BANDS)
+DEMOGRAPHIC_COUNTS = (*BAND_COUNTS, "total")
 
 
 def _country_name() -> Column:
@@ -73,7 +75,8 @@ def demographics(responses: DataFrame) -> DataFrame:
         F.coalesce(_from_item("coa_name"), F.lit(HOME_COUNTRY)).alias("destination"),
         *(F.coalesce(_from_item(count), F.lit("0")).alias(count) for count in DEMOGRAPHIC_COUNTS),
     )
-    return items.withColumns({"year": to_year("year"), **{count: to_whole(count) for count in DEMOGRAPHIC_COUNTS}})
+    # The total is parsed apart from the bands, so that a job that needs nothing else pays for nothing else.
+    return convert_columns(items.withColumns({"year": to_year("year"), "total": to_whole("total")}), BAND_COUNTS, to_whole)
 
 
 def fetch_report(responses: DataFrame, api: str) -> DataFrame:

@@ -7,36 +7,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vereda.functions.columns import ColumnOrName, as_column
-from vereda.functions.text import trimmed
+from vereda.functions.text import WHITE_SPACE
 
 # Spark's cast alone would also accept "nan", "inf", "12d" and hexadecimal floats.
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-NUMBER_LIMIT = 1e15
+NUMBER_DIGITS = 15
 
 # Wide enough to add up any number of 64-bit values.
 WIDE_INTEGER = "decimal(38,0)"
 
 
-def _parse(text: ColumnOrName, above: float, below: float, result_type: str) -> Column:
-    bare = trimmed(text)
+def _parse(text: ColumnOrName, result_type: str, digits: int = NUMBER_DIGITS, signed: bool = True) -> Column:
+    """A number with at most ``digits`` digits before the point. Plain digits, the usual case, take a shortcut."""
+    text = as_column(text)
+    bare = F.btrim(text, F.lit(WHITE_SPACE))
     value = bare.try_cast("double")
-    usable = bare.rlike(rf"\A{NUMBER_PATTERN}\z") & (F.abs(value - (above + below) / 2) < (below - above) / 2)
-    return F.when(usable, value.try_cast(result_type))
+    in_range = F.abs(value) < 10**digits if signed else (value > -1) & (value < 10**digits)
+    return F.when(text.rlike(rf"\A[0-9]{{1,{digits}}}\z"), text.try_cast(result_type)).when(
+        bare.rlike(rf"\A{NUMBER_PATTERN}\z") & in_range, value.try_cast(result_type)
+    )
 
 
 def to_number(text: ColumnOrName) -> Column:
     """The decimal number the text spells, or null. Sizes from 10^15 up are taken for junk."""
-    return _parse(text, -NUMBER_LIMIT, NUMBER_LIMIT, "double")
+    return _parse(text, "double")
 
 
 def to_whole(text: ColumnOrName) -> Column:
     """The number the text spells, truncated toward zero, or null."""
-    return _parse(text, -NUMBER_LIMIT, NUMBER_LIMIT, "bigint")
+    return _parse(text, "bigint")
 
 
 def to_year(text: ColumnOrName) -> Column:
     """The truncated number if it lies from 0 to 9999, or null."""
-    return _parse(text, -1, 10_000, "int")
+    return _parse(text, "int", digits=4, signed=False)
 
 
 def to_grouped_number(text: ColumnOrName) -> Column:

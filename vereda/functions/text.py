@@ -17,7 +17,11 @@ WHITE_SPACE = " \t\n\v\f\r" + "".join(
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without white space of any kind at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Most values begin and end in visible ASCII, which is far cheaper to see than trimming is.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def name_key(name: ColumnOrName) -> Column:

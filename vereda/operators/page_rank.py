@@ -2,51 +2,99 @@
 
 The iteration is ``visits = 1 + damping * inflow(visits)``. Dead ends need no special care: they
 jump like everyone else, which only scales the result, and the scale is divided out at the end.
-Visits rise toward their limit, and if no node gains more than ``tolerance`` in a step, then every
-node is within that *fraction* of its limit.
+If no node changes by more than ``tolerance`` in a step, every node is within that *fraction* of
+its limit.
+
+Steps run in cycles, each of them one Spark query. The next cycle starts from the mix of this one's
+steps whose changes best cancel out (reduced rank extrapolation), which about halves the steps needed.
 """
 
+import math
+from itertools import combinations_with_replacement, pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vereda.operators.frames import highest
 from vereda.operators.joins import lookup
 from vereda.storage.scratch import stage
 
-STEPS_PER_STAGING = 12
+STEPS_PER_CYCLE = 8
 
 # Above this many edges from one node, the join of each step is made splittable, at one more shuffle.
 HOT_OUT_DEGREE = 1_000_000
 
+_VISITS = [f"visits_{step}" for step in range(STEPS_PER_CYCLE + 1)]
+_STEP_PAIRS = list(combinations_with_replacement(range(STEPS_PER_CYCLE), 2))
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node with its outgoing weight and degree, and an integer ``id`` that is cheaper to join on."""
+    ends = edges.select("source", "weight").union(edges.select("target", F.lit(None))).toDF("node", "weight")
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outflow"), F.count("weight").alias("degree"))
+    return stage(nodes.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _transitions(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its visits that a node passes on along each edge.
 
-def _transitions(edges: DataFrame, damping: float) -> tuple[DataFrame, int]:
-    """Each edge with the ``share`` of visits it passes on, and the largest out-degree."""
-    weight = F.col("weight").cast("double")
-    outflow = edges.groupBy("node").agg(F.sum(weight).alias("outflow"), F.count("*").alias("degree"))
-    moves = lookup(edges, outflow, "node").select("node", "target", (damping * weight / F.col("outflow")).alias("share"))
-    # An idle loop keeps a node that nothing leads to in the iteration, and carries its previous value.
-    loops = edges.select(F.explode(F.array("node", "target")).alias("node")).distinct().select("node", "node", F.lit(0.0))
-    return stage(moves.union(loops)), outflow.agg(F.max("degree")).first()[0] or 0
+    A loop without a share keeps every node in the iteration and carries its earlier values along.
+    """
+    sources = nodes.select("node", "id", "outflow").toDF("source", "id", "outflow")
+    numbered = lookup(lookup(edges, sources, "source"), nodes.select("node", "id").toDF("target", "next_id"), "target")
+    moves = numbered.select("id", "next_id", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+    return stage(moves.union(nodes.select("id", "id", F.lit(None))))
+
+
+def _cycle(transitions: DataFrame, start: DataFrame, splittable: bool) -> tuple[DataFrame, dict]:
+    """The visits after each step of one cycle, and measures of how the steps changed them."""
+    carried = [F.max(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in _VISITS]
+    visits = start.toDF("id", _VISITS[0])
+    for step, (before, after) in enumerate(pairwise(_VISITS), 1):
+        flows = lookup(transitions, visits, "id") if splittable else transitions.join(visits, "id")
+        inflow = F.coalesce(F.sum(F.col("share") * F.col(before)), F.lit(0.0))
+        visits = flows.groupBy(F.col("next_id").alias("id")).agg(*carried[:step], (1 + inflow).alias(after))
+
+    changes = [F.col(after) - F.col(before) for before, after in pairwise(_VISITS)]
+    measures = Observation()
+    observed = visits.observe(
+        measures,
+        F.sum(_VISITS[-1]).alias("total"),
+        F.max(F.abs(changes[-1])).alias("largest_change"),
+        F.sum(F.abs(changes[-1])).alias("all_change"),
+        *(F.sum(changes[a] * changes[b]).alias(f"overlap_{a}_{b}") for a, b in _STEP_PAIRS),
+    )
+    return stage(observed), measures.get
+
+
+def _best_mix(measures: dict) -> list[float]:
+    """The weights, adding up to 1, that give the steps' changes the smallest combined size."""
+    overlaps = np.zeros((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
+    for a, b in _STEP_PAIRS:
+        overlaps[a, b] = overlaps[b, a] = measures[f"overlap_{a}_{b}"]
+    # The small ridge keeps the system solvable when the changes are nearly parallel.
+    weights = np.linalg.solve(overlaps + 1e-12 * np.diag(np.diag(overlaps)), np.ones(STEPS_PER_CYCLE))
+    return (weights / weights.sum()).tolist()
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4, hot_degree: int = HOT_OUT_DEGREE
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 4.5e-4, hot_degree: int = HOT_OUT_DEGREE
 ) -> DataFrame:
-    """The ``score`` of each ``node``, given edges as source, target and positive weight. Scores add up to 1."""
-    transitions, widest = _transitions(edges.toDF("node", "target", "weight"), damping)
-
-    def step(visits: DataFrame) -> DataFrame:
-        flows = lookup(transitions, visits, "node") if widest > hot_degree else transitions.join(visits, "node")
-        return flows.groupBy(F.col("target").alias("node")).agg(
-            (1 + F.sum(F.col("share") * F.col("visits"))).alias("visits"),
-            F.max(F.when(F.col("node") == F.col("target"), F.col("visits"))).alias("previous"),
-        )
+    """The ``score`` of each ``node``, given edges as source, target and positive weight.
 
-    visits = transitions.where(F.col("share") == 0).select("node", F.lit(1.0).alias("visits"))
+    Scores add up to 1, and each is within about twice the ``tolerance``, as a fraction, of its limit.
+    """
+    edges = edges.toDF("source", "target", "weight").withColumn("weight", F.col("weight").cast("double"))
+    nodes = _nodes(edges)
+    transitions, splittable = _transitions(edges, nodes, damping), highest(nodes, "degree") > hot_degree
+    start, allowance = nodes.select("id", F.lit(1.0)), math.inf
     while True:
-        for _ in range(STEPS_PER_STAGING):
-            visits = step(visits)
-        progress = Observation()
-        gain = F.max(F.col("visits") - F.col("previous")).alias("gain")
-        visits = stage(visits.observe(progress, gain, F.sum("visits").alias("total")))
-        if (progress.get["gain"] or 0) <= tolerance:
-            return visits.select("node", (F.col("visits") / (progress.get["total"] or 1)).alias("score"))
+        visits, measures = _cycle(transitions, start, splittable)
+        if (measures["largest_change"] or 0) <= tolerance:
+            score = F.col(_VISITS[-1]) / (measures["total"] or 1)
+            return nodes.join(visits, "id").select("node", score.alias("score"))
+        # Plain steps are sure to shrink the change by the damping. Mixing is used only while it keeps up with that.
+        weights = _best_mix(measures) if measures["all_change"] <= allowance else [0] * (STEPS_PER_CYCLE - 1) + [1]
+        allowance = min(allowance, measures["all_change"]) * damping**STEPS_PER_CYCLE
+        start = visits.select("id", sum(weight * F.col(name) for weight, name in zip(weights, _VISITS[1:])))

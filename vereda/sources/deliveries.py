@@ -64,24 +64,25 @@ def decoded(files: DataFrame) -> DataFrame:
         files.withColumn("encoding", encoding_of(content))
         .withColumn("text", text)
         .withColumn("header_line", F.regexp_extract("text", rf"\A{_RECORD}", 1))
-        .withColumn("header", F.when(header_line != "", F.transform(_fields(header_line), _unquoted)))
+        .withColumn("header", F.when(header_line != "", _fields(header_line)))
         .drop("content", "header_line")
     )
 
 
 def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """The texts of a record's fields. Most records have no quotes, and need only be split."""
 
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.like('"%"'), inside).otherwise(field))
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
 
 
 def field_at(place: Column) -> Column:
     """The text of a record's field at a place counted from 0; null if it is empty or absent."""
-    return _unquoted(F.get("fields", place))
+    return F.nullif(F.get("fields", place), F.lit(""))
 
 
 def _blocks(documents: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def _blocks(documents: DataFrame) -> DataFrame:
 
 
 def _split(blocks: DataFrame) -> DataFrame:
-    """One row per record with its ``record_no`` and raw ``fields``. The header is record 0."""
+    """One row per record with its ``record_no`` and its ``fields``. The header is record 0."""
     lines = F.regexp_extract_all("block", F.lit(rf"\G{_RECORD}"))
     record_no = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("place")
     return (
@@ -134,7 +135,7 @@ class Feed:
     def records(self, files: DataFrame, **from_header: Callable[[Column], Column]) -> DataFrame:
         """The records of this feed's usable files, with ``file_id``, ``record_no`` and the wanted columns as text.
 
-        The raw ``fields`` stay available. Each keyword adds a column that is worked out from the
+        All ``fields`` stay available. Each keyword adds a column that is worked out from the
         header once per file, rather than once per record.
         """
         per_file = self.documents(files).select(

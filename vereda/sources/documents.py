@@ -1,13 +1,13 @@
 """Tables as collections of JSON documents, one per line, ready for import into a document store."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.concurrency import for_each_isolated
-from vereda.operators.frames import counted
+from vereda.operators.frames import counted, literal_table, union_all
 from vereda.storage.editions import Edition, new_edition
 
 log = logging.getLogger(__name__)
@@ -15,6 +15,9 @@ log = logging.getLogger(__name__)
 # By default Spark leaves null fields out and cuts times to milliseconds.
 _OPTIONS = {"ignoreNullFields": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# Parsing would not tell a null field from a missing one. A quote inside a text value follows a backslash.
+_NULL_FIELD = r'":null(?<!\\":null)'
+
 
 def publish_collections(
     spark: SparkSession, names: Iterable[str], open_table: Callable[[str], DataFrame], root: str | None
@@ -35,10 +38,24 @@ def publish_collections(
     return edition, failed
 
 
-def read_collections(edition: Edition, names: Iterable[str]) -> DataFrame:
-    """One row per document, with its ``collection`` and its ``fields`` as a map of name to text."""
-    lines = edition.spark.read.text([f"{edition.folder}/{name}" for name in names])
-    return lines.select(
-        F.substring_index(F.substring_index(F.input_file_name(), "/", -2), "/", 1).alias("collection"),
-        F.from_json("value", "map<string,string>").alias("fields"),
+def measure_collections(edition: Edition, id_fields: Mapping[str, str]) -> DataFrame:
+    """Per collection just written, as read back: its documents, its range of ids and its fields that are null."""
+
+    def documents(name: str) -> DataFrame:
+        return edition.spark.read.text(f"{edition.folder}/{name}").select(
+            F.lit(name).alias("collection"),
+            F.get_json_object("value", f"$.{id_fields[name]}").cast("bigint").alias("id"),
+            F.regexp_count("value", F.lit(_NULL_FIELD)).alias("nulls"),
+        )
+
+    nothing = literal_table(edition.spark, [], "collection string, id bigint, nulls int")
+    return (
+        union_all([nothing, *map(documents, edition.written)])
+        .groupBy("collection")
+        .agg(
+            F.count("*").alias("documents"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.sum("nulls").alias("null_fields"),
+        )
     )

@@ -13,25 +13,27 @@ from vereda.streaming.batch_table import BatchTable, Merge
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row may be dropped for lateness, so there is no watermark and state never expires. It is
+# therefore kept in RocksDB rather than on the executors' heaps, and only its changes are checkpointed.
+STATE_STORE_DEFAULTS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started here keep their state in RocksDB, unless the session has chosen a store.
-
-    No row may be dropped for lateness, so there is no watermark and state never expires. It must
-    therefore not live on the executors' heaps.
-    """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Give the queries started here the state store settings that the session has left open."""
+    defaults = {f"spark.sql.streaming.stateStore.{name}": value for name, value in STATE_STORE_DEFAULTS.items()}
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in left_open:
+            spark.conf.unset(name)
 
 
 class StreamRun:

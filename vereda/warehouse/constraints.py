@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,15 +80,12 @@ class Constraints:
         fault = F.coalesce(*faults, F.lit(None).cast("string"))
         return self._with_parents(batch, fields).select(*batch.columns, fault.alias("fault"))
 
-    def unique_keys(self) -> dict[str, Column]:
-        """Each unique key as one comparable value, named by its first column. It is null if any part is."""
-
-        def comparable(columns: Sequence[str]) -> Column:
-            parts = [F.lower(name) if self.table.field(name).type == "string" else F.col(name) for name in columns]
-            complete = reduce(and_, (part.isNotNull() for part in parts))
-            return parts[0] if len(parts) == 1 else F.when(complete, F.struct(*parts))
-
-        return {columns[0]: comparable(columns) for columns in self.table.unique}
+    def unique_keys(self) -> list[dict[str, Column]]:
+        """For each unique key, its columns in the form in which they are compared."""
+        return [
+            {name: F.lower(name) if self.table.field(name).type == "string" else F.col(name) for name in columns}
+            for columns in self.table.unique
+        ]
 
     def violations(self) -> DataFrame:
         """A ``row_id``, ``rule`` and ``column_name`` per breach. Of rows sharing a unique key, the first is innocent."""
@@ -100,11 +97,11 @@ class Constraints:
         ]
         checked = self._with_parents(self.rows, self.table.fields).where(F.coalesce(*breaches).isNotNull())
         found = [checked.select(row_id, F.inline(F.array_compact(F.array(*breaches))))]
-        for column, key in self.unique_keys().items():
-            keyed = self.rows.select(row_id, key.alias("key"))
-            shared = keyed.groupBy("key").agg(F.min("row_id").alias("first"), F.count("*").alias("rows"))
-            later = lookup(keyed, shared.where(F.col("rows") > 1), "key").where(F.col("row_id") > F.col("first"))
-            found.append(later.select("row_id", F.lit("unique").alias("rule"), F.lit(column).alias("column_name")))
+        for key in self.unique_keys():
+            keyed = self.rows.withColumns(key).select(row_id, *key)
+            shared = keyed.groupBy(*key).agg(F.min("row_id").alias("first"), F.count("*").alias("rows"))
+            later = lookup(keyed, shared.where(F.col("rows") > 1), *key).where(F.col("row_id") > F.col("first"))
+            found.append(later.select("row_id", F.lit("unique"), F.lit(next(iter(key)))).toDF(*found[0].columns))
         return union_all(found)
 
 
