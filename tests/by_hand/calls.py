@@ -51,7 +51,11 @@ class CallByCall:
     def _log(self, table, row_id, action):
         self.audit.append(
             {"audit_id": len(self.audit) + 1, "affected_table": table, "affected_id": row_id, "action_type": action}
-            | {"call_id": self.call["call_id"], "action_timestamp": self.call["called_at"], "db_user": self.call["db_user"]}
+            | {
+                "call_id": self.call["call_id"],
+                "action_timestamp": self.call["called_at"],
+                "db_user": self.call["db_user"],
+            }
         )
 
     def _insert(self, table, logged_as=None, **values):
@@ -89,7 +93,8 @@ class CallByCall:
     def create_migration(self, migrant_id, country_id, motive_id, period_id, **_):
         slot = {"migrant_id": migrant_id, "destination_country_id": country_id, "period_id": period_id}
         parents = [self._reach("migrants", migrant_id), self._reach("countries", country_id)]
-        if all([*parents, self._is("motive", motive_id), self._is("period", period_id)]) and not self._any("migrations", **slot):
+        parents += [self._is("motive", motive_id), self._is("period", period_id)]
+        if all(parents) and not self._any("migrations", **slot):
             self._insert("migrations", motive_id=motive_id, migration_status="In transit", **slot)
 
     def update_migration(self, migration_id, migration_status, **_):
@@ -117,20 +122,28 @@ class CallByCall:
             return value is not None and any(other is not None and other.lower() == value.lower() for other in held)
 
         outcome, country_id = "inserted", None
-        if name is None or len(name) > 150 or len(iso_code or "") > 10 or not (entry_id is None or self._is("region", entry_id)):
+        if name is None or len(name) > 150 or len(iso_code or "") > 10 or not (
+            entry_id is None or self._is("region", entry_id)
+        ):
             outcome = "invalid"
         elif taken("name", name) or taken("iso_code", iso_code):
             outcome = "duplicate"
         else:
             country_id = self._insert("countries", name=name, iso_code=iso_code, region_id=entry_id)
-        self.outcomes.append({"call_id": call_id, "name": name, "iso_code": iso_code, "outcome": outcome, "country_id": country_id})
+        self.outcomes.append(
+            {"call_id": call_id, "name": name, "iso_code": iso_code, "outcome": outcome, "country_id": country_id}
+        )
 
     def update_entry(self, entry_id, name, **_):
         kind = self.tables["catalog_entries"].get(entry_id, {}).get("kind")
         if kind not in NAME_LIMITS or name is None or len(name) > NAME_LIMITS[kind]:
             return
-        rivals = [row["name"] for row in self.rows("catalog_entries") if row["kind"] == kind and row["entry_id"] != entry_id]
-        if kind not in ("region", "category") or name.lower() not in [rival.lower() for rival in rivals if rival is not None]:
+        rivals = [
+            row["name"] for row in self.rows("catalog_entries") if row["kind"] == kind and row["entry_id"] != entry_id
+        ]
+        if kind not in ("region", "category") or name.lower() not in [
+            rival.lower() for rival in rivals if rival is not None
+        ]:
             self._update("catalog_entries", entry_id, name=name)
             self.renames[entry_id] += 1
 

@@ -46,11 +46,18 @@ def clean_statistics(folder):
 
 def load_statistics(folder):
     countries = sorted(read_table(folder, "countries"), key=itemgetter("country_id"))
-    by_code = {row["iso_code"].strip().upper(): row["country_id"] for row in countries if (row["iso_code"] or "").strip()}
+    by_code = {
+        row["iso_code"].strip().upper(): row["country_id"] for row in countries if (row["iso_code"] or "").strip()
+    }
     by_name = {row["name"].strip().lower(): row["country_id"] for row in countries}
     rows = [row | {"feed": row["source"], "source": "IOM / World Data"} for row in clean_statistics(folder)]
     for row in sql_rows(folder, clean_sql.CLEAN_DEMOGRAPHICS):
-        figure = {"iso": row["iso_origin"], "country": row["origin"], "year": row["year"], "total_migrants": row["total"]}
+        figure = {
+            "iso": row["iso_origin"],
+            "country": row["origin"],
+            "year": row["year"],
+            "total_migrants": row["total"],
+        }
         rows.append(figure | {"feed": "UNHCR", "source": "UNHCR", "world_percentage": Decimal(0)})
     for row in rows:
         code, name = by_code.get(row["iso"]), by_name.get(row["country"] and row["country"].lower())
@@ -103,13 +110,19 @@ class RefreshByHand:
 
     def _load(self):
         countries = sql_rows(self._folder, load_sql.LOAD_GEOGRAPHY)
-        regions = {row["region"].lower() for row in sql_rows(self._folder, clean_sql.CLEAN_COUNTRIES) if len(row["region"]) <= 100}
+        regions = {
+            row["region"].lower()
+            for row in sql_rows(self._folder, clean_sql.CLEAN_COUNTRIES)
+            if len(row["region"]) <= 100
+        }
         entries = [
             row | {"entry_id": row["new_id"], "parent_id": row["category_id"]}
             for row in sql_rows(self._folder, load_sql.LOAD_CATALOGS)
         ]
         self._store(countries=countries, catalog_entries=entries)
-        statistics = [row | {"id": place} for place, row in enumerate(load_statistics(self._folder)) if row["country_id"]]
+        statistics = [
+            row | {"id": place} for place, row in enumerate(load_statistics(self._folder)) if row["country_id"]
+        ]
         migrants = sql_rows(self._folder, load_sql.LOAD_SURVEY_MIGRATIONS)
         migrations = [row for row in migrants if row["migration_id"]]
         self._store(global_statistics=statistics, migrants=migrants, migrations=migrations)

@@ -23,9 +23,17 @@ NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 PLACES = ["Mexico", " Mexico\t", "mexico", "México", "Cuba", f"Cuba{NO_BREAK_SPACE}", "Cubas", "Peru", "Zed", "", None]
 PLACES += ["val d'ébro (rep. of)", 'North, "Old"\r\nTown']
 CODES = ["MX", " mx", "CU", "NA", "PER", "pe ", "", "A-VERY-LONG-CODE", "ZD", "VE"]
-NUMBERS = ["0", "1", "2.5", "-3.5", "12.0", " 7 ", "1e3", "+40", ".5", "1 234", "1,200", "..", "nan", "12d", "1e15", None]
+NUMBERS = ["0", "1", "2.5", "-3.5", "12.0", " 7 ", "1e3", "+40", ".5", "1 234", "1,200"]
+NUMBERS += ["..", "nan", "12d", "1e15", None]
 YEARS = ["2014", "2015", "2019.0", " 2019 ", "2020", "2024.9", "2024", "1999", "10000", "-1", "year", None]
-CAUSES = [*ATOMIC_RISKS[:3], "Drowning,Violence", f"{ATOMIC_RISKS[4]},Violence", "Work accident", "Overwork", " Detained"]
+CAUSES = [
+    *ATOMIC_RISKS[:3],
+    "Drowning,Violence",
+    f"{ATOMIC_RISKS[4]},Violence",
+    "Work accident",
+    "Overwork",
+    " Detained",
+]
 CAUSES += ["nan", "Unknown", " ", None, "x" * 249, "x" * 250, "x" * 251, "drowning"]
 LABELS = ["North", " North", "north", "nan", "", None]
 STATUS_VALUES = [*STATUSES, "returned", None]
@@ -81,7 +89,9 @@ class Maker:
             document = [self.sparse(name=name, region=pick(["Americas", "AMERICAS", " Isles", "r" * 101, None]))]
         elif api == "indicator":
             dates = ["2015", "2019", "2023", "2024", " 2019", None]
-            rows = [self.sparse(country={"value": pick(PLACES)}, date=pick(dates), value=pick(figures)) for _ in range(6)]
+            rows = [
+                self.sparse(country={"value": pick(PLACES)}, date=pick(dates), value=pick(figures)) for _ in range(6)
+            ]
             document = [{"page": 1}, [*rows[:3], None, *rows[3:]]]
         else:
             items = [
@@ -99,7 +109,9 @@ class Maker:
             api = self.pick(["country", "indicator", "demographics"] * 5 + ["weather"])
             key, name = self.pick(CODES), self.pick(PLACES) if api == "demographics" else None
             for page in self.pick([[1], [1, 1], [1, 2, 3], [1, 2, 2, 3, 4], [1, 3], [2], [0, 1, 2]]):
-                rows.append((fetch_id, api, key, name, page, self.pick([200] * 12 + [503, None]), self.body(api), START))
+                rows.append(
+                    (fetch_id, api, key, name, page, self.pick([200] * 12 + [503, None]), self.body(api), START)
+                )
         return [(number, *row) for number, row in zip(self.ids(len(rows)), rows)]
 
     def incident(self):
@@ -107,7 +119,10 @@ class Maker:
         return {name: self.pick(pools.get(name, LABELS)) for name in INCIDENTS.headers}
 
     def answer(self):
-        pools = {"p4_8": [15, 16, 22, 23, 24, 24, 25, 98, 0, 99, 2020, -1, None], "p4_7c": [101, 301, 401, 505, 7, None]}
+        pools = {
+            "p4_8": [15, 16, 22, 23, 24, 24, 25, 98, 0, 99, 2020, -1, None],
+            "p4_7c": [101, 301, 401, 505, 7, None],
+        }
         return {code: self.pick(pools.get(code, [1, 1, 2, 2, 8, 0, None])) for code in SURVEY_CODES}
 
     def record(self, feed):
@@ -117,11 +132,21 @@ class Maker:
         if feed == "survey":
             return {code: pick([value] * 9 + ["2.7", "x", "4294967297"]) for code, value in self.answer().items()}
         if feed == "population":
-            return {"country": pick(PLACES), "year": pick(YEARS), "population": pick(NUMBERS), "netMigration": pick(NUMBERS)}
+            return {
+                "country": pick(PLACES),
+                "year": pick(YEARS),
+                "population": pick(NUMBERS),
+                "netMigration": pick(NUMBERS),
+            }
         if feed == "indicator":
             series = pick(["SM.POP.NETM", "SM.POP.NETM", "SM.POP.NETM.FE", None])
             years = {header: pick(NUMBERS) for header in ("2014", "2017 [YR2017]", " Y2019 ", "2010-2015 mean", "2017")}
-            return {" COUNTRY NAME": pick(PLACES), "Country Code (ISO)": pick([*CODES, None]), "Series Code": series, **years}
+            return {
+                " COUNTRY NAME": pick(PLACES),
+                "Country Code (ISO)": pick([*CODES, None]),
+                "Series Code": series,
+                **years,
+            }
         counts = {header: pick(NUMBERS) for header in ("Total", "Male", "Female")}
         return {"Destination": pick(PLACES), "Origin": pick(PLACES), "Year": pick(YEARS), **counts}
 
@@ -134,7 +159,10 @@ class Maker:
         writer = csv.writer(text, lineterminator=self.pick(["\n", "\r\n"]), quoting=self.pick([0, csv.QUOTE_ALL]))
         writer.writerows(self.pick([[header], [[], header]]))
         for record in self.pick([records] * 8 + [[]]):
-            fields = [record.get(name, "more") if place == header.index(name) else "again" for place, name in enumerate(header)]
+            fields = [
+                record.get(name, "more") if place == header.index(name) else "again"
+                for place, name in enumerate(header)
+            ]
             writer.writerow(self.pick([fields] * 12 + [fields[:-2], [*fields, ""], [], ["Source: nobody"]]))
         content = self.pick([text.getvalue()] * 6 + [text.getvalue().rstrip("\r\n"), "", "\r\n"])
         mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -150,7 +178,8 @@ class Maker:
             + ["update_entry"] * 4
         )
         kinds = {"create_migration_risk": "risk", "create_migration_impact": "impact", "create_country": "region"}
-        names = [f"Place {number}" for number in range(40)] if proc == "create_country" else ["Isles", "SOCIAL", "a", "b"]
+        places = [f"Place {number}" for number in range(40)]
+        names = places if proc == "create_country" else ["Isles", "SOCIAL", "a", "b"]
         return {
             "call_id": call_id,
             "called_at": self.moment(),
@@ -162,7 +191,9 @@ class Maker:
             "level_id": pick([self.entry("level"), None]),
             "motive_id": self.entry("motive"),
             "period_id": pick([31, 31, 32, 1, None]),
-            "entry_id": pick([self.entry(kinds.get(proc) or pick(["region", "category", "motive", "risk", "level"]))] * 9 + [None]),
+            "entry_id": pick(
+                [self.entry(kinds.get(proc) or pick(["region", "category", "motive", "risk", "level"]))] * 9 + [None]
+            ),
             "age": pick([0, 30, 999, -1, None]),
             "sex": pick([*SEX_VALUES, None]),
             "migration_status": pick(STATUS_VALUES),
@@ -195,18 +226,41 @@ class Maker:
             "countries": [(number, *place, entry("region", 2)) for number, place in enumerate(zip(names, codes), 1)],
             "catalog_entries": self.catalog,
             "migrants": [
-                (number, pick([0, 20, 35, 120, 121, -1, None]), pick(SEX_VALUES), pick([*countries, None]), entry("level"), self.moment())
+                (
+                    number,
+                    pick([0, 20, 35, 120, 121, -1, None]),
+                    pick(SEX_VALUES),
+                    pick([*countries, None]),
+                    entry("level"),
+                    self.moment(),
+                )
                 for number in self.ids(60)
             ],
             "migrations": [
-                (number, pick(range(1, 70)), pick(countries), entry("motive", 2), pick([31, entry("period")]), pick(STATUS_VALUES))
+                (
+                    number,
+                    pick(range(1, 70)),
+                    pick(countries),
+                    entry("motive", 2),
+                    pick([31, entry("period")]),
+                    pick(STATUS_VALUES),
+                )
                 for number in self.ids(90)
             ],
             "migration_links": [
-                (number, kind, pick([*range(1, 40), 999]), entry(kind)) for number in self.ids(120) for kind in [pick(kinds)]
+                (number, kind, pick([*range(1, 40), 999]), entry(kind))
+                for number in self.ids(120)
+                for kind in [pick(kinds)]
             ],
             "global_statistics": [
-                (number, pick([2013, 2015, 2016, 2019, 2024]), pick(countries), pick(totals), pick(shares), pick(sources))
+                (
+                    number,
+                    pick([2013, 2015, 2016, 2019, 2024]),
+                    pick(countries),
+                    pick(totals),
+                    pick(shares),
+                    pick(sources),
+                )
                 for number in self.ids(110)
             ],
             "change_calls": self.with_copies([self.call(number) for number in self.ids(1900)]),

@@ -27,7 +27,9 @@ def arrow_table(name, rows):
     """Rows, as dicts that may leave columns out or as tuples that may stop early, with an input table's schema."""
     columns = [column.split() for column in re.split(r",\s+", SCHEMAS[name])]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def write_tables(folder, **tables):
@@ -83,8 +85,12 @@ def assert_same_rows(actual, expected):
         return
     assert set(actual[0]) == set(expected[0])
     columns = list(actual[0])
-    ordered = [sorted(([_plain(row[name]) for name in columns] for row in rows), key=_sort_key) for rows in (actual, expected)]
+    ordered = [
+        sorted(([_plain(row[name]) for name in columns] for row in rows), key=_sort_key) for rows in (actual, expected)
+    ]
     for got, wanted in zip(*ordered):
         if got != wanted:
-            close = [pytest.approx(value, rel=1e-9, abs=1e-7) if isinstance(value, float) else value for value in wanted]
+            close = [
+                pytest.approx(value, rel=1e-9, abs=1e-7) if isinstance(value, float) else value for value in wanted
+            ]
             assert dict(zip(columns, got)) == dict(zip(columns, close))

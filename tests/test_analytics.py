@@ -24,12 +24,22 @@ def large_sample():
 
 def test_country_suggestions(spark, data):
     countries = {row["country_id"]: row["name"].strip().lower() for row in read_table(data, "countries")}
-    names = Counter((line[end] or "").strip().lower() for line in read_table(data, "migrant_stock") for end in ("origin", "destination"))
+    names = Counter(
+        (line[end] or "").strip().lower()
+        for line in read_table(data, "migrant_stock")
+        for end in ("origin", "destination")
+    )
     expected = []
     for name in names.keys() - {"", *countries.values()}:
-        near = [(edit_distance(name, other), -number) for number, other in countries.items() if abs(len(other) - len(name)) <= 2]
+        near = [
+            (edit_distance(name, other), -number)
+            for number, other in countries.items()
+            if abs(len(other) - len(name)) <= 2
+        ]
         distance, number = min(near, default=(3, 0))
-        suggestion = {"country_id": -number, "distance": distance} if distance <= 2 else dict.fromkeys(["country_id", "distance"])
+        suggestion = {"country_id": -number, "distance": distance} if distance <= 2 else dict.fromkeys(
+            ["country_id", "distance"]
+        )
         expected.append({"name": name, "mentions": names[name], **suggestion})
     assert_same_rows(jobs.suggest_country_matches(spark, data), expected)
 
@@ -53,7 +63,11 @@ def test_alias_groups(spark, data):
 
 def test_centrality_is_within_a_thousandth_of_the_exact_walk(spark, data):
     latest = sql_rows(data, f"SELECT * FROM ({CORRIDORS}) QUALIFY year = max(year) OVER ()")
-    edges = [(row["origin"], row["destination"], row["stock"]) for row in latest if row["stock"] and row["origin"] != row["destination"]]
+    edges = [
+        (row["origin"], row["destination"], row["stock"])
+        for row in latest
+        if row["stock"] and row["origin"] != row["destination"]
+    ]
     scores = jobs.corridor_centrality(spark, data).collect()
     assert {row.place: row.score for row in scores} == pytest.approx(stationary_walk(edges), rel=1e-3)
     assert all(row.inbound == sum(stock for _, place, stock in edges if place == row.place) for row in scores)
@@ -76,7 +90,8 @@ def test_distinct_migrants_are_estimated_closely(spark, large_sample, awkward):
 
 def test_quantiles_stand_near_their_rank(spark, large_sample, awkward):
     for folder in (large_sample, awkward):
-        statement = f"SELECT year, list(trunc(abs(total))) AS sizes FROM ({TYPED_STOCK}) WHERE year + total IS NOT NULL GROUP BY 1"
+        statement = f"""SELECT year, list(trunc(abs(total))) AS sizes FROM ({TYPED_STOCK})
+            WHERE year + total IS NOT NULL GROUP BY 1"""
         years = {row["year"]: np.sort(row["sizes"]) for row in sql_rows(folder, statement)}
         estimates = jobs.approx_stock_quantiles(spark, folder).collect()
         assert sorted(row.year for row in estimates) == sorted(years)
@@ -90,11 +105,17 @@ def test_quantiles_stand_near_their_rank(spark, large_sample, awkward):
 
 def test_returns_are_predicted_better_than_by_their_share(spark, sample):
     answers = read_table(sample, "survey_answers")
-    share = fmean(row["cond_resid"] == 2 for row in answers if row["p4_8"] in range(15, 23) and row["cond_resid"] in (1, 2))
+    share = fmean(
+        row["cond_resid"] == 2 for row in answers if row["p4_8"] in range(15, 23) and row["cond_resid"] in (1, 2)
+    )
     scored = jobs.predict_return(spark, sample).collect()
-    assert sorted(row.answer_id for row in scored) == sorted(row["answer_id"] for row in answers if row["p4_8"] in (23, 24))
+    assert sorted(row.answer_id for row in scored) == sorted(
+        row["answer_id"] for row in answers if row["p4_8"] in (23, 24)
+    )
     known = [row for row in scored if row.returned is not None]
-    assert fmean((row.probability - row.returned) ** 2 for row in known) < 0.9 * fmean((share - row.returned) ** 2 for row in known)
+    assert fmean((row.probability - row.returned) ** 2 for row in known) < 0.9 * fmean(
+        (share - row.returned) ** 2 for row in known
+    )
 
 
 def test_the_outcomes_being_scored_do_not_leak_into_the_model(spark, awkward, tmp_path):
@@ -117,7 +138,9 @@ def test_with_nothing_to_learn_the_share_is_predicted(spark, tmp_path, outcomes,
 
 def test_ages_are_imputed_better_than_by_their_mean(spark, sample, tmp_path):
     migrants = read_table(sample, "migrants")
-    hidden = {row["migrant_id"]: row["age"] for row in random.Random(0).sample(migrants, 2000) if row["age"] in range(121)}
+    hidden = {
+        row["migrant_id"]: row["age"] for row in random.Random(0).sample(migrants, 2000) if row["age"] in range(121)
+    }
     masked = [row | {"age": None} if row["migrant_id"] in hidden else row for row in migrants]
     rows = jobs.impute_migrant_age(spark, write_tables(tmp_path, migrants=masked)).collect()
     errors = [(row.predicted_age - hidden[row.migrant_id]) ** 2 for row in rows if row.migrant_id in hidden]
@@ -148,7 +171,9 @@ def test_clusters_are_stable_and_each_profile_is_nearest_its_own_centre(spark, d
         JOIN catalog_entries m ON m.kind = 'motive' AND m.entry_id = motive_id
         JOIN catalog_entries c ON c.kind = 'category' AND c.entry_id = m.parent_id
         WHERE c.name IN ('Economic', 'Political', 'Security', 'Social') GROUP BY 1"""
-    assert_same_rows([{name: row[name] for name in ("country_id", *measures)} for row in rows], sql_rows(data, profiles))
+    assert_same_rows(
+        [{name: row[name] for name in ("country_id", *measures)} for row in rows], sql_rows(data, profiles)
+    )
 
     points = np.array([[row[name] for name in measures] for row in rows])
     labels = np.array([row["cluster"] for row in rows])

@@ -66,7 +66,8 @@ def test_stray_quotes_do_not_swallow_later_records(spark, tmp_path):
 def test_very_long_fields_and_records_are_read_whole(spark, tmp_path):
     cause = 'said "so",\n' * 100_000
     text = "," * 5000 + "Cause of Death\n" + "x," * 5000 + '"' + cause.replace('"', '""') + '"\n'
-    assert tuples(jobs.extract_incident_files(spark, deliver(tmp_path, "incidents", text.encode())), "cause") == [(cause,)]
+    folder = deliver(tmp_path, "incidents", text.encode())
+    assert tuples(jobs.extract_incident_files(spark, folder), "cause") == [(cause,)]
 
 
 def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, as_if_large):
@@ -79,7 +80,12 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, as_if_large):
 
 def test_unusable_files_are_reported_with_their_reason(spark, tmp_path):
     header = b"Country Name,Country Code,Series Code,2019\n"
-    contents = [b"", b"Country Name,2019\nPeru,5", header + b"Peru,PER,SM.POP.NETM.FE,5", header + b"Peru,PER,SM.POP.NETM,5"]
+    contents = [
+        b"",
+        b"Country Name,2019\nPeru,5",
+        header + b"Peru,PER,SM.POP.NETM.FE,5",
+        header + b"Peru,PER,SM.POP.NETM,5",
+    ]
     jobs.extract_wide_indicator(spark, deliver(tmp_path / "in", "indicator", *contents), str(tmp_path / "out"))
     report = current_edition(spark, str(tmp_path / "out")).csv("wide_indicator_report", "file_id bigint, reason string")
     assert tuples(report) == [(1, "empty"), (2, "missing_columns"), (3, "missing_series")]

@@ -25,21 +25,40 @@ def check(request, spark, settings):
 
 def test_trimming_knows_all_white_space(check):
     padded = "\N{NO-BREAK SPACE}\t a b\r\n\N{IDEOGRAPHIC SPACE}\N{EM SPACE}"
-    check(text.trimmed("x"), {padded: "a b", " ": "", None: None, "à": "à", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"})
+    check(
+        text.trimmed("x"),
+        {padded: "a b", " ": "", None: None, "à": "à", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"},
+    )
 
 
 def test_title_case_starts_a_word_after_any_non_letter(check):
-    cases = {"guinea-bissau (rep. of)": "Guinea-Bissau (Rep. Of)", "VAL D'ÉBRO 2nd": "Val D'Ébro 2Nd", "": "", None: None}
+    cases = {
+        "guinea-bissau (rep. of)": "Guinea-Bissau (Rep. Of)",
+        "VAL D'ÉBRO 2nd": "Val D'Ébro 2Nd",
+        "": "",
+        None: None,
+    }
     check(text.title_case("x"), cases)
 
 
 def test_the_first_keyword_rule_wins(check):
-    cases = {"Work accident": "Physical", "DETAINED at work": "Legal", "Overwork": "Economic", "Fever": "none", None: "none"}
+    cases = {
+        "Work accident": "Physical",
+        "DETAINED at work": "Legal",
+        "Overwork": "Economic",
+        "Fever": "none",
+        None: "none",
+    }
     check(text.classify("x", RISK_KEYWORDS, "none"), cases)
 
 
 def test_terms_are_found_without_splitting_at_commas(check):
-    cases = {"Violence,Drowning": ["Drowning", "Violence"], ATOMIC_RISKS[4]: [ATOMIC_RISKS[4]], "drowning": [], None: []}
+    cases = {
+        "Violence,Drowning": ["Drowning", "Violence"],
+        ATOMIC_RISKS[4]: [ATOMIC_RISKS[4]],
+        "drowning": [],
+        None: [],
+    }
     check(text.terms_in("x", ATOMIC_RISKS), cases)
 
 
@@ -51,7 +70,9 @@ def test_display_labels(check):
 def test_only_plain_decimal_text_is_a_number(check):
     junk = ["..", "-", "12d", "1,200", "nan", "inf", "0x1p3", "", "1e15", "1e999", "\N{ARABIC-INDIC DIGIT ONE}", None]
     check(numbers.to_number("x"), {" 12.0\t": 12.0, "-.5": -0.5, "+5.": 5.0, "1E3": 1000.0} | dict.fromkeys(junk))
-    check(numbers.to_whole("x"), {"-12.7": -12, "999999999999999": 10**15 - 1, "+7": 7, "1e2": 100} | dict.fromkeys(junk))
+    check(
+        numbers.to_whole("x"), {"-12.7": -12, "999999999999999": 10**15 - 1, "+7": 7, "1e2": 100} | dict.fromkeys(junk)
+    )
     check(numbers.to_grouped_number("x"), {"1 234,567": 1234567.0, "-1,2.5": -12.5, " , ": None})
     check(numbers.to_nearest_whole("x"), {"2.5": 2, "3.5": 4, "-3.5": -4, "-0.2": 0})
     check(numbers.to_year("x"), {"2019.9": 2019, "9999.9": 9999, "10000": None, "-0.5": 0, "-1": None, "1e14": None})

@@ -64,7 +64,11 @@ def test_new_late_and_restated_deliveries(spark, tmp_path):
         (22, "incidents", "Incident year,Cause of Death\n2020,Cold"),
     )
     assert changes == [("countries", 1, 0), ("global_statistics", 1, 2), ("migrants", 1, 0), ("migrations", 1, 1)]
-    assert figures[1:] == [(2019, "Cuba", 70, Decimal(70)), (2019, "Mexico", 20, Decimal(20)), (2019, "Peru", 10, Decimal(10))]
+    assert figures[1:] == [
+        (2019, "Cuba", 70, Decimal(70)),
+        (2019, "Mexico", 20, Decimal(20)),
+        (2019, "Peru", 10, Decimal(10)),
+    ]
     warehouse = current(spark, str(tmp_path / "in"), out_dir)
     assert all_violations(warehouse).collect() == []
     assert tuples(warehouse["audit"], "audit_id") == [(number,) for number in range(1, 16)]

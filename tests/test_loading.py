@@ -63,12 +63,19 @@ def test_country_names_can_be_replaced(spark, tmp_path):
 
 
 def test_a_survey_row_without_any_motive_gives_only_a_migrant(spark, tmp_path):
-    answers = [{"answer_id": number, "p4_8": year, "p4_9": motive} for number, (year, motive) in enumerate([(21, 2), (19, 1)])]
+    answers = [
+        {"answer_id": number, "p4_8": year, "p4_9": motive} for number, (year, motive) in enumerate([(21, 2), (19, 1)])
+    ]
     folder = write_tables(
-        tmp_path / "in", survey_answers=answers, countries=[(1, "Mexico")], catalog_entries=[(7, "motive", "Job search")]
+        tmp_path / "in", survey_answers=answers, countries=[(1, "Mexico")], catalog_entries=[
+            (7, "motive", "Job search")
+        ]
     )
     loaded = jobs.load_survey_migrations(spark, folder, str(tmp_path / "out"), unknown_destination=99)
-    assert tuples(loaded, "migrant_id", "migration_id", "period_id", "destination_country_id") == [(1, None, 8, 99), (2, 1, 9, 99)]
+    assert tuples(loaded, "migrant_id", "migration_id", "period_id", "destination_country_id") == [
+        (1, None, 8, 99),
+        (2, 1, 9, 99),
+    ]
     assert [row["migrant_id"] for row in published(spark, tmp_path / "out", "rejected_migrations")] == [1]
 
 
@@ -79,8 +86,13 @@ def test_without_the_home_country_no_survey_row_is_loaded(spark, tmp_path):
 
 
 def test_risk_links_start_over_when_migrations_run_out(spark, tmp_path):
-    reports = [{"report_id": number, "incident_year": "2020", "cause": cause, "received_at": START} for number, cause in enumerate("ab")]
-    folder = write_tables(tmp_path, incident_reports=reports, migrations=[(10 * place, 1, 1, 1, 1) for place in range(13)])
+    reports = [
+        {"report_id": number, "incident_year": "2020", "cause": cause, "received_at": START}
+        for number, cause in enumerate("ab")
+    ]
+    folder = write_tables(
+        tmp_path, incident_reports=reports, migrations=[(10 * place, 1, 1, 1, 1) for place in range(13)]
+    )
     second = jobs.load_risk_links(spark, folder).where("cause = 'b'")
     assert [row[1] for row in tuples(second, "slot", "migration_id")] == [100, 110, 120, 0, 10, 20, 30, 40, 50, 60]
 

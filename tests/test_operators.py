@@ -44,10 +44,17 @@ def test_a_hot_group_is_ranked_across_tasks(spark, as_if_large):
 
 
 def test_one_row_per_key_keeps_its_own_nulls(spark):
-    rows = literal_table(spark, [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, None)], "key string, id int, value string")
+    rows = literal_table(
+        spark, [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, None)], "key string, id int, value string"
+    )
     assert tuples(keep_first(rows, ["key"], "id", copies=F.count("*"))) == [("a", 1, None, 2), (None, 3, "y", 2)]
     assert tuples(keep_last(rows, ["key"], "id")) == [("a", 2, "x"), (None, 4, None)]
-    assert tuples(flag_first(rows, ["key"], "id", "first"), "id", "first") == [(1, True), (2, False), (3, True), (4, False)]
+    assert tuples(flag_first(rows, ["key"], "id", "first"), "id", "first") == [
+        (1, True),
+        (2, False),
+        (3, True),
+        (4, False),
+    ]
 
 
 def test_a_null_key_finds_nothing(spark):
@@ -88,7 +95,9 @@ def test_first_come_settles_chains_and_tangles(spark, per_task):
         if not any(key is not None and key == held for _, won in winners for key, held in zip(keys, won)):
             winners.append((turn, keys))
     rows = literal_table(spark, [(turn, *keys) for turn, keys in claims], "turn bigint, a string, b string")
-    assert tuples(first_come(rows.withColumnRenamed("turn", "id"), "id", ["a", "b"], per_task)) == [(turn,) for turn, _ in winners]
+    assert tuples(first_come(rows.withColumnRenamed("turn", "id"), "id", ["a", "b"], per_task)) == [
+        (turn,) for turn, _ in winners
+    ]
 
 
 @pytest.mark.parametrize("per_block", [50, 10_000])
@@ -98,7 +107,9 @@ def test_renames_replayed_in_blocks_match_a_single_replay(spark, per_block):
     events = [(*pick(members)[:2], pick([*"abcdeabcde", None]), turn) for turn in range(300)]
     names, applied = {(scope, member): name for scope, member, name in members}, []
     for scope, member, name, turn in events:
-        if name is None or not any(key[0] == scope and key[1] != member and held == name for key, held in names.items()):
+        if name is None or not any(
+            key[0] == scope and key[1] != member and held == name for key, held in names.items()
+        ):
             names[scope, member] = name
             applied.append((turn,))
     schema = "scope string, member bigint, name string"

@@ -13,7 +13,9 @@ from vereda.warehouse.model import Warehouse
 def warehouse(spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        catalog_entries=[(1, "region", "Americas"), (2, "region", "Isles"), (3, "period", None, None, 2020), (4, "motive", "Work")],
+        catalog_entries=[
+            (1, "region", "Americas"), (2, "region", "Isles"), (3, "period", None, None, 2020), (4, "motive", "Work")
+        ],
         countries=[(1, "Mexico", "MX", 1), (2, "Cuba", "CU", 1), (3, "Peru", "PE")],
         migrants=[(1, 30, "Male", 1)],
         global_statistics=[(1, 2020, 2, 5)],
@@ -73,4 +75,5 @@ def test_procedures_chain_and_share_one_audit_log(spark, warehouse):
 
 
 def test_rows_are_read_by_any_column(spark, warehouse):
-    assert tuples(read_rows(warehouse, "periods", literal_table(spark, [(2020,), (2020,), (1999,)], "year int"))) == [(3, 2020)]
+    years = literal_table(spark, [(2020,), (2020,), (1999,)], "year int")
+    assert tuples(read_rows(warehouse, "periods", years)) == [(3, 2020)]

@@ -32,7 +32,9 @@ def test_loaded_statistics_are_appended_and_audited(spark, data, tmp_path):
     expected = by_hand.load_statistics(data)
     assert_same_rows(load_statistics(spark, data, str(tmp_path)), expected)
     stored = [row["id"] for row in read_table(data, "global_statistics")]
-    new_ids = [max(stored, default=0) + 1 + place for place in range(sum(row["matched_by"] != "none" for row in expected))]
+    new_ids = [
+        max(stored, default=0) + 1 + place for place in range(sum(row["matched_by"] != "none" for row in expected))
+    ]
     assert sorted(row["id"] for row in published(spark, tmp_path, "global_statistics")) == sorted(stored) + new_ids
     assert sorted(row["affected_id"] for row in published(spark, tmp_path, "audit")) == new_ids
 
@@ -63,7 +65,11 @@ def test_the_loaded_warehouse_keeps_every_rule_and_counts_from_one(spark, awkwar
 def test_every_loaded_row_has_a_document_with_all_its_columns(spark, refreshed):
     out_dir, _ = refreshed
     for name, size in table_sizes(spark, out_dir).items():
-        lines = [line for path in (out_dir / "documents/000001" / name).glob("*.json") for line in path.read_bytes().splitlines()]
+        lines = [
+            line
+            for path in (out_dir / "documents/000001" / name).glob("*.json")
+            for line in path.read_bytes().splitlines()
+        ]
         assert [list(json.loads(line)) for line in lines] == [TABLES[name].columns] * size
 
 

@@ -29,7 +29,9 @@ def tiny(tmp_path_factory):
             (7, "risk", "Drowning,Violence"),
             (8, "risk", "Cold"),
         ],
-        migrations=[(number, 1, 1 + (motive == 5), motive, 1) for number, motive in enumerate([3] * 1500 + [4] * 100 + [5])],
+        migrations=[
+            (number, 1, 1 + (motive == 5), motive, 1) for number, motive in enumerate([3] * 1500 + [4] * 100 + [5])
+        ],
         migration_links=[(number, "risk", 1, risk) for number, risk in enumerate([6, 6, 7, 8])],
     )
 

@@ -32,7 +32,9 @@ def pretend_service():
 
 def test_live_fetches_stop_each_in_its_own_way(spark):
     places = ["A & B", "SHORT", "ENDLESS", "FLAKY", "BUSY", "DOWN"]
-    fetches = literal_table(spark, [(number, "demographics", place) for number, place in enumerate(places)], FETCH_SCHEMA)
+    fetches = literal_table(
+        spark, [(number, "demographics", place) for number, place in enumerate(places)], FETCH_SCHEMA
+    )
     fetched = fetch_responses(fetches, pretend_service(), max_pages=4)
     requests = answered_requests(fetched, max_pages=4)
     assert fetched.count() == requests.count() == 13
@@ -47,10 +49,19 @@ def test_live_fetches_stop_each_in_its_own_way(spark):
 
 
 def test_a_transport_replaces_the_recorded_responses(spark, tmp_path):
-    recorded = [(number, number, "demographics", place, None, 1, 500, None, START) for number, place in enumerate(["A", "FLAKY"])]
+    recorded = [
+        (number, number, "demographics", place, None, 1, 500, None, START)
+        for number, place in enumerate(["A", "FLAKY"])
+    ]
     folder, out_dir = write_tables(tmp_path / "in", api_responses=recorded), str(tmp_path / "out")
     requests = jobs.fetch_api_pages(spark, folder, out_dir, transport=pretend_service())
-    assert [row[2] for row in tuples(requests, "fetch_id", "page", "outcome")] == ["more", "more", "last", "more", "http_error"]
+    assert [row[2] for row in tuples(requests, "fetch_id", "page", "outcome")] == [
+        "more",
+        "more",
+        "last",
+        "more",
+        "http_error",
+    ]
     assert tuples(current_edition(spark, out_dir).csv("failed_requests", "fetch_id bigint, page int")) == [(1, 2)]
 
 

@@ -23,7 +23,26 @@ def cluster_session(**settings):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', '"a" b', "a\nb", "a\r\nb", "\r", "#a", "\\", 'a\\"', "\0", "é", "NA", "null"]
+    texts = [
+        None,
+        "",
+        " ",
+        " a ",
+        "a,b",
+        '"',
+        '""',
+        '"a" b',
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "#a",
+        "\\",
+        'a\\"',
+        "\0",
+        "é",
+        "NA",
+        "null",
+    ]
     schema = "first string, number int, last string"
     rows = literal_table(spark, [(text, number, text) for number, text in enumerate(texts)], schema)
     assert write_csv(rows, str(tmp_path / "table")) == len(texts)

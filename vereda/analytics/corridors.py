@@ -42,7 +42,8 @@ def balance(lines: DataFrame) -> DataFrame:
     a_to_b, b_to_a = (F.coalesce(value, F.lit(0)) for value in first_stated.values())
     return (
         lines.where(origin != destination)
-        .groupBy(F.least(origin, destination).alias("place_a"), F.greatest(origin, destination).alias("place_b"), "year")
+        .withColumns({"place_a": F.least(origin, destination), "place_b": F.greatest(origin, destination)})
+        .groupBy("place_a", "place_b", "year")
         .agg(
             a_to_b.alias("a_to_b"),
             b_to_a.alias("b_to_a"),

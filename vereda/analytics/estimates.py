@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from vereda.functions.numbers import magnitude, percent
 from vereda.functions.survey import survey_labels, year_of_leaving
 from vereda.functions.text import terms_in
-from vereda.reports.views import destination_names
 from vereda.vocabulary import ATOMIC_RISKS, RETURNED_CODE, STATUS_CODES
+from vereda.warehouse.members import destination_names
 from vereda.warehouse.model import Warehouse
 
 OTHER_RISK = "Other"
@@ -29,10 +29,15 @@ def weighted_people(answers: DataFrame) -> DataFrame:
         .groupBy("p4_8", "p4_7c", "p4_9", "cond_resid")
         .agg(F.count("*").alias("answers"), F.sum("fac_hog").alias("people"))
     )
-    labels, status, people = survey_labels(), F.col("cond_resid"), F.col("people")
-    returned, known = F.sum(F.when(status == RETURNED_CODE, people).otherwise(0)), F.sum(F.when(status.isin(*STATUS_CODES), people))
-    cells = per_codes.groupBy(year_of_leaving().alias("year"), *(labels[name].alias(name) for name in ("destination_country", "motive"))).agg(
-        F.sum("answers").alias("answers"), F.sum(people).alias("people"), percent(returned, known).alias("returned_pct")
+    status, people = F.col("cond_resid"), F.col("people")
+    returned = F.sum(F.when(status == RETURNED_CODE, people).otherwise(0))
+    accounted_for = F.sum(F.when(status.isin(*STATUS_CODES), people))
+    labels = survey_labels()
+    keys = [labels[name].alias(name) for name in ("destination_country", "motive")]
+    cells = per_codes.groupBy(year_of_leaving().alias("year"), *keys).agg(
+        F.sum("answers").alias("answers"),
+        F.sum(people).alias("people"),
+        percent(returned, accounted_for).alias("returned_pct"),
     )
     # The code book has nine motives, so this window is small.
     share = percent("people", F.sum("people").over(Window.partitionBy("year", "destination_country"))).alias("share")
@@ -100,5 +105,5 @@ def trend_forecast(series: DataFrame) -> DataFrame:
     # One row per country, so this window is small.
     forecast_year = F.max("last_year").over(Window.partitionBy()) + 1
     forecast = F.greatest(F.col("mean_total") + F.col("slope") * (forecast_year - F.col("mean_year")), F.lit(0.0))
-    projected = trends.select("country", "years", "slope", forecast_year.alias("forecast_year"), forecast.alias("forecast"))
-    return projected.where(F.col("years") >= MIN_TREND_YEARS)
+    projected = trends.withColumns({"forecast_year": forecast_year, "forecast": forecast})
+    return projected.where(F.col("years") >= MIN_TREND_YEARS).drop("mean_year", "mean_total", "last_year")

@@ -31,7 +31,7 @@ def corridor_centrality(spark: SparkSession, data_dir: str, damping: float = 0.8
 def suggest_country_matches(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """Find the stock's place names that match no country, and the country that a misspelt one may mean."""
     lines = Tables(spark, data_dir)["migrant_stock"]
-    return places.match_suggestions(lines, Warehouse.stored(spark, data_dir), max_distance)
+    return places.match_suggestions(lines, Warehouse.open(spark, data_dir), max_distance)
 
 
 def place_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def route_risk_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_migrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of different people behind each destination's migrations, yearly and overall."""
-    return estimates.distinct_migrants(Warehouse.stored(spark, data_dir))
+    return estimates.distinct_migrants(Warehouse.open(spark, data_dir))
 
 
 def approx_stock_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def approx_stock_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend each country's linear trend by one year."""
-    return estimates.trend_forecast(country_series(Warehouse.stored(spark, data_dir)))
+    return estimates.trend_forecast(country_series(Warehouse.open(spark, data_dir)))
 
 
 def predict_return(spark: SparkSession, data_dir: str, last_training_year: int = 2022) -> DataFrame:
@@ -76,4 +76,4 @@ def impute_migrant_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_destinations(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Group the destinations that people move to for similar reasons."""
-    return models.clustered(models.motive_profiles(Warehouse.stored(spark, data_dir)), clusters)
+    return models.clustered(models.motive_profiles(Warehouse.open(spark, data_dir)), clusters)

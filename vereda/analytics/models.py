@@ -12,7 +12,7 @@ from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,10 +135,12 @@ def clustered(profiles: DataFrame, clusters: int) -> DataFrame:
     wanted = min(clusters, points.select(*measures).distinct().count())
     if wanted < 2:
         return points.select(*profiles.columns, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    # A start can leave a cluster empty. The next seed is then tried, with more candidate centres.
     for seed in range(CLUSTER_ATTEMPTS):
-        model = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=300, tol=1e-9).fit(points)
+        learner = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=300, tol=1e-9, predictionCol="cluster")
+        model = learner.fit(points)
         if np.count_nonzero(model.summary.clusterSizes) == wanted:
             break
-    centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]
+    centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("cluster")]
     distance = F.sqrt(sum((F.col(measure) - centre[index]) ** 2 for index, measure in enumerate(measures)))
-    return model.transform(points).select(*profiles.columns, F.col("prediction").alias("cluster"), distance.alias("distance"))
+    return model.transform(points).select(*profiles.columns, "cluster", distance.alias("distance"))

@@ -54,6 +54,8 @@ def alias_groups(pairs: DataFrame) -> DataFrame:
         .distinct()
     )
     groups = aliases.groupBy("component").agg(
-        F.min(F.when(F.col("alias_kind") == "code", F.col("alias"))).alias("group_code"), F.count("*").alias("group_size")
+        F.min(
+            F.when(F.col("alias_kind") == "code", F.col("alias"))
+        ).alias("group_code"), F.count("*").alias("group_size")
     )
     return lookup(aliases, groups, "component").drop("component")

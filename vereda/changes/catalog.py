@@ -31,8 +31,8 @@ def _in_use(tables: Tables) -> DataFrame:
 def _deletions(tables: Tables, entries: DataFrame, deletes: DataFrame) -> DataFrame:
     """Categories are settled last, since a category becomes free when the last of its motives is deleted."""
     is_category = F.col("kind") == "category"
-    used = entries.join(_in_use(tables), ["kind", "entry_id"], "semi")
-    members = judging.settle_deletes(entries.where(~is_category), "entry_id", deletes, [judging.held_by_rows(used, "entry_id")])
+    in_use = judging.held_by_rows(entries.join(_in_use(tables), ["kind", "entry_id"], "semi"), "entry_id")
+    members = judging.settle_deletes(entries.where(~is_category), "entry_id", deletes, [in_use])
     by_motives = judging.held_by_rows(entries.where(F.col("kind") == "motive"), "parent_id", members)
     return members.unionByName(judging.settle_deletes(entries.where(is_category), "entry_id", deletes, [by_motives]))
 

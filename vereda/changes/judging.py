@@ -42,7 +42,8 @@ def _gone() -> Column:
 def held_by_rows(children: DataFrame, column: str, deletions: DataFrame | None = None) -> DataFrame:
     """Holds on parent rows by the stored children that name them in ``column``, each until it is deleted."""
     forever = F.when(F.col("deleted_by").isNull(), F.lit(BEFORE_ALL_CALLS))
-    return with_deletion(children, deletions).select(column, "deleted_by", forever).toDF("held", "free_after", "free_before")
+    holds = with_deletion(children, deletions).select(column, "deleted_by", forever)
+    return holds.toDF("held", "free_after", "free_before")
 
 
 def held_by_calls(calls: DataFrame, column: str) -> DataFrame:
@@ -93,7 +94,7 @@ def _as_one_value(key: dict[str, Column]) -> Column:
 
 
 def judge_inserts(constraints: Constraints, batch: DataFrame, deletions: DataFrame | None = None) -> DataFrame:
-    """Outcomes ``bad_<column>``, ``duplicate`` or ``inserted``. A deletion frees a row's unique keys for later calls."""
+    """Outcomes ``bad_<column>``, ``duplicate`` or ``inserted``. A deleted row's unique keys become free."""
     checked = constraints.with_fault(batch)
     claims = {}
     for key in constraints.unique_keys():

@@ -2,7 +2,7 @@
 
 A batch has a unique ``call_id`` that orders it, the table's columns that the calls set, and
 optionally ``called_at`` and ``db_user``. Nothing is changed in place: a procedure returns the
-warehouse as it would be afterwards, audit log included.
+warehouse as it would be afterwards, audit log included, and ``Warehouse.save`` makes that last.
 """
 
 from datetime import UTC, datetime
@@ -74,3 +74,6 @@ def delete_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> Applied:
     holds = [judging.held_by_rows(warehouse[child], column) for child, column in references_to(name)]
     deletions = judging.settle_deletes(warehouse[name], TABLES[name].key, batch, holds)
     return _applied(warehouse, TableChanges(name, warehouse[name], deletes=judging.judge_deletes(batch, deletions)))
+
+
+PROCEDURES = {"insert": insert_rows, "update": update_rows, "delete": delete_rows}

@@ -78,5 +78,6 @@ FROM calls
 
 READ_MIGRANTS = f"""
 SELECT m.*, requests, (SELECT max(migration_id) FROM migrations WHERE migrant_id = m.migrant_id) AS last_migration_id
-FROM migrants m JOIN (SELECT migrant_id, count(*) AS requests FROM {_calls("read_migrant")} GROUP BY 1) USING (migrant_id)
+FROM migrants m
+JOIN (SELECT migrant_id, count(*) AS requests FROM {_calls("read_migrant")} GROUP BY 1) USING (migrant_id)
 """

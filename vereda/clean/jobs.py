@@ -75,7 +75,11 @@ def derive_risks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def cleaning_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the stock, survey and incident rows that cleaning removes, and balance them against the rows kept."""
     tables = Tables(spark, data_dir)
-    inputs = {"stock": tables["migrant_stock"], "survey": tables["survey_answers"], "incidents": tables["incident_reports"]}
+    inputs = {
+        "stock": tables["migrant_stock"],
+        "survey": tables["survey_answers"],
+        "incidents": tables["incident_reports"],
+    }
     removed = removals.removed_rows(*inputs.values())
     edition = publish(spark, out_dir, tables={f"removed_{feed}": rows for feed, rows in removed.items()})
     saved = {feed: edition.table(f"removed_{feed}", rows.schema) for feed, rows in removed.items()}

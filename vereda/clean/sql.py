@@ -15,7 +15,8 @@ FROM ({EXTRACT_COUNTRIES}) GROUP BY 1
 CLEAN_DEMOGRAPHICS = rf"""
 SELECT year, code AS iso_origin,
     array_to_string(
-        list_transform(letters, lambda c, i: if(i > 1 AND regexp_matches(letters[i - 1], '\pL'), lower(c), upper(c))), ''
+        list_transform(letters, lambda c, i: if(i > 1 AND regexp_matches(letters[i - 1], '\pL'), lower(c), upper(c))),
+        ''
     ) AS origin,
     destination, {", ".join(f"coalesce({count}, 0) AS {count}" for count in DEMOGRAPHIC_COUNTS)}
 FROM (

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from vereda.functions.survey import survey_labels, year_of_leaving
 from vereda.vocabulary import FIRST_YEAR, LAST_YEAR
 
-PROFILE = ["sex", "origin_country", "destination_country", "motive", "category", "year", "socioeconomic_level", "status"]
+PROFILE = [
+    "sex",
+    "origin_country",
+    "destination_country",
+    "motive",
+    "category",
+    "year",
+    "socioeconomic_level",
+    "status",
+]
 _PROFILE_CODES = ["p4_6", "p4_7c", "p4_8", "p4_9", "tam_loc", "cond_resid"]
 
 

@@ -1,4 +1,4 @@
-"""The command line: ``python -m vereda refresh | run | jobs``."""
+"""The command line: ``python -m vereda refresh | run | change | jobs``."""
 
 import argparse
 import inspect
@@ -6,11 +6,14 @@ import json
 import logging
 from collections.abc import Sequence
 
+from vereda.changes.procedures import PROCEDURES
 from vereda.plans.refresh import PHASES, Refresh, RefreshFailed
-from vereda.registry import PACKAGES, all_jobs, jobs_of
+from vereda.registry import PACKAGES, Job, all_jobs, jobs_of
 from vereda.session import build_session
 from vereda.sources.parquet import write_parquet
 from vereda.sources.services import http_get
+from vereda.warehouse.model import Warehouse
+from vereda.warehouse.schema import AUDITED_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +36,7 @@ def _argument(text: str) -> tuple[str, object]:
 
 def _parser() -> argparse.ArgumentParser:
     spark = argparse.ArgumentParser(add_help=False)
-    spark.add_argument("--data", required=True, help="folder that holds the input tables")
+    spark.add_argument("--data", required=True, help="folder of the input tables, or output folder of a refresh")
     spark.add_argument("--master", help="Spark master; by default the one spark-submit was given")
     spark.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
 
@@ -58,6 +61,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, default=20, help="number of rows to print otherwise")
     run.set_defaults(command=_run)
 
+    change = commands.add_parser("change", parents=[spark], help="change rows of the warehouse that a refresh loaded")
+    change.add_argument("action", choices=PROCEDURES)
+    change.add_argument("table", choices=AUDITED_TABLES, metavar="TABLE")
+    change.add_argument("batch", help="Parquet table with a call_id, and the key or the columns to set")
+    change.set_defaults(command=_change)
+
     commands.add_parser("jobs", help="list the jobs and their arguments").set_defaults(command=_list_jobs)
     return parser
 
@@ -89,7 +98,19 @@ def _run(options: argparse.Namespace) -> int:
     return 0
 
 
-def _optional_arguments(job) -> list[str]:
+def _change(options: argparse.Namespace) -> int:
+    spark = build_session(options.master, dict(options.conf))
+    warehouse = Warehouse.published(spark, options.data)
+    if warehouse is None:
+        log.error("no refresh has loaded a warehouse under %s", options.data)
+        return 1
+    changed, verdicts = PROCEDURES[options.action](warehouse, options.table, spark.read.parquet(options.batch))
+    changed.save(options.data, [options.table, "audit"])
+    verdicts.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
+    return 0
+
+
+def _optional_arguments(job: Job) -> list[str]:
     return list(inspect.signature(job).parameters)[2:]
 
 

@@ -87,7 +87,8 @@ def _year_columns(header: Column) -> Column:
 
     def year_column(name: Column, place: Column) -> Column:
         year = F.regexp_extract(name, "[0-9]{4}", 0).try_cast("int")
-        return F.when(name.rlike("|".join(map(str, INDICATOR_YEARS))), F.struct(place.alias("place"), year.alias("year")))
+        studied = name.rlike("|".join(map(str, INDICATOR_YEARS)))
+        return F.when(studied, F.struct(place.alias("place"), year.alias("year")))
 
     return F.array_compact(F.transform(header, year_column))
 

@@ -76,7 +76,8 @@ def demographics(responses: DataFrame) -> DataFrame:
         *(F.coalesce(_from_item(count), F.lit("0")).alias(count) for count in DEMOGRAPHIC_COUNTS),
     )
     # The total is parsed apart from the bands, so that a job that needs nothing else pays for nothing else.
-    return convert_columns(items.withColumns({"year": to_year("year"), "total": to_whole("total")}), BAND_COUNTS, to_whole)
+    typed = items.withColumns({"year": to_year("year"), "total": to_whole("total")})
+    return convert_columns(typed, BAND_COUNTS, to_whole)
 
 
 def fetch_report(responses: DataFrame, api: str) -> DataFrame:

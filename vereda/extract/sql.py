@@ -32,7 +32,8 @@ pages AS (SELECT * FROM requests WHERE outcome IN ('last', 'limit', 'more'))
 def _items(api: str, path: str) -> str:
     items = f"json_extract(doc, '{path}[*]')"
     return f"""(
-        SELECT *, unnest({items}) AS item, generate_subscripts({items}, 1)::INT AS position FROM pages WHERE api = '{api}'
+        SELECT *, unnest({items}) AS item, generate_subscripts({items}, 1)::INT AS position
+        FROM pages WHERE api = '{api}'
     )"""
 
 

@@ -35,9 +35,9 @@ def _regions(places: DataFrame) -> DataFrame:
 
 def _judged_countries(places: DataFrame) -> DataFrame:
     """The places, then the home country if they lack it, each with a ``country_id`` or else a ``reason``."""
-    rules = TABLES["countries"]
-    fits = (F.length("name") <= rules.field("name").max_length) & (F.length("iso") <= rules.field("iso_code").max_length)
-    judged = flag_first(places.withColumn("fits", fits.eqNullSafe(True)), ["fits", F.lower("name")], "fetch_id", "first")
+    name_limit, code_limit = (TABLES["countries"].field(column).max_length for column in ("name", "iso_code"))
+    fits = F.coalesce((F.length("name") <= name_limit) & (F.length("iso") <= code_limit), F.lit(False))
+    judged = flag_first(places.withColumn("fits", fits), ["fits", F.lower("name")], "fetch_id", "first")
     judged = judged.withColumn("reason", F.when(~F.col("fits"), "invalid").when(~F.col("first"), "duplicate"))
     is_home = (F.col("iso") == vocabulary.HOME_CODE) | (F.lower("name") == vocabulary.HOME_COUNTRY.lower())
     # Over no places at all the aggregate is null, and no home country is added either.

@@ -15,9 +15,7 @@ from vereda.storage.editions import Edition, new_edition
 from vereda.storage.scratch import stage
 from vereda.warehouse.audit import BulkChange, bulk_log, inserts
 from vereda.warehouse.model import Warehouse
-from vereda.warehouse.schema import TABLES, depth
-
-AUDITED = [name for name in TABLES if name != "audit"]
+from vereda.warehouse.schema import AUDITED_TABLES, TABLES, depth
 
 
 class _Load:
@@ -83,13 +81,13 @@ def publish_warehouse(
     load.bridges(risks, lineup)
 
     with new_edition(spark, root) as edition:
-        for _, names in groupby(sorted(AUDITED, key=depth), key=depth):
+        for _, names in groupby(sorted(AUDITED_TABLES, key=depth), key=depth):
             wave = {name: load.tables[name] for name in names}
             edition.write(tables=wave)
             for name in wave if on_written else ():
                 on_written(name)
-        written = Warehouse.loaded(edition)
-        audit = bulk_log([*inserts({name: written[name] for name in AUDITED}), *load.updates])
+        written = Warehouse.of_edition(edition)
+        audit = bulk_log([*inserts({name: written[name] for name in AUDITED_TABLES}), *load.updates])
         edition.write(tables={"audit": audit, **load.rejected})
         for name, found in row_counts({name: written[name] for name in TABLES}, "table_name").collect():
             if found != edition.written[name]:

@@ -30,7 +30,8 @@ def _new_risks(tables: Tables) -> DataFrame:
 
 def load_geography(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the fetched regions and countries into an empty warehouse, making sure the home country is there."""
-    loaded = dimensions.geography(stage(places.countries(responses.countries(Tables(spark, data_dir)["api_responses"]))))
+    fetched = responses.countries(Tables(spark, data_dir)["api_responses"])
+    loaded = dimensions.geography(stage(places.countries(fetched)))
     new = {"regions": loaded.regions, "countries": loaded.countries}
     _publish_new(spark, out_dir, new, rejected_countries=loaded.rejected)
     return lookup(loaded.countries, loaded.regions.toDF("region_id", "region"), "region_id")
@@ -55,10 +56,11 @@ def load_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Append the clean figures that match a stored country to the statistics, and show how each one matched."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.stored(spark, data_dir)
     stored = warehouse["global_statistics"]
+    demographics = places.demographics(responses.demographics(tables["api_responses"]))
     general, asylum, last_id = together(
         spark,
         lambda: from_tables(tables),
-        lambda: stage(places.demographics(responses.demographics(tables["api_responses"])).select(*statistics.ASYLUM_COLUMNS)),
+        lambda: stage(demographics.select(*statistics.ASYLUM_COLUMNS)),
         lambda: highest(stored, "id"),
     )
     figures = statistics.reported_figures(general, asylum)

@@ -60,7 +60,11 @@ def impact_deal(
     position = F.col("position")
     turn = F.call_function("div", position, players) + 1
     return lineup.positions.join(seats, position % players == F.col("seat")).select(
-        (position + after + 1).alias("id"), "migration_id", "impact_id", turn.alias("turn"), (turn <= per_impact).alias("linked")
+        (position + after + 1).alias("id"),
+        "migration_id",
+        "impact_id",
+        turn.alias("turn"),
+        (turn <= per_impact).alias("linked"),
     )
 
 

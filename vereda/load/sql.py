@@ -39,7 +39,8 @@ accepted AS (
     WHERE CASE kind WHEN 'period' THEN year IS NOT NULL WHEN 'risk' THEN name IS NOT NULL
         WHEN 'level' THEN length(name) <= 100 WHEN 'category' THEN length(name) <= 100
         WHEN 'motive' THEN length(name) <= 150 WHEN 'impact' THEN length(name) <= 250 END
-    QUALIFY kind NOT IN ('level', 'category') OR row_number() OVER (PARTITION BY kind, lower(name) ORDER BY entry_id) = 1
+    QUALIFY kind NOT IN ('level', 'category')
+        OR row_number() OVER (PARTITION BY kind, lower(name) ORDER BY entry_id) = 1
 ),
 loaded AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY entry_id) AS new_id FROM accepted)
 SELECT kind, new_id, entry_id, if(kind = 'risk', left(name, 249), name) AS name,

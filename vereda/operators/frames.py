@@ -37,7 +37,8 @@ def convert_columns(rows: DataFrame, names: Sequence[str], convert: Callable[[Co
     method too long for the JVM to compile, and that runs several times slower.
     """
     converted = rows.withColumn("_converted", F.transform(F.array(*names), convert))
-    return converted.withColumns({name: F.get("_converted", place) for place, name in enumerate(names)}).drop("_converted")
+    elements = {name: F.get("_converted", place) for place, name in enumerate(names)}
+    return converted.withColumns(elements).drop("_converted")
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -46,6 +46,8 @@ from vereda.warehouse.schema import TABLES
 
 GROWING_TABLES = ("countries", "periods", "risks", "global_statistics", "migrants", "migrations", "migration_risk")
 
+_DELIVERY_KEYS = {"api_responses": "response_id", "source_files": "file_id"}
+
 # Statistics that agree in these columns say the same thing.
 _STATEMENT = ["country_id", "year", "source", "total_migrants"]
 
@@ -84,25 +86,27 @@ class Increments:
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         number = F.lit(len(self.editions) + 1)
-        publish(self.spark, self.root, tables={name: rows.withColumn("increment", number) for name, rows in tables.items()})
+        numbered = {name: rows.withColumn("increment", number) for name, rows in tables.items()}
+        publish(self.spark, self.root, tables=numbered)
 
 
 def _unseen_deliveries(state: Increments) -> tuple[DataFrame, int]:
-    ids = {"api_responses": "response_id", "source_files": "file_id"}
-    delivered = union_tagged({name: state.tables.or_empty(name).select(F.col(key).alias("id")) for name, key in ids.items()}, "source")
+    ids = {name: state.tables.or_empty(name).select(F.col(key).alias("id")) for name, key in _DELIVERY_KEYS.items()}
+    delivered = union_tagged(ids, "source")
     return stage_counted(delivered.join(state.earlier("deliveries", delivered.schema), ["source", "id"], "anti"))
 
 
 def _extract(tables: Tables, deliveries: DataFrame) -> dict[str, DataFrame]:
     """The raw extracts of the given deliveries. A fetch that gained a response is read again as a whole."""
 
-    def among(source: str, key: str) -> DataFrame:
-        return tables.or_empty(source).join(deliveries.where(F.col("source") == source), F.col(key) == F.col("id"), "semi")
+    def among(source: str) -> DataFrame:
+        ids = deliveries.where(F.col("source") == source)
+        return tables.or_empty(source).join(ids, F.col(_DELIVERY_KEYS[source]) == F.col("id"), "semi")
 
-    fetches = among("api_responses", "response_id").select("api", "fetch_id").distinct()
+    fetches = among("api_responses").select("api", "fetch_id").distinct()
     sources = {
         "api_responses": tables.or_empty("api_responses").join(fetches, ["api", "fetch_id"], "semi"),
-        "source_files": among("source_files", "file_id"),
+        "source_files": among("source_files"),
     }
     return {name: extract.rows(sources[extract.source]) for name, extract in EXTRACTS.items()}
 
@@ -110,17 +114,17 @@ def _extract(tables: Tables, deliveries: DataFrame) -> dict[str, DataFrame]:
 def _new_countries(state: Increments, raw: Mapping[str, DataFrame]) -> DataFrame:
     regions = ids_by_label(state.warehouse["regions"], trimmed("name")).toDF("region", "region_id")
     fetched = lookup(places.countries(raw["countries"]), regions, "region")
-    batch = stage(fetched.select("fetch_id", "name", "iso", "region_id").toDF("call_id", "name", "iso_code", "region_id"))
+    batch = stage(fetched.withColumnsRenamed({"fetch_id": "call_id", "iso": "iso_code"}))
     accepted = with_outcome(judge_inserts(Constraints.of(state.warehouse, "countries"), batch), "inserted")
-    return assign_ids(accepted, ["call_id"], "country_id", state.last_id("countries")).select(*TABLES["countries"].columns)
+    numbered = assign_ids(accepted, ["call_id"], "country_id", state.last_id("countries"))
+    return numbered.select(*TABLES["countries"].columns)
 
 
 def _latest_figures(state: Increments, raw: Mapping[str, DataFrame]) -> DataFrame:
     """The latest statement of each ``figure`` ever delivered, with the ``id`` of its statistic if it has one."""
     general = outputs.figures(raw).withColumnRenamed("source", "feed")
-    asylum = places.usable_demographics(raw["demographics"]).select(
-        F.lit(ASYLUM_SOURCE), *ASYLUM_COLUMNS, source_order("source_order.fetch_id", "source_order.page", "source_order.position")
-    )
+    items = places.usable_demographics(raw["demographics"]).select(*ASYLUM_COLUMNS, "source_order.*")
+    asylum = items.select(F.lit(ASYLUM_SOURCE), *ASYLUM_COLUMNS, source_order("fetch_id", "page", "position"))
     delivered = general.union(asylum).select(
         F.struct(*FEED_KEY).alias("figure"), "total_migrants", "source_order", F.lit(None).cast("bigint").alias("id")
     )

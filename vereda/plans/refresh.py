@@ -28,7 +28,7 @@ from vereda.sources.documents import publish_collections
 from vereda.sources.services import ENDPOINTS, Transport, default_fetches, fetch_responses
 from vereda.sources.tables import Tables
 from vereda.storage.editions import Edition, current_edition
-from vereda.warehouse.model import Warehouse
+from vereda.warehouse.model import AREA, Warehouse
 from vereda.warehouse.schema import TABLES
 
 log = logging.getLogger(__name__)
@@ -111,10 +111,14 @@ class Refresh:
         publish_clean(read_extracts(raw), catalog, f"{self.out_dir}/clean")
 
     def load(self) -> None:
-        publish_warehouse(self.spark, read_clean(self.current("clean")), f"{self.out_dir}/warehouse", self.on_table_written)
+        clean = read_clean(self.current("clean"))
+        publish_warehouse(self.spark, clean, f"{self.out_dir}/{AREA}", self.on_table_written)
 
     def warehouse(self) -> Warehouse:
-        return Warehouse.loaded(self.current("warehouse"))
+        warehouse = Warehouse.published(self.spark, self.out_dir)
+        if warehouse is None:
+            raise FileNotFoundError(f"no warehouse is published under {self.out_dir}; run the load phase")
+        return warehouse
 
     def publish(self) -> None:
         for view in publish_and_verify(self.warehouse()).collect():

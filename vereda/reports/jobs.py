@@ -1,4 +1,7 @@
-"""Report jobs over the stored warehouse in ``data_dir``. Dashboard controls are keyword arguments."""
+"""Report jobs. ``data_dir`` holds the stored warehouse or is the output folder of a refresh.
+
+Dashboard controls are keyword arguments.
+"""
 
 from collections.abc import Sequence
 
@@ -16,82 +19,87 @@ from vereda.warehouse.model import Warehouse
 
 def top_motives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count migrations by motive and category, over all destinations."""
-    return views.motives(Warehouse.stored(spark, data_dir))
+    return views.motives(Warehouse.open(spark, data_dir))
 
 
 def motives_to_destination(spark: SparkSession, data_dir: str, destination: str = HOME_CODE) -> DataFrame:
     """Count the migrations to one destination by motive and category."""
-    return views.motives(Warehouse.stored(spark, data_dir), destination)
+    return views.motives(Warehouse.open(spark, data_dir), destination)
 
 
 def origins_to_destination(spark: SparkSession, data_dir: str, destination: str = HOME_CODE) -> DataFrame:
     """Count the migrations to one destination by the migrant's country and region of origin."""
-    return views.migrant_origins(Warehouse.stored(spark, data_dir), destination)
+    return views.migrant_origins(Warehouse.open(spark, data_dir), destination)
 
 
 def origin_countries(spark: SparkSession, data_dir: str, home: str = HOME_COUNTRY) -> DataFrame:
     """Add up the asylum statistics of every country other than the home country."""
-    return views.asylum_origins(Warehouse.stored(spark, data_dir), home)
+    return views.asylum_origins(Warehouse.open(spark, data_dir), home)
 
 
 def international_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every statistic with the name and code of its country."""
-    return views.comparison(Warehouse.stored(spark, data_dir))
+    return views.comparison(Warehouse.open(spark, data_dir))
 
 
 def migrant_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cases of each risk, over all migrations."""
-    return views.risks(Warehouse.stored(spark, data_dir))
+    return views.risks(Warehouse.open(spark, data_dir))
 
 
 def risks_to_destination(spark: SparkSession, data_dir: str, destination: str = HOME_CODE) -> DataFrame:
     """Count the cases of each risk among the migrations to one destination."""
-    return views.risks(Warehouse.stored(spark, data_dir), destination)
+    return views.risks(Warehouse.open(spark, data_dir), destination)
 
 
 def impact_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each social or economic impact is recorded, over all migrations."""
-    return views.impacts(Warehouse.stored(spark, data_dir))
+    return views.impacts(Warehouse.open(spark, data_dir))
 
 
 def impacts_to_destination(spark: SparkSession, data_dir: str, destination: str = HOME_CODE) -> DataFrame:
     """Count how often each impact is recorded among the migrations to one destination."""
-    return views.impacts(Warehouse.stored(spark, data_dir), destination)
+    return views.impacts(Warehouse.open(spark, data_dir), destination)
 
 
 def demographic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count migrations by the sex and socioeconomic level of the migrant."""
-    return views.demographics(Warehouse.stored(spark, data_dir)).drop("average_age")
+    return views.demographics(Warehouse.open(spark, data_dir)).drop("average_age")
 
 
 def demographics_to_destination(spark: SparkSession, data_dir: str, destination: str = HOME_CODE) -> DataFrame:
     """Count the migrations to one destination by sex and level, with the average age."""
-    return views.demographics(Warehouse.stored(spark, data_dir), destination)
+    return views.demographics(Warehouse.open(spark, data_dir), destination)
 
 
 def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count migrations by year and destination."""
-    return views.yearly_trends(Warehouse.stored(spark, data_dir))
+    return views.yearly_trends(Warehouse.open(spark, data_dir))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the migrations of each destination and year down by status."""
-    return views.status_distribution(Warehouse.stored(spark, data_dir))
+    return views.status_distribution(Warehouse.open(spark, data_dir))
+
+
+def _with_audit(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A loaded warehouse has its audit log. That of the stored one is what its logged calls change."""
+    return Warehouse.published(spark, data_dir) or with_pending_audit(Tables(spark, data_dir))
 
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the changes that the logged calls make, by table and action, with the time of the latest."""
-    return views.audit_summary(with_pending_audit(Tables(spark, data_dir)))
+    """Count the audited changes by table and action, with the time of the latest."""
+    return views.audit_summary(_with_audit(spark, data_dir))
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the nine report views available to SQL, widen six for the dashboard, and report their sizes."""
-    return publishing.publish_and_verify(with_pending_audit(Tables(spark, data_dir)))
+    return publishing.publish_and_verify(_with_audit(spark, data_dir))
 
 
 def export_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the six dashboard views as CSV, and report what the files hold."""
-    edition = publishing.export_dashboard_views(Warehouse.stored(spark, data_dir), out_dir)
+    edition = publishing.export_dashboard_views(Warehouse.open(spark, data_dir), out_dir)
     ok = F.col("view_name").isin(list(edition.written)).alias("ok")
     return publishing.export_sizes(spark, edition).select("view_name", ok, "row_count", "measure_sum")
 
@@ -99,7 +107,7 @@ def export_views(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def headline_kpis(spark: SparkSession, data_dir: str, exports_dir: str | None = None) -> DataFrame:
     """Compute the dashboard's five headline figures from the views in ``exports_dir``, or from a new export."""
     if exports_dir is None:
-        edition = publishing.export_dashboard_views(Warehouse.stored(spark, data_dir), None)
+        edition = publishing.export_dashboard_views(Warehouse.open(spark, data_dir), None)
     else:
         edition = current_edition(spark, exports_dir)
     return publishing.headline(publishing.read_exports(spark, edition))
@@ -118,7 +126,7 @@ def motives_ranked(
 
 
 def _series(spark: SparkSession, data_dir: str, years: YearRange | None = None) -> DataFrame:
-    return countries.in_years(countries.country_series(Warehouse.stored(spark, data_dir)), years)
+    return countries.in_years(countries.country_series(Warehouse.open(spark, data_dir)), years)
 
 
 def country_year_ranking(spark: SparkSession, data_dir: str, years: YearRange | None = None) -> DataFrame:
@@ -167,7 +175,7 @@ def country_summary(spark: SparkSession, data_dir: str, years: YearRange | None
 
 def origins_ranked(spark: SparkSession, data_dir: str, top: int = 6, peer: str = PEER_COUNTRY) -> DataFrame:
     """Rank the countries of origin, each with the page's highlights if the list stopped at it."""
-    return origins.with_highlights(origins.origin_totals(Warehouse.stored(spark, data_dir)), top, peer)
+    return origins.with_highlights(origins.origin_totals(Warehouse.open(spark, data_dir)), top, peer)
 
 
 def origin_map(
@@ -178,7 +186,7 @@ def origin_map(
     log: bool = True,
 ) -> DataFrame:
     """Give the countries of origin, all or the chosen ones, the values that colour them on the map."""
-    return origins.map_values(origins.origin_totals(Warehouse.stored(spark, data_dir), chosen), minimum, log)
+    return origins.map_values(origins.origin_totals(Warehouse.open(spark, data_dir), chosen), minimum, log)
 
 
 def origin_evolution(
@@ -189,7 +197,7 @@ def origin_evolution(
     years: YearRange | None = None,
 ) -> DataFrame:
     """List the statistics, from every source, of the chosen countries of origin or else of the largest."""
-    warehouse = Warehouse.stored(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     ranked = origins.origin_totals(warehouse, chosen)
     return origins.statistics_of(warehouse, ranked.where(F.col("position") <= top) if chosen is None else ranked, years)
 
@@ -220,14 +228,14 @@ DEFAULT_PAIR = (HOME_COUNTRY, PEER_COUNTRY)
 
 
 def _pair(spark: SparkSession, data_dir: str, sides: Pair, years: YearRange | None) -> DataFrame:
-    return pair.pair_statistics(Warehouse.stored(spark, data_dir), *sides, years)
+    return pair.pair_statistics(Warehouse.open(spark, data_dir), *sides, years)
 
 
 def pair_headline(
     spark: SparkSession, data_dir: str, sides: Pair = DEFAULT_PAIR, years: YearRange | None = None
 ) -> DataFrame:
     """Compare the totals of two countries, with the sources of a year added up and with the largest taken."""
-    arrivals = pair.arrivals_from(Warehouse.stored(spark, data_dir), sides[1])
+    arrivals = pair.arrivals_from(Warehouse.open(spark, data_dir), sides[1])
     return pair.headline(_pair(spark, data_dir, sides, years), arrivals)
 
 

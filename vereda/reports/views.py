@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vereda.functions.codes import listed_order
 from vereda.functions.numbers import rounded_percent, rounded_quotient
 from vereda.vocabulary import ACTIONS, ASYLUM_SOURCE, HOME_CODE, HOME_COUNTRY, IMPACT_TYPES, STATUSES, UNKNOWN
+from vereda.warehouse.members import destination_names
 from vereda.warehouse.model import Warehouse
 
 View = Callable[[Warehouse], DataFrame]
@@ -29,8 +30,9 @@ def migrations_to(warehouse: Warehouse, destination: str | None) -> DataFrame:
     return warehouse["migrations"].join(countries, F.col("destination_country_id") == F.col("country_id"), "semi")
 
 
-def destination_names(warehouse: Warehouse) -> DataFrame:
-    return warehouse["countries"].select("country_id", "name").toDF("destination_country_id", "destination_country")
+def _migrant_counts(warehouse: Warehouse, destination: str | None) -> DataFrame:
+    counts = migrations_to(warehouse, destination).groupBy("migrant_id").count()
+    return counts.join(warehouse["migrants"], "migrant_id")
 
 
 def _link_counts(warehouse: Warehouse, bridge: str, key: str, destination: str | None) -> DataFrame:
@@ -57,10 +59,9 @@ def motives(warehouse: Warehouse, destination: str | None = None) -> DataFrame:
 
 def migrant_origins(warehouse: Warehouse, destination: str | None = HOME_CODE) -> DataFrame:
     """Migrations per country and region that their migrants come from."""
-    counts = migrations_to(warehouse, destination).groupBy("migrant_id").count().join(warehouse["migrants"], "migrant_id")
     countries = warehouse["countries"].withColumnsRenamed({"country_id": "origin_country_id", "name": "origin_country"})
     labelled = (
-        _sum_counts(counts, ["origin_country_id"], "count")
+        _sum_counts(_migrant_counts(warehouse, destination), ["origin_country_id"], "count")
         .join(countries, "origin_country_id")
         .join(_region_names(warehouse), "region_id")
     )
@@ -118,10 +119,7 @@ def demographics(warehouse: Warehouse, destination: str | None = None) -> DataFr
     """Migrations per sex and socioeconomic level, with the mean age taken per migration."""
     levels = warehouse["socioeconomic_levels"].toDF("socioeconomic_level_id", "socioeconomic_level")
     per_level = (
-        migrations_to(warehouse, destination)
-        .groupBy("migrant_id")
-        .count()
-        .join(warehouse["migrants"], "migrant_id")
+        _migrant_counts(warehouse, destination)
         .groupBy("sex", "socioeconomic_level_id")
         .agg(
             F.sum("count").alias("total"),

@@ -32,7 +32,9 @@ TIMEOUT_SECONDS = 15
 # The public endpoint of each API.
 ENDPOINTS = {
     "country": "https://restcountries.com/v3.1/alpha/{key}",
-    "indicator": f"https://api.worldbank.org/v2/country/{{key}}/indicator/{NET_MIGRATION_SERIES}?format=json&per_page=50",
+    "indicator": (
+        f"https://api.worldbank.org/v2/country/{{key}}/indicator/{NET_MIGRATION_SERIES}?format=json&per_page=50"
+    ),
     "demographics": (
         "https://api.unhcr.org/population/v1/demographics/?coa=MEX&coo={key}"
         f"&yearFrom={INDICATOR_YEARS[0]}&yearTo={INDICATOR_YEARS[-1]}&limit=300&page={{page}}"

@@ -54,6 +54,9 @@ class Edition:
     def csv(self, name: str, schema: StructType | str) -> DataFrame:
         return read_csv(self.spark, f"{self.folder}/{name}", schema)
 
+    def has_table(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{name}.parquet")
+
     def table(self, name: str, schema: StructType | str) -> DataFrame:
         return read_parquet(self.spark, f"{self.folder}/{name}.parquet", schema)
 

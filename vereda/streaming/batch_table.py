@@ -6,6 +6,7 @@ batches that merge is saved as the next snapshot.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ class BatchTable:
     def read(self) -> DataFrame:
         """The table as of the last batch written."""
         snapshot = next((batch for batch in self._batch_ids("snapshots") if self._published("snapshots", batch)), -1)
-        later = [path for batch in self._batch_ids("batches") if batch > snapshot for path in self._published("batches", batch)]
-        paths = [*self._published("snapshots", snapshot), *later]
+        later = [self._published("batches", batch) for batch in self._batch_ids("batches") if batch > snapshot]
+        paths = list(chain(self._published("snapshots", snapshot), *later))
         rows = self._scan(paths)
         return (self.merge(rows) if self.merge and len(paths) > 1 else rows).select(*self.schema.names)

@@ -30,7 +30,9 @@ def stream_stock_deliveries(
         stock.kept(files.stock(deliveries))
         .where(F.col("origin").isNotNull())
         .groupBy(trimmed("destination").alias("destination"), trimmed("origin").alias("origin"), "year")
-        .agg(*(first[name].alias(name) for name in ("total", "male", "female", "file_id")), F.count("*").alias("records"))
+        .agg(
+            *(first[name].alias(name) for name in ("total", "male", "female", "file_id")), F.count("*").alias("records")
+        )
     )
     table = run.table("stock", corridors.schema, upserting(["destination", "origin", "year"]))
     run.sink("stock", corridors, "update", table.write)
@@ -114,7 +116,9 @@ def stream_call_activity(
 
     def hourly(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(
-            F.sum("calls").alias("calls"), F.count("db_user").alias("users"), F.max("last_called_at").alias("last_called_at")
+            F.sum("calls").alias("calls"),
+            F.count("db_user").alias("users"),
+            F.max("last_called_at").alias("last_called_at"),
         )
 
     callers = run.table("callers", per_caller.schema, upserting([*keys, "db_user"]))

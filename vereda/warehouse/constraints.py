@@ -55,7 +55,7 @@ class Constraints:
 
     @classmethod
     def of(cls, warehouse: Warehouse, name: str) -> "Constraints":
-        return cls(TABLES[name], warehouse[name], lambda parent: warehouse[parent].select(TABLES[parent].key))
+        return cls(TABLES[name], warehouse[name], warehouse.keys)
 
     @classmethod
     def of_stored_links(cls, tables: Tables) -> "Constraints":
@@ -88,7 +88,7 @@ class Constraints:
         ]
 
     def violations(self) -> DataFrame:
-        """A ``row_id``, ``rule`` and ``column_name`` per breach. Of rows sharing a unique key, the first is innocent."""
+        """A ``row_id``, ``rule`` and ``column_name`` per breach. The first row with a unique key is sound."""
         row_id = F.col(self.table.key).alias("row_id")
         breaches = [
             F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(field.name).alias("column_name")))

@@ -9,6 +9,11 @@ from vereda.vocabulary import DEFAULT_LEVEL, DEFAULT_MOTIVE, HOME_COUNTRY
 from vereda.warehouse.model import Warehouse
 
 
+def destination_names(warehouse: Warehouse) -> DataFrame:
+    """The countries in their role as destinations."""
+    return warehouse["countries"].select("country_id", "name").toDF("destination_country_id", "destination_country")
+
+
 def ids_by_label(members: DataFrame, label: Column) -> DataFrame:
     """Each ``label`` with its ``member_id``, taken from the first column."""
     return members.groupBy(label.alias("label")).agg(F.max(members.columns[0]).alias("member_id"))

@@ -5,17 +5,19 @@ dimensions into ``catalog_entries`` and the two bridge tables into ``migration_l
 by ``kind``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vereda.operators.frames import literal_table
 from vereda.sources.tables import Tables
-from vereda.storage.editions import Edition
+from vereda.storage.editions import Edition, publish, published_editions
 from vereda.warehouse.schema import TABLES
 
+# The folder, within the output of a refresh, that holds the editions of the warehouse.
+AREA = "warehouse"
+
 
 @dataclass(frozen=True)
 class Packed:
@@ -67,28 +69,47 @@ class Warehouse:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
 
+    def keys(self, name: str) -> DataFrame:
+        """The primary keys of a table."""
+        return self[name].select(TABLES[name].key)
+
     def replacing(self, **tables: DataFrame) -> "Warehouse":
         """This warehouse with some tables swapped for others."""
         return Warehouse(self.spark, lambda name: tables[name] if name in tables else self[name])
 
-    @classmethod
-    def empty(cls, spark: SparkSession) -> "Warehouse":
-        return cls(spark, lambda name: literal_table(spark, [], TABLES[name].schema))
+    def save(self, out_dir: str, names: Iterable[str] = tuple(TABLES)) -> None:
+        """Publish tables in the warehouse under ``out_dir``. Those not named stay as they were published before."""
+        publish(self.spark, f"{out_dir}/{AREA}", tables={name: self[name] for name in names})
 
     @classmethod
-    def loaded(cls, edition: Edition) -> "Warehouse":
-        """The warehouse that a refresh wrote."""
+    def of_edition(cls, edition: Edition) -> "Warehouse":
+        """The tables of one edition."""
         return cls(edition.spark, lambda name: edition.table(name, TABLES[name].schema))
 
+    @classmethod
+    def published(cls, spark: SparkSession, out_dir: str) -> "Warehouse | None":
+        """The warehouse that a refresh loaded under ``out_dir``, with the tables saved since; None if there is none."""
+        editions = list(published_editions(spark, f"{out_dir}/{AREA}"))
+
+        def newest(name: str) -> DataFrame:
+            holder = next((edition for edition in editions if edition.has_table(name)), editions[0])
+            return cls.of_edition(holder)[name]
+
+        return cls(spark, newest) if editions else None
+
     @classmethod
     def stored(cls, spark: SparkSession, folder: str) -> "Warehouse":
         """The warehouse in the six-table layout. Its audit table is optional."""
         tables = Tables(spark, folder)
-        plain = cls.loaded(Edition(spark, folder))
 
         def open_table(name: str) -> DataFrame:
             if name in PACKED:
                 return unpack(tables[PACKED[name].table], name)
-            return cls.empty(spark)[name] if name == "audit" and name not in tables else plain[name]
+            return tables.or_empty(name) if name == "audit" else tables[name]
 
         return cls(spark, open_table)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Warehouse":
+        """The warehouse in a folder, which is either the output of a refresh or holds the stored tables."""
+        return cls.published(spark, folder) or cls.stored(spark, folder)

@@ -112,6 +112,8 @@ TABLES = {
     ),
 }
 
+AUDITED_TABLES = [name for name in TABLES if name != "audit"]
+
 
 def references_to(parent: str) -> list[tuple[str, str]]:
     """The (table, column) pairs that point at a table."""

@@ -30,7 +30,9 @@ def _repeats(key: str, row_id: str) -> str:
 
 
 _SHORT_NAMED = "kind IN ('region', 'level', 'category')"
-_NAME_LIMIT = f"CASE WHEN {_SHORT_NAMED} THEN 100 WHEN kind = 'motive' THEN 150 WHEN kind IN ('risk', 'impact') THEN 250 END"
+_NAME_LIMIT = f"""
+CASE WHEN {_SHORT_NAMED} THEN 100 WHEN kind = 'motive' THEN 150 WHEN kind IN ('risk', 'impact') THEN 250 END
+"""
 _BREACHES = {
     ("countries", "country_id"): [
         ("length", "name", "length(name) > 150"),

@@ -7,30 +7,28 @@ from vereda.functions.codes import one_of, within
 from vereda.operators.dedup import keep_last
 from vereda.operators.joins import flag_found, lookup
 from vereda.vocabulary import DEFAULT_AGE, DEFAULT_SEX, MAX_AGE, SEXES
-from vereda.warehouse.members import default_ids
+from vereda.warehouse.members import default_ids, destination_names
 from vereda.warehouse.model import Warehouse
 
 
 def latest_migrations(warehouse: Warehouse) -> DataFrame:
     """Each migrant's migration with the highest id, with its labels and the migrant's number of migrations."""
     latest = keep_last(warehouse["migrations"], ["migrant_id"], "migration_id", migrations=F.count("*"))
-    countries = warehouse["countries"].select("country_id", "name").toDF("destination_country_id", "destination_country")
-    labelled = lookup(lookup(latest, countries, "destination_country_id"), warehouse["periods"], "period_id")
-    return labelled.select("migrant_id", "migration_id", "destination_country", "year", "migration_status", "migrations")
+    named = lookup(latest, destination_names(warehouse), "destination_country_id")
+    dated = lookup(named, warehouse["periods"], "period_id")
+    return dated.select("migrant_id", "migration_id", "destination_country", "year", "migration_status", "migrations")
 
 
 def repaired_migrants(warehouse: Warehouse) -> DataFrame:
     """The migrants with stand-ins for impossible values and unknown members, and the number of ``repairs``."""
-    defaults = default_ids(warehouse)
-    countries = warehouse["countries"].select(F.col("country_id").alias("origin_country_id"))
-    levels = warehouse["socioeconomic_levels"].select(F.col("level_id").alias("socioeconomic_level_id"))
-    migrants = flag_found(flag_found(warehouse["migrants"], countries, "known_country"), levels, "known_level")
-    repaired = {
-        "age": within("age", 0, MAX_AGE, DEFAULT_AGE),
-        "sex": one_of("sex", SEXES, DEFAULT_SEX),
-        "origin_country_id": F.when(F.col("known_country"), F.col("origin_country_id")).otherwise(defaults["country"]),
-        "socioeconomic_level_id": F.when(F.col("known_level"), F.col("socioeconomic_level_id")).otherwise(defaults["level"]),
-    }
+    defaults, migrants = default_ids(warehouse), warehouse["migrants"]
+    repaired = {"age": within("age", 0, MAX_AGE, DEFAULT_AGE), "sex": one_of("sex", SEXES, DEFAULT_SEX)}
+    for column, parent, default in (
+        ("origin_country_id", "countries", defaults["country"]),
+        ("socioeconomic_level_id", "socioeconomic_levels", defaults["level"]),
+    ):
+        migrants = flag_found(migrants, warehouse.keys(parent).toDF(column), f"in_{parent}")
+        repaired[column] = F.when(F.col(f"in_{parent}"), F.col(column)).otherwise(default)
     repairs = sum((~value.eqNullSafe(F.col(column))).cast("int") for column, value in repaired.items())
     return migrants.withColumns({**repaired, "repairs": repairs}).select("migrant_id", *repaired, "repairs")
 
@@ -38,4 +36,5 @@ def repaired_migrants(warehouse: Warehouse) -> DataFrame:
 def compacted(rows: DataFrame, key: str) -> DataFrame:
     """Of rows that differ only in their key, the one with the lowest, with the number of its ``copies``."""
     content = [column for column in rows.columns if column != key]
-    return rows.groupBy(*content).agg(F.min(key).alias(key), F.count("*").alias("copies")).select(key, *content, "copies")
+    groups = rows.groupBy(*content).agg(F.min(key).alias(key), F.count("*").alias("copies"))
+    return groups.select(key, *content, "copies")
