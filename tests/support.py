@@ -13,6 +13,9 @@ import pytest
 from vereda.sources.tables import SCHEMAS
 from vereda.storage.editions import current_edition
 
+# The audit table is optional, and the samples have none.
+INPUT_TABLES = [name for name in SCHEMAS if name != "audit"]
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -35,7 +38,7 @@ def arrow_table(name, rows):
 def write_tables(folder, **tables):
     """Write every input table, empty unless rows are given, and return the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in INPUT_TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), Path(folder, f"{name}.parquet"))
     return str(folder)
 
@@ -61,7 +64,7 @@ def tuples(frame, *columns):
 def sql_rows(folder, statement):
     """The rows of a DuckDB statement over the input tables."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in INPUT_TABLES:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     result = connection.sql(statement)
     return [dict(zip(result.columns, row)) for row in result.fetchall()]

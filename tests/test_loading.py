@@ -131,3 +131,23 @@ def test_repaired_migrants_need_no_second_repair(spark, awkward, tmp_path):
     dimensions = {name: read_table(awkward, name) for name in ("countries", "catalog_entries")}
     folder = write_tables(tmp_path, migrants=rows_of(repair_migrants(spark, awkward)), **dimensions)
     assert {row.repairs for row in repair_migrants(spark, folder).collect()} == {0}
+
+
+def test_an_alias_recovers_a_figure_unless_its_group_names_two_countries(spark, tmp_path):
+    def asked(number, code, name, official_name):
+        body = json.dumps({"items": [{"year": 2020, "coo": code, "coo_name": official_name, "total": 5}]})
+        return number, number, "demographics", code, name, 1, 200, body, START
+
+    folder = write_tables(
+        tmp_path,
+        countries=[(1, "Venezuela", "VE"), (2, "Congo", "CG"), (3, "Zaire", "CD"), (4, "Cuba", "CU")],
+        api_responses=[
+            asked(1, "VEN", "Venezuela", "Venezuela (Bolivarian Republic of)"),
+            asked(2, "COG", "Congo", "Rep. of the Congo"),
+            asked(3, "COD", "Zaire", "Rep. of the Congo"),
+            asked(4, "CUB", "Cuba", "Cuba"),
+        ],
+    )
+    assert tuples(jobs.statistics_found_by_alias(spark, folder), "iso", "country_id") == [("VEN", 1)]
+    loaded = jobs.load_statistics(spark, folder, use_aliases=True)
+    assert tuples(loaded, "iso", "matched_by") == [("COD", "none"), ("COG", "none"), ("CUB", "name"), ("VEN", "alias")]

@@ -110,10 +110,20 @@ def test_any_warehouse_table_can_be_copied_to_a_database(spark, awkward):
     assert_same_rows(copied, read_table(awkward, "migrants"))
 
 
-def test_a_database_copy_notices_doubled_and_lost_rows(spark, awkward, monkeypatch):
-    append = Database.append
-    monkeypatch.setattr(Database, "append", lambda self, rows, table: append(self, rows.union(rows.limit(5)), table))
+def test_rows_doubled_by_a_repeated_task_do_not_stay_in_the_database(spark, awkward, monkeypatch):
+    write = Database.write
+
+    def write_some_twice(database, rows, table, replace):
+        write(database, rows if replace else rows.union(rows.limit(5)), table, replace)
+
+    monkeypatch.setattr(Database, "write", write_some_twice)
     assert_same_rows(jobs.copy_through_database(spark, awkward), read_table(awkward, "global_statistics"))
-    monkeypatch.setattr(Database, "append", lambda self, rows, table: append(self, rows.limit(5), table))
-    with pytest.raises(RuntimeError, match="holds 5"):
-        jobs.copy_through_database(spark, awkward)
+
+
+def test_a_database_table_that_holds_other_rows_is_refused_and_not_emptied(spark, awkward):
+    url = default_url(spark)
+    statistics = spark.read.parquet(f"{awkward}/global_statistics.parquet")
+    Database(url).write(statistics.withColumn("id", -statistics.id), "taken")
+    with pytest.raises(RuntimeError, match="holds 220"):
+        jobs.copy_through_database(spark, awkward, url, "taken")
+    assert spark.read.jdbc(url, "taken").where("id < 0").count() == 110

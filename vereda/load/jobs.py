@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vereda.analytics.places import alias_groups, code_name_pairs
 from vereda.clean import incidents, places, survey
 from vereda.clean.statistics import from_tables
 from vereda.concurrency import together
@@ -52,19 +53,30 @@ def load_risks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return stored.withColumn("derived", F.lit(False)).unionByName(new.withColumn("derived", F.lit(True)))
 
 
-def load_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the clean figures that match a stored country to the statistics, and show how each one matched."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse.stored(spark, data_dir)
-    stored = warehouse["global_statistics"]
+def _matched_figures(tables: Tables, use_aliases: bool) -> DataFrame:
     demographics = places.demographics(responses.demographics(tables["api_responses"]))
-    general, asylum, last_id = together(
-        spark,
+    general, asylum, aliases = together(
+        tables.spark,
         lambda: from_tables(tables),
         lambda: stage(demographics.select(*statistics.ASYLUM_COLUMNS)),
-        lambda: highest(stored, "id"),
+        lambda: alias_groups(code_name_pairs(tables["api_responses"])) if use_aliases else None,
     )
-    figures = statistics.reported_figures(general, asylum)
-    numbered = statistics.with_new_ids(statistics.with_country(figures, warehouse), last_id)
+    warehouse = Warehouse.stored(tables.spark, tables.folder)
+    return statistics.with_country(statistics.reported_figures(general, asylum), warehouse, aliases)
+
+
+def statistics_found_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the figures that the exact country lookup drops but an alias recovers, without loading anything."""
+    return _matched_figures(Tables(spark, data_dir), use_aliases=True).where(F.col("matched_by") == "alias")
+
+
+def load_statistics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, use_aliases: bool = False
+) -> DataFrame:
+    """Append the clean figures that match a stored country to the statistics, and show how each one matched."""
+    tables = Tables(spark, data_dir)
+    stored = tables["global_statistics"]
+    numbered = statistics.with_new_ids(_matched_figures(tables, use_aliases), highest(stored, "id"))
     new = statistics.statistic_rows(numbered)
     _publish_new(
         spark,

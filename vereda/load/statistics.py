@@ -26,20 +26,31 @@ def reported_figures(statistics: DataFrame, demographics: DataFrame) -> DataFram
     return union_tagged({GENERAL_SOURCE: general, ASYLUM_SOURCE: asylum}, "source").select(*figure, "source")
 
 
-def with_country(figures: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the ``country_id`` found by code or else by name, and ``matched_by``: ``code``, ``name`` or ``none``.
+def _alias_countries(aliases: DataFrame, by_code: DataFrame, by_name: DataFrame) -> DataFrame:
+    """Each code with the country that its alias group names. A group that names several countries is not trusted."""
+    known = union_tagged({"code": by_code, "name": by_name}, "alias_kind").withColumnRenamed("label", "alias")
+    named = aliases.join(known, ["alias_kind", "alias"]).groupBy("group_code")
+    sole = named.agg(F.when(F.min("member_id") == F.max("member_id"), F.max("member_id")).alias("member_id"))
+    return lookup(aliases.where(F.col("alias_kind") == "code"), sole, "group_code").select("alias", "member_id")
 
-    These are two equality lookups, because a single join on "code or name" would compare every pair.
+
+def with_country(figures: DataFrame, warehouse: Warehouse, aliases: DataFrame | None = None) -> DataFrame:
+    """Add the ``country_id`` and what it was ``matched_by``: ``code``, else ``name``, else ``alias``, else ``none``.
+
+    These are separate equality lookups, because one join on "code or name" would compare every pair.
+    ``aliases`` is an optional table like that of ``analytics.places.alias_groups``.
     """
-    by_code = ids_by_label(warehouse["countries"], F.nullif(code_key("iso_code"), F.lit(""))).toDF("iso", "by_code")
-    by_name = country_ids(warehouse).toDF("name", "by_name")
-    matched = lookup(lookup(figures.withColumn("name", name_key("country")), by_code, "iso"), by_name, "name")
-    matched_by = F.when(F.col("by_code").isNotNull(), "code").when(F.col("by_name").isNotNull(), "name")
-    return matched.select(
-        *figures.columns,
-        F.coalesce("by_code", "by_name").alias("country_id"),
-        matched_by.otherwise("none").alias("matched_by"),
-    )
+    by_code = ids_by_label(warehouse["countries"], F.nullif(code_key("iso_code"), F.lit("")))
+    by_name = country_ids(warehouse)
+    ways = {"code": ("iso", by_code), "name": ("name", by_name)}
+    if aliases is not None:
+        ways["alias"] = ("iso", _alias_countries(aliases, by_code, by_name))
+    matched = figures.withColumn("name", name_key("country"))
+    for way, (key, ids) in ways.items():
+        matched = lookup(matched, ids.toDF(key, f"by_{way}"), key)
+    matched_by = F.coalesce(*(F.when(F.col(f"by_{way}").isNotNull(), way) for way in ways), F.lit("none"))
+    country_id = F.coalesce(*(f"by_{way}" for way in ways))
+    return matched.select(*figures.columns, country_id.alias("country_id"), matched_by.alias("matched_by"))
 
 
 def with_new_ids(matched: DataFrame, after: int) -> DataFrame:

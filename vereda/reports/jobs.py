@@ -253,6 +253,13 @@ def pair_yearly_gap(
     return pair.yearly_gap(_pair(spark, data_dir, sides, years))
 
 
+def pair_year_matrix(
+    spark: SparkSession, data_dir: str, sides: Pair = DEFAULT_PAIR, years: YearRange = (FIRST_YEAR, LAST_YEAR)
+) -> DataFrame:
+    """Lay two countries' figures out with a column per year, for a heat map."""
+    return countries.year_matrix(pair.pair_series(_pair(spark, data_dir, sides, years)), "side", years)
+
+
 def pair_summary(
     spark: SparkSession, data_dir: str, sides: Pair = DEFAULT_PAIR, years: YearRange | None = None
 ) -> DataFrame:

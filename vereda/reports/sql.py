@@ -290,6 +290,10 @@ WINDOW so_far AS (PARTITION BY side ORDER BY year)
 
 PAIR_SUMMARY = f"WITH {_PAIR} SELECT side, {_SUMMARY} FROM pair_series GROUP BY side"
 
+PAIR_YEAR_MATRIX = f"""
+WITH {_PAIR} SELECT side, {_YEAR_CELLS} FROM pair_series WHERE year BETWEEN 2015 AND 2024 GROUP BY side
+"""
+
 PAIR_YEARLY_GAP = f"""
 WITH {_PAIR}
 SELECT year::INT AS year, coalesce(max(total_migrants) FILTER (side = 'focus'), 0) AS focus_value,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vereda.session import runs_in_one_process
 
 URL_SETTING = "spark.vereda.jdbc.url"
-ROWS_PER_ROUND_TRIP = 10_000
+ROWS_PER_EXCHANGE = 10_000
 
 
 @dataclass(frozen=True)
@@ -20,14 +20,14 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Append rows, creating the table if need be. Each task commits its rows in one transaction."""
-        writer = rows.repartition(self.connections).write.options(batchsize=ROWS_PER_ROUND_TRIP)
-        writer.jdbc(self.url, table, "append", dict(self.properties))
+    def write(self, rows: DataFrame, table: str, replace: bool = False) -> None:
+        """Append rows, or replace the table's rows with them. Each task commits its rows in one transaction."""
+        writer = rows.repartition(self.connections).write.options(batchsize=ROWS_PER_EXCHANGE, truncate=True)
+        writer.jdbc(self.url, table, "overwrite" if replace else "append", dict(self.properties))
 
     def scan(self, spark: SparkSession, table: str, key: str, lowest: int, highest: int) -> DataFrame:
         """Read a whole table or view, split by ``key``. The bounds only balance the split; they filter nothing."""
-        reader = spark.read.options(fetchsize=ROWS_PER_ROUND_TRIP)
+        reader = spark.read.options(fetchsize=ROWS_PER_EXCHANGE)
         return reader.jdbc(self.url, table, key, lowest, highest, self.connections, properties=dict(self.properties))
 
 

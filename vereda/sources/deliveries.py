@@ -18,10 +18,11 @@ from vereda.operators.numbering import assign_ids
 
 RECORDS_PER_BLOCK = 2000
 
-# A field may open with a quoted part, and runs to the next comma or line end. The quantifiers are
-# possessive, which keeps matching linear and off the stack however long a field or a block is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+# A quote opens a quoted part only at the start of a field; anywhere else it is plain text. The
+# quantifiers are possessive, which keeps matching linear and off the stack however long a field is.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+_RECORD = rf'(?:\r?\n)*+((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++)'
 
 
 def _utf16_text(content: Column) -> Column:
@@ -33,7 +34,10 @@ def _utf16_text(content: Column) -> Column:
 
     octets = F.decode(content, "ISO-8859-1")
     pattern = F.when(_starts_with(content, b"\xff\xfe"), sound_run(".{}")).otherwise(sound_run("{}."))
-    return F.decode(F.encode(F.regexp_replace(octets, pattern, "$1"), "ISO-8859-1"), "UTF-16")
+    mended = F.encode(F.regexp_replace(octets, pattern, "$1"), "ISO-8859-1")
+    # Only a surrogate or an odd last byte can be broken.
+    suspect = (F.length(content) % 2 == 1) | octets.rlike(r"[\xD8-\xDF]")
+    return F.decode(F.when(suspect, mended).otherwise(content), "UTF-16")
 
 
 def _starts_with(content: Column, mark: bytes) -> Column:
