@@ -87,7 +87,9 @@ def test_unusable_files_are_reported_with_their_reason(spark, tmp_path):
         header + b"Peru,PER,SM.POP.NETM,5",
     ]
     jobs.extract_wide_indicator(spark, deliver(tmp_path / "in", "indicator", *contents), str(tmp_path / "out"))
-    report = current_edition(spark, str(tmp_path / "out")).csv("wide_indicator_report", "file_id bigint, reason string")
+    report = current_edition(spark, str(tmp_path / "out")).csv(
+        "wide_indicator_unusable_files", "file_id bigint, reason string"
+    )
     assert tuples(report) == [(1, "empty"), (2, "missing_columns"), (3, "missing_series")]
 
 

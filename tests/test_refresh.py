@@ -9,6 +9,7 @@ import pytest
 from tests.by_hand import refresh as by_hand
 from tests.support import assert_same_rows, published, read_table, rows_of, tuples
 from vereda.clean.jobs import clean_statistics
+from vereda.clean.outputs import REMOVAL_REPORT
 from vereda.load.jobs import load_statistics
 from vereda.plans import jobs
 from vereda.plans.refresh import PHASES, Refresh, RefreshFailed, chosen_phases
@@ -75,8 +76,7 @@ def test_every_loaded_row_has_a_document_with_all_its_columns(spark, refreshed):
 
 def test_the_removal_report_balances(spark, awkward, refreshed, tmp_path):
     expected = by_hand.RefreshByHand(awkward, tmp_path)
-    schema = "extract_name string, input_rows bigint, unusable bigint, repeated bigint, kept bigint"
-    report = Refresh(spark, awkward, str(refreshed[0])).current("clean").csv("removal_report", schema).collect()
+    report = Refresh(spark, awkward, str(refreshed[0])).current("clean").csv("removal_report", REMOVAL_REPORT).collect()
     assert len(report) == 5
     for name, input_rows, unusable, repeated, kept in report:
         assert (input_rows, kept) == (expected.raw[name], expected.clean[name])

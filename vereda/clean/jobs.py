@@ -1,51 +1,43 @@
-"""Cleaning jobs. Each saves its clean file as CSV under ``out_dir`` and returns the saved rows."""
+"""Cleaning jobs. Each saves its clean file as CSV under ``out_dir``, logs the repeats, and returns the rows."""
 
-import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.clean import incidents, places, removals, statistics, stock, survey
+from vereda.clean.outputs import save_clean
+from vereda.concurrency import for_each
 from vereda.extract import responses
 from vereda.sources.tables import Tables
-from vereda.storage.editions import publish
+from vereda.storage.editions import new_edition
 
-log = logging.getLogger(__name__)
 
-
-def _saved(name: str, rows: DataFrame, out_dir: str | None, **figures: Column) -> DataFrame:
-    """Save a clean file, logging the given aggregates as they are gathered during the write."""
-    observation = Observation()
-    observed = rows.observe(observation, F.count("*").alias("rows"), *(v.alias(k) for k, v in figures.items()))
-    edition = publish(rows.sparkSession, out_dir, csv={name: observed})
-    log.info("%s: %s", name, observation.get)
+def _saved(name: str, rows: DataFrame, out_dir: str | None, **logged: Column) -> DataFrame:
+    with new_edition(rows.sparkSession, out_dir) as edition:
+        save_clean(edition, name, rows, **logged)
     return edition.csv(name, rows.schema).drop("copies")
 
 
-def _repeats(copies: str = "copies") -> Column:
-    return F.coalesce(F.sum(F.col(copies) - 1), F.lit(0))
-
-
 def clean_countries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, renames: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Reduce the fetched countries to one tidy row per code."""
     rows = places.countries(responses.countries(Tables(spark, data_dir)["api_responses"]), renames)
-    return _saved("countries", rows, out_dir, repeats_removed=_repeats("fetches"))
+    return _saved("countries", rows, out_dir)
 
 
 def clean_demographics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the asylum demographics to one row per origin code and year that counts somebody."""
     rows = places.demographics(responses.demographics(Tables(spark, data_dir)["api_responses"]))
-    return _saved("demographics", rows, out_dir, repeats_removed=_repeats())
+    return _saved("demographics", rows, out_dir)
 
 
 def clean_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge four sources of country figures into one table without repeats, with each figure's world share."""
     per_source = {source: F.count_if(F.col("source") == source) for source in statistics.SOURCES}
     rows = statistics.from_tables(Tables(spark, data_dir))
-    return _saved("statistics", rows, out_dir, repeats_removed=_repeats(), **per_source)
+    return _saved("statistics", rows, out_dir, **per_source)
 
 
 def clean_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,13 +49,13 @@ def clean_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Label the survey answers of the years studied and, unless ``merge`` is off, merge equal ones."""
     answers = Tables(spark, data_dir)["survey_answers"]
     rows = survey.profiles(answers) if merge else survey.individuals(answers)
-    return _saved("survey", rows, out_dir, repeats_removed=_repeats("answers"))
+    return _saved("survey", rows, out_dir)
 
 
 def clean_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type and trim the incident reports of the years studied, and keep each incident once."""
     rows = incidents.distinct_incidents(Tables(spark, data_dir)["incident_reports"])
-    return _saved("incidents", rows, out_dir, repeats_removed=_repeats())
+    return _saved("incidents", rows, out_dir)
 
 
 def derive_risks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,12 +67,13 @@ def derive_risks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def cleaning_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the stock, survey and incident rows that cleaning removes, and balance them against the rows kept."""
     tables = Tables(spark, data_dir)
-    inputs = {
-        "stock": tables["migrant_stock"],
-        "survey": tables["survey_answers"],
-        "incidents": tables["incident_reports"],
-    }
-    removed = removals.removed_rows(*inputs.values())
-    edition = publish(spark, out_dir, tables={f"removed_{feed}": rows for feed, rows in removed.items()})
-    saved = {feed: edition.table(f"removed_{feed}", rows.schema) for feed, rows in removed.items()}
-    return removals.balance(inputs, saved)
+    with new_edition(spark, out_dir) as edition:
+
+        def save_removed(feed: str) -> DataFrame:
+            table, removed_from = removals.FEEDS[feed]
+            rows = removed_from(tables[table])
+            edition.write(tables={f"removed_{feed}": rows})
+            return edition.table(f"removed_{feed}", rows.schema)
+
+        removed = for_each(spark, removals.FEEDS, save_removed)
+    return removals.balance({feed: tables[table] for feed, (table, _) in removals.FEEDS.items()}, removed)

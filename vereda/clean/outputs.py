@@ -1,8 +1,9 @@
 """The thirteen clean files: their layout, and how they are made from the raw extracts."""
 
+import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vereda.clean import incidents, places, statistics, stock, survey
@@ -12,10 +13,12 @@ from vereda.extract.files import SURVEY_RENAMES
 from vereda.extract.raw import columns_of_type
 from vereda.extract.responses import DEMOGRAPHIC_COUNTS
 from vereda.functions.numbers import WIDE_INTEGER
-from vereda.operators.frames import union_all, union_tagged
+from vereda.operators.frames import literal_table
 from vereda.sources.tables import SCHEMAS
 from vereda.storage.editions import Edition, new_edition
 
+log = logging.getLogger(__name__)
+
 CLEAN_SCHEMAS = {
     "countries": "iso string, name string, region string, fetch_id bigint, fetches bigint",
     "statistics": """source string, iso string, country string, year int, total_migrants bigint,
@@ -32,6 +35,11 @@ CLEAN_SCHEMAS = {
     **dict.fromkeys(STATIC_KINDS, SCHEMAS["catalog_entries"]),
 }
 
+REMOVAL_REPORT = "extract_name string, input_rows bigint, unusable bigint, repeated bigint, kept bigint"
+
+# The columns in which a clean row says how many raw rows it stands for.
+_COPY_COUNTS = ("copies", "fetches", "answers")
+
 # More records than a file of the largest size Spark can read could hold.
 _RECORDS_PER_FILE = 10**10
 
@@ -63,36 +71,21 @@ def read_clean(edition: Edition, names: Iterable[str] = tuple(CLEAN_SCHEMAS)) ->
     return for_each(edition.spark, names, lambda name: edition.csv(name, CLEAN_SCHEMAS[name]))
 
 
-def _removal_report(raw: Mapping[str, DataFrame], edition: Edition) -> DataFrame:
-    """Per extract with a clean file of its own: rows read, dropped as unusable, dropped as repeats, and kept."""
-    merged = {"countries": "fetches", "demographics": "copies", "survey": "answers", "incidents": "copies"}
-    ledgers = {
-        name: union_all(
-            [
-                raw[name].select(F.lit(1).alias("read")),
-                rows.select((F.col(merged[name]) if name in merged else F.lit(1)).alias("merged")),
-            ]
-        )
-        for name, rows in read_clean(edition, ["stock", *merged]).items()
-    }
-    usable = F.coalesce(F.sum("merged"), F.lit(0))
-    return (
-        union_tagged(ledgers, "extract_name")
-        .groupBy("extract_name")
-        .agg(
-            F.count("read").alias("input_rows"),
-            (F.count("read") - usable).alias("unusable"),
-            (usable - F.count("merged")).alias("repeated"),
-            F.count("merged").alias("kept"),
-        )
-    )
+def save_clean(edition: Edition, name: str, rows: DataFrame, **further: Column) -> dict[str, int]:
+    """Write one clean file. Returns and logs the rows ``kept`` and ``repeated``, and any further aggregates."""
+    copies = next((F.col(column) for column in _COPY_COUNTS if column in rows.columns), F.lit(1))
+    measures = {"kept": F.count("*"), "repeated": F.coalesce(F.sum(copies - 1), F.lit(0)), **further}
+    observation = Observation()
+    edition.write(csv={name: rows.observe(observation, *(value.alias(title) for title, value in measures.items()))})
+    log.info("%s: %s", name, observation.get)
+    return observation.get
 
 
 def publish_clean(raw: Mapping[str, DataFrame], catalog: DataFrame, root: str | None) -> Edition:
-    """Write the thirteen clean files as CSV, beside a ``removal_report``."""
+    """Write the thirteen clean files as CSV, beside a ``removal_report`` on the extracts that make one file each."""
     spark = catalog.sparkSession
-    builders = {
-        "statistics": lambda: statistics.first_figures(figures(raw)),
+    cleaners = {
+        "incidents": lambda: incidents.distinct_incidents(incident_reports(raw)),
         "demographics": lambda: places.demographics(raw["demographics"]),
         "survey": lambda: survey_profiles(raw),
         "stock": lambda: stock_lines(raw),
@@ -100,16 +93,17 @@ def publish_clean(raw: Mapping[str, DataFrame], catalog: DataFrame, root: str |
     }
     with new_edition(spark, root) as edition:
 
-        def incidents_and_risks() -> None:
-            edition.write(csv={"incidents": incidents.distinct_incidents(incident_reports(raw))})
-            saved = edition.csv("incidents", CLEAN_SCHEMAS["incidents"])
-            edition.write(csv={"derived_risks": incidents.derived_risks(saved)})
+        def clean(name: str) -> tuple:
+            saved, read = together(spark, lambda: save_clean(edition, name, cleaners[name]()), raw[name].count)
+            return name, read, read - saved["repeated"] - saved["kept"], saved["repeated"], saved["kept"]
 
-        together(
+        removals, _, _ = together(
             spark,
-            incidents_and_risks,
-            lambda: for_each(spark, builders, lambda name: edition.write(csv={name: builders[name]()})),
+            lambda: for_each(spark, cleaners, clean),
+            lambda: save_clean(edition, "statistics", statistics.first_figures(figures(raw))),
             lambda: edition.write(csv={kind: catalog.where(F.col("kind") == kind) for kind in STATIC_KINDS}),
         )
-        edition.write(csv={"removal_report": _removal_report(raw, edition)})
+        risks = incidents.derived_risks(edition.csv("incidents", CLEAN_SCHEMAS["incidents"]))
+        report = literal_table(spark, removals.values(), REMOVAL_REPORT)
+        edition.write(csv={"derived_risks": risks, "removal_report": report})
     return edition

@@ -7,30 +7,48 @@ from pyspark.sql import functions as F
 
 from vereda.clean import incidents, stock, survey
 from vereda.operators.frames import row_counts, union_all, union_tagged, where_computed
-from vereda.operators.joins import flag_found
+from vereda.operators.joins import flag_found, lookup
+from vereda.storage.scratch import stage
 
 REASONS = ("incomplete", "out_of_range", "repeated")
 
 
-def removed_rows(lines: DataFrame, answers: DataFrame, reports: DataFrame) -> dict[str, DataFrame]:
-    """Per feed, the raw rows that cleaning removes, each with its ``reason`` and the ``copies`` of it that go."""
-    raw_lines = stock.typed(lines.withColumn("raw", F.struct("*")))
-    first_answers = survey.profiles(answers).select(F.col("first_answer_id").alias("answer_id"))
-    first_reports = incidents.distinct_incidents(reports).select("report_id")
-    deliveries = reports.groupBy(*reports.columns).agg(F.count("*").alias("delivered"))
-    one = F.lit(1).cast("bigint").alias("copies")
-
-    def reason(flaw: Column) -> Column:
-        return F.coalesce(flaw, F.lit("repeated")).alias("reason")
-
-    surplus = (F.col("delivered") - F.col("is_first").cast("int")).alias("copies")
-    return {
-        "stock": where_computed(raw_lines, stock.flaw().isNotNull()).select("raw.*", reason(stock.flaw()), one),
-        "survey": answers.join(first_answers, "answer_id", "anti").select("*", reason(survey.flaw()), one),
-        "incidents": flag_found(deliveries, first_reports, "is_first")
-        .select(*reports.columns, reason(incidents.flaw()), surplus)
-        .where(F.col("copies") > 0),
-    }
+def _reason(flaw: Column) -> Column:
+    return F.coalesce(flaw, F.lit("repeated")).alias("reason")
+
+
+def _one_copy() -> Column:
+    return F.lit(1).cast("bigint").alias("copies")
+
+
+def removed_lines(lines: DataFrame) -> DataFrame:
+    """The raw stock lines that cleaning removes."""
+    typed = stock.typed(lines.withColumn("raw", F.struct("*")))
+    return where_computed(typed, stock.flaw().isNotNull()).select("raw.*", _reason(stock.flaw()), _one_copy())
+
+
+def removed_answers(answers: DataFrame) -> DataFrame:
+    """The survey answers that are not the first of a kept profile."""
+    # The code books allow fewer than 100,000 profiles.
+    firsts = F.broadcast(survey.profiles(answers).select(F.col("first_answer_id").alias("answer_id")))
+    return answers.join(firsts, "answer_id", "anti").select("*", _reason(survey.flaw()), _one_copy())
+
+
+def removed_reports(reports: DataFrame) -> DataFrame:
+    """The incident reports of which some or all deliveries go. They are found by id, and only then fetched whole."""
+    deliveries = reports.groupBy("report_id", _reason(incidents.flaw())).count()
+    judged = flag_found(deliveries, incidents.distinct_incidents(reports).select("report_id"), "stays")
+    surplus = judged.select("report_id", "reason", (F.col("count") - F.col("stays").cast("int")).alias("copies"))
+    removed = stage(surplus.where(F.col("copies") > 0))
+    return lookup(reports, removed, "report_id").dropna(subset="copies").distinct()
+
+
+# For each feed, its table and its removed rows, which carry a ``reason`` and the number of ``copies`` that go.
+FEEDS = {
+    "stock": ("migrant_stock", removed_lines),
+    "survey": ("survey_answers", removed_answers),
+    "incidents": ("incident_reports", removed_reports),
+}
 
 
 def balance(inputs: Mapping[str, DataFrame], removed: Mapping[str, DataFrame]) -> DataFrame:

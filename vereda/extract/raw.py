@@ -16,18 +16,22 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 class Extract(NamedTuple):
+    """An extract's ``rows`` and its named ``reports``, each made from the input table ``source``."""
+
     source: str
     rows: Step
-    report: Step
+    reports: Mapping[str, Step]
     schema: str
 
 
-def _from_api(api: str, rows: Step, schema: str) -> Extract:
-    return Extract("api_responses", rows, partial(responses.fetch_report, api=api), f"fetch_id bigint, {schema}")
+def _from_api(api: str, rows: Step, schema: str, **reports: Step) -> Extract:
+    reports["failed_fetches"] = partial(responses.failed_fetches, api=api)
+    return Extract("api_responses", rows, reports, f"fetch_id bigint, {schema}")
 
 
 def _from_feed(feed: Feed, rows: Step, schema: str) -> Extract:
-    return Extract("source_files", rows, partial(files.unusable_files, feed=feed), f"file_id bigint, {schema}")
+    reports = {"unusable_files": partial(files.unusable_files, feed=feed)}
+    return Extract("source_files", rows, reports, f"file_id bigint, {schema}")
 
 
 def columns_of_type(names: Iterable[str], column_type: str) -> str:
@@ -44,6 +48,7 @@ EXTRACTS = {
         responses.demographics,
         f"""page int, position int, year int, origin string, iso_origin string, destination string,
         {columns_of_type(responses.DEMOGRAPHIC_COUNTS, "bigint")}""",
+        per_origin=responses.records_per_origin,
     ),
     "stock": _from_feed(
         files.STOCK,
@@ -76,13 +81,14 @@ EXTRACTS = {
 def publish_extracts(
     spark: SparkSession, sources: Mapping[str, DataFrame], names: Iterable[str], root: str | None
 ) -> Edition:
-    """Write the named extracts as CSV, each beside a ``<name>_report`` of its fetches or unusable files."""
+    """Write the named extracts as CSV, each beside its reports, such as ``stock_unusable_files``."""
     with new_edition(spark, root) as edition:
 
         def save(name: str) -> None:
             extract = EXTRACTS[name]
             source = sources[extract.source]
-            edition.write(csv={name: extract.rows(source), f"{name}_report": extract.report(source)})
+            reports = {f"{name}_{title}": report(source) for title, report in extract.reports.items()}
+            edition.write(csv={name: extract.rows(source), **reports})
 
         for_each(spark, names, save)
     return edition

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vereda.functions.numbers import to_nearest_whole, to_whole, to_year
 from vereda.operators.frames import convert_columns
-from vereda.sources.paging import answered_requests, from_body
+from vereda.sources.paging import FAILURES, answered_requests, from_body
 from vereda.vocabulary import HOME_COUNTRY, INDICATOR_YEARS, UNKNOWN
 
 # Asylum seekers by sex and age band, then all together.
@@ -98,3 +98,13 @@ def fetch_report(responses: DataFrame, api: str) -> DataFrame:
             F.max_by("status", "page").alias("status"),
         )
     )
+
+
+def failed_fetches(responses: DataFrame, api: str) -> DataFrame:
+    """The fetches that ended in a failed request or were sent no record."""
+    return fetch_report(responses, api).where(F.col("outcome").isin(*FAILURES) | (F.col("records") == 0))
+
+
+def records_per_origin(responses: DataFrame) -> DataFrame:
+    """How many demographics records were sent for each origin asked about."""
+    return fetch_report(responses, "demographics").groupBy("request_key").agg(F.sum("records").alias("records"))

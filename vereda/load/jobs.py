@@ -117,7 +117,7 @@ def load_risk_links(
         lambda: links.line_up(tables["migrations"]),
         lambda: highest(tables.or_empty("migration_links"), "link_id"),
     )
-    allocated = links.risk_links(risks, lineup, last_id, per_risk)
+    allocated = stage(links.risk_links(risks, lineup, last_id, per_risk))
     _publish_new(spark, out_dir, {"migration_risk": links.risk_rows(allocated)})
     return allocated.drop("id")
 
@@ -137,5 +137,5 @@ def load_impact_links(
         lambda: highest(tables.or_empty("migration_links"), "link_id"),
     )
     deal = links.impact_deal(Warehouse.stored(spark, data_dir)["impacts"], lineup, last_id, per_impact, all_impacts)
-    _publish_new(spark, out_dir, {"migration_impact": links.impact_rows(deal)})
+    _publish_new(spark, out_dir, {"migration_impact": stage(links.impact_rows(deal))})
     return deal.drop("id")

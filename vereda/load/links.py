@@ -8,7 +8,7 @@ Counts of links therefore say nothing about how often something happened; for ob
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vereda.functions.text import trimmed
@@ -54,10 +54,8 @@ def impact_deal(
     hands = impacts.groupBy(F.col("impact_id").alias("hand") if all_impacts else trimmed("type")).agg(
         F.max("impact_id").alias("impact_id"), F.min("impact_id").alias("first_id")
     )
-    # Impacts are a short static catalog, so this window is small.
-    seats = hands.select("impact_id", (F.row_number().over(Window.orderBy("first_id")) - 1).alias("seat"))
-    players = F.lit(max(hands.count(), 1))
-    position = F.col("position")
+    seats, seat_count = number_rows(hands.select("impact_id", "first_id"), ["first_id"], "seat", start=0)
+    position, players = F.col("position"), F.lit(max(seat_count, 1))
     turn = F.call_function("div", position, players) + 1
     return lineup.positions.join(seats, position % players == F.col("seat")).select(
         (position + after + 1).alias("id"),

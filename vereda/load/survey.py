@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vereda.concurrency import together
 from vereda.functions.codes import within
 from vereda.functions.text import name_key, trimmed
 from vereda.operators.joins import lookup
@@ -44,9 +45,8 @@ def _period_ids(profiles: DataFrame, warehouse: Warehouse, after: int) -> DataFr
     """The period of every year in the survey. A year that has none gets a new id, in order of appearance."""
     years = profiles.groupBy(F.col("year").alias("label")).agg(F.min("first_answer_id").alias("first_seen"))
     known = years.join(members.ids_by_label(warehouse["periods"], F.col("year")), "label", "left")
-    # One row per year, so this window is small.
-    next_id = after + F.count_if(F.col("member_id").isNull()).over(Window.orderBy("first_seen"))
-    return known.select("label", F.coalesce("member_id", next_id))
+    numbered = assign_ids(known, ["first_seen"], "new_id", after, only=F.col("member_id").isNull())
+    return numbered.select("label", F.coalesce("member_id", "new_id"))
 
 
 def _resolved(rows: DataFrame, column: str, label: Column, ids: DataFrame, default: int | None = None) -> DataFrame:
@@ -68,7 +68,9 @@ def survey_load(
     for destinations; without a home country nothing is loaded. A row that resolves to no motive
     gives a migrant only. The survey asks for no age, so the stand-in age is used unless one is added.
     """
-    defaults = members.default_ids(warehouse)
+    defaults, periods = together(
+        warehouse.spark, lambda: members.default_ids(warehouse), lambda: _period_ids(profiles, warehouse, last_period)
+    )
     home, countries = defaults["country"], members.country_ids(warehouse)
     elsewhere = home if unknown_destination is None else unknown_destination
     rows = profiles.where(F.lit(home is not None))
@@ -77,7 +79,7 @@ def survey_load(
         ("destination_country_id", name_key("destination_country"), countries, elsewhere),
         ("socioeconomic_level_id", trimmed("socioeconomic_level"), members.level_ids(warehouse), defaults["level"]),
         ("motive_id", trimmed("motive"), members.motive_ids(warehouse), defaults["motive"]),
-        ("period_id", F.col("year"), _period_ids(profiles, warehouse, last_period)),
+        ("period_id", F.col("year"), periods),
     ):
         rows = _resolved(rows, *resolution)
 
