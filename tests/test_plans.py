@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tests.support import INPUT_TABLES, tuples
+from vereda.extract.files import STOCK
 from vereda.registry import all_jobs, jobs_of
+from vereda.sources.deliveries import read_landing_folder
+from vereda.sources.tables import Tables
 
 # Jobs that do part of their work before they return are covered through the operators they use.
 EAGER_REPORTS = {"audit_summary", "publish_views", "export_views", "headline_kpis"}
@@ -35,3 +39,22 @@ def test_scans_read_only_what_a_report_needs(spark, small_sample, settings):
     assert "EqualTo(source,UNHCR)" in plan_of(spark, "origin_countries", small_sample)
     assert "EqualTo(proc,read_migrant)" in plan_of(spark, "read_migrants", small_sample)
     assert "SortAggregate" not in plan_of(spark, "top_destinations", small_sample)
+
+
+@pytest.mark.parametrize(
+    "job", ["extract_stock_files", "update_migrants", "stream_migration_status", "compact_statistics"]
+)
+def test_partitioned_tables_give_the_same_rows(spark, awkward, tmp_path, job):
+    partitions = {"source_files": ["feed"], "change_calls": ["proc"], "global_statistics": ["year"]}
+    for name in INPUT_TABLES:
+        Tables(spark, awkward)[name].write.parquet(f"{tmp_path}/{name}.parquet", partitionBy=partitions.get(name))
+    assert tuples(all_jobs()[job](spark, str(tmp_path))) == tuples(all_jobs()[job](spark, awkward))
+
+
+def test_a_feed_opens_only_its_own_files_in_a_landing_folder(spark, tmp_path, settings):
+    for feed, size in {"stock": 5, "survey": 500}.items():
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "delivery.csv").write_text("x" * size)
+    # Opening the larger file would now be an error.
+    settings({"spark.sql.sources.binaryFile.maxLength": "100"})
+    assert tuples(STOCK.documents(read_landing_folder(spark, str(tmp_path))), "text") == [("xxxxx",)]

@@ -77,3 +77,24 @@ def test_procedures_chain_and_share_one_audit_log(spark, warehouse):
 def test_rows_are_read_by_any_column(spark, warehouse):
     years = literal_table(spark, [(2020,), (2020,), (1999,)], "year int")
     assert tuples(read_rows(warehouse, "periods", years)) == [(3, 2020)]
+
+
+def test_a_call_delivered_twice_acts_once_and_in_the_types_of_the_table(spark, warehouse):
+    calls = batch(spark, "year bigint", (2030,))
+    periods = insert_rows(warehouse, "periods", calls.union(calls)).warehouse["periods"]
+    assert tuples(periods) == [(3, 2020), (4, 2030)]
+    assert periods.dtypes == warehouse["periods"].dtypes
+
+
+@pytest.mark.parametrize(
+    ("schema", "rows", "complaint"),
+    [
+        ("call_id int, region_id int, nmae string", [(1, 1, "Typo")], "takes no nmae"),
+        ("call_id int, name string", [(1, "Keyless")], "lacks region_id"),
+        ("call_id int, region_id int, name string", [(1, 1, "This"), (1, 2, "That")], "call_id of its own"),
+        ("call_id int, region_id int, name string", [(None, 1, "Unordered")], "call_id of its own"),
+    ],
+)
+def test_a_malformed_batch_is_refused_as_a_whole(spark, warehouse, schema, rows, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        update_rows(warehouse, "regions", literal_table(spark, rows, schema))

@@ -17,6 +17,15 @@ from vereda.warehouse.model import PACKED
 from vereda.warehouse.schema import TABLES
 
 
+def with_defaults(inserts: DataFrame, name: str) -> DataFrame:
+    """Give the table's columns that the calls leave out their defaults. A row is created at the time of its call."""
+    fields = TABLES[name].fields if name in TABLES else ()
+    defaults = {field.name: F.lit(field.default).cast(field.type) for field in fields}
+    if "created_at" in defaults:
+        defaults["created_at"] = F.col("called_at")
+    return inserts.withColumns({column: value for column, value in defaults.items() if column not in inserts.columns})
+
+
 @dataclass(frozen=True)
 class TableChanges:
     """The judged calls on one table of either layout, whose ``rows`` have their key in the first column."""
@@ -64,15 +73,12 @@ class TableChanges:
         return updated.withColumns(values).select(*rows.columns, F.coalesce("updates", F.lit(0)).alias("updates"))
 
     def result(self) -> DataFrame:
-        """The table after the settled calls. Columns that an insert does not set take their defaults."""
+        """The table after the settled calls."""
         rows = self.survivors().drop("updates")
         if self.inserts is None:
             return rows
-        fields = TABLES[self.name].fields if self.name in TABLES else ()
-        defaults = {field.name: F.lit(field.default).cast(field.type) for field in fields}
-        defaults["created_at"] = F.col("called_at")
-        unset = {column: value for column, value in defaults.items() if column not in self.inserts.columns}
-        return rows.unionByName(with_outcome(self.inserts, "inserted").withColumns(unset).select(*rows.columns))
+        inserted = with_defaults(with_outcome(self.inserts, "inserted"), self.name)
+        return rows.unionByName(inserted.select(*rows.columns))
 
     def verdicts(self) -> DataFrame:
         """All calls with their ``outcome``. The key of an insert is null until the changes are settled."""

@@ -1,10 +1,11 @@
 """Create, read, update and delete for any warehouse table, a batch of calls at a time.
 
-A batch has a unique ``call_id`` that orders it, the table's columns that the calls set, and
+A batch has a ``call_id`` that orders it, the table's columns that the calls set, and
 optionally ``called_at`` and ``db_user``. Nothing is changed in place: a procedure returns the
 warehouse as it would be afterwards, audit log included, and ``Warehouse.save`` makes that last.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vereda.changes import judging
-from vereda.changes.applying import TableChanges
-from vereda.operators.frames import highest
-from vereda.storage.scratch import stage
+from vereda.changes.applying import TableChanges, with_defaults
+from vereda.operators.frames import as_schema, highest
+from vereda.storage.scratch import stage, stage_counted
 from vereda.warehouse.audit import call_log
 from vereda.warehouse.constraints import Constraints
 from vereda.warehouse.model import Warehouse
@@ -28,9 +29,19 @@ class Applied(NamedTuple):
     verdicts: DataFrame
 
 
-def _with_defaults(batch: DataFrame, **defaults) -> DataFrame:
-    defaults = {"called_at": F.lit(datetime.now(UTC)), "db_user": F.current_user(), **defaults}
-    return batch.withColumns({name: value for name, value in defaults.items() if name not in batch.columns})
+def _calls(batch: DataFrame, name: str, required: Sequence[str], optional: Sequence[str]) -> DataFrame:
+    """Each call of a batch once, in the table's own types, with a time and a user. A malformed batch raises."""
+    stamps = {"called_at": F.lit(datetime.now(UTC)), "db_user": F.current_user()}
+    if absent := [column for column in ("call_id", *required) if column not in batch.columns]:
+        raise ValueError(f"the batch lacks {', '.join(absent)}")
+    if unknown := [column for column in batch.columns if column not in ("call_id", *stamps, *required, *optional)]:
+        raise ValueError(f"this change to {name} takes no {', '.join(unknown)}")
+    types = as_schema(f"{TABLES[name].schema}, call_id bigint, called_at timestamp, db_user string")
+    typed = {column: F.col(column).cast(types[column].dataType) for column in batch.columns}
+    calls, count = stage_counted(batch.withColumns(stamps | typed).distinct())
+    if calls.agg(F.count_distinct("call_id")).first()[0] != count:
+        raise ValueError("every call needs a call_id of its own")
+    return calls
 
 
 def _applied(warehouse: Warehouse, judged: TableChanges) -> Applied:
@@ -47,9 +58,8 @@ def read_rows(warehouse: Warehouse, name: str, wanted: DataFrame) -> DataFrame:
 
 def insert_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> Applied:
     """Insert the rows that keep every rule and clash with no earlier row, under new ids."""
-    defaults = {field.name: F.lit(field.default).cast(field.type) for field in TABLES[name].fields}
-    defaults.pop("created_at", None)
-    verdicts = judging.judge_inserts(Constraints.of(warehouse, name), _with_defaults(batch, **defaults))
+    calls = _calls(batch, name, required=[], optional=TABLES[name].columns[1:])
+    verdicts = judging.judge_inserts(Constraints.of(warehouse, name), with_defaults(calls, name))
     return _applied(warehouse, TableChanges(name, warehouse[name], inserts=verdicts))
 
 
@@ -59,9 +69,10 @@ def update_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> Applied:
     touched = [part for key in constraints.unique_keys() if key.keys() & set(batch.columns) for part in key.values()]
     if len(touched) > 1:
         raise ValueError(f"the batch sets more of the unique keys of {name} than one key of one column")
-    verdicts = judging.judge_updates(constraints, _with_defaults(batch))
+    key, *columns = TABLES[name].columns
+    verdicts = judging.judge_updates(constraints, _calls(batch, name, required=[key], optional=columns))
     if touched:
-        claim = {"scope": F.lit(name), "member": F.col(TABLES[name].key), "name": touched[0]}
+        claim = {"scope": F.lit(name), "member": F.col(key), "name": touched[0]}
         verdicts = stage(verdicts)
         renames = judging.with_outcome(verdicts, "updated").withColumns(claim)
         verdicts = judging.refuse_taken_names(verdicts, constraints.rows.withColumns(claim), renames)
@@ -70,7 +81,7 @@ def update_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> Applied:
 
 def delete_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> Applied:
     """Delete the rows that the batch names by key, except those that another row refers to."""
-    batch = _with_defaults(batch)
+    batch = _calls(batch, name, required=[TABLES[name].key], optional=[])
     holds = [judging.held_by_rows(warehouse[child], column) for child, column in references_to(name)]
     deletions = judging.settle_deletes(warehouse[name], TABLES[name].key, batch, holds)
     return _applied(warehouse, TableChanges(name, warehouse[name], deletes=judging.judge_deletes(batch, deletions)))

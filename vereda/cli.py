@@ -6,6 +6,8 @@ import json
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from vereda.changes.procedures import PROCEDURES
 from vereda.plans.refresh import PHASES, Refresh, RefreshFailed
 from vereda.registry import PACKAGES, Job, all_jobs, jobs_of
@@ -127,4 +129,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vereda").setLevel(logging.INFO)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except (AnalysisException, ValueError) as mistake:
+        log.error("%s", mistake)
+        return 1

@@ -189,7 +189,7 @@ def read_landing_folder(spark: SparkSession, folder: str, feed: str | None = Non
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     ids = assign_ids(files.select("modificationTime", "path"), ["modificationTime", "path"], "file_id")
-    feed_name = F.lit(feed) if feed else F.regexp_extract("path", r"([^/]+)/[^/]+$", 1)
-    return files.join(ids.select("path", "file_id"), "path").select(
-        "file_id", feed_name.alias("feed"), "path", F.col("modificationTime").alias("landed_at"), "content"
-    )
+    # Taken from the listing's metadata, a filter on the feed skips other feeds' files without opening them.
+    feed_name = F.lit(feed) if feed else F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
+    delivered = files.select(feed_name.alias("feed"), "path", F.col("modificationTime").alias("landed_at"), "content")
+    return delivered.join(ids.select("path", "file_id"), "path").select("file_id", *delivered.columns)

@@ -1,8 +1,12 @@
-"""The input tables: a folder that holds each of them as ``<name>.parquet``, a file or a folder."""
+"""The input tables: a folder that holds each of them as ``<name>.parquet``, a file or a folder.
+
+A large ``source_files``, ``api_responses`` or ``change_calls`` is best partitioned by ``feed``,
+``api`` or ``proc``: every scan of them asks for one value, and then reads only its own files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vereda.operators.frames import literal_table
+from vereda.operators.frames import as_schema, literal_table
 from vereda.sources.parquet import read_parquet
 from vereda.storage import files
 
@@ -42,11 +46,16 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def __getitem__(self, name: str) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name])
+        schema = as_schema(SCHEMAS[name])
+        # Spark moves partition columns to the end.
+        return read_parquet(self.spark, self._path(name), schema).selectExpr(*schema.names)
 
     def __contains__(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self.folder}/{name}.parquet")
+        return files.exists(self.spark, self._path(name))
 
     def or_empty(self, name: str) -> DataFrame:
         """The table, or no rows if the folder lacks it."""
@@ -55,5 +64,6 @@ class Tables:
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, in the order in which they appear."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        # The file source refuses the path of a single file, but takes a pattern for a file or a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        # The file source refuses the path of a single file, but takes a pattern that matches only it.
+        path = self._path(name)
+        return reader.parquet(path if files.is_folder(self.spark, path) else f"{self.folder}/{{{name}.parquet}}")

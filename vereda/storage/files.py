@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder. Raises if there is nothing there."""
+    system, target = _resolve(spark, path)
+    return system.getFileStatus(target).isDirectory()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     system, target = _resolve(spark, folder)
