@@ -1,6 +1,9 @@
 """Reading delivered CSV files. All file contents here, sound or damaged, are made up for the tests."""
 
+import csv
+import io
 import os
+import random
 
 import pytest
 
@@ -40,6 +43,24 @@ def test_cutting_files_into_blocks_changes_nothing(spark, awkward, monkeypatch,
     assert_same_rows(getattr(jobs, job)(spark, awkward), getattr(by_hand, job)(awkward))
 
 
+def test_random_well_formed_files_are_read_as_python_does(spark, tmp_path):
+    chance = random.Random(0)
+
+    def field():
+        return "".join(chance.choices(["a", "Ø", " ", ",", '"', "\n", "\r\n", "\\"], k=chance.randrange(5)))
+
+    def content():
+        text = io.StringIO()
+        records = [[field() for _ in range(chance.randrange(5))] for _ in range(chance.randrange(8))]
+        header = ["Cause of Death", field(), "Migration route"]
+        csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"])).writerows([header, *records])
+        return text.getvalue().encode(chance.choice(["utf-8", "utf-8-sig", "utf-16", "latin-1"]))
+
+    folder = deliver(tmp_path, "incidents", *(content() for _ in range(1000)))
+    assert_same_rows(jobs.extract_incident_files(spark, folder), by_hand.extract_incident_files(folder))
+    assert_same_rows(jobs.inspect_source_files(spark, folder), by_hand.inspect_source_files(folder))
+
+
 def test_the_same_text_gives_the_same_rows_in_every_encoding(spark, tmp_path):
     text = STOCK_HEADER + '"Côte, ""Sud""\r\nEst", Perú ,2019.0,"1 234,567",..,-12.5\r\n'
     marked = [(MARK + text).encode(encoding) for encoding in ("utf-8", "utf-16-le", "utf-16-be")]

@@ -69,14 +69,15 @@ class Increments:
         paths = [f"{edition.folder}/{name}.parquet" for edition in self.editions]
         return self.spark.read.schema(numbered).parquet(*paths) if paths else literal_table(self.spark, [], numbered)
 
-    def _current(self, name: str) -> DataFrame:
-        stored = self.stored[name]
-        if not self.editions or name not in (*GROWING_TABLES, "audit"):
-            return stored
-        changed = self.earlier(name, TABLES[name].schema)
+    def added(self, name: str) -> DataFrame:
+        """The rows that the increments have added to a table, as they stand now."""
+        rows = self.earlier(name, TABLES[name].schema)
         # Only statistics are ever updated, and only those that an increment added.
-        latest = keep_last(changed, ["id"], "increment") if name == "global_statistics" else changed
-        return stored.unionByName(latest.drop("increment"))
+        return (keep_last(rows, ["id"], "increment") if name == "global_statistics" else rows).drop("increment")
+
+    def _current(self, name: str) -> DataFrame:
+        has_grown = self.editions and name in (*GROWING_TABLES, "audit")
+        return self.stored[name].unionByName(self.added(name)) if has_grown else self.stored[name]
 
     def last_id(self, name: str) -> int:
         """The highest id in use, also among the other tables that share this one's stored table."""
@@ -96,18 +97,20 @@ def _unseen_deliveries(state: Increments) -> tuple[DataFrame, int]:
     return stage_counted(delivered.join(state.earlier("deliveries", delivered.schema), ["source", "id"], "anti"))
 
 
-def _extract(tables: Tables, deliveries: DataFrame) -> dict[str, DataFrame]:
-    """The raw extracts of the given deliveries. A fetch that gained a response is read again as a whole."""
+def _among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows with one of the ids. New ids are high, so a lower bound lets the scan skip the old files unread."""
+    ids = ids.toDF(key)
+    return rows.where(F.col(key) >= ids.agg(F.min(key)).first()[0]).join(ids, key, "semi")
 
-    def among(source: str) -> DataFrame:
-        ids = deliveries.where(F.col("source") == source)
-        return tables.or_empty(source).join(ids, F.col(_DELIVERY_KEYS[source]) == F.col("id"), "semi")
 
-    fetches = among("api_responses").select("api", "fetch_id").distinct()
+def _extract(tables: Tables, deliveries: DataFrame) -> dict[str, DataFrame]:
+    """The raw extracts of the given deliveries. A fetch that gained a response is read again as a whole."""
     sources = {
-        "api_responses": tables.or_empty("api_responses").join(fetches, ["api", "fetch_id"], "semi"),
-        "source_files": among("source_files"),
+        name: _among(tables.or_empty(name), key, deliveries.where(F.col("source") == name).select("id"))
+        for name, key in _DELIVERY_KEYS.items()
     }
+    fetches = stage(sources["api_responses"].select("fetch_id").distinct())
+    sources["api_responses"] = _among(tables.or_empty("api_responses"), "fetch_id", fetches)
     return {name: extract.rows(sources[extract.source]) for name, extract in EXTRACTS.items()}
 
 
@@ -152,10 +155,9 @@ def _statistic_changes(state: Increments, figures: DataFrame, warehouse: Warehou
     )
     wanted = with_country(shared, warehouse).where(F.col("country_id").isNotNull())
     held = warehouse["global_statistics"]
-    unstated = keep_first(wanted.where(F.col("id").isNull()), _STATEMENT, "figure").join(
-        held.select(*_STATEMENT).distinct(), _STATEMENT, "anti"
-    )
-    restated = wanted.where(F.col("id").isNotNull()).select(*held.columns).subtract(held)
+    without_row = keep_first(wanted.where(F.col("id").isNull()), _STATEMENT, "figure")
+    unstated = without_row.join(held.select(*_STATEMENT).distinct(), _STATEMENT, "anti")
+    restated = wanted.where(F.col("id").isNotNull()).select(*held.columns).subtract(state.added("global_statistics"))
     return together(
         state.spark,
         lambda: assign_ids(unstated, ["figure"], "id", state.last_id("global_statistics")),
@@ -179,6 +181,8 @@ def _new_risks(state: Increments, raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _new_links(state: Increments, risks: DataFrame, new_migrations: DataFrame) -> DataFrame:
+    if risks.isEmpty():
+        return literal_table(state.spark, [], TABLES["migration_risk"].schema)
     lineup = links.line_up(state.warehouse["migrations"].unionByName(new_migrations))
     return links.risk_rows(links.risk_links(links.linkable(risks), lineup, state.last_id("migration_risk")))
 

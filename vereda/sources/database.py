@@ -1,12 +1,14 @@
 """Tables in a relational database, written and read in parallel over JDBC."""
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vereda.session import runs_in_one_process
+from vereda.storage import files
+from vereda.storage.scratch import fresh_folder
 
 URL_SETTING = "spark.vereda.jdbc.url"
 ROWS_PER_EXCHANGE = 10_000
@@ -32,7 +34,10 @@ class Database:
 
 
 def default_url(spark: SparkSession) -> str:
-    """The database the session names. A one-process session that names none gets a new embedded one."""
+    """The database the session names. A one-process session that names none gets a new embedded one.
+
+    That database lasts for this application. It lies in the shared folder if that is local, and else in memory.
+    """
     configured = spark.conf.get(URL_SETTING, None)
     if configured:
         return configured
@@ -40,4 +45,10 @@ def default_url(spark: SparkSession) -> str:
         raise RuntimeError(f"pass a JDBC URL, or set {URL_SETTING}, for a database that every executor can reach")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:vereda_{uuid.uuid4().hex};create=true"
+    folder = fresh_folder(spark, "database")
+    location = urlsplit(folder)
+    if location.scheme not in ("", "file"):
+        return f"jdbc:derby:memory:{location.path};create=true"
+    files.create_marker(spark, f"{folder}/_EMBEDDED")
+    files.remove_at_exit(spark, folder)
+    return f"jdbc:derby:{location.path}/data;create=true"

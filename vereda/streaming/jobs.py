@@ -5,7 +5,7 @@ State is kept by aggregations, which combine rows before the shuffle, so a hot k
 neither the order of arrival nor the cut into batches changes the result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.clean import incidents, stock, survey
@@ -19,6 +19,22 @@ from vereda.vocabulary import STATUSES
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
+def _utc_hour(time: str) -> Column:
+    """The start of the whole UTC hour. ``date_trunc`` would follow the session's time zone."""
+    instant = F.unix_micros(time)
+    return F.timestamp_micros(instant - F.pmod(instant, F.lit(_MICROSECONDS_PER_HOUR)))
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """In update mode: each distinct row once, in the batch in which it first appears.
+
+    ``dropDuplicates`` would send every copy of a row to one task. The current time is that of the
+    batch, also when a batch is run again, so a row is new if it has been seen at one time only.
+    """
+    sightings = stream.withColumn("seen_at", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
+
+
 def stream_stock_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -47,10 +63,7 @@ def stream_incident_tolls(
 ) -> DataFrame:
     """Store each clean incident when it is first reported, and keep the tolls per year and region."""
     run = StreamRun(spark, data_dir, out_dir, files_per_batch)
-    # In a stream the current time is that of the batch, and a rerun of the batch sees the same time.
-    reports = incidents.tidy(run.source("incident_reports")).withColumn("batch_time", F.current_timestamp())
-    sightings = reports.groupBy(*incidents.INCIDENT).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    new_incidents = sightings.where("is_new").drop("is_new")
+    new_incidents = _first_sightings(incidents.tidy(run.source("incident_reports")).select(*incidents.INCIDENT))
     keys = ["incident_year", "incident_region"]
 
     def tolls_of(rows: DataFrame) -> DataFrame:
@@ -102,33 +115,29 @@ def stream_call_activity(
 ) -> DataFrame:
     """Keep the number of calls and callers per procedure and UTC hour."""
     run = StreamRun(spark, data_dir, out_dir, files_per_batch)
-    instant = F.unix_micros("called_at")
-    hour_start = F.timestamp_micros(instant - F.pmod(instant, F.lit(_MICROSECONDS_PER_HOUR)))
-    # One row of state per caller, rather than a set of callers per hour that could grow without bound.
-    per_caller = (
-        run.source("change_calls")
-        .select("call_id", "called_at", "proc", "db_user")
-        .dropDuplicates(["call_id"])
-        .groupBy(hour_start.alias("hour_start"), "proc", "db_user")
-        .agg(F.count("*").alias("calls"), F.max("called_at").alias("last_called_at"))
-    )
+    new_calls = _first_sightings(run.source("change_calls").select("call_id", "called_at", "proc", "db_user"))
     keys = ["hour_start", "proc"]
+    calls, last_call = F.sum("calls").alias("calls"), F.max("last_called_at").alias("last_called_at")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "db_user").agg(calls, last_call)
+
+    def per_caller(rows: DataFrame) -> DataFrame:
+        single = {"hour_start": _utc_hour("called_at"), "calls": F.lit(1), "last_called_at": F.col("called_at")}
+        return merged(rows.withColumns(single))
 
     def hourly(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.sum("calls").alias("calls"),
-            F.count("db_user").alias("users"),
-            F.max("last_called_at").alias("last_called_at"),
-        )
+        return rows.groupBy(*keys).agg(calls, F.count("db_user").alias("users"), last_call)
 
-    callers = run.table("callers", per_caller.schema, upserting([*keys, "db_user"]))
-    hours = run.table("hours", hourly(per_caller).schema, upserting(keys))
+    # A row per caller, rather than a set of callers per hour, which could grow without bound.
+    callers = run.table("callers", per_caller(new_calls).schema, merged)
+    hours = run.table("hours", hourly(per_caller(new_calls)).schema, upserting(keys))
 
     def store(batch_id: int, rows: DataFrame) -> None:
-        touched = callers.write(batch_id, rows).select(*keys).distinct()
+        touched = callers.write(batch_id, per_caller(rows)).select(*keys).distinct()
         hours.write(batch_id, hourly(callers.read().join(touched, keys, "semi")))
 
-    run.sink("activity", per_caller, "update", store)
+    run.sink("activity", new_calls, "update", store)
     run.catch_up()
     return hours.read()
 

@@ -8,12 +8,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vereda.functions.codes import relabel
+from vereda.concurrency import for_each
+from vereda.functions.codes import decode, relabel
 from vereda.operators.frames import union_all, union_tagged
 from vereda.operators.joins import flag_found, lookup
 from vereda.sources.tables import Tables
-from vereda.warehouse.model import CATALOG_TABLES, PACKED, Warehouse
-from vereda.warehouse.schema import TABLES, Field, Table
+from vereda.warehouse.model import LINK_TABLES, PACKED, Warehouse
+from vereda.warehouse.schema import AUDITED_TABLES, TABLES, Field, Table
 
 # Both kinds of stored link as one table. See ``with_typed_entry``.
 _STORED_LINKS = Table(
@@ -107,22 +108,21 @@ class Constraints:
 
 def all_violations(warehouse: Warehouse, names: Sequence[str] = tuple(TABLES)) -> DataFrame:
     """The breaches in the named tables, each with its ``table_name``."""
-    return union_tagged({name: Constraints.of(warehouse, name).violations() for name in names}, "table_name")
+    per_table = for_each(warehouse.spark, names, lambda name: Constraints.of(warehouse, name).violations())
+    return union_tagged(per_table, "table_name")
 
 
 def stored_violations(tables: Tables) -> DataFrame:
     """The breaches in the six-table layout, under the table and column names of that layout."""
-    warehouse = Warehouse.stored(tables.spark, tables.folder)
-
-    def under_stored_names(constraints: Constraints, names: dict[str, str]) -> DataFrame:
-        return constraints.violations().withColumn("column_name", relabel("column_name", names))
-
-    packed = {
-        "catalog_entries": union_all(
-            under_stored_names(Constraints.of(warehouse, name), dict(zip(TABLES[name].columns, PACKED[name].columns)))
-            for name in CATALOG_TABLES.values()
-        ),
-        "migration_links": under_stored_names(Constraints.of_stored_links(tables), {"typed_entry": "entry_id"}),
-    }
-    plain = all_violations(warehouse, ["countries", "migrants", "migrations", "global_statistics"])
-    return plain.unionByName(union_tagged(packed, "table_name"))
+    names = [name for name in AUDITED_TABLES if name not in LINK_TABLES.values()]
+    links = union_tagged({"migration_links": Constraints.of_stored_links(tables).violations()}, "table_name")
+    found = all_violations(Warehouse.stored(tables.spark, tables.folder), names).unionByName(links)
+    stored_columns = {"migration_links.typed_entry": "entry_id"}
+    for name, packed in PACKED.items():
+        stored_columns |= {f"{name}.{own}": stored for own, stored in zip(TABLES[name].columns, packed.columns)}
+    return found.withColumns(
+        {
+            "table_name": relabel("table_name", {name: packed.table for name, packed in PACKED.items()}),
+            "column_name": decode(F.concat_ws(".", "table_name", "column_name"), stored_columns, F.col("column_name")),
+        }
+    )
