@@ -107,7 +107,8 @@ def extract_wide_indicator(folder):
     for delivery, key, fields, values in records(folder, "indicator"):
         country, iso, series = map(values.get, delivery.loose)
         for column_no, (header, cell) in enumerate(zip(delivery.header, fields), 1):
-            if series == "SM.POP.NETM" and re.search("201[5-9]|202[0-3]", header) and number(cell) is not None:
+            is_year = re.search("201[5-9]|202[0-3]", header) and delivery.header.index(header) == column_no - 1
+            if series == "SM.POP.NETM" and is_year and number(cell) is not None:
                 figure = {"year": int(re.search(r"\d{4}", header)[0]), "net_migration": number(cell, round)}
                 rows.append(key | {"column_no": column_no, "country": country, "iso": iso} | figure)
     return sorted(rows, key=lambda row: (row["file_id"], row["column_no"], row["record_no"]))

@@ -78,6 +78,12 @@ def test_broken_utf16_loses_only_its_broken_units(spark, tmp_path, encoding):
     ]
 
 
+def test_of_equal_year_headers_the_first_counts(spark, tmp_path):
+    content = b"Country Name,Country Code,Series Code,2019,2019,Y2019\nPeru,PER,SM.POP.NETM,1,2,3"
+    rows = jobs.extract_wide_indicator(spark, deliver(tmp_path, "indicator", content))
+    assert tuples(rows, "column_no", "year", "net_migration") == [(4, 2019, 1), (6, 2019, 3)]
+
+
 def test_stray_quotes_do_not_swallow_later_records(spark, tmp_path):
     text = STOCK_HEADER + 'a 5" gap,B,2019,1\nC,D,2019,2\n"never closed,F,2019,3\nG,H,2019,4\n'
     rows = jobs.extract_stock_files(spark, deliver(tmp_path, "stock", text.encode()))

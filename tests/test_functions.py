@@ -78,6 +78,14 @@ def test_only_plain_decimal_text_is_a_number(check):
     check(numbers.to_year("x"), {"2019.9": 2019, "9999.9": 9999, "10000": None, "-0.5": 0, "-1": None, "1e14": None})
 
 
+def test_many_columns_are_parsed_as_each_would_be(spark, check):
+    texts = ["7", "007", "1,200", "", " 1", "-2.9", "9" * 15, "9" * 16, "0" * 16, "x", None]
+    rows = literal_table(spark, product(texts, texts), "a string, b string")
+    parsed = rows.select(numbers.to_wholes(["a", "b"]), numbers.to_whole("a"), numbers.to_whole("b")).collect()
+    assert all(both == [a, b] for both, a, b in parsed)
+    check(numbers.to_wholes(["x", "x"]), {"12": [12, 12], "1,2": [None, None]})
+
+
 def test_two_digit_years(check):
     cases = {18: 2018, 24: 2024, 25: 1925, 98: 1998} | dict.fromkeys([0, 99, 999, 2020, 2**31 - 1, None])
     check(codes.two_digit_year("x"), cases, "int")

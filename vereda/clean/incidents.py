@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.extract.files import INCIDENTS
-from vereda.functions.numbers import to_whole, to_year
+from vereda.functions.numbers import to_wholes, to_year
 from vereda.functions.text import classify, trimmed
-from vereda.operators.frames import convert_columns
+from vereda.operators.frames import spread
 from vereda.vocabulary import DEFAULT_RISK_TYPE, FIRST_INCIDENT_YEAR, LAST_YEAR, RISK_KEYWORDS, UNKNOWN
 
 # Reports that agree in all of these columns, once cleaned, are one incident.
@@ -34,7 +34,7 @@ def tidy(reports: DataFrame) -> DataFrame:
     labelled = reports.where(_in_years_studied()).withColumns(
         {"incident_year": to_year("incident_year"), **{label: _label(label) for label in LABELS}}
     )
-    return convert_columns(labelled, COUNTS, lambda text: F.coalesce(to_whole(text), F.lit(0)))
+    return spread(labelled, to_wholes(COUNTS), COUNTS).fillna(0, COUNTS)
 
 
 def distinct_incidents(reports: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vereda.functions.numbers import to_grouped_number, to_nearest_whole, to_number, to_whole, to_year
+from vereda.functions.numbers import to_grouped_number, to_nearest_whole, to_number, to_whole, to_wholes, to_year
 from vereda.functions.survey import SURVEY_CODES, survey_labels
-from vereda.operators.frames import convert_columns, where_computed
+from vereda.operators.frames import spread, where_computed
 from vereda.sources.deliveries import Feed, field_at, file_state
 from vereda.vocabulary import INDICATOR_YEARS, NET_MIGRATION_SERIES
 
@@ -79,16 +79,18 @@ def population(files: DataFrame) -> DataFrame:
 def incidents(files: DataFrame) -> DataFrame:
     """Incident reports as text. A record longer than its header is skipped, as its fields may have shifted."""
     records = INCIDENTS.records(files, header_fields=F.array_size)
-    return records.where(F.size("fields") <= F.col("header_fields")).select("file_id", "record_no", *INCIDENTS.headers)
+    fitting = where_computed(records, F.size("fields") <= F.col("header_fields"))
+    return fitting.select("file_id", "record_no", *INCIDENTS.headers)
 
 
 def _year_columns(header: Column) -> Column:
-    """The place and year of every header that names one of the years studied."""
+    """The place and year of every header that names one of the years studied and repeats no earlier header."""
 
     def year_column(name: Column, place: Column) -> Column:
         year = F.regexp_extract(name, "[0-9]{4}", 0).try_cast("int")
         studied = name.rlike("|".join(map(str, INDICATOR_YEARS)))
-        return F.when(studied, F.struct(place.alias("place"), year.alias("year")))
+        is_first = F.array_position(header, name) == place + 1
+        return F.when(studied & is_first, F.struct(place.alias("place"), year.alias("year")))
 
     return F.array_compact(F.transform(header, year_column))
 
@@ -112,7 +114,7 @@ def wide_indicator(files: DataFrame, series: str = NET_MIGRATION_SERIES) -> Data
 def survey(files: DataFrame) -> DataFrame:
     """Survey answers with their codes as integers and as labels."""
     records = SURVEY.records(files).select("file_id", "record_no", *SURVEY_CODES)
-    answers = convert_columns(records, SURVEY_CODES, lambda text: to_whole(text).try_cast("int"))
+    answers = spread(records, to_wholes(SURVEY_CODES).try_cast("array<int>"), SURVEY_CODES)
     return answers.withColumns(survey_labels()).withColumnsRenamed(SURVEY_RENAMES)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vereda.functions.numbers import to_nearest_whole, to_whole, to_year
-from vereda.operators.frames import convert_columns
+from vereda.functions.numbers import to_nearest_whole, to_whole, to_wholes, to_year
+from vereda.operators.frames import spread, where_computed
 from vereda.sources.paging import FAILURES, answered_requests, from_body
 from vereda.vocabulary import HOME_COUNTRY, INDICATOR_YEARS, UNKNOWN
 
@@ -48,18 +48,15 @@ def countries(responses: DataFrame) -> DataFrame:
 def net_migration(responses: DataFrame) -> DataFrame:
     """The observations of the years studied that have a value, rounded to whole people."""
     observations = _items(answered_requests(responses, "indicator").where(F.col("outcome") == "last"), _observations())
-    return (
-        observations.where(_from_item("date").isin(*map(str, INDICATOR_YEARS)))
-        .select(
-            "fetch_id",
-            "position",
-            F.col("request_key").alias("iso"),
-            _from_item("country.value").alias("country"),
-            _from_item("date").try_cast("int").alias("year"),
-            to_nearest_whole(_from_item("value")).alias("net_migration"),
-        )
-        .where(F.col("net_migration").isNotNull())
+    figures = observations.where(_from_item("date").isin(*map(str, INDICATOR_YEARS))).select(
+        "fetch_id",
+        "position",
+        F.col("request_key").alias("iso"),
+        _from_item("country.value").alias("country"),
+        _from_item("date").try_cast("int").alias("year"),
+        to_nearest_whole(_from_item("value")).alias("net_migration"),
     )
+    return where_computed(figures, F.col("net_migration").isNotNull())
 
 
 def demographics(responses: DataFrame) -> DataFrame:
@@ -77,7 +74,7 @@ def demographics(responses: DataFrame) -> DataFrame:
     )
     # The total is parsed apart from the bands, so that a job that needs nothing else pays for nothing else.
     typed = items.withColumns({"year": to_year("year"), "total": to_whole("total")})
-    return convert_columns(typed, BAND_COUNTS, to_whole)
+    return spread(typed, to_wholes(BAND_COUNTS), BAND_COUNTS)
 
 
 def fetch_report(responses: DataFrame, api: str) -> DataFrame:

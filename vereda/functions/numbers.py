@@ -3,6 +3,8 @@
 Nothing here raises on bad data, whether or not the session is in ANSI mode.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,17 @@ def to_whole(text: ColumnOrName) -> Column:
     return _parse(text, "bigint")
 
 
+def to_wholes(names: Sequence[str]) -> Column:
+    """``to_whole`` of many columns, as an array.
+
+    A copy of that expression per column would give a generated method too long for the JVM to
+    compile, which runs several times slower. Here one match clears a whole row of plain digits.
+    """
+    texts = F.array(*names)
+    plain = F.concat_ws(",", *names).rlike(rf"\A(?:[0-9]{{1,{NUMBER_DIGITS}}}(?:,|\z))*+\z")
+    return F.when(plain, texts.try_cast("array<bigint>")).otherwise(F.transform(texts, to_whole))
+
+
 def to_year(text: ColumnOrName) -> Column:
     """The truncated number if it lies from 0 to 9999, or null."""
     return _parse(text, "int", digits=4, signed=False)

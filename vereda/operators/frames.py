@@ -30,15 +30,10 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
-def convert_columns(rows: DataFrame, names: Sequence[str], convert: Callable[[Column], Column]) -> DataFrame:
-    """Apply one conversion to many columns of one type.
-
-    It runs as a loop over an array. A copy of the expression per column would give a generated
-    method too long for the JVM to compile, and that runs several times slower.
-    """
-    converted = rows.withColumn("_converted", F.transform(F.array(*names), convert))
-    elements = {name: F.get("_converted", place) for place, name in enumerate(names)}
-    return converted.withColumns(elements).drop("_converted")
+def spread(rows: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
+    """Compute an array once and set the named columns to its elements."""
+    elements = {name: F.get("_values", place) for place, name in enumerate(names)}
+    return rows.withColumn("_values", values).withColumns(elements).drop("_values")
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -20,9 +20,10 @@ RECORDS_PER_BLOCK = 2000
 
 # A quote opens a quoted part only at the start of a field; anywhere else it is plain text. The
 # quantifiers are possessive, which keeps matching linear and off the stack however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
-_RECORD = rf'(?:\r?\n)*+((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++)'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_RECORD = rf'(?:\r?\n)*+((?:[^"\r\n]++|(?<![^,\n])"{_IN_QUOTES}"|"|\r(?!\n))++)'
+# Captures what stands between a field's quotes or, if it is not soundly quoted, all up to its comma.
+_FIELD = rf'"?((?<="){_IN_QUOTES}(?=",)|(?<!")[^,]*+)"?,'
 
 
 def _utf16_text(content: Column) -> Column:
@@ -75,13 +76,9 @@ def decoded(files: DataFrame) -> DataFrame:
 
 def _fields(record: Column) -> Column:
     """The texts of a record's fields. Most records have no quotes, and need only be split."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
-
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
+    texts = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G{_FIELD}"))
+    unescaped = F.transform(texts, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(record.contains('""'), unescaped).otherwise(texts)
 
 
 def field_at(place: Column) -> Column:
