@@ -6,7 +6,8 @@ from tests.support import tuples, write_tables
 from vereda.changes.procedures import delete_rows, insert_rows, read_rows, update_rows
 from vereda.operators.frames import literal_table
 from vereda.warehouse.constraints import all_violations
-from vereda.warehouse.model import Warehouse
+from vereda.warehouse.model import CATALOG_TABLES, Warehouse
+from vereda.warehouse.schema import AUDITED_TABLES, TABLES
 
 
 @pytest.fixture
@@ -98,3 +99,23 @@ def test_a_call_delivered_twice_acts_once_and_in_the_types_of_the_table(spark, w
 def test_a_malformed_batch_is_refused_as_a_whole(spark, warehouse, schema, rows, complaint):
     with pytest.raises(ValueError, match=complaint):
         update_rows(warehouse, "regions", literal_table(spark, rows, schema))
+
+
+@pytest.mark.parametrize("name", AUDITED_TABLES)
+def test_a_row_of_any_table_can_be_inserted_and_deleted_again(spark, tmp_path, name):
+    catalog = [(number, kind, "Stored", "Social", 2019) for number, kind in enumerate(CATALOG_TABLES, 1)]
+    rows = {"countries": [(1, "Mexico")], "migrants": [(1, 30, "Male")], "migrations": [(1, 9, 9, 9, 9)]}
+    before = Warehouse.stored(spark, write_tables(tmp_path, catalog_entries=catalog, **rows))
+    required = [field for field in TABLES[name].fields if field.required]
+
+    def sound_value(field):
+        if field.parent:
+            return before.keys(field.parent).first()[0]
+        return (*field.values, "New")[0] if field.type == "string" else 2020
+
+    columns = ", ".join(f"{field.name} {field.type}" for field in required)
+    inserted = insert_rows(before, name, batch(spark, columns, map(sound_value, required)))
+    key = TABLES[name].key
+    deleted = delete_rows(inserted.warehouse, name, inserted.verdicts.select("call_id", key))
+    assert outcomes(inserted) + outcomes(deleted) == ["inserted", "deleted"]
+    assert tuples(deleted.warehouse[name]) == tuples(before[name])

@@ -110,14 +110,18 @@ def test_any_warehouse_table_can_be_copied_to_a_database(spark, awkward):
     assert_same_rows(copied, read_table(awkward, "migrants"))
 
 
-def test_rows_doubled_by_a_repeated_task_do_not_stay_in_the_database(spark, awkward, monkeypatch):
-    write = Database.write
+@pytest.mark.parametrize(("target", "replacements"), [(None, [False, True]), ("given", [False])])
+def test_rows_doubled_by_a_repeated_task_are_dealt_with(spark, awkward, monkeypatch, target, replacements):
+    write, writes = Database.write, []
 
     def write_some_twice(database, rows, table, replace):
+        writes.append(replace)
         write(database, rows if replace else rows.union(rows.limit(5)), table, replace)
 
     monkeypatch.setattr(Database, "write", write_some_twice)
-    assert_same_rows(jobs.copy_through_database(spark, awkward), read_table(awkward, "global_statistics"))
+    copied = jobs.copy_through_database(spark, awkward, target=target)
+    assert_same_rows(copied, read_table(awkward, "global_statistics"))
+    assert writes == replacements
 
 
 def test_a_database_table_that_holds_other_rows_is_refused_and_not_emptied(spark, awkward):

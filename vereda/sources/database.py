@@ -23,8 +23,8 @@ class Database:
     connections: int = 8
 
     def write(self, rows: DataFrame, table: str, replace: bool = False) -> None:
-        """Append rows, or replace the table's rows with them. Each task commits its rows in one transaction."""
-        writer = rows.repartition(self.connections).write.options(batchsize=ROWS_PER_EXCHANGE, truncate=True)
+        """Append rows, or replace the table with them. Each task commits its rows in one transaction."""
+        writer = rows.repartition(self.connections).write.options(batchsize=ROWS_PER_EXCHANGE)
         writer.jdbc(self.url, table, "overwrite" if replace else "append", dict(self.properties))
 
     def scan(self, spark: SparkSession, table: str, key: str, lowest: int, highest: int) -> DataFrame:
