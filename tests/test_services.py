@@ -79,3 +79,22 @@ def test_recorded_pages_end_at_the_fiftieth(spark, tmp_path):
     report = responses.fetch_report(spark.read.parquet(f"{folder}/api_responses.parquet"), "demographics")
     assert tuples(report, "request_key", "records", "last_page", "outcome") == [("CUB", 50, 50, "limit")]
     assert jobs.extract_demographics(spark, folder).count() == 50
+
+
+def test_failed_fetches_and_records_per_origin_are_reported(spark, tmp_path):
+    body = json.dumps({"maxPages": 2, "items": [{}, {}]})
+    answers = [
+        (1, "CUB", 1, 200, body),
+        (1, "CUB", 2, 200, body[:-1]),
+        (2, "CUB", 1, 200, body),
+        (3, "PER", 1, 200, "{}"),
+    ]
+    pages = [
+        (number, fetch, "demographics", key, None, *rest, START) for number, (fetch, key, *rest) in enumerate(answers)
+    ]
+    jobs.extract_demographics(spark, write_tables(tmp_path / "in", api_responses=pages), str(tmp_path / "out"))
+    edition = current_edition(spark, str(tmp_path / "out"))
+    failed = edition.csv("demographics_failed_fetches", "fetch_id bigint, last_page int, outcome string")
+    assert tuples(failed) == [(1, 2, "bad_body"), (3, 1, "empty")]
+    per_origin = edition.csv("demographics_per_origin", "request_key string, records bigint")
+    assert tuples(per_origin) == [("CUB", 4), ("PER", 0)]

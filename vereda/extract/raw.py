@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vereda.concurrency import for_each
+from vereda.concurrency import for_each, together
 from vereda.extract import files, responses
 from vereda.functions.survey import SURVEY_CODES
 from vereda.sources.deliveries import Feed
@@ -20,17 +20,18 @@ class Extract(NamedTuple):
 
     source: str
     rows: Step
-    reports: Mapping[str, Step]
+    reports: Callable[[DataFrame], Mapping[str, DataFrame]]
     schema: str
 
 
-def _from_api(api: str, rows: Step, schema: str, **reports: Step) -> Extract:
-    reports["failed_fetches"] = partial(responses.failed_fetches, api=api)
-    return Extract("api_responses", rows, reports, f"fetch_id bigint, {schema}")
+def _from_api(api: str, rows: Step, schema: str) -> Extract:
+    return Extract("api_responses", rows, partial(responses.reports, api=api), f"fetch_id bigint, {schema}")
 
 
 def _from_feed(feed: Feed, rows: Step, schema: str) -> Extract:
-    reports = {"unusable_files": partial(files.unusable_files, feed=feed)}
+    def reports(delivered: DataFrame) -> dict[str, DataFrame]:
+        return {"unusable_files": files.unusable_files(delivered, feed)}
+
     return Extract("source_files", rows, reports, f"file_id bigint, {schema}")
 
 
@@ -48,7 +49,6 @@ EXTRACTS = {
         responses.demographics,
         f"""page int, position int, year int, origin string, iso_origin string, destination string,
         {columns_of_type(responses.DEMOGRAPHIC_COUNTS, "bigint")}""",
-        per_origin=responses.records_per_origin,
     ),
     "stock": _from_feed(
         files.STOCK,
@@ -87,8 +87,11 @@ def publish_extracts(
         def save(name: str) -> None:
             extract = EXTRACTS[name]
             source = sources[extract.source]
-            reports = {f"{name}_{title}": report(source) for title, report in extract.reports.items()}
-            edition.write(csv={name: extract.rows(source), **reports})
+
+            def save_reports() -> None:
+                edition.write(csv={f"{name}_{title}": rows for title, rows in extract.reports(source).items()})
+
+            together(spark, lambda: edition.write(csv={name: extract.rows(source)}), save_reports)
 
         for_each(spark, names, save)
     return edition

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from vereda.functions.numbers import to_nearest_whole, to_whole, to_wholes, to_year
 from vereda.operators.frames import spread, where_computed
-from vereda.sources.paging import FAILURES, answered_requests, from_body
+from vereda.sources.paging import FAILURES, PAGED_API, answered_requests, from_body
+from vereda.storage.scratch import stage
 from vereda.vocabulary import HOME_COUNTRY, INDICATOR_YEARS, UNKNOWN
 
 # Asylum seekers by sex and age band, then all together.
@@ -97,11 +98,12 @@ def fetch_report(responses: DataFrame, api: str) -> DataFrame:
     )
 
 
-def failed_fetches(responses: DataFrame, api: str) -> DataFrame:
-    """The fetches that ended in a failed request or were sent no record."""
-    return fetch_report(responses, api).where(F.col("outcome").isin(*FAILURES) | (F.col("records") == 0))
-
-
-def records_per_origin(responses: DataFrame) -> DataFrame:
-    """How many demographics records were sent for each origin asked about."""
-    return fetch_report(responses, "demographics").groupBy("request_key").agg(F.sum("records").alias("records"))
+def reports(responses: DataFrame, api: str) -> dict[str, DataFrame]:
+    """The fetches that ended in a failure or were sent nothing and, for the paged API, the records per origin."""
+    fetches = fetch_report(responses, api)
+    failed = F.col("outcome").isin(*FAILURES) | (F.col("records") == 0)
+    if api != PAGED_API:
+        return {"failed_fetches": fetches.where(failed)}
+    fetches = stage(fetches)
+    per_origin = fetches.groupBy("request_key").agg(F.sum("records").alias("records"))
+    return {"failed_fetches": fetches.where(failed), "per_origin": per_origin}

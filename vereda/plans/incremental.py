@@ -24,14 +24,14 @@ from vereda.changes.judging import judge_inserts, with_outcome
 from vereda.clean import incidents, outputs, places
 from vereda.clean.statistics import source_order, with_world_share
 from vereda.clean.survey import PROFILE
-from vereda.concurrency import together
+from vereda.concurrency import for_each, together
 from vereda.extract.raw import EXTRACTS
 from vereda.functions.text import trimmed
 from vereda.load import dimensions, links
 from vereda.load.statistics import ASYLUM_COLUMNS, FEED_KEY, with_country
 from vereda.load.survey import SurveyLoad, survey_load
 from vereda.operators.dedup import keep_first, keep_last
-from vereda.operators.frames import as_schema, highest, literal_table, union_tagged
+from vereda.operators.frames import as_schema, highest, literal_table, union_all, union_tagged
 from vereda.operators.joins import lookup
 from vereda.operators.numbering import assign_ids
 from vereda.sources.tables import Tables
@@ -111,7 +111,7 @@ def _extract(tables: Tables, deliveries: DataFrame) -> dict[str, DataFrame]:
     }
     fetches = stage(sources["api_responses"].select("fetch_id").distinct())
     sources["api_responses"] = _among(tables.or_empty("api_responses"), "fetch_id", fetches)
-    return {name: extract.rows(sources[extract.source]) for name, extract in EXTRACTS.items()}
+    return for_each(tables.spark, EXTRACTS, lambda name: EXTRACTS[name].rows(sources[EXTRACTS[name].source]))
 
 
 def _new_countries(state: Increments, raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -153,8 +153,8 @@ def _statistic_changes(state: Increments, figures: DataFrame, warehouse: Warehou
             "world_percentage": F.when(is_asylum, 0).otherwise(F.col("world_percentage")).cast("decimal(5,2)"),
         }
     )
-    wanted = with_country(shared, warehouse).where(F.col("country_id").isNotNull())
     held = warehouse["global_statistics"]
+    wanted = stage(with_country(shared, warehouse).dropna(subset="country_id").select("figure", *held.columns))
     without_row = keep_first(wanted.where(F.col("id").isNull()), _STATEMENT, "figure")
     unstated = without_row.join(held.select(*_STATEMENT).distinct(), _STATEMENT, "anti")
     restated = wanted.where(F.col("id").isNotNull()).select(*held.columns).subtract(state.added("global_statistics"))
@@ -166,9 +166,9 @@ def _statistic_changes(state: Increments, figures: DataFrame, warehouse: Warehou
 
 
 def _survey(state: Increments, raw: Mapping[str, DataFrame]) -> tuple[DataFrame, SurveyLoad]:
-    profiles = outputs.survey_profiles(raw)
-    unseen = stage(profiles.join(state.earlier("profiles", profiles.select(*PROFILE).schema), PROFILE, "anti"))
-    last_ids = [state.last_id(name) for name in ("periods", "migrants", "migrations")]
+    profiles = stage(outputs.survey_profiles(raw))
+    unseen = profiles.join(state.earlier("profiles", profiles.select(*PROFILE).schema), PROFILE, "anti")
+    last_ids = for_each(state.spark, ["periods", "migrants", "migrations"], state.last_id).values()
     return unseen.select(*PROFILE), survey_load(unseen, state.warehouse, *last_ids)
 
 
@@ -215,7 +215,6 @@ def merge_deliveries(state: Increments) -> bool:
         "migration_risk": risk_links,
     }
     changes = [*inserts(new_rows), survey.status_updates, BulkChange("global_statistics", "Update", restated)]
-    ledger = ["figure", "total_migrants", "source_order", "id"]
     state.publish(
         {
             **new_rows,
@@ -223,7 +222,7 @@ def merge_deliveries(state: Increments) -> bool:
             "audit": bulk_log(changes, after=state.last_id("audit")),
             "deliveries": deliveries,
             "profiles": profiles,
-            "figures": figures.where("delivered_now").select(*ledger).union(added.select(*ledger)),
+            "figures": union_all([figures.where("delivered_now").drop("delivered_now"), added.select("figure", "id")]),
         }
     )
     return True
