@@ -117,12 +117,11 @@ def test_renames_replayed_in_blocks_match_a_single_replay(spark, per_block):
     assert tuples(applied_renames(*tables, "id", per_block)) == applied
 
 
-@pytest.mark.parametrize("per_task", [0, 30, 10_000])
-def test_components_of_a_long_path_a_star_and_scattered_pairs(spark, per_task):
+def test_components_of_a_long_path_a_star_and_scattered_pairs(spark):
     pick = random.Random(0).randrange
     edges = [(node, node + 1) for node in range(200)] + [(1000, 1001 + leaf) for leaf in range(50)]
     edges += [(pick(2000, 2100), pick(2100, 2200)) for _ in range(80)]
-    found = connected_components(literal_table(spark, [*edges, (5, 5), (7, None)], "a bigint, b bigint"), per_task)
+    found = connected_components(literal_table(spark, [*edges, (5, 5), (7, None)], "a bigint, b bigint"))
     groups = found.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in groups) == sorted(map(sorted, components(edges)))
 

@@ -5,16 +5,11 @@ edges are rewritten between those leaders. The graph shrinks by a constant facto
 its diameter (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vereda.operators.joins import lookup
-from vereda.storage.scratch import stage, stage_counted
-
-EDGES_PER_TASK = 500_000
+from vereda.storage.scratch import stage, workspace
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -29,41 +24,26 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """The components of a bounded number of edges, by union-find in one task."""
-
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return edges.repartition(1).mapInPandas(union_find, edges.toDF("node", "component").schema)
+def _follow(passes: list[DataFrame]) -> DataFrame:
+    """Follow each node of the first pass from leader to leader through the later, smaller passes."""
+    components = passes[-1]
+    for leaders in reversed(passes[:-1]):
+        followed = lookup(leaders, components.toDF("component", "final"), "component")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+    return components
 
 
-def connected_components(edges: DataFrame, per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` that a two-column table connects to another, one member that names its ``component``.
 
-    Contraction runs until at most ``per_task`` edges are left, which a single task then finishes.
+    Contraction runs until no edge is left, which takes a number of passes logarithmic in the largest component.
     """
-    edges, count = stage_counted(_simple(edges))
-    passes = []
-    while count > per_task:
-        leaders = stage(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        relabelled = lookup(lookup(edges, leaders.toDF("a", "new_a"), "a"), leaders.toDF("b", "new_b"), "b")
-        edges, count = stage_counted(_simple(relabelled.select("new_a", "new_b")))
-    components = stage(_finish(edges))
-    for leaders in reversed(passes):
-        followed = lookup(leaders, components.toDF("component", "final"), "component")
-        components = stage(followed.select("node", F.coalesce("final", "component").alias("component")))
-    return components
+    with workspace(edges.sparkSession) as work:
+        edges, passes = work.stage(_simple(edges)), []
+        while True:
+            leaders = work.stage(_leaders(edges, seed=len(passes)))
+            passes.append(leaders)
+            relabelled = lookup(lookup(edges, leaders.toDF("a", "new_a"), "a"), leaders.toDF("b", "new_b"), "b")
+            edges, left = work.stage_counted(_simple(relabelled.select("new_a", "new_b")))
+            if not left:
+                return stage(_follow(passes))

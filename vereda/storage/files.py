@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority under which Spark would open it."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.exists(target)
@@ -37,3 +43,9 @@ def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a scratch folder that this application made removed when the application ends."""
     system, target = _resolve(spark, folder)
     system.deleteOnExit(target)
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this application made and no longer reads."""
+    system, target = _resolve(spark, folder)
+    system.delete(target, True)

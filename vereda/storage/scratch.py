@@ -6,6 +6,8 @@ cuts its lineage, outlives any executor, and gives the optimizer its true size w
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from vereda.sources.parquet import read_parquet, write_parquet
 from vereda.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,15 +36,46 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_reread(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    count = write_parquet(rows, folder)
+    files.remove_at_exit(rows.sparkSession, folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema), count
+
+
 def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute the rows once, now. Returns them as a table that lasts for this application, and their number."""
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "staged")
-    count = write_parquet(rows, folder)
-    files.remove_at_exit(spark, folder)
-    return read_parquet(spark, folder, rows.schema), count
+    return _write_and_reread(rows, fresh_folder(rows.sparkSession, "staged"))
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table that lasts for this application."""
     return stage_counted(rows)[0]
+
+
+class Workspace:
+    """Stages tables that last only until their ``workspace`` block ends."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def stage_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        return _write_and_reread(rows, f"{self.folder}/{uuid.uuid4().hex}")
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        return self.stage_counted(rows)[0]
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A block for a job of many large steps, which then needs room for its largest step rather than for all.
+
+    Each step's shuffle files go as soon as its table is written, and the tables go when the block
+    ends. A result that outlives the block must be written with the plain ``stage``.
+    """
+    folder, before = fresh_folder(spark, "work"), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield Workspace(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        files.remove_scratch(spark, folder)
