@@ -52,10 +52,10 @@ class Bags:
         return np.repeat(values, self.counts, axis=0)
 
 
-def _root_shares(values: np.ndarray, lengths: np.ndarray, bins: int) -> np.ndarray:
-    """Per passage, the square roots of the shares that the values have, which is a vector of length 1."""
+def _root_shares(values: np.ndarray, lengths: np.ndarray, bins: int, enough: int) -> np.ndarray:
+    """Per passage, the square roots of the values' shares: a vector of length 1, or less without ``enough`` values."""
     counts = np.bincount(arrays.owners(lengths) * bins + values, minlength=len(lengths) * bins).reshape(-1, bins)
-    return np.sqrt(counts / np.maximum(lengths, 1)[:, None], dtype=np.float32)
+    return np.sqrt(counts / np.maximum(lengths, enough)[:, None], dtype=np.float32)
 
 
 def passage_bags(block: TextBlock) -> Bags:
@@ -70,8 +70,8 @@ def passage_bags(block: TextBlock) -> Bags:
     hashes = words.hashes()
     doubled = (hashes == np.roll(hashes, -1)) & (words.remaining > 1)
     features = [
-        _root_shares(block.data, n_bytes, 256),
-        _root_shares((hashes % _WORD_BUCKETS).astype(np.int64), n_words, _WORD_BUCKETS),
+        _root_shares(block.data, n_bytes, 256, enough=2 * PASSAGE_WORDS),
+        _root_shares((hashes % _WORD_BUCKETS).astype(np.int64), n_words, _WORD_BUCKETS, enough=PASSAGE_WORDS // 2),
         arrays.row_sums(doubled, word_offsets) / np.maximum(n_words, 1),
         arrays.row_sums(words.repeated(3), word_offsets) / np.maximum(n_words, 1),
         n_words / PASSAGE_WORDS,

@@ -1,13 +1,14 @@
 """Quality rules: fixed counts that any usable text must pass, then a calibrated n-gram model.
 
 The model is a logistic regression on hashed word and character n-grams, each kind averaged over the
-text. It is fitted on four fifths of a labelled sample. The last fifth turns its margins into
-probabilities (Platt, "Probabilistic outputs for support vector machines", 1999), so that a fixed
-threshold means the same whatever the sample was.
+text. It is the mean of two, each fitted on one half of a labelled sample. Their margins on the halves
+they did not see are turned into probabilities (Platt, "Probabilistic outputs for support vector
+machines", 1999), so that a fixed threshold means the same whatever the sample was.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ LONGEST_CHARACTER_GRAM = 4
 
 _FEATURE_BITS = 18
 _EPOCHS = 4
+_LEAST_UPDATES = 2000
 _LEARNING_RATE = 1.0
-_CALIBRATION_PART = 5
 
 _VERDICT = """doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
     n_repeat_words bigint, base_failed boolean, kept boolean, probability double"""
@@ -130,7 +131,7 @@ def _sparse_rows(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _fit_weights(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
     """Minimize the logistic loss with AdaGrad, whose steps suit rare and frequent n-grams alike."""
     weights, squares = np.zeros(1 << _FEATURE_BITS), np.full(1 << _FEATURE_BITS, 1e-6)
-    for _ in range(_EPOCHS):
+    for _ in range(max(_EPOCHS, _LEAST_UPDATES // (len(rows) + 1))):
         for (features, values), label in zip(rows, labels):
             features = features.astype(np.intp)
             gradient = (sigmoid(weights[features] @ values) - label) * values
@@ -152,19 +153,15 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def fit_ngram_model(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> NgramModel:
-    """Fit and calibrate the model on a ``labelled_sample``. Without labels, every text gets 0.5.
-
-    Each class gives every fifth of its rows to the calibration. If a class has too few for that,
-    the margins are left as they are.
-    """
+    """Fit and calibrate the model on a ``labelled_sample``. Without labels, every text gets 0.5."""
     sample = labelled_sample(docs, labels, bound)
     rows = [row for block in text_blocks(sample.to_batches()) for row in _sparse_rows(block)]
     known = sample["label"].to_numpy()
-    set_aside = np.where(known == 1, np.cumsum(known == 1), np.cumsum(known == 0)) % _CALIBRATION_PART == 0
-    weights = _fit_weights([row for row, aside in zip(rows, set_aside) if not aside], known[~set_aside])
-    margins = np.array([weights[features] @ values for features, values in rows])
-    slope, bias = _calibrate(margins[set_aside], known[set_aside]) if len(set(known[set_aside])) == 2 else (1, 0)
-    return NgramModel((slope * weights).astype(np.float32), float(bias))
+    half = np.where(known == 1, np.cumsum(known == 1), np.cumsum(known == 0)) % 2
+    fitted = [_fit_weights(list(compress(rows, half != unseen)), known[half != unseen]) for unseen in (0, 1)]
+    margins = np.array([fitted[own][features] @ values for own, (features, values) in zip(half, rows)])
+    slope, bias = _calibrate(margins, known)
+    return NgramModel((slope * np.mean(fitted, axis=0)).astype(np.float32), float(bias))
 
 
 def apply_quality_rules(docs: DataFrame, model: NgramModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
