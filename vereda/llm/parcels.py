@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays
@@ -26,10 +26,13 @@ class Grain:
     block_bytes: int = BLOCK_BYTES
     bucket_bytes: int = 8 << 20
 
-    def buckets(self, corpus: DataFrame) -> int:
-        """How many buckets the records of a corpus are dealt into."""
-        total = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        return max(total // self.bucket_bytes + 1, corpus.sparkSession.sparkContext.defaultParallelism)
+    def buckets(self, spark: SparkSession, text_bytes: int) -> int:
+        """How many buckets the records of so much text are dealt into."""
+        return max(text_bytes // self.bucket_bytes + 1, spark.sparkContext.defaultParallelism)
+
+
+def total_bytes(corpus: DataFrame) -> int:
+    return corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

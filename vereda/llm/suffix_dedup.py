@@ -10,6 +10,9 @@ The sort is the distributed string merge sort of Bingmann, Sanders and Schimek
    its range once per run.
 4. Each range merges its runs with loser trees. The common prefixes that fall out of the merge show
    which suffixes are equal, and all but those of the earliest document are repeats.
+
+The more a corpus repeats itself, the more suffixes there are to sort. Steps 3 and 4 therefore go in
+waves, each with a hashed share of the suffixes, so that the disk needed follows the corpus alone.
 """
 
 from collections.abc import Iterator
@@ -26,6 +29,7 @@ from vereda.llm import arrays, parcels, string_merge
 from vereda.llm.parcels import Grain
 from vereda.llm.suffix_selection import select_suffixes
 from vereda.llm.text_blocks import TextBlock, map_blocks, text_bytes
+from vereda.operators.frames import union_all
 from vereda.operators.joins import lookup
 from vereda.storage.scratch import stage, workspace
 
@@ -35,6 +39,8 @@ MAX_SAMPLE = 1 << 18
 _SAMPLES_PER_RANGE = 64
 # A bucket holds one suffix for every so many of the ``Grain``'s bucket bytes.
 _BYTES_PER_SUFFIX = 32
+# Before front coding and compression, a wave's suffixes take at most so many times the bytes of the corpus.
+_WAVE_TO_CORPUS = 2
 
 _SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("size", "<i4")])
 # A run, or with a null ``shared``, spans that their sender already knows to be repeats.
@@ -44,10 +50,11 @@ _SPANS = "doc_id bigint, spans array<struct<start: int, stop: int>>"
 
 @dataclass(frozen=True)
 class _KeyRanges:
-    """Splitters, and into how many ``parts`` each range between them is hashed when they alone are too few."""
+    """The splitters of all ``waves``, and into how many ``parts`` a range is hashed when they alone are too few."""
 
     splitters: np.ndarray
     parts: int
+    waves: int
 
     @property
     def buckets(self) -> int:
@@ -58,15 +65,19 @@ class _KeyRanges:
         part = parcels.bucket_of(arrays.scramble(endings), self.parts)
         return (np.searchsorted(self.splitters, string_merge.sort_keys(strings)) * self.parts + part).astype(np.int32)
 
+    def wave_of(self, endings: np.ndarray) -> np.ndarray:
+        return arrays.scramble(endings) % self.waves
+
 
 def _chosen_places(excerpts: TextBlock) -> np.ndarray:
     return np.flatnonzero(arrays.bytes_of(excerpts.rows["chosen"])[0])
 
 
-def _key_ranges(excerpts: DataFrame, length: int, per_bucket: int) -> _KeyRanges:
+def _key_ranges(excerpts: DataFrame, length: int, per_bucket: int, per_wave: int) -> _KeyRanges:
     marks = F.octet_length(F.replace(F.col("chosen").cast("string"), F.lit("\0")))
     suffixes = excerpts.agg(F.sum(marks)).first()[0] or 0
-    buckets = max(suffixes // per_bucket + 1, excerpts.sparkSession.sparkContext.defaultParallelism)
+    waves = suffixes // per_wave + 1
+    buckets = max(suffixes // waves // per_bucket + 1, excerpts.sparkSession.sparkContext.defaultParallelism)
     ranges = min(buckets, MAX_SAMPLE // _SAMPLES_PER_RANGE)
     spacing = suffixes // (ranges * _SAMPLES_PER_RANGE) + 1
 
@@ -78,7 +89,7 @@ def _key_ranges(excerpts: DataFrame, length: int, per_bucket: int) -> _KeyRanges
 
     sample = np.unique(parcels.unpack(map_blocks(excerpts, draw, "suffix binary").toArrow()["suffix"], f"S{length}"))
     splitters = sample[np.arange(1, ranges) * len(sample) // ranges] if len(sample) else sample
-    return _KeyRanges(splitters, -(-buckets // ranges))
+    return _KeyRanges(splitters, -(-buckets // ranges), waves)
 
 
 def _is_repeat(spans: np.ndarray, equals_previous: np.ndarray) -> np.ndarray:
@@ -120,10 +131,14 @@ def _sorted_runs(strings: np.ndarray, spans: np.ndarray, ranges: _KeyRanges) ->
     yield run.append_column("tails", tails)
 
 
-def _send_runs(length: int, per_run: int, ranges: _KeyRanges, excerpts: TextBlock) -> Iterator[pa.RecordBatch]:
+def _send_runs(
+    length: int, per_run: int, ranges: _KeyRanges, wave: int, excerpts: TextBlock
+) -> Iterator[pa.RecordBatch]:
     chosen, windows = _chosen_places(excerpts), sliding_window_view(excerpts.data, length)
+    chosen = chosen[ranges.wave_of(arrays.octets(excerpts.data)[chosen + length - 8]) == wave]
     doc_ids, shifts = excerpts.rows["doc_id"].to_numpy(), excerpts.rows["start"].to_numpy() - excerpts.offsets[:-1]
-    for places in np.array_split(chosen, -(-len(chosen) // per_run)):
+    for first in range(0, len(chosen), per_run):
+        places = chosen[first : first + per_run]
         rows = excerpts.row_at(places)
         spans = parcels.make_records(_SPAN, doc_ids[rows], places + shifts[rows], length)
         yield from _sorted_runs(windows[places], spans, ranges)
@@ -160,12 +175,19 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, grain: Grain =
     if not 16 <= min_length <= 255:
         raise ValueError(f"min_length must be from 16 to 255 bytes, not {min_length}")
     corpus = parcels.identified_texts(docs)
-    buckets, per_bucket = grain.buckets(corpus), grain.bucket_bytes // _BYTES_PER_SUFFIX
+    buckets = grain.buckets(docs.sparkSession, parcels.total_bytes(corpus))
+    per_bucket = grain.bucket_bytes // _BYTES_PER_SUFFIX
+    per_wave = _WAVE_TO_CORPUS * buckets * grain.bucket_bytes // (min_length + _SPAN.itemsize)
     with workspace(docs.sparkSession) as work:
         excerpts = work.stage(select_suffixes(corpus, min_length, buckets, grain.block_bytes, work))
-        send = partial(_send_runs, min_length, per_bucket, _key_ranges(excerpts, min_length, per_bucket))
-        runs = map_blocks(excerpts, send, _RUN, 2 * grain.block_bytes).groupBy("bucket")
-        repeats = runs.applyInArrow(lambda bucket: _merge_range(min_length, buckets, bucket), parcels.PARCEL)
+        ranges = _key_ranges(excerpts, min_length, per_bucket, per_wave)
+
+        def repeats_in(wave: int) -> DataFrame:
+            send = partial(_send_runs, min_length, per_bucket, ranges, wave)
+            runs = map_blocks(excerpts, send, _RUN, 2 * grain.block_bytes).groupBy("bucket")
+            return runs.applyInArrow(lambda bucket: _merge_range(min_length, buckets, bucket), parcels.PARCEL)
+
+        repeats = union_all(work.stage(repeats_in(wave)) for wave in range(ranges.waves))
         return stage(repeats.groupBy("bucket").applyInArrow(_spans_per_document, _SPANS))
 
 
