@@ -89,6 +89,8 @@ def test_odd_and_very_long_rows_round_trip_and_keep_their_columns(spark, vocabul
     rows = result.collect()
     assert [row.token_ids for row in rows] == library_ids(library, texts)
     assert [row.decoded for row in rows] == [text or "" for text in texts]
+    at_once = bpe.round_trip(docs, vocabulary).collect()
+    assert at_once == [(row.doc_id, row.token_ids, row.decoded, True) for row in rows]
 
 
 def test_any_ids_decode_as_in_the_tokenizers_library(spark, vocabulary, library):
@@ -101,6 +103,7 @@ def test_any_ids_decode_as_in_the_tokenizers_library(spark, vocabulary, library)
 
 def test_an_empty_table(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
+    assert bpe.round_trip(documents(spark, []), vocabulary).collect() == []
 
 
 def test_a_tokenizer_that_would_give_other_ids_is_refused(tokenizer_file, tmp_path):

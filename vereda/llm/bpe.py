@@ -7,26 +7,28 @@ The vocabulary is read once and broadcast; its size is that of its file. Each wo
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vereda.llm import arrays
 from vereda.llm.bpe_automaton import MergeAutomaton
 from vereda.llm.pre_split import word_offsets
-from vereda.llm.text_blocks import TextBlock, text_blocks
+from vereda.llm.text_blocks import TextBlock, map_blocks, text_blocks, text_bytes
+from vereda.operators.frames import as_schema
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A larger block than usual, because the share of distinct words falls with its size.
-_BLOCK_BYTES = 3 << 20
 _IDS_PER_STEP = 1 << 20
 
 # Vocabulary files spell these bytes as themselves, and the others, in order, as the characters from 256 on.
@@ -89,6 +91,11 @@ class Vocabulary:
     def automaton(self) -> MergeAutomaton:
         return MergeAutomaton(self.labels, self.merges)
 
+    @cached_property
+    def _label_column(self) -> pa.Array:
+        """The labels by id, and after them the empty one of every unknown id."""
+        return pa.array([*self.labels, b""], pa.binary())
+
     def _special_spans(self, block: TextBlock) -> np.ndarray:
         """The starts and stops of the special strings, alternating. Of those that start together, the longest wins."""
         pattern = re.compile(b"|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or b"(?!)")
@@ -111,6 +118,23 @@ class Vocabulary:
         encoded = pa.concat_arrays([ordinary, pa.array(special, ordinary.type)]).take(chosen)
         return arrays.list_column(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(offsets, block.offsets)])
 
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes that the labels of each list of ids spell."""
+        unknown = len(self.labels)
+        tokens = ids.flatten().fill_null(unknown).to_numpy()
+        spelled = self._label_column.take(np.where((tokens < 0) | (tokens > unknown), unknown, tokens))
+        data, offsets = arrays.bytes_of(spelled)
+        return arrays.binary_column(data, offsets[arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+
+
+def _shared(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    """Broadcast a fresh copy, which does not carry a compiled automaton along."""
+    return rows.sparkSession.sparkContext.broadcast(replace(vocabulary))
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_bytes().cast("string")).cast("binary")
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, into: str = "token_ids") -> DataFrame:
     """Add, or replace, a column with the token ids of every whole ``text``.
@@ -118,16 +142,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, into: str = "token_ids") ->
     Special strings in a text become their ids, and none is added. A null or empty text has no ids.
     Bytes that are not UTF-8 are read as U+FFFD. Every row and every other column stays as it is.
     """
-    # A fresh copy, which does not carry a compiled automaton along.
-    shared = docs.sparkSession.sparkContext.broadcast(replace(vocabulary))
+    shared = _shared(docs, vocabulary)
 
     def token_ids(column: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.record_batch({"text": column})], _BLOCK_BYTES)
+        blocks = text_blocks([pa.record_batch({"text": column})])
         return pa.concat_arrays([shared.value.encode(block) for block in blocks])
 
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).cast("binary")
     # Marked as varying only so that Spark calls it once, however often the ids are used.
-    return docs.withColumn(into, F.arrow_udf(token_ids, "array<int>").asNondeterministic()(text))
+    return docs.withColumn(into, F.arrow_udf(token_ids, "array<int>").asNondeterministic()(_valid_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -136,17 +158,30 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into
     Special tokens are spelled out, unknown and null ids are skipped, and a null list is the empty text.
     Where the ids end or begin within a character, U+FFFD stands for the fragment.
     """
-    labels = pa.array([*vocabulary.labels, b""], pa.binary())
-
-    def spell(column: pa.Array) -> Iterator[pa.Array]:
-        lengths, unknown = column.value_lengths().fill_null(0).to_numpy(), len(labels) - 1
-        for step in arrays.slices_within(lengths, _IDS_PER_STEP):
-            tokens = column[step].flatten().fill_null(unknown).to_numpy()
-            data, offsets = arrays.bytes_of(labels.take(np.where((tokens < 0) | (tokens > unknown), unknown, tokens)))
-            yield arrays.binary_column(data, offsets[arrays.offsets_of(lengths[step])])
+    shared = _shared(rows, vocabulary)
 
     def label_bytes(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(spell(column)))
+        steps = arrays.slices_within(column.value_lengths().fill_null(0).to_numpy(), _IDS_PER_STEP)
+        return pa.concat_arrays([shared.value.decode(column[step]) for step in steps])
 
     spelled = F.arrow_udf(label_bytes, "binary").asNondeterministic()(ids)
     return rows.withColumn(into, F.make_valid_utf8(spelled.cast("string")))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns to ``keep``, the ``token_ids`` of ``encode``, their ``decoded`` text, and if it is ``lossless``.
+
+    Both directions run block by block in one worker, which needs less memory than one after the other.
+    """
+    shared = _shared(docs, vocabulary)
+
+    def there_and_back(block: TextBlock) -> Iterator[pa.RecordBatch]:
+        ids = shared.value.encode(block)
+        decoded = shared.value.decode(ids)
+        results = {"token_ids": ids, "decoded": decoded, "lossless": pc.equal(decoded, block.rows["text"])}
+        yield pa.record_batch({"kept": block.rows["kept"], **results})
+
+    rows = docs.select(F.struct(*keep).alias("kept"), _valid_text().alias("text"))
+    schema = StructType([rows.schema["kept"], *as_schema("token_ids array<int>, decoded binary, lossless boolean")])
+    decoded = F.make_valid_utf8(F.col("decoded").cast("string")).alias("decoded")
+    return map_blocks(rows, there_and_back, schema).select("kept.*", "token_ids", decoded, "lossless")

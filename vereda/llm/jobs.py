@@ -94,9 +94,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_sp
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, a digest of their ids, and a digest of the text decoded from them."""
-    vocabulary = bpe.Vocabulary.load(tokenizer_file)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded.drop("text"), vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.Vocabulary.load(tokenizer_file)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
