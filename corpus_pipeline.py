@@ -24,11 +24,11 @@ from vereda.storage.scratch import stage, workspace
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the attention classifier, fitted on the labelled ones among them, predicts to be good.
+    """Keep the rows that the attention classifier, fitted on the folder's labelled documents, predicts to be good.
 
     Null and empty texts are scored like any other. Without labels nothing is rejected.
     """
-    model = fit_attention_model(docs, training_labels(spark, sf_dir))
+    model = fit_attention_model(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return keep_good(docs, model) if model.is_trained else docs
 
 
@@ -67,11 +67,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, and whether decoding them gives its text back. A null text has no tokens."""
-    vocabulary = bpe.Vocabulary.load()
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary)
-    round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
-    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return tokens.select("doc_id", "lang", "source", "token_ids", n_tokens, round_trips)
+    tokens = bpe.round_trip(docs, bpe.Vocabulary.load(), keep=["doc_id", "lang", "source"]).drop("decoded")
+    return tokens.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [
