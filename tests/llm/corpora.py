@@ -16,7 +16,8 @@ CLASHING_NAMES = ["row", "bucket", "records", "size", "spans", "rate", "address"
 
 def prose(rng: random.Random, words: int) -> str:
     def word():
-        return "".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) + rng.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1])[0]
+        syllables = rng.choices(SYLLABLES, k=rng.randint(1, 4))
+        return "".join(syllables + rng.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1]))
 
     return "".join(word() for _ in range(words)).strip()
 
@@ -40,7 +41,9 @@ def with_copies(seed: int, originals: int = 40) -> list[str | None]:
     """Texts with exact copies, near copies, copies of copies, a crowd around one text, and shared passages."""
     rng = random.Random(seed)
     passages = [prose(rng, rng.randint(6, 40)) for _ in range(4)]
-    texts = [" ".join([prose(rng, rng.randint(1, 90)), *rng.sample(passages, rng.randint(0, 2))]) for _ in range(originals)]
+    texts = [
+        " ".join([prose(rng, rng.randint(1, 90)), *rng.sample(passages, rng.randint(0, 2))]) for _ in range(originals)
+    ]
     for _ in range(2 * originals):
         texts.append(edited(rng, rng.choice(texts), rng.randint(0, 3)))
     centre = prose(rng, 60)
@@ -76,4 +79,4 @@ def with_clashing_columns(rows):
 
 def by_id(rows, *columns):
     """The given columns of each ``doc_id``: a single value, or a tuple of several."""
-    return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows.select("doc_id", *columns).collect()}
+    return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows.select("doc_id", *columns).collect()}

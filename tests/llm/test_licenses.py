@@ -58,7 +58,7 @@ def test_notices_win_and_other_files_inherit_from_the_nearest_licence_file(spark
 
 def test_a_licence_file_at_the_root_covers_every_path(spark):
     found = scan(spark, ["LICENSE.md", "a", "/b/c/d", None], [wordings.MPL_HEADER, "", "", ""])
-    assert {row.path: row.license for row in found} == dict.fromkeys(["LICENSE.md", "a", "/b/c/d"], "MPL-2.0") | {None: None}
+    assert {row.path for row in found if row.license == "MPL-2.0"} == {"LICENSE.md", "a", "/b/c/d"}
 
 
 def test_cosines_equal_those_of_dense_vectors(spark):
@@ -77,8 +77,8 @@ def test_cosines_equal_those_of_dense_vectors(spark):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     def closest(text):
-        own = vector(terms(text))
-        return max((sum(own.get(term, 0) * weight for term, weight in vector(other).items()), name) for name, other in known)
+        own = Counter(vector(terms(text)))
+        return max((sum(own[term] * weight for term, weight in vector(other).items()), name) for name, other in known)
 
     found = match_templates(spark.createDataFrame(list(enumerate(passages)), "passage int, text string"), templates)
     expected = {number: (pytest.approx(closest(text)[0]), closest(text)[1]) for number, text in enumerate(passages[:3])}

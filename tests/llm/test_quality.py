@@ -51,14 +51,15 @@ def test_the_sample_keeps_its_bounds_and_ignores_the_layout(training):
 
 
 def test_only_labels_of_zero_and_one_on_known_documents_count(spark):
-    labels = spark.createDataFrame([(0, 1), (0, 0), (1, None), (2, 7), (3, 1), (9, 1), (None, 1)], "doc_id long, quality int")
+    rows = [(0, 1), (0, 0), (1, None), (2, 7), (3, 1), (9, 1), (None, 1)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int")
     sample = labelled_sample(documents(spark, ["a", "b", "c", None]), labels, SampleBound()).sort_by("doc_id")
-    assert sample.select(["doc_id", "label", "text"]).to_pydict() == {"doc_id": [0, 3], "label": [0, 1], "text": [b"a", b""]}
+    assert sample.drop_columns("bytes").to_pydict() == {"doc_id": [0, 3], "label": [0, 1], "text": [b"a", b""]}
 
 
 def test_counts_equal_their_definitions(spark, ngram_model):
     rng = random.Random(2)
-    texts = ["".join(rng.choices(["a", "é", "#", " ", " ", "\n", "\r", "\xa0"], k=rng.randint(0, 60))) for _ in range(2000)]
+    texts = ["".join(rng.choices("aé#  \n\r\xa0", k=rng.randint(0, 60))) for _ in range(2000)]
     texts += [*with_copies(seed=3), junk(rng, 100), prose(rng, 300_000)]
     verdicts = apply_quality_rules(with_clashing_columns(documents(spark, texts)), ngram_model)
     assert by_id(verdicts, *COUNTS) == dict(enumerate(map(brute_force.text_counts, texts)))
@@ -107,7 +108,8 @@ def test_attention_finds_one_bad_stretch_at_the_end_of_a_long_text(spark, attent
     rng = random.Random(8)
     good = prose(rng, 64 * 18)
     shouted = " ".join(word.upper() + "!!" for word in prose(rng, 128).split())
-    scores = by_id(score_quality(documents(spark, [good, f"{good} {shouted}"]), attention_model), "predicted", "top_passage")
+    docs = documents(spark, [good, f"{good} {shouted}"])
+    scores = by_id(score_quality(docs, attention_model), "predicted", "top_passage")
     assert scores[0][0] == 1
     assert scores[1] in [(0, 18), (0, 19)]
 

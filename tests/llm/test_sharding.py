@@ -18,7 +18,8 @@ def uneven_texts(count):
 def test_only_oversized_buckets_split(spark, limit):
     docs = documents(spark, [*uneven_texts(600), "long " * 10_000])
     hashed = docs.select("doc_id", F.shiftrightunsigned(F.xxhash64("doc_id"), 2), "text").collect()
-    expected = brute_force.shards([(doc_id, bits, 8 + len((text or "").encode())) for doc_id, bits, text in hashed], limit)
+    sized = [(doc_id, bits, 8 + len((text or "").encode())) for doc_id, bits, text in hashed]
+    expected = brute_force.shards(sized, limit)
     found = by_id(assign_shards(docs, limit), "shard", "depth")
     assert found == {doc_id: (shard, shard.bit_length() - 1) for doc_id, shard in expected.items()}
 

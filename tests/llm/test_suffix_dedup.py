@@ -46,7 +46,8 @@ def test_copies_edits_and_shared_passages_are_cut_exactly(spark, length, grain):
 def test_overlapping_slices_and_periodic_texts_are_cut_exactly_when_ranges_are_subdivided(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "MAX_SAMPLE", 200)
     rng = random.Random(2)
-    source = "".join(rng.choice(["a" * rng.randint(1, 90), "ab" * rng.randint(1, 40), prose(rng, 9)]) for _ in range(300))
+    parts = [["a" * rng.randint(1, 90), "ab" * rng.randint(1, 40), prose(rng, 9)] for _ in range(300)]
+    source = "".join(map(rng.choice, parts))
     starts = [rng.randrange(len(source)) for _ in range(600)]
     assert_exact(spark, dict(enumerate(source[at : at + rng.randint(45, 140)] for at in starts)), grain=FINE)
 
@@ -54,7 +55,8 @@ def test_overlapping_slices_and_periodic_texts_are_cut_exactly_when_ranges_are_s
 def test_a_match_needs_fifty_bytes_within_one_earlier_document(spark):
     text = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz", k=200))
     texts = [text[:100], text[100:], text[:49], text[:50], text[75:125], text[::-1] * 2]
-    assert by_id(remove_repeats(documents(spark, texts)), "removed_spans") == {n: [(0, 50)] * (n == 3) for n in range(6)}
+    spans = by_id(remove_repeats(documents(spark, texts)), "removed_spans")
+    assert spans == {0: [], 1: [], 2: [], 3: [(0, 50)], 4: [], 5: []}
 
 
 def test_very_long_texts_and_a_passage_in_every_document(spark):

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.operators.frames import union_all
-from vereda.operators.joins import lookup
 from vereda.storage.scratch import stage, stage_counted, workspace
 
 SHARD_BYTES = 64 << 20
