@@ -36,6 +36,7 @@ CAUSES = [
 ]
 CAUSES += ["nan", "Unknown", " ", None, "x" * 249, "x" * 250, "x" * 251, "drowning"]
 LABELS = ["North", " North", "north", "nan", "", None]
+LENGTHS = [100, 101, 150, 151, 250, 251]
 STATUS_VALUES = [*STATUSES, "returned", None]
 SEX_VALUES = ["Male", "Female", "Other", " Male", "male"]
 
@@ -201,6 +202,27 @@ class Maker:
             "iso_code": pick([*(f"c{number}" for number in range(40)), "mx", "C1", "c" * 11, None, None]),
         }
 
+    def admin_call(self, call_id):
+        pick, kinds = self.pick, ["region", "level", "category", "motive", "period", "risk", "impact"]
+        reads = [f"read_{kind}" for kind in (*kinds, "country", "migration", "statistic")]
+        changes = ["create_statistic", "update_country", "update_country", "delete_country"] * 3
+        return {
+            "call_id": call_id,
+            "called_at": self.moment(),
+            "db_user": pick(["ana", None]),
+            "proc": pick([*(f"create_{kind}" for kind in kinds), *reads, *changes]),
+            "country_id": pick([*range(1, 16), None]),
+            "entry_id": pick([self.entry(pick(kinds)), self.entry("category"), None]),
+            "migration_id": pick([*range(1, 112), None]),
+            "statistic_id": pick([*range(1, 137), None]),
+            "name": pick([*"aAbé", "", " a", "ISLES", "low", "cuba", "Spare", *("n" * size for size in LENGTHS), None]),
+            "type": pick(["Physical", "Social", "Economic", "social", None]),
+            "year": pick([1900, 1901, 2016, 2020, 2155, 2156, None]),
+            "total_migrants": pick([5, -5, None]),
+            "world_percentage": pick([*map(Decimal, ["1.005", "-1.005", "999.994", "999.995", "-1000"]), None]),
+            "source": pick(["UNHCR", "é" * 100, "é" * 101, None]),
+        }
+
     def tables(self):
         pick, entry = self.pick, self.entry
         names = ["Mexico", "Cuba", "Peru", " mexico", "New Mexico and Cuba", "Peru", "CUBA", "", "c" * 151, "Zed", "Ab"]
@@ -223,7 +245,8 @@ class Maker:
             "incident_reports": self.with_copies(
                 [{"report_id": number, **pick(incidents), "received_at": self.moment()} for number in self.ids(200)]
             ),
-            "countries": [(number, *place, entry("region", 2)) for number, place in enumerate(zip(names, codes), 1)],
+            "countries": [(number, *place, entry("region", 2)) for number, place in enumerate(zip(names, codes), 1)]
+            + [(12, "Spare", "SP", None), (13, "Nowhere", "sp", None), (14, "nowhere", None, None)],
             "catalog_entries": self.catalog,
             "migrants": [
                 (
@@ -264,6 +287,7 @@ class Maker:
                 for number in self.ids(110)
             ],
             "change_calls": self.with_copies([self.call(number) for number in self.ids(1900)]),
+            "admin_calls": self.with_copies([self.admin_call(number) for number in self.ids(1500)]),
         }
 
 

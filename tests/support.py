@@ -1,6 +1,8 @@
 """Helpers that write small tables and compare results."""
 
 import re
+import time
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -23,6 +25,7 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
     "decimal(5,2)": pa.decimal128(5, 2),
+    "decimal(9,3)": pa.decimal128(9, 3),
 }
 
 
@@ -61,6 +64,20 @@ def tuples(frame, *columns):
     return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=_sort_key)
 
 
+@contextmanager
+def file_scans(spark):
+    """Yields a list that, after the block, describes every Parquet scan in the plans that ran within it."""
+    listeners, store = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+    began, scans = time.time() * 1000, []
+    yield scans
+    listeners.waitUntilEmpty()
+    executions = store.executionsList().reverseIterator()
+    while executions.hasNext() and (execution := executions.next()).submissionTime() >= int(began):
+        tree, *nodes = re.split(r"\n\n+(?=\(\d+\) )", execution.physicalPlanDescription())
+        ran = re.findall(r"Scan parquet +\((\d+)\)", tree.partition("== Initial Plan ==")[0])
+        scans += [node for node in nodes if re.match(r"\((\d+)\)", node)[1] in ran]
+
+
 def sql_rows(folder, statement):
     """The rows of a DuckDB statement over the input tables."""
     connection = duckdb.connect()

@@ -99,7 +99,7 @@ def test_very_long_fields_and_records_are_read_whole(spark, tmp_path):
 
 def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, as_if_large):
     folder = deliver(tmp_path, "stock", (STOCK_HEADER + "A,B,2019,1,1,1\n" * 60_000).encode())
-    rows = files.stock(Tables(spark, folder)["source_files"])
+    rows = files.stock(files.STOCK.blocks(Tables(spark, folder)["source_files"]))
     per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert sum(task["count"] for task in per_task) == 60_000
     assert max(task["count"] for task in per_task) < 20_000
@@ -130,3 +130,18 @@ def test_a_folder_of_files_is_read_in_landing_order(spark, tmp_path):
     assert tuples(rows, "file_id", "destination", "origin") == [(1, "Perú", "z first.csv"), (2, "Perú", "a second.csv")]
     inspected = jobs.inspect_source_files(spark, "unused", folder=str(tmp_path))
     assert tuples(inspected, "feed", "encoding") == [("stock", "latin-1"), ("stock", "utf-16")]
+
+
+def test_every_landed_file_is_read_or_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_FILE_BYTES", 100)
+    sound, folder = f"{STOCK_HEADER}A,B,2019,1", tmp_path / "stock"
+    folder.mkdir()
+    contents = {"a.csv": sound, "empty.csv": "", "_b.csv": sound, ".c.csv": sound, "huge.csv": sound * 9}
+    for landed, (name, text) in enumerate(contents.items(), 1):
+        (folder / name).write_text(text)
+        os.utime(folder / name, (landed, landed))
+    unusable = [(2, "empty"), (3, "unreadable"), (4, "unreadable"), (5, "unreadable")]
+    assert tuples(jobs.inspect_source_files(spark, "unused", str(folder)), "file_id", "state") == [(1, "ok"), *unusable]
+    assert tuples(jobs.extract_stock_files(spark, "unused", str(tmp_path / "out"), str(folder)), "file_id") == [(1,)]
+    report = current_edition(spark, str(tmp_path / "out")).csv("stock_unusable_files", "file_id bigint, reason string")
+    assert tuples(report) == unusable

@@ -112,3 +112,9 @@ def test_quotients_are_rounded_exactly(spark):
 def test_change_from_zero_has_no_percentage(spark):
     rows = literal_table(spark, [(0, None), (0, 0), (5, 0), (10, 5)], "now bigint, before bigint")
     assert [row[0] for row in rows.select(numbers.percent_change("now", "before")).collect()] == [0, 0, None, 100]
+
+
+def test_numbers_are_truncated_and_rounded_by_their_exact_value(check):
+    wholes = {"0.99999999999999999": 0, "-0." + "9" * 60: 0, "999999999999999.99": 10**15 - 1, "1e-999999999": 0}
+    check(numbers.to_whole("x"), wholes | {"1e999999999": None, "0e99": 0, "19.999999999999999999e-1": 1})
+    check(numbers.to_nearest_whole("x"), {"2.50000000000000001": 3, "2.5" + "0" * 40 + "1": 3, "3.4" + "9" * 40: 3})

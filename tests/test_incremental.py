@@ -5,11 +5,12 @@ from decimal import Decimal
 
 from tests.samples import START
 from tests.support import read_table, tuples, write_tables
-from vereda.plans.incremental import Increments
-from vereda.plans.jobs import incremental_refresh
+from vereda.plans.jobs import full_refresh, incremental_refresh
+from vereda.reports.jobs import origin_countries
 from vereda.reports.publishing import read_exports
 from vereda.storage.editions import current_edition
 from vereda.warehouse.constraints import all_violations
+from vereda.warehouse.model import Warehouse
 
 STORED = {
     "countries": [(1, "Mexico", "MX", 1), (2, "Cuba", "CU", 1)],
@@ -25,8 +26,16 @@ STORED = {
 POPULATION = "country,year,population,netMigration\n"
 
 
-def current(spark, folder, out_dir):
-    return Increments(spark, folder, f"{out_dir}/increments").warehouse
+def delivered(file_id, feed, text):
+    return file_id, feed, "", START, text.encode()
+
+
+def answered(number, api, key, body):
+    return number, number, api, key, "Cuba", 1, 200, json.dumps(body), START
+
+
+def changes_by(spark, folder, out_dir):
+    return tuples(incremental_refresh(spark, folder, out_dir).where("inserted + updated > 0").drop("row_count"))
 
 
 def test_new_late_and_restated_deliveries(spark, tmp_path):
@@ -63,20 +72,26 @@ def test_new_late_and_restated_deliveries(spark, tmp_path):
         (21, "survey", "p4_6,p4_8\n1,19\n2,19"),
         (22, "incidents", "Incident year,Cause of Death\n2020,Cold"),
     )
-    assert changes == [("countries", 1, 0), ("global_statistics", 1, 2), ("migrants", 1, 0), ("migrations", 1, 1)]
+    assert changes == [
+        ("countries", 1, 0),
+        ("global_statistics", 1, 2),
+        ("migrants", 1, 0),
+        ("migrations", 1, 1),
+        ("regions", 1, 0),
+    ]
     assert figures[1:] == [
         (2019, "Cuba", 70, Decimal(70)),
         (2019, "Mexico", 20, Decimal(20)),
         (2019, "Peru", 10, Decimal(10)),
     ]
-    warehouse = current(spark, str(tmp_path / "in"), out_dir)
+    warehouse = Warehouse.open(spark, out_dir)
     assert all_violations(warehouse).collect() == []
-    assert tuples(warehouse["audit"], "audit_id") == [(number,) for number in range(1, 16)]
+    assert tuples(warehouse["audit"], "audit_id") == [(number,) for number in range(1, 17)]
 
 
 def test_two_increments_add_no_statistic_twice(spark, small_sample, tmp_path):
     names = ["countries", "catalog_entries", "migrants", "migrations", "migration_links", "global_statistics"]
-    stored = {name: read_table(small_sample, name) for name in names}
+    stored = {name: read_table(small_sample, name) for name in [*names, "statistic_feeds"]}
     early = {name: read_table(small_sample, name)[::2] for name in ("api_responses", "source_files")}
     incremental_refresh(spark, write_tables(tmp_path / "early", **stored, **early), str(tmp_path / "stepwise"))
     sizes = {
@@ -84,3 +99,57 @@ def test_two_increments_add_no_statistic_twice(spark, small_sample, tmp_path):
         for way in ("stepwise", "at_once")
     }
     assert sizes["stepwise"] == sizes["at_once"]
+
+
+def test_stored_statistics_are_restated_and_regions_and_impact_links_added(spark, tmp_path):
+    general, out_dir = "IOM / World Data", str(tmp_path / "out")
+    stored = {
+        "catalog_entries": [*STORED["catalog_entries"], (6, "impact", "Strain", "Social")],
+        "migration_links": [(number, "impact", -number, 6) for number in range(1, 50)],
+        "global_statistics": [
+            (1, 2018, 2, 500, None, "UNHCR"),
+            *((number, 2019, 2, number, None, general) for number in (2, 3, 4)),
+            *((number, 2020, 2, number, None, general) for number in (5, 6, 7)),
+            (8, 2021, 2, 8, None, general),
+        ],
+        "statistic_feeds": [(2, "WORLDPOP"), (3, "WORLDPOP"), (7, "WB_API"), (8, "WB_API")],
+        "api_responses": [
+            answered(1, "demographics", "CUB", {"items": [{"year": 2018, "total": 400}]}),
+            answered(2, "country", "FR", [{"name": {"common": "France"}, "region": "Europe"}]),
+        ],
+        "source_files": [
+            delivered(1, "population", POPULATION + "Cuba,2019,1,90\nCuba,2020,1,91\nCuba,2021,1,92"),
+            delivered(2, "survey", "p4_6,p4_8\n1,19\n2,19"),
+        ],
+    }
+    incremental_refresh(spark, write_tables(tmp_path / "in", **STORED | stored), out_dir)
+    assert tuples(origin_countries(spark, out_dir)) == [("Cuba", "CU", "Americas", 400)]
+    warehouse = Warehouse.open(spark, out_dir)
+    totals = dict(tuples(warehouse["global_statistics"], "id", "total_migrants"))
+    assert totals == {1: 400, 2: 2, 3: 90, 4: 4, 5: 5, 6: 91, 7: 7, 8: 8, 9: 92}
+    audit = warehouse["audit"].where("affected_table = 'global_statistics'")
+    assert tuples(audit, "affected_id", "action_type") == [(1, "Update"), (3, "Update"), (6, "Update"), (9, "Insert")]
+    assert tuples(warehouse["regions"]) == [(1, "Americas"), (2, "Europe")]
+    assert tuples(warehouse["countries"])[-1] == (3, "France", "FR", 2)
+    assert tuples(warehouse["migration_impact"].where("migration_id > 0")) == [(50, 1, 6)]
+
+
+def test_a_full_refresh_is_a_base_to_go_on_from(spark, tmp_path):
+    out_dir = str(tmp_path / "out")
+    inputs = {
+        "catalog_entries": STORED["catalog_entries"],
+        "api_responses": [answered(1, "country", "CU", [{"name": {"common": "Cuba"}}])],
+        "source_files": [
+            delivered(1, "population", POPULATION + "Cuba,2019,1,10\nMexico,2019,1,30\nCuba,2020,1,5\nCuba,2020,1,5"),
+            delivered(2, "survey", "p4_6,p4_8\n1,19"),
+        ],
+    }
+    full_refresh(spark, write_tables(tmp_path / "in", **inputs), out_dir, skip_documents=True)
+    assert changes_by(spark, str(tmp_path / "in"), out_dir) == []
+    later = [delivered(3, "population", POPULATION + "Cuba,2019,1,20"), delivered(4, "survey", "p4_6,p4_8\n1,19")]
+    inputs["source_files"] += later
+    assert changes_by(spark, write_tables(tmp_path / "in", **inputs), out_dir) == [("global_statistics", 0, 2)]
+    statistics = Warehouse.open(spark, out_dir)["global_statistics"]
+    # Looked at again, the repeated figure of 2020 would count once and have a share of 100.
+    expected = [(2019, 20, 40), (2019, 30, 60), (2020, 5, 50)]
+    assert tuples(statistics, "year", "total_migrants", "world_percentage") == expected

@@ -100,6 +100,12 @@ def test_first_come_settles_chains_and_tangles(spark, per_task):
     ]
 
 
+def test_first_come_on_one_very_long_chain(spark):
+    links = spark.range(200_001).selectExpr("id", "string(id DIV 2) AS a", "string((id + 1) DIV 2) AS b")
+    winners = first_come(links, "id", ["a", "b"], per_task=70_001)
+    assert tuple(winners.agg(F.count("*"), F.max(F.col("id") % 2)).first()) == (100_001, 0)
+
+
 @pytest.mark.parametrize("per_block", [50, 10_000])
 def test_renames_replayed_in_blocks_match_a_single_replay(spark, per_block):
     pick = random.Random(0).choice

@@ -4,17 +4,17 @@ import re
 
 import pytest
 
-from tests.support import INPUT_TABLES, tuples
+from tests.support import INPUT_TABLES, file_scans, tuples
 from vereda.extract.files import STOCK
 from vereda.registry import all_jobs, jobs_of
 from vereda.sources.deliveries import read_landing_folder
 from vereda.sources.tables import Tables
 
 # Jobs that do part of their work before they return are covered through the operators they use.
-EAGER_REPORTS = {"audit_summary", "publish_views", "export_views", "headline_kpis"}
+EAGER_REPORTS = {"audit_summary", "publish_views", "export_views", "headline_kpis", "dashboard_from_exports"}
 LAZY_JOBS = [
     *sorted(jobs_of("reports").keys() - EAGER_REPORTS),
-    *("check_constraints", "latest_migration", "read_migrants", "inspect_source_files"),
+    *("check_constraints", "latest_migration", "read_migrants", "read_records", "inspect_source_files"),
     *("corridor_balance", "route_risk_tolls", "suggest_country_matches", "approx_distinct_migrants"),
 ]
 
@@ -23,6 +23,13 @@ def plan_of(spark, job, folder):
     return all_jobs()[job](spark, folder)._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_by(spark, job, folder):
+    """For each input table, the scans of it that a job runs before it returns."""
+    with file_scans(spark) as scans:
+        all_jobs()[job](spark, folder)
+    return {name: [scan for scan in scans if f"{folder}/{name}.parquet" in scan] for name in INPUT_TABLES}
+
+
 @pytest.mark.parametrize("job", LAZY_JOBS)
 def test_no_plan_compares_all_pairs_or_leaves_the_jvm(spark, small_sample, as_if_large, job):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(spark, job, small_sample))
@@ -37,7 +44,7 @@ def test_scans_read_only_what_a_report_needs(spark, small_sample, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert "ReadSchema: struct<motive_id:bigint>" in plan_of(spark, "top_motives", small_sample)
     assert "EqualTo(source,UNHCR)" in plan_of(spark, "origin_countries", small_sample)
-    assert "EqualTo(proc,read_migrant)" in plan_of(spark, "read_migrants", small_sample)
+    assert "EqualTo(proc,read_migrant)" in scans_by(spark, "read_migrants", small_sample)["change_calls"][0]
     assert "SortAggregate" not in plan_of(spark, "top_destinations", small_sample)
 
 
@@ -57,4 +64,25 @@ def test_a_feed_opens_only_its_own_files_in_a_landing_folder(spark, tmp_path, se
         (tmp_path / feed / "delivery.csv").write_text("x" * size)
     # Opening the larger file would now be an error.
     settings({"spark.sql.sources.binaryFile.maxLength": "100"})
-    assert tuples(STOCK.documents(read_landing_folder(spark, str(tmp_path))), "text") == [("xxxxx",)]
+    assert tuples(STOCK.blocks(read_landing_folder(spark, str(tmp_path))), "block") == [("xxxxx",)]
+
+
+def test_the_extract_phase_reads_every_file_and_body_once(spark, small_sample):
+    scans = scans_by(spark, "extract_all_sources", small_sample)
+    assert sum("content:binary" in scan for scan in scans["source_files"]) == 1
+    assert sum("body:string" in scan for scan in scans["api_responses"]) == 1
+
+
+def test_a_merge_reads_its_calls_once_and_judges_only_the_rows_they_touch(spark, small_sample):
+    scans = scans_by(spark, "merge_migration_changes", small_sample)
+    assert len(scans["change_calls"]) == 1
+    assert 0 < len(scans["migrations"]) <= 3
+
+
+@pytest.mark.parametrize(
+    ("job", "column"), [("stream_migration_status", "migration_id"), ("stream_call_activity", "hour_start")]
+)
+def test_a_micro_batch_bounds_its_scan_of_stored_rows(spark, small_sample, job, column):
+    with file_scans(spark) as scans:
+        all_jobs()[job](spark, small_sample)
+    assert any(f"GreaterThanOrEqual({column}," in scan and f"LessThanOrEqual({column}," in scan for scan in scans)

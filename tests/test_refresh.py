@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from vereda.load.jobs import load_statistics
 from vereda.plans import jobs
 from vereda.plans.refresh import PHASES, Refresh, RefreshFailed, chosen_phases
 from vereda.warehouse.constraints import all_violations
+from vereda.warehouse.jobs import export_documents
 from vereda.warehouse.schema import TABLES
 
 
@@ -74,12 +76,20 @@ def test_every_loaded_row_has_a_document_with_all_its_columns(spark, refreshed):
         assert [list(json.loads(line)) for line in lines] == [TABLES[name].columns] * size
 
 
+def test_the_document_job_copies_a_loaded_warehouse_with_its_audit(spark, refreshed):
+    copied = export_documents(spark, str(refreshed[0]))
+    assert dict(tuples(copied, "collection", "documents")) == table_sizes(spark, refreshed[0])
+
+
 def test_the_removal_report_balances(spark, awkward, refreshed, tmp_path):
     expected = by_hand.RefreshByHand(awkward, tmp_path)
     report = Refresh(spark, awkward, str(refreshed[0])).current("clean").csv("removal_report", REMOVAL_REPORT).collect()
-    assert len(report) == 5
+    assert len(report) == 8
+    figures = Counter(row["source"] for row in by_hand.clean_statistics(awkward))
+    sources = {"net_migration": "WB_API", "wide_indicator": "WB_CSV", "population": "WORLDPOP"}
+    clean = expected.clean | {name: figures[source] for name, source in sources.items()}
     for name, input_rows, unusable, repeated, kept in report:
-        assert (input_rows, kept) == (expected.raw[name], expected.clean[name])
+        assert (input_rows, kept) == (expected.raw[name], clean[name])
         assert unusable + repeated + kept == input_rows and min(unusable, repeated) >= 0
 
 

@@ -142,3 +142,20 @@ def test_a_view_that_fails_stops_no_other_and_counts_as_empty(spark, tiny, tmp_p
 
 def test_without_an_export_every_headline_figure_is_zero(spark, tiny, tmp_path):
     assert tuples(jobs.headline_kpis(spark, tiny, str(tmp_path))) == [(0, 0, 0, 0, 0)]
+
+
+def test_a_view_that_fails_keeps_its_last_export(spark, tiny, tmp_path, monkeypatch):
+    jobs.export_views(spark, tiny, str(tmp_path))
+    monkeypatch.setitem(views.DASHBOARD_VIEWS, "vw_migrant_risks", lambda _: 1 / 0)
+    for _ in range(2):
+        manifest = jobs.export_views(spark, tiny, str(tmp_path))
+        assert tuples(manifest.where("NOT ok")) == [("vw_migrant_risks", False, 3, 4)]
+    assert tuples(jobs.headline_kpis(spark, tiny, str(tmp_path))) == [(1601, 3, 6, 4, 0)]
+
+
+def test_a_chosen_range_of_years_counts_to_both_its_ends(spark, tiny):
+    gaps = tuples(jobs.pair_yearly_gap(spark, tiny, years=(2016, 2021)), "year", "gap", "reported")
+    assert gaps == [(year, {2019: 10, 2021: 30}.get(year, 0), year in (2019, 2021)) for year in range(2016, 2022)]
+    for years, expected in {(2016, 2021): (6, 100.0), (2019, 2020): (2, None)}.items():
+        headline = jobs.pair_headline(spark, tiny, years=years)
+        assert tuples(headline, "years_compared", "last_year_focus_share") == [expected] * 2

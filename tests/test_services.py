@@ -76,7 +76,8 @@ def test_recorded_pages_end_at_the_fiftieth(spark, tmp_path):
     body = json.dumps({"maxPages": 60, "items": [{"year": 2020}]})
     pages = [(page, 1, "demographics", "CUB", "Cuba", page, 200, body, START) for page in range(1, 54)]
     folder = write_tables(tmp_path, api_responses=pages)
-    report = responses.fetch_report(spark.read.parquet(f"{folder}/api_responses.parquet"), "demographics")
+    requests = answered_requests(spark.read.parquet(f"{folder}/api_responses.parquet"))
+    report = responses.fetch_report(requests, "demographics")
     assert tuples(report, "request_key", "records", "last_page", "outcome") == [("CUB", 50, 50, "limit")]
     assert jobs.extract_demographics(spark, folder).count() == 50
 
@@ -98,3 +99,31 @@ def test_failed_fetches_and_records_per_origin_are_reported(spark, tmp_path):
     assert tuples(failed) == [(1, 2, "bad_body"), (3, 1, "empty")]
     per_origin = edition.csv("demographics_per_origin", "request_key string, records bigint")
     assert tuples(per_origin) == [("CUB", 4), ("PER", 0)]
+
+
+def recorded(folder, api, *fetches):
+    """Tables in which each fetch got the given bodies as its pages."""
+    rows = [
+        (100 * fetch + page, fetch, api, "PE", None, page, 200, body, START)
+        for fetch, bodies in enumerate(fetches)
+        for page, body in enumerate(bodies, 1)
+    ]
+    return write_tables(folder, api_responses=rows)
+
+
+def test_a_body_counts_exactly_if_it_is_valid_json(spark, tmp_path):
+    peru = '{"name": {"common": "Peru"}}'
+    valid = [f" [{peru}, 7, null]\n", '[{"name": {"common": "Chile", "common": "Peru"}, "x": 1, "x": 1}]']
+    invalid = [f'[{peru}],"end"', f"[{peru}]]", f"[{peru}] x", f"[{peru},]", f"[{peru}, NaN]", f"[{peru}, 'a']"]
+    folder = recorded(tmp_path, "country", *zip([*valid, *invalid, peru]))
+    outcomes = [outcome for _, outcome in tuples(jobs.fetch_api_pages(spark, folder), "fetch_id", "outcome")]
+    assert outcomes == ["last"] * len(valid) + ["bad_body"] * len(invalid) + ["last"]
+    assert tuples(jobs.extract_countries(spark, folder), "fetch_id", "name") == [(0, "Peru"), (1, "Peru")]
+
+
+def test_repeated_keys_odd_items_and_a_huge_page_lose_no_items_or_later_pages(spark, tmp_path):
+    repeating = '{"maxPages": 1, "maxPages": 3, "items": [{"total": 1, "total": 2}, 5, {"total": {"a": 1}}]}'
+    huge = json.dumps({"padding": ["x" * 1000] * 140_000, "maxPages": 3, "items": [{"total": 3}]})
+    folder = recorded(tmp_path, "demographics", [repeating, huge, '{"items": [{"total": "4"}]}'])
+    rows = jobs.extract_demographics(spark, folder)
+    assert tuples(rows, "page", "position", "total") == [(1, 1, 2), (1, 2, 0), (1, 3, None), (2, 1, 3), (3, 1, 4)]

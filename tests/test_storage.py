@@ -105,6 +105,24 @@ def test_a_table_that_fails_stops_no_other_collection(spark, tmp_path):
     assert (edition.written, failed) == ({"full": 2}, ["missing"])
 
 
+def test_a_failed_copy_is_named_and_hides_no_good_one(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", countries=[(1, "Peru")], migrants=[(1, 30, "Male")])
+    out_dir = str(tmp_path / "out")
+    jobs.export_documents(spark, folder, out_dir)
+    with pytest.raises(RuntimeError, match="no table could be copied"):
+        jobs.export_documents(spark, str(tmp_path / "absent"), out_dir)
+    assert current_edition(spark, out_dir).folder.endswith("000001")
+
+    # Made-up damage.
+    Path(folder, "migrants.parquet").write_text("no longer a table")
+    assert tuples(jobs.export_documents(spark, folder, out_dir), "collection", "documents") == [
+        ("countries", 1),
+        ("migrants", None),
+    ]
+    edition = current_edition(spark, out_dir)
+    assert [edition.last_good(name).split("/")[-2] for name in ("countries", "migrants")] == ["000003", "000001"]
+
+
 def test_any_warehouse_table_can_be_copied_to_a_database(spark, awkward):
     copied = jobs.copy_through_database(spark, awkward, url=default_url(spark), target="people", table="migrants")
     assert_same_rows(copied, read_table(awkward, "migrants"))

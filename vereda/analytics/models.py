@@ -58,7 +58,8 @@ def _linear_scores(cells: DataFrame, training: DataFrame, learner: Predictor) ->
     features = cells.schema["cell"].dataType.names
     codes = F.array(*(F.concat_ws("=", F.lit(name), f"cell.{name}") for name in features))
     training = training.where(F.col("weight") > 0).withColumn("codes", codes)
-    encoder = CountVectorizer(inputCol="codes", outputCol="features").fit(training)
+    # By default the encoder would pass over all but the commonest codes.
+    encoder = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=2**31 - 1).fit(training)
     model = learner.fit(encoder.transform(training))
     effects = literal_table(
         cells.sparkSession, zip(encoder.vocabulary, model.coefficients.toArray().tolist()), "code string, effect double"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vereda.extract import responses
+from vereda.extract.raw import extracted
 from vereda.functions.text import code_key, name_key
 from vereda.operators.components import connected_components
 from vereda.operators.frames import union_all
@@ -31,10 +31,11 @@ def match_suggestions(stock_lines: DataFrame, warehouse: Warehouse, max_distance
 
 def code_name_pairs(api_responses: DataFrame) -> DataFrame:
     """Every distinct ``code`` and ``name`` that a request or a response uses together."""
+    raw = extracted({"api_responses": api_responses}, ["countries", "net_migration", "demographics"])
     uses = [
-        responses.countries(api_responses).select("iso", "name"),
-        responses.net_migration(api_responses).select("iso", "country"),
-        responses.demographics(api_responses).select("iso_origin", "origin"),
+        raw["countries"].select("iso", "name"),
+        raw["net_migration"].select("iso", "country"),
+        raw["demographics"].select("iso_origin", "origin"),
         api_responses.select("request_key", "request_name"),
     ]
     pairs = union_all(rows.toDF("code", "name") for rows in uses)
@@ -53,9 +54,6 @@ def alias_groups(pairs: DataFrame) -> DataFrame:
         .unpivot("component", ["code", "name"], "alias_kind", "alias")
         .distinct()
     )
-    groups = aliases.groupBy("component").agg(
-        F.min(
-            F.when(F.col("alias_kind") == "code", F.col("alias"))
-        ).alias("group_code"), F.count("*").alias("group_size")
-    )
+    first_code = F.min(F.when(F.col("alias_kind") == "code", F.col("alias")))
+    groups = aliases.groupBy("component").agg(first_code.alias("group_code"), F.count("*").alias("group_size"))
     return lookup(aliases, groups, "component").drop("component")

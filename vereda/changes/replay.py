@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 from vereda.changes import judging
 from vereda.changes.applying import TableChanges
-from vereda.changes.calls import batch_of
+from vereda.changes.calls import batch_of, batches_of
 from vereda.concurrency import together
 from vereda.operators.frames import union_all, union_tagged
+from vereda.operators.joins import flag_found
 from vereda.sources.tables import Tables
+from vereda.storage.scratch import stage
 from vereda.warehouse.constraints import Constraints, with_typed_entry
 from vereda.warehouse.model import LINK_TABLES, Warehouse
 
 
 def constraints_of(tables: Tables, name: str) -> Constraints:
-    return Constraints.of(Warehouse.stored(tables.spark, tables.folder), name)
+    return Constraints.of(Warehouse.of_tables(tables), name)
 
 
 def _link_calls(tables: Tables) -> DataFrame:
@@ -48,17 +50,26 @@ def _held_by_link_calls(tables: Tables) -> DataFrame:
     return judging.held_by_calls(sound, "target")
 
 
+def _touched(migrations: DataFrame, creates: DataFrame, *by_id: DataFrame) -> DataFrame:
+    """The migrations that a call names, and those of the migrants who are to get another. No other can matter."""
+    named = flag_found(migrations, union_all(calls.select("migration_id") for calls in by_id).distinct(), "named")
+    rivals = flag_found(named, creates.select("migrant_id").distinct(), "rival")
+    return stage(rivals.where("named OR rival").select(*migrations.columns))
+
+
 def migration_changes(tables: Tables, *further_holds: DataFrame) -> tuple[TableChanges, DataFrame]:
     """The calls that create, update and delete migrations, and the deletions among them."""
-    constraints = constraints_of(tables, "migrations")
-    deletes = batch_of(tables, "delete_migration")
-    holds = [judging.held_by_rows(tables["migration_links"], "migration_id"), *further_holds]
+    creates, updates, deletes = batches_of(tables, "create_migration", "update_migration", "delete_migration")
+    stored = constraints_of(tables, "migrations")
+    constraints = replace(stored, rows=_touched(stored.rows, creates, updates, deletes))
+    links = flag_found(tables["migration_links"], deletes.select("migration_id").distinct(), "named").where("named")
+    holds = [judging.held_by_rows(links, "migration_id"), *further_holds]
     deletions = judging.settle_deletes(constraints.rows, "migration_id", deletes, holds)
     changes = TableChanges(
         "migrations",
-        constraints.rows,
-        inserts=judging.judge_inserts(constraints, batch_of(tables, "create_migration"), deletions),
-        updates=judging.judge_updates(constraints, batch_of(tables, "update_migration"), deletions),
+        stored.rows,
+        inserts=judging.judge_inserts(constraints, creates, deletions),
+        updates=judging.judge_updates(constraints, updates, deletions),
         deletes=judging.judge_deletes(deletes, deletions),
     )
     return changes, deletions
@@ -98,4 +109,4 @@ def replay(tables: Tables) -> list[TableChanges]:
 def with_pending_audit(tables: Tables) -> Warehouse:
     """The stored warehouse, with the changes that its logged calls make as its audit, not yet given ids."""
     entries = union_all(changes.audit_entries() for changes in replay(tables))
-    return Warehouse.stored(tables.spark, tables.folder).replacing(audit=entries)
+    return Warehouse.of_tables(tables).replacing(audit=entries)

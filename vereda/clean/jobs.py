@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vereda.clean import incidents, places, removals, statistics, stock, survey
 from vereda.clean.outputs import save_clean
 from vereda.concurrency import for_each
-from vereda.extract import responses
+from vereda.extract.raw import extract_from
 from vereda.sources.tables import Tables
 from vereda.storage.editions import new_edition
 
@@ -23,13 +23,13 @@ def clean_countries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, renames: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Reduce the fetched countries to one tidy row per code."""
-    rows = places.countries(responses.countries(Tables(spark, data_dir)["api_responses"]), renames)
+    rows = places.countries(extract_from(Tables(spark, data_dir)["api_responses"], "countries"), renames)
     return _saved("countries", rows, out_dir)
 
 
 def clean_demographics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the asylum demographics to one row per origin code and year that counts somebody."""
-    rows = places.demographics(responses.demographics(Tables(spark, data_dir)["api_responses"]))
+    rows = places.demographics(extract_from(Tables(spark, data_dir)["api_responses"], "demographics"))
     return _saved("demographics", rows, out_dir)
 
 

@@ -15,7 +15,7 @@ from vereda.extract.responses import DEMOGRAPHIC_COUNTS
 from vereda.functions.numbers import WIDE_INTEGER
 from vereda.operators.frames import literal_table
 from vereda.sources.tables import SCHEMAS
-from vereda.storage.editions import Edition, new_edition
+from vereda.storage.editions import Edition
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,9 @@ REMOVAL_REPORT = "extract_name string, input_rows bigint, unusable bigint, repea
 # The columns in which a clean row says how many raw rows it stands for.
 _COPY_COUNTS = ("copies", "fetches", "answers")
 
+# The extracts that go into the clean statistics and nowhere else, in the order of their sources there.
+_FIGURE_EXTRACTS = ("net_migration", "wide_indicator", "population")
+
 # More records than a file of the largest size Spark can read could hold.
 _RECORDS_PER_FILE = 10**10
 
@@ -55,7 +58,7 @@ def stock_lines(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def figures(raw: Mapping[str, DataFrame]) -> DataFrame:
-    return statistics.conformed(raw["net_migration"], raw["wide_indicator"], raw["population"], stock_lines(raw))
+    return statistics.conformed(*(raw[name] for name in _FIGURE_EXTRACTS), stock_lines(raw))
 
 
 def survey_profiles(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,29 +84,48 @@ def save_clean(edition: Edition, name: str, rows: DataFrame, **further: Column)
     return observation.get
 
 
-def publish_clean(raw: Mapping[str, DataFrame], catalog: DataFrame, root: str | None) -> Edition:
-    """Write the thirteen clean files as CSV, beside a ``removal_report`` on the extracts that make one file each."""
+class _Tally:
+    """Raw extracts that count their rows while they are being cleaned."""
+
+    def __init__(self, raw: Mapping[str, DataFrame], *names: str):
+        self._unobserved, self._observations = raw, {name: Observation() for name in names}
+        self.raw = {**raw, **{name: raw[name].observe(seen, F.count("*")) for name, seen in self._observations.items()}}
+
+    def report(self, name: str, repeated: int, kept: int) -> tuple:
+        """A row of the removal report. Spark can drop a step that leaves no rows from a plan, and its count with it."""
+        (read,) = self._observations[name].get.values() if kept else [self._unobserved[name].count()]
+        return name, read, read - repeated - kept, repeated, kept
+
+
+def write_clean(edition: Edition, raw: Mapping[str, DataFrame], catalog: DataFrame) -> None:
+    """Write the thirteen clean files as CSV, beside a ``removal_report`` on all eight extracts."""
     spark = catalog.sparkSession
     cleaners = {
-        "incidents": lambda: incidents.distinct_incidents(incident_reports(raw)),
-        "demographics": lambda: places.demographics(raw["demographics"]),
-        "survey": lambda: survey_profiles(raw),
-        "stock": lambda: stock_lines(raw),
-        "countries": lambda: places.countries(raw["countries"]),
+        "incidents": lambda extracts: incidents.distinct_incidents(incident_reports(extracts)),
+        "demographics": lambda extracts: places.demographics(extracts["demographics"]),
+        "survey": survey_profiles,
+        "stock": stock_lines,
+        "countries": lambda extracts: places.countries(extracts["countries"]),
     }
-    with new_edition(spark, root) as edition:
-
-        def clean(name: str) -> tuple:
-            saved, read = together(spark, lambda: save_clean(edition, name, cleaners[name]()), raw[name].count)
-            return name, read, read - saved["repeated"] - saved["kept"], saved["repeated"], saved["kept"]
-
-        removals, _, _ = together(
-            spark,
-            lambda: for_each(spark, cleaners, clean),
-            lambda: save_clean(edition, "statistics", statistics.first_figures(figures(raw))),
-            lambda: edition.write(csv={kind: catalog.where(F.col("kind") == kind) for kind in STATIC_KINDS}),
-        )
-        risks = incidents.derived_risks(edition.csv("incidents", CLEAN_SCHEMAS["incidents"]))
-        report = literal_table(spark, removals.values(), REMOVAL_REPORT)
-        edition.write(csv={"derived_risks": risks, "removal_report": report})
-    return edition
+
+    def clean(name: str) -> tuple:
+        tally = _Tally(raw, name)
+        return tally.report(name, **save_clean(edition, name, cleaners[name](tally.raw)))
+
+    def clean_statistics() -> list[tuple]:
+        tally, measures = _Tally(raw, *_FIGURE_EXTRACTS), {}
+        for name, source in zip(_FIGURE_EXTRACTS, statistics.SOURCES):
+            copies = F.when(F.col("source") == source, F.col("copies"))
+            measures |= {f"{name}_repeated": F.coalesce(F.sum(copies - 1), F.lit(0)), f"{name}_kept": F.count(copies)}
+        saved = save_clean(edition, "statistics", statistics.first_figures(figures(tally.raw)), **measures)
+        return [tally.report(name, saved[f"{name}_repeated"], saved[f"{name}_kept"]) for name in _FIGURE_EXTRACTS]
+
+    removals, figure_removals, _ = together(
+        spark,
+        lambda: for_each(spark, cleaners, clean),
+        clean_statistics,
+        lambda: edition.write(csv={kind: catalog.where(F.col("kind") == kind) for kind in STATIC_KINDS}),
+    )
+    risks = incidents.derived_risks(edition.csv("incidents", CLEAN_SCHEMAS["incidents"]))
+    report = literal_table(spark, [*removals.values(), *figure_removals], REMOVAL_REPORT)
+    edition.write(csv={"derived_risks": risks, "removal_report": report})

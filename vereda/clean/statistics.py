@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.clean import stock
-from vereda.extract import files, responses
+from vereda.extract.raw import extracted
 from vereda.functions.numbers import WIDE_INTEGER, magnitude, rounded_percent
 from vereda.functions.text import code_key, trimmed
 from vereda.operators.dedup import keep_first
@@ -71,11 +71,6 @@ def first_figures(figures: DataFrame) -> DataFrame:
 
 def from_tables(tables: Tables) -> DataFrame:
     """The clean statistics straight from the input tables. An absent table adds no figures."""
-    delivered = tables.or_empty("source_files")
-    figures = conformed(
-        responses.net_migration(tables.or_empty("api_responses")),
-        files.wide_indicator(delivered),
-        files.population(delivered),
-        stock.kept(stock.typed(tables.or_empty("migrant_stock"))),
-    )
-    return first_figures(figures)
+    sources = {name: tables.or_empty(name) for name in ("api_responses", "source_files")}
+    raw = extracted(sources, ["net_migration", "wide_indicator", "population"])
+    return first_figures(conformed(*raw.values(), stock.kept(stock.typed(tables.or_empty("migrant_stock")))))

@@ -1,4 +1,7 @@
-"""Read the five CSV feeds. Every row keeps its place in the source as ``file_id`` and ``record_no``."""
+"""Read the five CSV feeds. Every row keeps its place in the source as ``file_id`` and ``record_no``.
+
+Each function takes the blocks of its own feed's files, as ``deliveries.in_blocks`` cuts them.
+"""
 
 import re
 
@@ -57,16 +60,16 @@ SURVEY_RENAMES = {
 }
 
 
-def stock(files: DataFrame) -> DataFrame:
+def stock(blocks: DataFrame) -> DataFrame:
     """People from an origin living in a destination, with their digit-grouped counts as numbers."""
     counts = [to_grouped_number(count).alias(count) for count in ("total", "male", "female")]
-    records = STOCK.records(files)
+    records = STOCK.records(blocks)
     return records.select("file_id", "record_no", "destination", "origin", to_year("year").alias("year"), *counts)
 
 
-def population(files: DataFrame) -> DataFrame:
+def population(blocks: DataFrame) -> DataFrame:
     """Population and net migration per country and year."""
-    return POPULATION.records(files).select(
+    return POPULATION.records(blocks).select(
         "file_id",
         "record_no",
         "country",
@@ -76,9 +79,9 @@ def population(files: DataFrame) -> DataFrame:
     )
 
 
-def incidents(files: DataFrame) -> DataFrame:
+def incidents(blocks: DataFrame) -> DataFrame:
     """Incident reports as text. A record longer than its header is skipped, as its fields may have shifted."""
-    records = INCIDENTS.records(files, header_fields=F.array_size)
+    records = INCIDENTS.records(blocks, header_fields=F.array_size)
     fitting = where_computed(records, F.size("fields") <= F.col("header_fields"))
     return fitting.select("file_id", "record_no", *INCIDENTS.headers)
 
@@ -95,9 +98,9 @@ def _year_columns(header: Column) -> Column:
     return F.array_compact(F.transform(header, year_column))
 
 
-def wide_indicator(files: DataFrame, series: str = NET_MIGRATION_SERIES) -> DataFrame:
+def wide_indicator(blocks: DataFrame, series: str = NET_MIGRATION_SERIES) -> DataFrame:
     """One series of the files that have a column per year, as a row per country and year."""
-    records = INDICATOR.records(files, year_columns=_year_columns)
+    records = INDICATOR.records(blocks, year_columns=_year_columns)
     cells = records.select("*", F.inline(F.when(F.col("series") == series, F.col("year_columns"))))
     figures = cells.select(
         "file_id",
@@ -111,18 +114,20 @@ def wide_indicator(files: DataFrame, series: str = NET_MIGRATION_SERIES) -> Data
     return where_computed(figures, F.col("net_migration").isNotNull())
 
 
-def survey(files: DataFrame) -> DataFrame:
+def survey(blocks: DataFrame) -> DataFrame:
     """Survey answers with their codes as integers and as labels."""
-    records = SURVEY.records(files).select("file_id", "record_no", *SURVEY_CODES)
+    records = SURVEY.records(blocks).select("file_id", "record_no", *SURVEY_CODES)
     answers = spread(records, to_wholes(SURVEY_CODES).try_cast("array<int>"), SURVEY_CODES)
     return answers.withColumns(survey_labels()).withColumnsRenamed(SURVEY_RENAMES)
 
 
-def unusable_files(files: DataFrame, feed: Feed, series: str = NET_MIGRATION_SERIES) -> DataFrame:
+def unusable_files(blocks: DataFrame, feed: Feed, series: str = NET_MIGRATION_SERIES) -> DataFrame:
     """The files of a feed that can give no rows, each with the ``reason``."""
-    reason = file_state(feed)
+    states = blocks.withColumn("reason", file_state(feed))
     if feed is INDICATOR:
-        has_series = F.col("text").rlike(rf'[,\n"]{re.escape(series)}(?:[,\r\n"]|\z)')
-        reason = F.when((reason == "ok") & ~has_series, "missing_series").otherwise(reason)
-    states = feed.documents(files).select("file_id", "path", reason.alias("reason"))
-    return where_computed(states, F.col("reason") != "ok")
+        has_series = F.bool_or(F.col("block").rlike(rf'[,\n"]{re.escape(series)}(?:[,\r\n"]|\z)')).alias("has_series")
+        reason = F.when((F.col("reason") == "ok") & ~F.col("has_series"), "missing_series").otherwise(F.col("reason"))
+        per_file = states.groupBy("file_id", "path", "reason").agg(has_series).withColumn("reason", reason)
+    else:
+        per_file = states.where(F.col("block_no") == 0)
+    return where_computed(per_file.select("file_id", "path", "reason"), F.col("reason") != "ok")

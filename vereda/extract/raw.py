@@ -4,35 +4,42 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vereda.concurrency import for_each, together
 from vereda.extract import files, responses
 from vereda.functions.survey import SURVEY_CODES
-from vereda.sources.deliveries import Feed
-from vereda.storage.editions import Edition, new_edition
+from vereda.sources.deliveries import Feed, in_blocks
+from vereda.sources.paging import answered_requests
+from vereda.storage.editions import Edition
+from vereda.storage.scratch import stage
 
 Step = Callable[[DataFrame], DataFrame]
 
+# The column that tells the parts of each input table apart.
+_PART_COLUMNS = {"api_responses": "api", "source_files": "feed"}
+
 
 class Extract(NamedTuple):
-    """An extract's ``rows`` and its named ``reports``, each made from the input table ``source``."""
+    """An extract's ``rows`` and its named ``reports``, both made from one ``part`` of the input table ``source``."""
 
     source: str
+    part: str
     rows: Step
     reports: Callable[[DataFrame], Mapping[str, DataFrame]]
     schema: str
 
 
 def _from_api(api: str, rows: Step, schema: str) -> Extract:
-    return Extract("api_responses", rows, partial(responses.reports, api=api), f"fetch_id bigint, {schema}")
+    return Extract("api_responses", api, rows, partial(responses.reports, api=api), f"fetch_id bigint, {schema}")
 
 
 def _from_feed(feed: Feed, rows: Step, schema: str) -> Extract:
-    def reports(delivered: DataFrame) -> dict[str, DataFrame]:
-        return {"unusable_files": files.unusable_files(delivered, feed)}
+    def reports(blocks: DataFrame) -> dict[str, DataFrame]:
+        return {"unusable_files": files.unusable_files(blocks, feed)}
 
-    return Extract("source_files", rows, reports, f"file_id bigint, {schema}")
+    return Extract("source_files", feed.name, rows, reports, f"file_id bigint, {schema}")
 
 
 def columns_of_type(names: Iterable[str], column_type: str) -> str:
@@ -78,23 +85,45 @@ EXTRACTS = {
 }
 
 
-def publish_extracts(
-    spark: SparkSession, sources: Mapping[str, DataFrame], names: Iterable[str], root: str | None
-) -> Edition:
-    """Write the named extracts as CSV, each beside its reports, such as ``stock_unusable_files``."""
-    with new_edition(spark, root) as edition:
+def _parts(sources: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, DataFrame]:
+    """What each named extract starts from: judged requests, or decoded blocks. An input table is read once for all."""
+    wanted = {name: EXTRACTS[name] for name in names}
+
+    def read(source: str) -> DataFrame:
+        parts = [extract.part for extract in wanted.values() if extract.source == source]
+        if source == "api_responses":
+            return answered_requests(sources[source], parts)
+        return stage(in_blocks(sources[source].where(F.col("feed").isin(parts))), partition_by="feed")
+
+    needed = sorted({extract.source for extract in wanted.values()})
+    tables = for_each(sources[needed[0]].sparkSession, needed, read)
+    return {
+        name: tables[extract.source].where(F.col(_PART_COLUMNS[extract.source]) == extract.part)
+        for name, extract in wanted.items()
+    }
+
 
-        def save(name: str) -> None:
-            extract = EXTRACTS[name]
-            source = sources[extract.source]
+def extracted(sources: Mapping[str, DataFrame], names: Iterable[str] = tuple(EXTRACTS)) -> dict[str, DataFrame]:
+    """The rows of the named extracts, from the input tables by name."""
+    return {name: EXTRACTS[name].rows(part) for name, part in _parts(sources, names).items()}
+
+
+def extract_from(source: DataFrame, name: str) -> DataFrame:
+    """The rows of one extract, from its input table."""
+    return extracted({EXTRACTS[name].source: source}, [name])[name]
+
+
+def write_extracts(edition: Edition, sources: Mapping[str, DataFrame], names: Iterable[str] = tuple(EXTRACTS)) -> None:
+    """Write the named extracts as CSV, each beside its reports, such as ``stock_unusable_files``."""
+    parts = _parts(sources, names)
 
-            def save_reports() -> None:
-                edition.write(csv={f"{name}_{title}": rows for title, rows in extract.reports(source).items()})
+    def save(name: str) -> None:
+        def save_reports() -> None:
+            edition.write(csv={f"{name}_{title}": rows for title, rows in EXTRACTS[name].reports(parts[name]).items()})
 
-            together(spark, lambda: edition.write(csv={name: extract.rows(source)}), save_reports)
+        together(edition.spark, lambda: edition.write(csv={name: EXTRACTS[name].rows(parts[name])}), save_reports)
 
-        for_each(spark, names, save)
-    return edition
+    for_each(edition.spark, parts, save)
 
 
 def read_extracts(edition: Edition, names: Iterable[str] = tuple(EXTRACTS)) -> dict[str, DataFrame]:

@@ -1,11 +1,14 @@
-"""Flatten the JSON of the three web services into rows. Text is kept exactly as it was sent."""
+"""Flatten the JSON of the three web services into rows. Text is kept exactly as it was sent.
+
+Each function takes the ``paging.answered_requests`` of its own API.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.functions.numbers import to_nearest_whole, to_whole, to_wholes, to_year
 from vereda.operators.frames import spread, where_computed
-from vereda.sources.paging import FAILURES, PAGED_API, answered_requests, from_body
+from vereda.sources.paging import FAILURES, PAGED_API, parsed
 from vereda.storage.scratch import stage
 from vereda.vocabulary import HOME_COUNTRY, INDICATOR_YEARS, UNKNOWN
 
@@ -14,93 +17,82 @@ AGE_BANDS = ("0_4", "5_11", "12_17", "18_59", "60", "total")
 BAND_COUNTS = tuple(f"{sex}_{band}" for sex in "fm" for band in AGE_BANDS)
 DEMOGRAPHIC_COUNTS = (*BAND_COUNTS, "total")
 
-
-def _country_name() -> Column:
-    return from_body("[0].name.common")
+_COUNTRY = "name struct<common: string>, region string"
+_OBSERVATION = "country struct<value: string>, date string, value string"
+_DEMOGRAPHIC_ITEM = ", ".join(f"{name} string" for name in ("year", "coo", "coo_name", "coa_name", *DEMOGRAPHIC_COUNTS))
 
 
-def _observations() -> Column:
-    return from_body("[1]", "array<variant>")
+def _country() -> Column:
+    return parsed(F.get("items", 0), _COUNTRY)
 
 
-def _from_item(path: str) -> Column:
-    return F.try_variant_get("item", f"$.{path}", "string")
+def _observations() -> Column:
+    return parsed(F.get("items", 1), "array<string>")
 
 
-def _items(requests: DataFrame, items: Column) -> DataFrame:
-    return requests.select("*", F.posexplode(items).alias("index", "item")).withColumn("position", F.col("index") + 1)
+def _items(requests: DataFrame, items: Column, schema: str) -> DataFrame:
+    """A row per item, with its ``position`` from 1 and its fields as columns."""
+    texts = requests.select("*", F.posexplode(items).alias("index", "item"))
+    return texts.select("*", (F.col("index") + 1).alias("position"), F.inline(F.array(parsed("item", schema))))
 
 
-def countries(responses: DataFrame) -> DataFrame:
+def countries(requests: DataFrame) -> DataFrame:
     """The code, name and region from each country fetch that found a country."""
-    return (
-        answered_requests(responses, "country")
-        .where(F.col("outcome") == "last")
-        .select(
-            "fetch_id",
-            F.col("request_key").alias("iso"),
-            _country_name().alias("name"),
-            F.coalesce(from_body("[0].region"), F.lit(UNKNOWN)).alias("region"),
-        )
-        .where(F.col("name").isNotNull())
-    )
+    found = _items(requests, F.slice("items", 1, 1), _COUNTRY).where(F.col("name.common").isNotNull())
+    region = F.coalesce("region", F.lit(UNKNOWN)).alias("region")
+    return found.select("fetch_id", F.col("request_key").alias("iso"), F.col("name.common").alias("name"), region)
 
 
-def net_migration(responses: DataFrame) -> DataFrame:
+def net_migration(requests: DataFrame) -> DataFrame:
     """The observations of the years studied that have a value, rounded to whole people."""
-    observations = _items(answered_requests(responses, "indicator").where(F.col("outcome") == "last"), _observations())
-    figures = observations.where(_from_item("date").isin(*map(str, INDICATOR_YEARS))).select(
+    observations = _items(requests, _observations(), _OBSERVATION)
+    figures = observations.where(F.col("date").isin(*map(str, INDICATOR_YEARS))).select(
         "fetch_id",
         "position",
         F.col("request_key").alias("iso"),
-        _from_item("country.value").alias("country"),
-        _from_item("date").try_cast("int").alias("year"),
-        to_nearest_whole(_from_item("value")).alias("net_migration"),
+        F.col("country.value").alias("country"),
+        F.col("date").try_cast("int").alias("year"),
+        to_nearest_whole("value").alias("net_migration"),
     )
     return where_computed(figures, F.col("net_migration").isNotNull())
 
 
-def demographics(responses: DataFrame) -> DataFrame:
+def demographics(requests: DataFrame) -> DataFrame:
     """The items of every page read. A count that is left out is 0; one that is no number is null."""
-    pages = answered_requests(responses, "demographics").where(F.col("item_count") > 0)
-    items = _items(pages, from_body(".items", "array<variant>")).select(
+    items = _items(requests, F.col("items"), _DEMOGRAPHIC_ITEM).select(
         "fetch_id",
         "page",
         "position",
-        _from_item("year").alias("year"),
-        F.coalesce(_from_item("coo_name"), "request_name").alias("origin"),
-        F.coalesce(_from_item("coo"), "request_key").alias("iso_origin"),
-        F.coalesce(_from_item("coa_name"), F.lit(HOME_COUNTRY)).alias("destination"),
-        *(F.coalesce(_from_item(count), F.lit("0")).alias(count) for count in DEMOGRAPHIC_COUNTS),
+        "year",
+        F.coalesce("coo_name", "request_name").alias("origin"),
+        F.coalesce("coo", "request_key").alias("iso_origin"),
+        F.coalesce("coa_name", F.lit(HOME_COUNTRY)).alias("destination"),
+        *(F.coalesce(count, F.lit("0")).alias(count) for count in DEMOGRAPHIC_COUNTS),
     )
     # The total is parsed apart from the bands, so that a job that needs nothing else pays for nothing else.
     typed = items.withColumns({"year": to_year("year"), "total": to_whole("total")})
     return spread(typed, to_wholes(BAND_COUNTS), BAND_COUNTS)
 
 
-def fetch_report(responses: DataFrame, api: str) -> DataFrame:
+def fetch_report(requests: DataFrame, api: str) -> DataFrame:
     """Per fetch of one API: the place asked for, the records it was sent, and on which page and how it ended."""
     sent = {
-        "country": F.when(F.col("outcome") == "last", _country_name().isNotNull().cast("int")),
-        "indicator": F.when(F.col("outcome") == "last", F.array_size(_observations())),
+        "country": _country()["name"]["common"].isNotNull().cast("int"),
+        "indicator": F.array_size(_observations()),
         "demographics": F.col("item_count"),
     }
-    return (
-        answered_requests(responses, api)
-        .groupBy("fetch_id")
-        .agg(
-            F.min_by("request_key", "page").alias("request_key"),
-            F.coalesce(F.sum(sent[api]), F.lit(0)).alias("records"),
-            F.max("page").alias("last_page"),
-            F.max_by("outcome", "page").alias("outcome"),
-            F.max_by("status", "page").alias("status"),
-        )
+    return requests.groupBy("fetch_id").agg(
+        F.min_by("request_key", "page").alias("request_key"),
+        F.coalesce(F.sum(sent[api]), F.lit(0)).alias("records"),
+        F.max("page").alias("last_page"),
+        F.max_by("outcome", "page").alias("outcome"),
+        F.max_by("status", "page").alias("status"),
     )
 
 
-def reports(responses: DataFrame, api: str) -> dict[str, DataFrame]:
+def reports(requests: DataFrame, api: str) -> dict[str, DataFrame]:
     """The fetches that ended in a failure or were sent nothing and, for the paged API, the records per origin."""
-    fetches = fetch_report(responses, api)
+    fetches = fetch_report(requests, api)
     failed = F.col("outcome").isin(*FAILURES) | (F.col("records") == 0)
     if api != PAGED_API:
         return {"failed_fetches": fetches.where(failed)}

@@ -3,7 +3,7 @@
 Nothing here raises on bad data, whether or not the session is in ANSI mode.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,25 +19,39 @@ NUMBER_DIGITS = 15
 WIDE_INTEGER = "decimal(38,0)"
 
 
-def _parse(text: ColumnOrName, result_type: str, digits: int = NUMBER_DIGITS, signed: bool = True) -> Column:
-    """A number with at most ``digits`` digits before the point. Plain digits, the usual case, take a shortcut."""
+def _parse(text: ColumnOrName, result_type: str, convert: Callable[[Column], Column], digits: int) -> Column:
+    """``convert`` of the trimmed text if it spells a number. Up to ``digits`` plain digits take a shortcut."""
     text = as_column(text)
     bare = F.btrim(text, F.lit(WHITE_SPACE))
-    value = bare.try_cast("double")
-    in_range = F.abs(value) < 10**digits if signed else (value > -1) & (value < 10**digits)
     return F.when(text.rlike(rf"\A[0-9]{{1,{digits}}}\z"), text.try_cast(result_type)).when(
-        bare.rlike(rf"\A{NUMBER_PATTERN}\z") & in_range, value.try_cast(result_type)
+        bare.rlike(rf"\A{NUMBER_PATTERN}\z"), convert(bare).try_cast(result_type)
     )
 
 
+def _approximate(number: Column) -> Column:
+    value = number.try_cast("double")
+    return F.when(F.abs(value) < 10**NUMBER_DIGITS, value)
+
+
+def _exact(number: Column) -> Column:
+    """A decimal that truncates and rounds as the number does. A double would make 1 of 0.99999999999999999."""
+    # Decimals beyond those that fit matter only by not all being zero.
+    shortened = F.regexp_replace(number, r"(?<=\.[0-9]{21})0*+[1-9][0-9]*+\z", "1")
+    return F.when(F.abs(number.try_cast("double")) < 0.25, 0).otherwise(shortened.try_cast("decimal(38,22)"))
+
+
+def _truncated(number: Column) -> Column:
+    return _exact(number).try_cast("bigint").try_cast(f"decimal({NUMBER_DIGITS},0)")
+
+
 def to_number(text: ColumnOrName) -> Column:
     """The decimal number the text spells, or null. Sizes from 10^15 up are taken for junk."""
-    return _parse(text, "double")
+    return _parse(text, "double", _approximate, NUMBER_DIGITS)
 
 
 def to_whole(text: ColumnOrName) -> Column:
     """The number the text spells, truncated toward zero, or null."""
-    return _parse(text, "bigint")
+    return _parse(text, "bigint", _truncated, NUMBER_DIGITS)
 
 
 def to_wholes(names: Sequence[str]) -> Column:
@@ -53,7 +67,7 @@ def to_wholes(names: Sequence[str]) -> Column:
 
 def to_year(text: ColumnOrName) -> Column:
     """The truncated number if it lies from 0 to 9999, or null."""
-    return _parse(text, "int", digits=4, signed=False)
+    return _parse(text, "int", lambda number: F.regexp_substr(_truncated(number), F.lit(r"\A[0-9]{1,4}\z")), 4)
 
 
 def to_grouped_number(text: ColumnOrName) -> Column:
@@ -63,7 +77,11 @@ def to_grouped_number(text: ColumnOrName) -> Column:
 
 def to_nearest_whole(text: ColumnOrName) -> Column:
     """The integer nearest to the number the text spells, halves going to the even one, or null."""
-    return F.rint(to_number(text)).cast("bigint")
+
+    def nearest(number: Column) -> Column:
+        return F.when(_truncated(number).isNotNull(), F.bround(_exact(number)))
+
+    return _parse(text, "bigint", nearest, NUMBER_DIGITS)
 
 
 def magnitude(value: ColumnOrName) -> Column:

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.clean.catalogs import STATIC_KINDS
+from vereda.clean.survey import PROFILE
 from vereda.concurrency import together
 from vereda.load import dimensions, links, statistics
 from vereda.load.survey import survey_load
 from vereda.operators.frames import highest, row_counts, union_all
-from vereda.storage.editions import Edition, new_edition
+from vereda.storage.editions import Edition
 from vereda.storage.scratch import stage
 from vereda.warehouse.audit import BulkChange, bulk_log, inserts
-from vereda.warehouse.model import Warehouse
+from vereda.warehouse.model import LOADED, Warehouse
 from vereda.warehouse.schema import AUDITED_TABLES, TABLES, depth
 
 
@@ -25,6 +26,7 @@ class _Load:
         self.clean = clean
         self.tables: dict[str, DataFrame] = {}
         self.rejected: dict[str, DataFrame] = {}
+        self.ledger: dict[str, DataFrame] = {}
         self.updates: list[BulkChange] = []
         self.so_far = Warehouse(spark, self.tables.__getitem__)
 
@@ -48,12 +50,15 @@ class _Load:
         numbered = statistics.with_new_ids(statistics.with_country(figures, self.so_far), after=0)
         self.tables["global_statistics"] = statistics.statistic_rows(numbered)
         self.rejected["rejected_statistics"] = numbered.where(F.col("country_id").isNull()).select(*figures.columns)
+        share_is_ours = F.lit(True).alias("share_is_ours")
+        self.ledger["figures"] = numbered.select(*statistics.FEED_KEY, "total_migrants", "id", share_is_ours)
 
     def survey(self) -> links.Lineup:
         periods = self.tables["periods"]
         loaded = survey_load(self.clean["survey"], self.so_far, highest(periods, "period_id"), 0, 0)
         self.tables.update(loaded.tables, periods=periods.unionByName(loaded.periods))
         self.rejected["rejected_migrations"] = loaded.without_migration
+        self.ledger["profiles"] = self.clean["survey"].select(*PROFILE)
         self.updates.append(loaded.status_updates)
         # New migrations count from 1 without gaps, so their ids already line them up.
         positions = loaded.migrations.select("migration_id", (F.col("migration_id") - 1).alias("position"))
@@ -64,32 +69,29 @@ class _Load:
         self.tables["migration_impact"] = links.impact_rows(links.impact_deal(self.tables["impacts"], lineup, after=0))
 
 
-def publish_warehouse(
-    spark: SparkSession,
-    clean: Mapping[str, DataFrame],
-    root: str | None,
-    on_written: Callable[[str], None] | None = None,
-) -> Edition:
-    """Write the fourteen tables, parents before children, beside the ``rejected_*`` rows.
+def write_warehouse(
+    edition: Edition, clean: Mapping[str, DataFrame], on_written: Callable[[str], None] | None = None
+) -> None:
+    """Write the fourteen tables, parents before children, and count every one again from its files.
 
-    The edition is published only after every table has been counted again from its files.
-    ``on_written`` is told the name of each table that is complete.
+    Beside them go the ``rejected_*`` rows, and the ``figures`` and ``profiles`` from which an incremental
+    refresh goes on. ``on_written`` is told the name of each table that is complete.
     """
+    spark = edition.spark
     load = _Load(spark, clean)
     together(spark, load.geography, load.catalogs)
     risks, lineup, _ = together(spark, load.derived_risks, load.survey, load.statistics)
     load.bridges(risks, lineup)
 
-    with new_edition(spark, root) as edition:
-        for _, names in groupby(sorted(AUDITED_TABLES, key=depth), key=depth):
-            wave = {name: load.tables[name] for name in names}
-            edition.write(tables=wave)
-            for name in wave if on_written else ():
-                on_written(name)
-        written = Warehouse.of_edition(edition)
-        audit = bulk_log([*inserts({name: written[name] for name in AUDITED_TABLES}), *load.updates])
-        edition.write(tables={"audit": audit, **load.rejected})
-        for name, found in row_counts({name: written[name] for name in TABLES}, "table_name").collect():
-            if found != edition.written[name]:
-                raise RuntimeError(f"{edition.written[name]} rows were written to {name}, but it holds {found}")
-    return edition
+    for _, names in groupby(sorted(AUDITED_TABLES, key=depth), key=depth):
+        wave = {name: load.tables[name] for name in names}
+        edition.write(tables=wave)
+        for name in wave if on_written else ():
+            on_written(name)
+    written = Warehouse.of_edition(edition)
+    audit = bulk_log([*inserts({name: written[name] for name in AUDITED_TABLES}), *load.updates])
+    edition.write(tables={"audit": audit, **load.rejected, **load.ledger})
+    for name, found in row_counts({name: written[name] for name in TABLES}, "table_name").collect():
+        if found != edition.written[name]:
+            raise RuntimeError(f"{edition.written[name]} rows were written to {name}, but it holds {found}")
+    edition.add_note(LOADED)

@@ -7,7 +7,7 @@ from vereda.analytics.places import alias_groups, code_name_pairs
 from vereda.clean import incidents, places, survey
 from vereda.clean.statistics import from_tables
 from vereda.concurrency import together
-from vereda.extract import responses
+from vereda.extract.raw import extract_from
 from vereda.load import dimensions, links, statistics
 from vereda.load.survey import survey_load
 from vereda.operators.frames import highest
@@ -31,7 +31,7 @@ def _new_risks(tables: Tables) -> DataFrame:
 
 def load_geography(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the fetched regions and countries into an empty warehouse, making sure the home country is there."""
-    fetched = responses.countries(Tables(spark, data_dir)["api_responses"])
+    fetched = extract_from(Tables(spark, data_dir)["api_responses"], "countries")
     loaded = dimensions.geography(stage(places.countries(fetched)))
     new = {"regions": loaded.regions, "countries": loaded.countries}
     _publish_new(spark, out_dir, new, rejected_countries=loaded.rejected)
@@ -54,14 +54,14 @@ def load_risks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def _matched_figures(tables: Tables, use_aliases: bool) -> DataFrame:
-    demographics = places.demographics(responses.demographics(tables["api_responses"]))
+    demographics = places.demographics(extract_from(tables["api_responses"], "demographics"))
     general, asylum, aliases = together(
         tables.spark,
         lambda: from_tables(tables),
         lambda: stage(demographics.select(*statistics.ASYLUM_COLUMNS)),
         lambda: alias_groups(code_name_pairs(tables["api_responses"])) if use_aliases else None,
     )
-    warehouse = Warehouse.stored(tables.spark, tables.folder)
+    warehouse = Warehouse.of_tables(tables)
     return statistics.with_country(statistics.reported_figures(general, asylum), warehouse, aliases)
 
 

@@ -29,6 +29,18 @@ def line_up(migrations: DataFrame) -> Lineup:
     return Lineup(*number_rows(migrations.select("migration_id"), ["migration_id"], "position", start=0))
 
 
+def line_up_first(migrations: DataFrame, needed: int) -> Lineup:
+    """The head of the lineup, with at least ``needed`` migrations if there are so many. The rest is not sorted."""
+    lowest, highest = migrations.agg(F.min("migration_id"), F.max("migration_id")).first()
+    span = needed
+    while lowest is not None and lowest + span <= highest:
+        head = migrations.where(F.col("migration_id") < lowest + span)
+        if head.count() >= needed:
+            return line_up(head)
+        span *= 4
+    return line_up(migrations)
+
+
 def linkable(risks: DataFrame) -> DataFrame:
     """The new risks that are stored whole, and so can be found by their cause, each with its ``turn`` from 0."""
     whole = risks.where(F.col("description") == F.col("cause")).select("risk_id", "cause")

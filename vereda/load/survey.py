@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vereda.concurrency import together
@@ -11,6 +11,7 @@ from vereda.functions.codes import within
 from vereda.functions.text import name_key, trimmed
 from vereda.operators.joins import lookup
 from vereda.operators.numbering import assign_ids
+from vereda.storage.scratch import stage
 from vereda.vocabulary import DEFAULT_AGE, INITIAL_STATUS, MAX_AGE
 from vereda.warehouse import members
 from vereda.warehouse.audit import BulkChange
@@ -45,8 +46,9 @@ def _period_ids(profiles: DataFrame, warehouse: Warehouse, after: int) -> DataFr
     """The period of every year in the survey. A year that has none gets a new id, in order of appearance."""
     years = profiles.groupBy(F.col("year").alias("label")).agg(F.min("first_answer_id").alias("first_seen"))
     known = years.join(members.ids_by_label(warehouse["periods"], F.col("year")), "label", "left")
-    numbered = assign_ids(known, ["first_seen"], "new_id", after, only=F.col("member_id").isNull())
-    return numbered.select("label", F.coalesce("member_id", "new_id"))
+    # One row per year, so this window is small.
+    new_id = after + F.count_if(F.col("member_id").isNull()).over(Window.orderBy("first_seen"))
+    return stage(known.select("label", F.coalesce("member_id", new_id).alias("period_id")))
 
 
 def _resolved(rows: DataFrame, column: str, label: Column, ids: DataFrame, default: int | None = None) -> DataFrame:

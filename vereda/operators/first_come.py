@@ -4,7 +4,7 @@ A claim wins if no earlier *winner* shares one of its keys. A loser blocks nobod
 a verdict can hang on a chain of earlier ones of any length, and no fixed number of joins finds it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -12,11 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vereda.operators.components import connected_components
 from vereda.operators.dedup import flag_first
-from vereda.operators.frames import union_all
-from vereda.operators.joins import flag_found
-from vereda.operators.numbering import number_rows
-from vereda.storage.scratch import stage
+from vereda.operators.frames import highest, union_all
+from vereda.operators.joins import flag_found, lookup
+from vereda.operators.numbering import number_within
+from vereda.storage.scratch import stage, stage_counted
 
 CLAIMS_PER_TASK = 500_000
 
@@ -27,17 +28,24 @@ def _unopposed(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
     return union_all(firsts).groupBy(order, *keys).count().where(F.col("count") == len(keys)).drop("count")
 
 
-def _undecided(claims: DataFrame, winners: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
+def _unblocked(claims: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     for key in keys:
         claims = flag_found(claims, winners.select(key), "taken").where(~F.col("taken")).drop("taken")
-    return claims.where(~reduce(and_, (F.col(key).isNull() for key in keys))).select(order, *keys)
+    return claims
+
+
+def _in_tangles(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
+    """Give the claims that shared keys connect one ``tangle``. Different tangles cannot affect each other."""
+    rivals = [lookup(claims, claims.groupBy(key).agg(F.min(order).alias("rival")), key) for key in keys]
+    tangles = connected_components(union_all(rivals).select(order, "rival")).toDF(order, "tangle")
+    return lookup(claims, tangles, order).withColumn("tangle", F.coalesce("tangle", order))
 
 
 def _in_turn(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
-    """The winners among a bounded number of claims, found by going through them in one task."""
+    """The winners within each ``bundle`` of claims, found by going through it in order."""
 
-    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = set()
+    def decide(bundle: pd.DataFrame) -> pd.DataFrame:
+        held, queue = set(), bundle.sort_values(order)[[order, *keys]]
 
         def wins(*values: str | None) -> bool:
             wanted = {pair for pair in enumerate(values) if pd.notna(pair[1])}
@@ -46,31 +54,35 @@ def _in_turn(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
                 held.update(wanted)
             return free
 
-        for batch in batches:
-            yield batch.loc[list(map(wins, *(batch[key] for key in keys)))]
+        return queue.loc[list(map(wins, *(queue[key] for key in keys)))]
 
-    queue = claims.select(order, *keys).repartition(1).sortWithinPartitions(order)
-    return queue.mapInPandas(decide, queue.schema)
+    return claims.groupBy("bundle").applyInPandas(decide, claims.select(order, *keys).schema)
 
 
 def first_come(claims: DataFrame, order: str, keys: Sequence[str], per_task: int = CLAIMS_PER_TASK) -> DataFrame:
     """The ``order`` values, which must be unique, of the winning claims. A null key clashes with nothing.
 
-    One key, of any type, takes one aggregation. Several keys must be text and take passes of two
-    steps. First all tasks settle the unopposed claims and those they block, which is nearly all.
-    Then one task settles the ``per_task`` earliest of the rest, which depend on nothing later; that
-    shortens even a single long chain by ``per_task`` links a pass.
+    One key, of any type, takes one aggregation. Several keys must be text. Joins settle the unopposed
+    claims and those they block, which is nearly all. The rest falls apart into independent tangles that
+    are settled side by side. A tangle of more than ``per_task`` claims is numbered once and then takes
+    its turns in waves of that size, each of which reads only its own claims.
     """
     claims = claims.select(order, *keys)
     if len(keys) == 1:
         alone = F.when(F.col(keys[0]).isNull(), F.col(order)).alias("alone")
         return claims.groupBy(*keys, alone).agg(F.min(order).alias(order)).select(order)
-    winners = []
-    while True:
-        winners.append(stage(_unopposed(claims, order, keys)))
-        queue, waiting = number_rows(_undecided(claims, winners[-1], order, keys), [order], "turn")
-        if waiting:
-            winners.append(stage(_in_turn(queue.where(F.col("turn") <= per_task), order, keys)))
-        if waiting <= per_task:
-            return union_all(winners).select(order)
-        claims = stage(_undecided(queue, winners[-1], order, keys))
+    unopposed = stage(_unopposed(claims, order, keys))
+    keyed = claims.where(~reduce(and_, (F.col(key).isNull() for key in keys)))
+    contested, count = stage_counted(_unblocked(keyed, unopposed, keys))
+    if not count:
+        return unopposed.select(order)
+
+    queue = number_within(stage(_in_tangles(contested, order, keys)), ["tangle"], [order], "turn")
+    bundles = max(count // per_task + 1, claims.sparkSession.sparkContext.defaultParallelism)
+    places = {"wave": F.floor((F.col("turn") - 1) / per_task), "bundle": F.pmod(F.xxhash64("tangle"), F.lit(bundles))}
+    queue, winners = stage(queue.withColumns(places), partition_by="wave"), []
+    for wave in range(highest(queue, "wave") + 1):
+        waiting = queue.where(F.col("wave") == wave)
+        waiting = _unblocked(waiting, union_all(winners), keys) if winners else waiting
+        winners.append(stage(_in_turn(waiting, order, keys)))
+    return union_all([unopposed, *winners]).select(order)

@@ -48,3 +48,17 @@ def number_within(
     added = [total.alias(column) for column, total in totals.items()]
     groups = numbered.groupBy(*keys).agg(F.min(name).alias("_first"), *added)
     return lookup(numbered, groups, *keys).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+
+
+def with_previous(rows: DataFrame, key: str, order: str, value: str, among: Column, name: str) -> DataFrame:
+    """Add the ``value`` of the latest earlier row with the same key that is ``among`` some; null if there is none.
+
+    The rows are numbered twice, once with the chosen ones first. The difference between a row's two
+    numbers tells how many chosen rows come before it, so no task needs all rows of a key.
+    """
+    numbered, _ = number_rows(rows.withColumn("_chosen", among.eqNullSafe(True)), [key, order], "_place", start=0)
+    split, _ = number_rows(numbered, [F.desc("_chosen"), "_place"], "_split", start=0)
+    chosen, place, own = split.where("_chosen"), F.col("_place"), F.col("_split")
+    before = F.when(F.col("_chosen"), own).otherwise(place - (own - chosen.count()))
+    latest = chosen.select(key, (own + 1).alias("_before"), F.col(value).alias(name))
+    return lookup(split.withColumn("_before", before), latest, key, "_before").select(*rows.columns, name)

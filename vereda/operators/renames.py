@@ -2,8 +2,9 @@
 
 Whether a name is free depends on every rename before, so the log is cut into blocks that are
 replayed side by side. A block starts from the names that the previous pass says are held when it
-opens. The first block is right after one pass, the second after two, and so on; but a member's
-name is forgotten with its next rename, so in practice the verdicts stop changing almost at once.
+opens, and is replayed again only if those have changed. The first block is right after one pass, the
+second after two, and so on; but a member's name is forgotten with its next rename, so in practice
+the openings stop changing almost at once.
 """
 
 from collections import Counter
@@ -15,23 +16,19 @@ from pyspark.sql import functions as F
 from vereda.operators.dedup import keep_last
 from vereda.operators.frames import union_all
 from vereda.operators.numbering import number_rows
-from vereda.storage.scratch import stage_counted
+from vereda.storage.scratch import stage, stage_counted
 
 EVENTS_PER_BLOCK = 200_000
 
 
-def _opening_names(members: DataFrame, applied: DataFrame | None, events: DataFrame) -> DataFrame:
+def _opening_names(members: DataFrame, applied: DataFrame, asked: DataFrame) -> DataFrame:
     """For each block, who holds the names that it asks for at the moment it opens."""
-    holdings = members.withColumn("since", F.lit(-1))
-    if applied is not None:
-        closing = keep_last(applied, ["member", "block"], "turn")
-        holdings = holdings.unionByName(closing.select(*members.columns, F.col("block").alias("since")))
+    closing = keep_last(applied, ["member", "block"], "turn").select(*members.columns, F.col("block").alias("since"))
+    holdings = members.withColumn("since", F.lit(-1)).unionByName(closing)
     # A member has at most one row per block here.
     spans = holdings.withColumn("until", F.lead("since").over(Window.partitionBy("member").orderBy("since")))
-    asked = events.select("scope", "name", "block").distinct()
-    block = F.col("block")
-    held = spans.join(asked, ["scope", "name"]).where((F.col("since") < block) & (block <= F.coalesce("until", block)))
-    return held.select(*members.columns, "block", F.lit(-1).cast("bigint").alias("turn"))
+    within = F.filter("blocks", lambda block: (F.col("since") < block) & (block <= F.coalesce("until", block)))
+    return spans.join(asked, ["scope", "name"]).select(*members.columns, F.explode(within).alias("block"))
 
 
 def applied_renames(members: DataFrame, events: DataFrame, order: str, per_block: int = EVENTS_PER_BLOCK) -> DataFrame:
@@ -59,11 +56,19 @@ def applied_renames(members: DataFrame, events: DataFrame, order: str, per_block
     members = members.select("scope", "member", "name")
     numbered, count = number_rows(events, ["scope", order], "turn", start=0)
     queue = numbered.select(*members.columns, F.floor(F.col("turn") / per_block).alias("block"), "turn")
-    applied, applied_count = None, None
-    for _ in range(count // per_block + 1):
-        blocks = union_all([queue, _opening_names(members, applied, queue)]).groupBy("scope", "block")
-        previous, previous_count = applied, applied_count
-        applied, applied_count = stage_counted(blocks.applyInPandas(replay, queue.schema))
-        if applied_count == previous_count and applied.join(previous, "turn", "anti").isEmpty():
+    asked = stage(queue.groupBy("scope", "name").agg(F.collect_set("block").alias("blocks")))
+
+    def replayed(rows: DataFrame, opening: DataFrame) -> DataFrame:
+        blocks = union_all([rows, opening.withColumn("turn", F.lit(-1))]).groupBy("scope", "block")
+        return blocks.applyInPandas(replay, queue.schema)
+
+    opening = stage(_opening_names(members, queue.limit(0), asked))
+    applied = stage(replayed(queue, opening))
+    for _ in range(count // per_block):
+        previous, opening = opening, stage(_opening_names(members, applied, asked))
+        stale, stale_count = stage_counted(opening.subtract(previous).union(previous.subtract(opening)).select("block"))
+        if not stale_count:
             break
+        again = replayed(queue.join(stale, "block", "semi"), opening.join(stale, "block", "semi"))
+        applied = stage(applied.join(stale, "block", "anti").unionByName(again))
     return numbered.join(applied, "turn", "semi").select(order)

@@ -1,100 +1,65 @@
-"""The incremental refresh: merge deliveries not seen before into the stored warehouse.
+"""The incremental refresh: merge deliveries not seen before into a warehouse.
 
-The stored tables are never rewritten. Each run publishes one *increment*, which holds the rows it
-added or changed, their audit, and a ledger of what it has dealt with. The current warehouse is the
-stored one with all increments laid over it. Ledger and rows are published together, so a run that
+That is the warehouse which a full refresh loaded under the output folder, or else the stored one in the
+data folder. Its tables are never rewritten. Each run publishes one *increment*, which holds the rows it
+added or changed, their audit, and its entries in the ledger. They are published together, so a run that
 is stopped leaves no trace, and a run that is repeated finds nothing to do.
 
 What counts as new:
 
-* a country, if its name and code are both free;
-* a figure, once per feed, place and year. A later delivery *restates* it and updates its row, where
-  a full refresh keeps the first. A figure that the warehouse already holds is not added again;
-* a survey profile, the first time it is delivered;
+* a region, if its name is free, and a country, if its name and code both are;
+* a figure, by the rules of ``restatements``;
+* a survey profile, the first time it is delivered. Its migration is linked to an impact that has room;
 * a cause of death, if no risk has that description.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vereda.changes.judging import judge_inserts, with_outcome
 from vereda.clean import incidents, outputs, places
-from vereda.clean.statistics import source_order, with_world_share
 from vereda.clean.survey import PROFILE
 from vereda.concurrency import for_each, together
-from vereda.extract.raw import EXTRACTS
-from vereda.functions.text import trimmed
+from vereda.extract.raw import extracted
+from vereda.functions.text import name_key
 from vereda.load import dimensions, links
-from vereda.load.statistics import ASYLUM_COLUMNS, FEED_KEY, with_country
 from vereda.load.survey import SurveyLoad, survey_load
-from vereda.operators.dedup import keep_first, keep_last
-from vereda.operators.frames import as_schema, highest, literal_table, union_all, union_tagged
+from vereda.operators.dedup import keep_first
+from vereda.operators.frames import highest, literal_table
 from vereda.operators.joins import lookup
 from vereda.operators.numbering import assign_ids
+from vereda.plans.ledger import DELIVERY_KEYS, Ledger, delivery_ids, record_deliveries
+from vereda.plans.restatements import delivered_figures, statistic_changes
 from vereda.sources.tables import Tables
-from vereda.storage.editions import publish, published_editions
+from vereda.storage.editions import Edition, new_edition
 from vereda.storage.scratch import stage, stage_counted
-from vereda.vocabulary import ASYLUM_SOURCE, GENERAL_SOURCE
 from vereda.warehouse.audit import BulkChange, bulk_log, inserts
 from vereda.warehouse.constraints import Constraints
 from vereda.warehouse.members import ids_by_label
-from vereda.warehouse.model import PACKED, Warehouse
+from vereda.warehouse.model import AREA, Warehouse, write_increment
 from vereda.warehouse.schema import TABLES
 
-GROWING_TABLES = ("countries", "periods", "risks", "global_statistics", "migrants", "migrations", "migration_risk")
+GROWING_TABLES = (
+    "regions",
+    "countries",
+    "periods",
+    "risks",
+    "global_statistics",
+    "migrants",
+    "migrations",
+    "migration_risk",
+    "migration_impact",
+)
 
-_DELIVERY_KEYS = {"api_responses": "response_id", "source_files": "file_id"}
 
-# Statistics that agree in these columns say the same thing.
-_STATEMENT = ["country_id", "year", "source", "total_migrants"]
+def _last_id(warehouse: Warehouse, name: str) -> int:
+    return highest(warehouse[name], TABLES[name].key)
 
 
-class Increments:
-    """The stored warehouse in ``data_dir`` together with the increments published so far under ``root``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, root: str):
-        self.spark = spark
-        self.root = root
-        self.tables = Tables(spark, data_dir)
-        self.editions = list(published_editions(spark, root))
-        self.stored = Warehouse.stored(spark, data_dir)
-        self.warehouse = Warehouse(spark, self._current)
-
-    def earlier(self, name: str, schema: StructType | str) -> DataFrame:
-        """What all earlier runs published under a name, each row with the number of its ``increment``."""
-        numbered = StructType(list(as_schema(schema))).add("increment", "integer")
-        paths = [f"{edition.folder}/{name}.parquet" for edition in self.editions]
-        return self.spark.read.schema(numbered).parquet(*paths) if paths else literal_table(self.spark, [], numbered)
-
-    def added(self, name: str) -> DataFrame:
-        """The rows that the increments have added to a table, as they stand now."""
-        rows = self.earlier(name, TABLES[name].schema)
-        # Only statistics are ever updated, and only those that an increment added.
-        return (keep_last(rows, ["id"], "increment") if name == "global_statistics" else rows).drop("increment")
-
-    def _current(self, name: str) -> DataFrame:
-        has_grown = self.editions and name in (*GROWING_TABLES, "audit")
-        return self.stored[name].unionByName(self.added(name)) if has_grown else self.stored[name]
-
-    def last_id(self, name: str) -> int:
-        """The highest id in use, also among the other tables that share this one's stored table."""
-        last = highest(self.warehouse[name], TABLES[name].key)
-        packed = PACKED.get(name)
-        return max(last, highest(self.tables[packed.table], packed.columns[0])) if packed else last
-
-    def publish(self, tables: Mapping[str, DataFrame]) -> None:
-        number = F.lit(len(self.editions) + 1)
-        numbered = {name: rows.withColumn("increment", number) for name, rows in tables.items()}
-        publish(self.spark, self.root, tables=numbered)
-
-
-def _unseen_deliveries(state: Increments) -> tuple[DataFrame, int]:
-    ids = {name: state.tables.or_empty(name).select(F.col(key).alias("id")) for name, key in _DELIVERY_KEYS.items()}
-    delivered = union_tagged(ids, "source")
-    return stage_counted(delivered.join(state.earlier("deliveries", delivered.schema), ["source", "id"], "anti"))
+def _no_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    return literal_table(warehouse.spark, [], TABLES[name].schema)
 
 
 def _among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
@@ -103,126 +68,103 @@ def _among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return rows.where(F.col(key) >= ids.agg(F.min(key)).first()[0]).join(ids, key, "semi")
 
 
-def _extract(tables: Tables, deliveries: DataFrame) -> dict[str, DataFrame]:
-    """The raw extracts of the given deliveries. A fetch that gained a response is read again as a whole."""
-    sources = {
-        name: _among(tables.or_empty(name), key, deliveries.where(F.col("source") == name).select("id"))
-        for name, key in _DELIVERY_KEYS.items()
-    }
-    fetches = stage(sources["api_responses"].select("fetch_id").distinct())
-    sources["api_responses"] = _among(tables.or_empty("api_responses"), "fetch_id", fetches)
-    return for_each(tables.spark, EXTRACTS, lambda name: EXTRACTS[name].rows(sources[EXTRACTS[name].source]))
-
-
-def _new_countries(state: Increments, raw: Mapping[str, DataFrame]) -> DataFrame:
-    regions = ids_by_label(state.warehouse["regions"], trimmed("name")).toDF("region", "region_id")
-    fetched = lookup(places.countries(raw["countries"]), regions, "region")
-    batch = stage(fetched.withColumnsRenamed({"fetch_id": "call_id", "iso": "iso_code"}))
-    accepted = with_outcome(judge_inserts(Constraints.of(state.warehouse, "countries"), batch), "inserted")
-    numbered = assign_ids(accepted, ["call_id"], "country_id", state.last_id("countries"))
-    return numbered.select(*TABLES["countries"].columns)
-
-
-def _latest_figures(state: Increments, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The latest statement of each ``figure`` ever delivered, with the ``id`` of its statistic if it has one."""
-    general = outputs.figures(raw).withColumnRenamed("source", "feed")
-    items = places.usable_demographics(raw["demographics"]).select(*ASYLUM_COLUMNS, "source_order.*")
-    asylum = items.select(F.lit(ASYLUM_SOURCE), *ASYLUM_COLUMNS, source_order("fetch_id", "page", "position"))
-    delivered = general.union(asylum).select(
-        F.struct(*FEED_KEY).alias("figure"), "total_migrants", "source_order", F.lit(None).cast("bigint").alias("id")
-    )
-    statements = delivered.unionByName(state.earlier("figures", delivered.schema), allowMissingColumns=True)
-    return statements.groupBy("figure").agg(
-        F.max_by("total_migrants", "source_order").alias("total_migrants"),
-        F.max("source_order").alias("source_order"),
-        F.max("id").alias("id"),
-        F.bool_or(F.col("increment").isNull()).alias("delivered_now"),
-    )
+def _extract(tables: Tables, new: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The raw extracts of the new deliveries. A fetch that gained a response is read again as a whole."""
+    fetches = stage(new["api_responses"].select("fetch_id").distinct())
+    return extracted({**new, "api_responses": _among(tables.or_empty("api_responses"), "fetch_id", fetches)})
 
 
-def _statistic_changes(state: Increments, figures: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The statistics to insert, with their ``figure``, and those to update.
+def _insertable(warehouse: Warehouse, name: str, batch: DataFrame) -> DataFrame:
+    """The rows of a batch that a table accepts, under new ids."""
+    accepted = with_outcome(judge_inserts(Constraints.of(warehouse, name), stage(batch)), "inserted")
+    return assign_ids(accepted, ["call_id"], TABLES[name].key, _last_id(warehouse, name)).select(*TABLES[name].columns)
 
-    All figures are looked at again: a new one shifts the world share of the others of its feed and
-    year, and a new country can give a home to one that matched nothing before.
-    """
-    is_asylum = F.col("feed") == ASYLUM_SOURCE
-    shared = with_world_share(figures.select("*", "figure.*").withColumn("source", F.col("feed"))).withColumns(
-        {
-            "source": F.when(is_asylum, ASYLUM_SOURCE).otherwise(GENERAL_SOURCE),
-            "world_percentage": F.when(is_asylum, 0).otherwise(F.col("world_percentage")).cast("decimal(5,2)"),
-        }
-    )
-    held = warehouse["global_statistics"]
-    wanted = stage(with_country(shared, warehouse).dropna(subset="country_id").select("figure", *held.columns))
-    without_row = keep_first(wanted.where(F.col("id").isNull()), _STATEMENT, "figure")
-    unstated = without_row.join(held.select(*_STATEMENT).distinct(), _STATEMENT, "anti")
-    restated = wanted.where(F.col("id").isNotNull()).select(*held.columns).subtract(state.added("global_statistics"))
-    return together(
-        state.spark,
-        lambda: assign_ids(unstated, ["figure"], "id", state.last_id("global_statistics")),
-        lambda: stage(restated),
-    )
 
+def _geography(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    fetched = stage(places.countries(raw["countries"]).withColumnsRenamed({"fetch_id": "call_id", "iso": "iso_code"}))
+    regions = _insertable(warehouse, "regions", fetched.selectExpr("call_id", "region AS name"))
+    warehouse = warehouse.adding(regions=regions)
+    region_ids = ids_by_label(warehouse["regions"], name_key("name")).toDF("region", "region_id")
+    batch = lookup(fetched.withColumn("region", name_key("region")), region_ids, "region")
+    return {"regions": regions, "countries": _insertable(warehouse, "countries", batch)}
 
-def _survey(state: Increments, raw: Mapping[str, DataFrame]) -> tuple[DataFrame, SurveyLoad]:
+
+def _survey(warehouse: Warehouse, ledger: Ledger, raw: Mapping[str, DataFrame]) -> tuple[DataFrame, SurveyLoad]:
     profiles = stage(outputs.survey_profiles(raw))
-    unseen = profiles.join(state.earlier("profiles", profiles.select(*PROFILE).schema), PROFILE, "anti")
-    last_ids = for_each(state.spark, ["periods", "migrants", "migrations"], state.last_id).values()
-    return unseen.select(*PROFILE), survey_load(unseen, state.warehouse, *last_ids)
+    unseen = profiles.join(ledger.entries("profiles", profiles.select(*PROFILE).schema), PROFILE, "anti")
+    last_ids = for_each(warehouse.spark, ["periods", "migrants", "migrations"], lambda name: _last_id(warehouse, name))
+    return unseen.select(*PROFILE), survey_load(unseen, warehouse, *last_ids.values())
 
 
-def _new_risks(state: Increments, raw: Mapping[str, DataFrame]) -> DataFrame:
+def _new_risks(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> DataFrame:
     derived = incidents.derived_risks(incidents.tidy(outputs.incident_reports(raw)))
     as_stored = derived.withColumn("stored_as", F.substring("description", 1, dimensions.STORED_RISK_LENGTH))
-    known = state.warehouse["risks"].select(F.col("description").alias("stored_as"))
+    known = warehouse["risks"].select(F.col("description").alias("stored_as"))
     unknown = keep_first(as_stored, ["stored_as"], "first_report_id").join(known, "stored_as", "anti")
-    return dimensions.new_risks(unknown, state.last_id("risks"))
+    return dimensions.new_risks(unknown, _last_id(warehouse, "risks"))
+
 
+def _risk_links(warehouse: Warehouse, new_risks: DataFrame) -> DataFrame:
+    if not (count := new_risks.count()):
+        return _no_rows(warehouse, "migration_risk")
+    lineup = links.line_up_first(warehouse["migrations"], count * links.MIGRATIONS_PER_RISK)
+    return links.risk_rows(links.risk_links(links.linkable(new_risks), lineup, _last_id(warehouse, "migration_risk")))
 
-def _new_links(state: Increments, risks: DataFrame, new_migrations: DataFrame) -> DataFrame:
-    if risks.isEmpty():
-        return literal_table(state.spark, [], TABLES["migration_risk"].schema)
-    lineup = links.line_up(state.warehouse["migrations"].unionByName(new_migrations))
-    return links.risk_rows(links.risk_links(links.linkable(risks), lineup, state.last_id("migration_risk")))
 
+def _impact_links(warehouse: Warehouse, new_migrations: DataFrame) -> DataFrame:
+    """Deal the new migrations out to the impacts, until each has as many links as a full load would give it."""
+    if new_migrations.isEmpty():
+        return _no_rows(warehouse, "migration_impact")
+    deal = links.impact_deal(warehouse["impacts"], links.line_up(new_migrations), after=0).where("linked")
+    deal = lookup(deal, warehouse["migration_impact"].groupBy("impact_id").count(), "impact_id").fillna(0, "count")
+    with_room = deal.where(F.col("count") + F.col("turn") <= links.MIGRATIONS_PER_IMPACT)
+    return links.impact_rows(assign_ids(with_room, ["migration_id"], "id", _last_id(warehouse, "migration_impact")))
 
-def merge_deliveries(state: Increments) -> bool:
-    """Publish an increment for the deliveries not yet merged. Returns whether there were any."""
-    deliveries, count = _unseen_deliveries(state)
+
+def merge_deliveries(tables: Tables, out_dir: str) -> Edition | None:
+    """Publish an increment for the deliveries not yet merged, and return it; None if there are none."""
+    spark, ledger = tables.spark, Ledger(tables.spark, out_dir)
+    sources = {name: tables.or_empty(name) for name in DELIVERY_KEYS}
+    unseen, count = stage_counted(delivery_ids(sources).join(ledger.deliveries(), ["source", "id"], "anti"))
     if not count:
-        return False
-    raw = _extract(state.tables, deliveries)
-    countries, figures, (profiles, survey), risks = together(
-        state.spark,
-        lambda: _new_countries(state, raw),
-        lambda: stage(_latest_figures(state, raw)),
-        lambda: _survey(state, raw),
-        lambda: _new_risks(state, raw),
-    )
-    with_countries = state.warehouse.replacing(countries=state.warehouse["countries"].unionByName(countries))
-    (added, restated), risk_links = together(
-        state.spark,
-        lambda: _statistic_changes(state, figures, with_countries),
-        lambda: _new_links(state, risks, survey.migrations),
+        return None
+    deliveries = {
+        name: _among(sources[name], key, unseen.where(F.col("source") == name).select("id"))
+        for name, key in DELIVERY_KEYS.items()
+    }
+    raw, before = _extract(tables, deliveries), Warehouse.published(spark, out_dir) or Warehouse.of_tables(tables)
+    geography, figures, (profiles, survey), risks = together(
+        spark,
+        lambda: _geography(before, raw),
+        lambda: stage(delivered_figures(raw)),
+        lambda: _survey(before, ledger, raw),
+        lambda: _new_risks(before, raw),
     )
 
-    new_rows = {
-        "countries": countries,
+    grown = before.adding(**geography, **survey.tables)
+    # The record of feeds goes by the ids of the stored statistics, which mean nothing after a full load.
+    recorded_feeds = tables.or_empty("statistic_feeds").where(F.lit(not ledger.starts_with_full_load))
+    statistics, risk_links, impact_links = together(
+        spark,
+        lambda: statistic_changes(figures, ledger, recorded_feeds, grown, geography["countries"]),
+        lambda: _risk_links(grown, risks),
+        lambda: _impact_links(grown, survey.migrations),
+    )
+    added = {
+        **geography,
         "risks": risks.drop("cause"),
-        "global_statistics": added.select(*restated.columns),
+        "global_statistics": statistics.added,
         **survey.tables,
         "migration_risk": risk_links,
+        "migration_impact": impact_links,
     }
-    changes = [*inserts(new_rows), survey.status_updates, BulkChange("global_statistics", "Update", restated)]
-    state.publish(
-        {
-            **new_rows,
-            "global_statistics": new_rows["global_statistics"].union(restated),
-            "audit": bulk_log(changes, after=state.last_id("audit")),
-            "deliveries": deliveries,
-            "profiles": profiles,
-            "figures": union_all([figures.where("delivered_now").drop("delivered_now"), added.select("figure", "id")]),
-        }
-    )
-    return True
+    changes = [*inserts(added), survey.status_updates, BulkChange("global_statistics", "Update", statistics.restated)]
+    added["audit"] = bulk_log(changes, after=_last_id(before, "audit"))
+    with new_edition(spark, f"{out_dir}/{AREA}") as edition:
+        together(
+            spark,
+            lambda: write_increment(edition, tables.folder, added, {"global_statistics": statistics.restated}),
+            lambda: edition.write(tables={"profiles": profiles, "figures": statistics.figures}),
+            lambda: record_deliveries(edition, deliveries),
+        )
+    return edition

@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.clean.catalogs import seed_entries
-from vereda.clean.outputs import publish_clean, read_clean
+from vereda.clean.outputs import read_clean, write_clean
+from vereda.concurrency import for_each, together
 from vereda.extract.files import FEEDS
-from vereda.extract.raw import EXTRACTS, publish_extracts, read_extracts
-from vereda.load.full import publish_warehouse
-from vereda.reports.publishing import EXPORTS, export_dashboard_views, publish_and_verify
+from vereda.extract.raw import read_extracts, write_extracts
+from vereda.load.full import write_warehouse
+from vereda.plans.ledger import pass_deliveries_on, record_deliveries
+from vereda.reports.publishing import EXPORTS, export_dashboard_views, register_views
+from vereda.reports.views import BASE_VIEWS
 from vereda.sources.deliveries import read_landing_folder
 from vereda.sources.documents import publish_collections
 from vereda.sources.services import ENDPOINTS, Transport, default_fetches, fetch_responses
 from vereda.sources.tables import Tables
-from vereda.storage.editions import Edition, current_edition
+from vereda.storage.editions import Edition, current_edition, new_edition
 from vereda.warehouse.model import AREA, Warehouse
 from vereda.warehouse.schema import TABLES
 
@@ -102,17 +105,25 @@ class Refresh:
         return [name for name in expected if name not in present]
 
     def extract(self) -> None:
-        publish_extracts(self.spark, self.sources, EXTRACTS, f"{self.out_dir}/raw")
+        # Ids from a landing folder or the live services say nothing about the rows of the input tables.
+        replaced = {"api_responses": self.transport, "source_files": self.landing_dir}
+        recorded = {name: rows for name, rows in self.sources.items() if not replaced[name]}
+        with new_edition(self.spark, f"{self.out_dir}/raw") as raw:
+            together(self.spark, lambda: write_extracts(raw, self.sources), lambda: record_deliveries(raw, recorded))
 
     def clean(self) -> None:
         tables = Tables(self.spark, self.data_dir)
         catalog = tables["catalog_entries"] if "catalog_entries" in tables else seed_entries(self.spark)
         raw = current_edition(self.spark, f"{self.out_dir}/raw") or Edition(self.spark, f"{self.out_dir}/raw")
-        publish_clean(read_extracts(raw), catalog, f"{self.out_dir}/clean")
+        with new_edition(self.spark, f"{self.out_dir}/clean") as edition:
+            write_clean(edition, read_extracts(raw), catalog)
+            pass_deliveries_on(raw, edition)
 
     def load(self) -> None:
-        clean = read_clean(self.current("clean"))
-        publish_warehouse(self.spark, clean, f"{self.out_dir}/{AREA}", self.on_table_written)
+        clean = self.current("clean")
+        with new_edition(self.spark, f"{self.out_dir}/{AREA}") as edition:
+            write_warehouse(edition, read_clean(clean), self.on_table_written)
+            pass_deliveries_on(clean, edition)
 
     def warehouse(self) -> Warehouse:
         warehouse = Warehouse.published(self.spark, self.out_dir)
@@ -121,8 +132,8 @@ class Refresh:
         return warehouse
 
     def publish(self) -> None:
-        for view in publish_and_verify(self.warehouse()).collect():
-            log.info("%s: %d rows", view.view_name, view.final_rows)
+        register_views(self.warehouse())
+        for_each(self.spark, BASE_VIEWS, lambda name: log.info("%s: %d rows", name, self.spark.table(name).count()))
 
     def documents(self) -> None:
         _, failed = publish_collections(self.spark, TABLES, self.warehouse().__getitem__, f"{self.out_dir}/documents")

@@ -17,6 +17,8 @@ YearRange = tuple[int, int]
 
 # Every country whose name contains this text, in any case, is a focus country.
 DEFAULT_FOCUS = "mex"
+PEERS_SHOWN = 3
+LEADERS_SHOWN = 10
 
 
 def in_years(rows: DataFrame, years: YearRange | None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Report jobs. ``data_dir`` holds the stored warehouse or is the output folder of a refresh.
 
-Dashboard controls are keyword arguments.
+Dashboard controls are keyword arguments. A job that is given an ``exports_dir`` computes its figures from
+the CSV files that ``export_views`` wrote there, and reads no warehouse table.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.changes.replay import with_pending_audit
-from vereda.reports import countries, motives, origins, pair, publishing, risks, views
+from vereda.reports import countries, dashboard, motives, origins, pair, publishing, risks, views
 from vereda.reports.countries import DEFAULT_FOCUS, YearRange
+from vereda.reports.sources import ExportedViews, PageInputs, page_inputs
 from vereda.sources.tables import Tables
-from vereda.storage.editions import current_edition
 from vereda.vocabulary import ATOMIC_RISKS, FIRST_YEAR, HOME_CODE, HOME_COUNTRY, LAST_YEAR, PEER_COUNTRY
 from vereda.warehouse.model import Warehouse
 
@@ -104,46 +105,79 @@ def export_views(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return publishing.export_sizes(spark, edition).select("view_name", ok, "row_count", "measure_sum")
 
 
+def _exports(spark: SparkSession, data_dir: str, exports_dir: str | None) -> ExportedViews:
+    folder = exports_dir or publishing.export_dashboard_views(Warehouse.open(spark, data_dir), None).folder
+    return ExportedViews(spark, folder)
+
+
 def headline_kpis(spark: SparkSession, data_dir: str, exports_dir: str | None = None) -> DataFrame:
     """Compute the dashboard's five headline figures from the views in ``exports_dir``, or from a new export."""
-    if exports_dir is None:
-        edition = publishing.export_dashboard_views(Warehouse.open(spark, data_dir), None)
-    else:
-        edition = current_edition(spark, exports_dir)
-    return publishing.headline(publishing.read_exports(spark, edition))
+    return publishing.headline(_exports(spark, data_dir, exports_dir))
+
+
+def dashboard_from_exports(
+    spark: SparkSession,
+    data_dir: str,
+    exports_dir: str | None = None,
+    out_dir: str | None = None,
+    category: str | None = None,
+    chosen: Sequence[str] | None = None,
+    minimum: int | None = None,
+    selected: Sequence[str] = (),
+    years: YearRange | None = None,
+) -> DataFrame:
+    """Write the tables of all five pages from the views in ``exports_dir``, or a new export, and give their answers.
+
+    The pages are filtered by a motive ``category``, ``chosen`` countries, a ``minimum`` of asylum seekers,
+    ``selected`` atomic risks and a range of ``years``.
+    """
+    filters = dashboard.Filters(category, chosen, minimum, selected, years)
+    return dashboard.publish_dashboard(_exports(spark, data_dir, exports_dir), filters, out_dir)
 
 
-def motive_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+def motive_highlights(spark: SparkSession, data_dir: str, exports_dir: str | None = None) -> DataFrame:
     """Show each motive category's share and leading motive, and which lead overall."""
-    return motives.category_highlights(top_motives(spark, data_dir))
+    return motives.category_highlights(page_inputs(spark, data_dir, exports_dir).motives)
 
 
 def motives_ranked(
-    spark: SparkSession, data_dir: str, category: str | None = None, ascending: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    category: str | None = None,
+    ascending: bool = False,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Rank the motives overall and within each category, with shares and chart labels."""
-    return motives.ranking(top_motives(spark, data_dir), category, ascending)
+    return motives.ranking(page_inputs(spark, data_dir, exports_dir).motives, category, ascending)
 
 
-def _series(spark: SparkSession, data_dir: str, years: YearRange | None = None) -> DataFrame:
-    return countries.in_years(countries.country_series(Warehouse.open(spark, data_dir)), years)
+def _series(spark: SparkSession, data_dir: str, exports_dir: str | None, years: YearRange | None = None) -> DataFrame:
+    return countries.in_years(countries.country_series(page_inputs(spark, data_dir, exports_dir).statistics), years)
 
 
-def country_year_ranking(spark: SparkSession, data_dir: str, years: YearRange | None = None) -> DataFrame:
+def country_year_ranking(
+    spark: SparkSession, data_dir: str, years: YearRange | None = None, exports_dir: str | None = None
+) -> DataFrame:
     """Settle on one figure per country and year, and rank the countries within each year."""
-    return countries.yearly_ranking(_series(spark, data_dir, years))
+    return countries.yearly_ranking(_series(spark, data_dir, exports_dir, years))
 
 
-def focus_overview(spark: SparkSession, data_dir: str, focus: str = DEFAULT_FOCUS) -> DataFrame:
+def focus_overview(
+    spark: SparkSession, data_dir: str, focus: str = DEFAULT_FOCUS, exports_dir: str | None = None
+) -> DataFrame:
     """Sum up the focus country in one row: its total over all years and its latest world share."""
-    return countries.focus_overview(_series(spark, data_dir), focus)
+    return countries.focus_overview(_series(spark, data_dir, exports_dir), focus)
 
 
 def focus_by_year(
-    spark: SparkSession, data_dir: str, focus: str = DEFAULT_FOCUS, years: YearRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    focus: str = DEFAULT_FOCUS,
+    years: YearRange | None = None,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Follow the focus country's figure, rank and world share from year to year."""
-    return countries.focus_by_year(_series(spark, data_dir, years), focus)
+    return countries.focus_by_year(_series(spark, data_dir, exports_dir, years), focus)
 
 
 def peer_evolution(
@@ -151,31 +185,49 @@ def peer_evolution(
     data_dir: str,
     focus: str = DEFAULT_FOCUS,
     peers: Sequence[str] | None = None,
-    peer_count: int = 3,
+    peer_count: int = countries.PEERS_SHOWN,
     years: YearRange | None = None,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """List the yearly figures of the focus country and its peers: those named, or else the largest."""
-    return countries.in_years(countries.focus_and_peers(_series(spark, data_dir), focus, peers, peer_count), years)
+    series = _series(spark, data_dir, exports_dir)
+    return countries.in_years(countries.focus_and_peers(series, focus, peers, peer_count), years)
 
 
-def top_destinations(spark: SparkSession, data_dir: str, count: int = 10, years: YearRange | None = None) -> DataFrame:
+def top_destinations(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = countries.LEADERS_SHOWN,
+    years: YearRange | None = None,
+    exports_dir: str | None = None,
+) -> DataFrame:
     """List the countries with the largest figures of each year."""
-    return countries.yearly_leaders(_series(spark, data_dir, years), count)
+    return countries.yearly_leaders(_series(spark, data_dir, exports_dir, years), count)
 
 
-def country_year_matrix(spark: SparkSession, data_dir: str, years: YearRange = (FIRST_YEAR, LAST_YEAR)) -> DataFrame:
+def country_year_matrix(
+    spark: SparkSession, data_dir: str, years: YearRange = (FIRST_YEAR, LAST_YEAR), exports_dir: str | None = None
+) -> DataFrame:
     """Lay the figures out with a row per country and a column per year, for a heat map."""
-    return countries.year_matrix(_series(spark, data_dir), "country", years)
+    return countries.year_matrix(_series(spark, data_dir, exports_dir), "country", years)
 
 
-def country_summary(spark: SparkSession, data_dir: str, years: YearRange | None = None) -> DataFrame:
+def country_summary(
+    spark: SparkSession, data_dir: str, years: YearRange | None = None, exports_dir: str | None = None
+) -> DataFrame:
     """Describe every country by its total, mean, peak, mean world share and growth."""
-    return countries.summary(_series(spark, data_dir, years), "country")
+    return countries.summary(_series(spark, data_dir, exports_dir, years), "country")
 
 
-def origins_ranked(spark: SparkSession, data_dir: str, top: int = 6, peer: str = PEER_COUNTRY) -> DataFrame:
+def origins_ranked(
+    spark: SparkSession,
+    data_dir: str,
+    top: int = origins.ORIGINS_SHOWN,
+    peer: str = PEER_COUNTRY,
+    exports_dir: str | None = None,
+) -> DataFrame:
     """Rank the countries of origin, each with the page's highlights if the list stopped at it."""
-    return origins.with_highlights(origins.origin_totals(Warehouse.open(spark, data_dir)), top, peer)
+    return origins.with_highlights(origins.origin_totals(page_inputs(spark, data_dir, exports_dir).origins), top, peer)
 
 
 def origin_map(
@@ -184,32 +236,36 @@ def origin_map(
     chosen: Sequence[str] | None = None,
     minimum: int | None = None,
     log: bool = True,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Give the countries of origin, all or the chosen ones, the values that colour them on the map."""
-    return origins.map_values(origins.origin_totals(Warehouse.open(spark, data_dir), chosen), minimum, log)
+    ranked = origins.origin_totals(page_inputs(spark, data_dir, exports_dir).origins, chosen)
+    return origins.map_values(ranked, minimum, log)
 
 
 def origin_evolution(
     spark: SparkSession,
     data_dir: str,
     chosen: Sequence[str] | None = None,
-    top: int = 5,
+    top: int = origins.ORIGINS_FOLLOWED,
     years: YearRange | None = None,
 ) -> DataFrame:
     """List the statistics, from every source, of the chosen countries of origin or else of the largest."""
     warehouse = Warehouse.open(spark, data_dir)
-    ranked = origins.origin_totals(warehouse, chosen)
+    ranked = origins.origin_totals(views.asylum_totals(warehouse), chosen)
     return origins.statistics_of(warehouse, ranked.where(F.col("position") <= top) if chosen is None else ranked, years)
 
 
-def atomic_risk_totals(spark: SparkSession, data_dir: str, selected: Sequence[str] = ()) -> DataFrame:
+def atomic_risk_totals(
+    spark: SparkSession, data_dir: str, selected: Sequence[str] = (), exports_dir: str | None = None
+) -> DataFrame:
     """Count the cases of each atomic risk, in all and where it comes combined with others."""
-    return risks.atom_totals(migrant_risks(spark, data_dir), selected)
+    return risks.atom_totals(page_inputs(spark, data_dir, exports_dir).risks, selected)
 
 
-def risk_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_highlights(spark: SparkSession, data_dir: str, exports_dir: str | None = None) -> DataFrame:
     """Sum up the risks in one row: all cases, the combined ones, and the leading atomic risk."""
-    return risks.highlights(migrant_risks(spark, data_dir))
+    return risks.highlights(page_inputs(spark, data_dir, exports_dir).risks)
 
 
 def risk_rows(
@@ -218,57 +274,85 @@ def risk_rows(
     selected: Sequence[str] = ATOMIC_RISKS,
     mode: str | None = None,
     ascending: bool = False,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """List the risk labels as the filters All, Single and Combined show them."""
-    return risks.label_rows(migrant_risks(spark, data_dir), selected, mode, ascending)
+    return risks.label_rows(page_inputs(spark, data_dir, exports_dir).risks, selected, mode, ascending)
 
 
 Pair = tuple[str, str]
 DEFAULT_PAIR = (HOME_COUNTRY, PEER_COUNTRY)
 
 
-def _pair(spark: SparkSession, data_dir: str, sides: Pair, years: YearRange | None) -> DataFrame:
-    return pair.pair_statistics(Warehouse.open(spark, data_dir), *sides, years)
+def _pair(inputs: PageInputs, sides: Pair, years: YearRange | None) -> DataFrame:
+    return pair.pair_statistics(inputs.statistics, *sides, years)
 
 
 def pair_headline(
-    spark: SparkSession, data_dir: str, sides: Pair = DEFAULT_PAIR, years: YearRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sides: Pair = DEFAULT_PAIR,
+    years: YearRange | None = None,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Compare the totals of two countries, with the sources of a year added up and with the largest taken."""
-    arrivals = pair.arrivals_from(Warehouse.open(spark, data_dir), sides[1])
-    return pair.headline(_pair(spark, data_dir, sides, years), arrivals)
+    inputs = page_inputs(spark, data_dir, exports_dir)
+    return pair.headline(_pair(inputs, sides, years), pair.arrivals_from(inputs.origins, sides[1]), years)
 
 
 def pair_evolution(
-    spark: SparkSession, data_dir: str, sides: Pair = DEFAULT_PAIR, years: YearRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sides: Pair = DEFAULT_PAIR,
+    years: YearRange | None = None,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Follow two countries over the years: volume, world share, running totals and growth."""
-    return pair.evolution(pair.pair_series(_pair(spark, data_dir, sides, years)))
+    return pair.evolution(pair.pair_series(_pair(page_inputs(spark, data_dir, exports_dir), sides, years)))
 
 
 def pair_yearly_gap(
-    spark: SparkSession, data_dir: str, sides: Pair = DEFAULT_PAIR, years: YearRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sides: Pair = DEFAULT_PAIR,
+    years: YearRange | None = None,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Show how far two countries are apart in every year, including years without a report."""
-    return pair.yearly_gap(_pair(spark, data_dir, sides, years))
+    return pair.yearly_gap(_pair(page_inputs(spark, data_dir, exports_dir), sides, years), years)
 
 
 def pair_year_matrix(
-    spark: SparkSession, data_dir: str, sides: Pair = DEFAULT_PAIR, years: YearRange = (FIRST_YEAR, LAST_YEAR)
+    spark: SparkSession,
+    data_dir: str,
+    sides: Pair = DEFAULT_PAIR,
+    years: YearRange = (FIRST_YEAR, LAST_YEAR),
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Lay two countries' figures out with a column per year, for a heat map."""
-    return countries.year_matrix(pair.pair_series(_pair(spark, data_dir, sides, years)), "side", years)
+    series = pair.pair_series(_pair(page_inputs(spark, data_dir, exports_dir), sides, years))
+    return countries.year_matrix(series, "side", years)
 
 
 def pair_summary(
-    spark: SparkSession, data_dir: str, sides: Pair = DEFAULT_PAIR, years: YearRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sides: Pair = DEFAULT_PAIR,
+    years: YearRange | None = None,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Describe each of two countries by its total, mean, peak, mean world share and growth."""
-    return countries.summary(pair.pair_series(_pair(spark, data_dir, sides, years)), "side")
+    return countries.summary(pair.pair_series(_pair(page_inputs(spark, data_dir, exports_dir), sides, years)), "side")
 
 
 def pair_risk_profile(
-    spark: SparkSession, data_dir: str, sides: Pair = DEFAULT_PAIR, years: YearRange | None = None, scaled: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    sides: Pair = DEFAULT_PAIR,
+    years: YearRange | None = None,
+    scaled: bool = True,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Project the cases of each atomic risk onto the peer country, in proportion to its volume."""
-    return pair.risk_profile(_pair(spark, data_dir, sides, years), atomic_risk_totals(spark, data_dir), scaled)
+    inputs = page_inputs(spark, data_dir, exports_dir)
+    return pair.risk_profile(_pair(inputs, sides, years), risks.atom_totals(inputs.risks), scaled)

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from vereda.functions.numbers import log_scale, percent
 from vereda.reports.countries import YearRange, in_years
-from vereda.reports.views import asylum_totals
 from vereda.vocabulary import HOME_COUNTRY
 from vereda.warehouse.model import Warehouse
 
+ORIGINS_SHOWN = 6
+ORIGINS_FOLLOWED = 5
 
-def origin_totals(warehouse: Warehouse, origins: Sequence[str] | None = None, home: str = HOME_COUNTRY) -> DataFrame:
+
+def origin_totals(asylum: DataFrame, origins: Sequence[str] | None = None, home: str = HOME_COUNTRY) -> DataFrame:
     """All foreign origins, or the named ones, with their totals and positions. Ties go by name."""
-    foreign = asylum_totals(warehouse).where(F.col("origin_country") != home)
+    foreign = asylum.where(F.col("origin_country") != home)
     if origins is not None:
         foreign = foreign.where(F.col("origin_country").isin(list(origins)))
     return (

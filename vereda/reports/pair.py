@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from vereda.functions.numbers import WIDE_INTEGER, percent, percent_change, rounded_quotient
 from vereda.functions.text import mentions
+from vereda.operators.frames import literal_table, union_all
 from vereda.reports.countries import YearRange, in_years, largest_statistic
-from vereda.reports.views import asylum_totals
 from vereda.warehouse.model import Warehouse
 
 SMALLEST_BUBBLE = 0.01
@@ -36,14 +36,25 @@ def _or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def arrivals_from(warehouse: Warehouse, country: str) -> Column:
+def arrivals_from(asylum: DataFrame, country: str) -> Column:
     """A scalar subquery: the asylum seekers from the country of this name, over all years."""
-    origin = asylum_totals(warehouse).where(F.lower("origin_country") == country.lower())
+    origin = asylum.where(F.lower("origin_country") == country.lower())
     return origin.agg(_or_zero(F.sum("total_migrants"))).scalar()
 
 
-def headline(statistics: DataFrame, peer_arrivals: Column) -> DataFrame:
-    """Totals, ratio and shares of the pair, once adding a year's sources and once taking the largest."""
+def _spanning(statistics: DataFrame, years: YearRange | None) -> DataFrame:
+    """Add a row without a side for each end of a chosen range, so that it counts although nobody reports it."""
+    if years is None:
+        return statistics
+    return union_all([statistics, literal_table(statistics.sparkSession, zip(years), "year int")])
+
+
+def headline(statistics: DataFrame, peer_arrivals: Column, years: YearRange | None = None) -> DataFrame:
+    """Totals, ratio and shares of the pair, once adding a year's sources and once taking the largest.
+
+    The comparison spans the chosen ``years``, or else the years from the first report to the last.
+    """
+    statistics = _spanning(statistics, years)
     readings = [
         F.struct(F.lit(name).alias("combine"), *(merge(_total_of(side)).alias(side) for side in ("focus", "peer")))
         for name, merge in {"sum": F.sum, "largest": F.max}.items()
@@ -79,8 +90,12 @@ def evolution(series: DataFrame) -> DataFrame:
     )
 
 
-def yearly_gap(statistics: DataFrame) -> DataFrame:
-    """Both sides over an unbroken run of years, 0 where they have no figure. No rows if a side has none."""
+def yearly_gap(statistics: DataFrame, years: YearRange | None = None) -> DataFrame:
+    """Both sides over an unbroken run of years, 0 where they have no figure. No rows if a side has none.
+
+    The run covers the chosen ``years``, or else the years from the first report to the last.
+    """
+    statistics = _spanning(statistics, years)
     yearly = statistics.groupBy("year").agg(*(F.max(_total_of(side)).alias(side) for side in ("focus", "peer")))
     # One row per year, so these windows are small. Each row also stands for the silent years after it.
     all_years = Window.partitionBy()
@@ -90,7 +105,7 @@ def yearly_gap(statistics: DataFrame) -> DataFrame:
         F.least(F.count("focus").over(all_years), F.count("peer").over(all_years)).alias("fewest_years"),
     )
     filled = spans.where(F.col("fewest_years") > 0).withColumn("each_year", F.explode(F.sequence("year", "until")))
-    reported = F.col("each_year") == F.col("year")
+    reported = (F.col("each_year") == F.col("year")) & F.coalesce("focus", "peer").isNotNull()
     focus, peer = (_or_zero(F.when(reported, F.col(side))) for side in ("focus", "peer"))
     return filled.select(
         F.col("each_year").alias("year"),

@@ -60,11 +60,12 @@ def publish_and_verify(warehouse: Warehouse) -> DataFrame:
 
 
 def export_dashboard_views(warehouse: Warehouse, root: str | None) -> Edition:
-    """Publish the dashboard views as CSV. A view that fails is logged and left out; the others go on."""
+    """Publish the dashboard views as CSV. One that fails is logged and keeps its last export; the others go on."""
     with new_edition(warehouse.spark, root) as edition:
-        for_each_isolated(
+        failed = for_each_isolated(
             warehouse.spark, DASHBOARD_VIEWS, lambda name: edition.write(csv={name: DASHBOARD_VIEWS[name](warehouse)})
         )
+        edition.mark_failed(failed)
     log.info("%d of %d views exported, %d rows", len(edition.written), len(EXPORTS), sum(edition.written.values()))
     return edition
 

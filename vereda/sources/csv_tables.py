@@ -5,6 +5,7 @@ either kind survive. Files sent in by third parties are read by ``deliveries`` i
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +30,19 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return counted(rows, lambda table: table.write.options(**_DIALECT, **options).csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, required: Sequence[str] = ()) -> DataFrame:
     """Read the declared columns by their trimmed header names, wherever they stand.
 
     An absent or empty table has no rows. An absent column, or a value not of its type, is null.
+    A header that lacks one of the ``required`` columns raises a ``ValueError``.
     """
     schema = as_schema(schema)
     if all(name.startswith(("_", ".")) for name in files.children(spark, path)):
         return literal_table(spark, [], schema)
     text = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NULL_SPELLING).csv(path)
     headers = [header.strip(WHITE_SPACE) for header in text.columns]
+    if headers and (absent := [name for name in required if name not in headers]):
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
 
     def typed(field: StructField) -> Column:
         value = F.col(f"field_{headers.index(field.name)}") if field.name in headers else F.lit(None)

@@ -4,19 +4,23 @@ Spark's CSV reader takes one encoding and one header for all the files of a scan
 values of the file's row, so any number of unlike files are read in one scan, in batch or as a stream.
 
 A file is decoded and cut into blocks of whole records by the task that reads it. The blocks are
-then shuffled, so the fields of a large file are split, picked and typed by many tasks.
+then staged or shuffled, so the fields of a large file are split, picked and typed by many tasks.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.functions.text import mentions
 from vereda.operators.numbering import assign_ids
+from vereda.storage.files import listing
 
 RECORDS_PER_BLOCK = 2000
+# A file becomes one value, and no array in the JVM can be longer.
+MAX_FILE_BYTES = 2**31 - 16
 
 # A quote opens a quoted part only at the start of a field; anywhere else it is plain text. The
 # quantifiers are possessive, which keeps matching linear and off the stack however long a field is.
@@ -51,7 +55,7 @@ def encoding_of(content: Column) -> Column:
         F.when(_starts_with(content, b"\xff\xfe") | _starts_with(content, b"\xfe\xff"), "utf-16")
         .when(~F.is_valid_utf8(content.cast("string")), "latin-1")
         .when(_starts_with(content, b"\xef\xbb\xbf"), "utf-8-sig")
-        .otherwise("utf-8")
+        .when(content.isNotNull(), "utf-8")
     )
 
 
@@ -86,11 +90,15 @@ def field_at(place: Column) -> Column:
     return F.nullif(F.get("fields", place), F.lit(""))
 
 
-def _blocks(documents: DataFrame) -> DataFrame:
-    """Cut ``text`` into blocks and spread them. A file without records keeps one row, with a null block."""
+def in_blocks(files: DataFrame) -> DataFrame:
+    """The decoded files with their text cut into numbered blocks. A file without records has one, which is null."""
     blocks = F.regexp_extract_all("text", F.lit(rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
-    cut = documents.select("*", F.posexplode_outer(blocks).alias("block_no", "block"))
-    return cut.drop("text").repartition("file_id", "block_no")
+    numbered = F.posexplode_outer(blocks).alias("block_no", "block")
+    return decoded(files).select("file_id", "feed", "path", "encoding", "header", numbered).fillna(0, "block_no")
+
+
+def _spread(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("file_id", "block_no")
 
 
 def _split(blocks: DataFrame) -> DataFrame:
@@ -130,28 +138,30 @@ class Feed:
     def lacks_columns(self) -> Column:
         return F.array_contains(self.places(), -1) if self.required else F.lit(False)
 
-    def documents(self, files: DataFrame) -> DataFrame:
-        return decoded(files.where(F.col("feed") == self.name))
+    def blocks(self, files: DataFrame) -> DataFrame:
+        """The blocks of this feed's files, spread over the tasks."""
+        return _spread(in_blocks(files.where(F.col("feed") == self.name)))
 
-    def records(self, files: DataFrame, **from_header: Callable[[Column], Column]) -> DataFrame:
-        """The records of this feed's usable files, with ``file_id``, ``record_no`` and the wanted columns as text.
+    def records(self, blocks: DataFrame, **from_header: Callable[[Column], Column]) -> DataFrame:
+        """The records in the blocks of usable files, with ``file_id``, ``record_no`` and the wanted columns as text.
 
         All ``fields`` stay available. Each keyword adds a column that is worked out from the
-        header once per file, rather than once per record.
+        header once per block, rather than once per record.
         """
-        per_file = self.documents(files).select(
+        per_block = blocks.select(
             "file_id",
-            F.when(~self.lacks_columns(), F.col("text")).alias("text"),
+            "block_no",
+            F.when(~self.lacks_columns(), F.col("block")).alias("block"),
             self.places().alias("places"),
             *(derive(F.col("header")).alias(name) for name, derive in from_header.items()),
         )
         wanted = {name: field_at(F.col("places")[index]) for index, name in enumerate(self.headers)}
-        return _split(_blocks(per_file)).where(F.col("record_no") > 0).withColumns(wanted).drop("places")
+        return _split(per_block).where(F.col("record_no") > 0).withColumns(wanted).drop("places")
 
 
 def file_state(*feeds: Feed) -> Column:
-    """Whether a decoded file is ``empty``, has ``missing_columns`` that its feed requires, or is ``ok``."""
-    state = F.when(F.col("header").isNull(), "empty")
+    """Whether a file is ``unreadable``, is ``empty``, has ``missing_columns`` that its feed requires, or is ``ok``."""
+    state = F.when(F.col("encoding").isNull(), "unreadable").when(F.col("header").isNull(), "empty")
     for feed in feeds:
         state = state.when((F.col("feed") == feed.name) & feed.lacks_columns(), "missing_columns")
     return state.otherwise("ok")
@@ -159,15 +169,9 @@ def file_state(*feeds: Feed) -> Column:
 
 def inspect(files: DataFrame, *feeds: Feed) -> DataFrame:
     """One row per file: its encoding, its state, and how many records are shorter or longer than its header."""
-    described = decoded(files).select(
-        "file_id",
-        "feed",
-        "encoding",
-        F.coalesce(F.array_size("header"), F.lit(0)).alias("header_fields"),
-        file_state(*feeds).alias("state"),
-        "text",
-    )
-    shapes = _split(_blocks(described)).withColumn("surplus", F.array_size("fields") - F.col("header_fields"))
+    header_fields = F.coalesce(F.array_size("header"), F.lit(0))
+    described = _spread(in_blocks(files)).withColumns({"header_fields": header_fields, "state": file_state(*feeds)})
+    shapes = _split(described).withColumn("surplus", F.array_size("fields") - F.col("header_fields"))
     counts = {
         "records": F.count_if(F.col("record_no") > 0),
         "short_records": F.count_if(F.col("surplus") < 0),
@@ -179,14 +183,25 @@ def inspect(files: DataFrame, *feeds: Feed) -> DataFrame:
 
 
 def read_landing_folder(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
-    """The files under a folder as deliveries, numbered in the order in which they landed.
+    """Every file under a folder as a delivery, numbered in the order in which they landed.
 
-    Without ``feed``, a file belongs to the feed that its own folder is named after. Spark reads
-    files of up to 2 GB this way, and passes over those of no bytes.
+    Without ``feed``, a file belongs to the feed that its own folder is named after. The ``content`` is
+    null, which later steps report as ``unreadable``, if the file is over ``MAX_FILE_BYTES`` or is
+    marked as unfinished by a name, its own or a folder's, that begins with ``_`` or ``.``.
     """
+
+    def feed_of(path: str) -> Column:
+        return (F.lit(feed) if feed else F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)).alias("feed")
+
+    layout = pa.schema({"path": pa.string(), "length": pa.int64(), "modified_ms": pa.int64()})
+    landed = spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in listing(spark, folder)], layout))
+    landed = landed.withColumn("landed_at", F.timestamp_millis("modified_ms"))
+    landed = assign_ids(landed, ["landed_at", "path"], "file_id")
+
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    ids = assign_ids(files.select("modificationTime", "path"), ["modificationTime", "path"], "file_id")
+    files = files.where(F.col("length") <= MAX_FILE_BYTES)
     # Taken from the listing's metadata, a filter on the feed skips other feeds' files without opening them.
-    feed_name = F.lit(feed) if feed else F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
-    delivered = files.select(feed_name.alias("feed"), "path", F.col("modificationTime").alias("landed_at"), "content")
-    return delivered.join(ids.select("path", "file_id"), "path").select("file_id", *delivered.columns)
+    read = files.select(feed_of("_metadata.file_path"), "path", "content").join(landed, "path")
+    no_content = F.when(F.col("length") == 0, F.lit(b"")).alias("content")
+    passed_over = landed.join(files.select("path"), "path", "anti").select("*", feed_of("path"), no_content)
+    return read.unionByName(passed_over).select("file_id", "feed", "path", "landed_at", "content")

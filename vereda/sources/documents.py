@@ -22,7 +22,11 @@ _NULL_FIELD = r'":null(?<!\\":null)'
 def publish_collections(
     spark: SparkSession, names: Iterable[str], open_table: Callable[[str], DataFrame], root: str | None
 ) -> tuple[Edition, list[str]]:
-    """Write a collection per table that has rows. Returns the edition and the names of the tables that failed."""
+    """Write a collection per table that has rows. Returns the edition and the names of the tables that failed.
+
+    The edition marks those, so that ``Edition.last_good`` finds their earlier copies. If there are only
+    failures, nothing is published and a ``RuntimeError`` names them.
+    """
     with new_edition(spark, root) as edition:
 
         def copy(name: str) -> None:
@@ -35,6 +39,9 @@ def publish_collections(
             log.info("%s: %d documents written to %s", name, edition.written[name], folder)
 
         failed = for_each_isolated(spark, names, copy)
+        if failed and not edition.written:
+            raise RuntimeError(f"no table could be copied; these failed: {', '.join(failed)}")
+        edition.mark_failed(failed)
     return edition, failed
 
 

@@ -4,56 +4,83 @@ A fetch is one run of requests for one place. It asks for page 1, and for each f
 while the service says there is more. The same rules steer live requests and replay recorded ones.
 """
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vereda.functions.columns import ColumnOrName
 from vereda.functions.numbers import to_number
-from vereda.operators.dedup import keep_first
+from vereda.storage.scratch import stage
 
 PAGED_API = "demographics"
 MAX_PAGES = 50
 FAILURES = ("http_error", "bad_body")
 
+# By default Spark accepts some text that is not JSON, and refuses JSON with very long strings or numbers.
+_PLAIN_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+# No body holds this text.
+_END_MARKER = uuid.uuid4().hex
+
+
+def parsed(text: ColumnOrName, schema: str) -> Column:
+    """JSON of any size against a schema whose leaves are strings. Of a repeated key, the last value counts.
 
-def from_body(path: str, result_type: str = "string") -> Column:
-    """The value at a JSON path, such as ``.items`` or ``[0].region``, of a judged response; else null."""
-    return F.try_variant_get("document", f"$[0]{path}", result_type)
+    Any value fits a string leaf, as its JSON text, so one odd field or item spoils no other.
+    """
+    return F.from_json(text, schema, _PLAIN_JSON)
 
 
 def judge_responses(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Parse each ``body`` into a ``document``, and add the request's ``outcome`` and ``item_count``."""
-    # The JSON parser stops after one value. Reaching the marker shows that nothing trails the body.
-    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
-    well_formed = F.col("body").rlike(r"^\s*[\[{]") & F.try_variant_get("document", "$[1]", "string").eqNullSafe("end")
-    paged, items = F.col("api") == PAGED_API, F.col("item_count")
+    """Replace each ``body`` with the request's ``outcome``, its ``items`` as JSON texts, and a page's ``item_count``.
+
+    The items are those of a page of the paged API, and otherwise the elements of the body.
+    """
+    # The parser stops after one value. Reaching the marker as the second shows that nothing trails the body.
+    wrapped = parsed(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARKER}"]')), "array<string>")
+    well_formed = F.col("body").rlike(r"^\s*[\[{]") & F.get(wrapped, 1).eqNullSafe(_END_MARKER)
+    paged, page_items = F.col("api") == PAGED_API, F.col("envelope.items")
     outcome = (
         F.when(~F.col("status").eqNullSafe(200), "http_error")
         .when(~well_formed, "bad_body")
         .when(~paged, "last")
-        .when(items == 0, "empty")
-        .when(F.col("page") >= F.coalesce(to_number(from_body(".maxPages")), F.lit(1)), "last")
+        .when(F.coalesce(F.array_size(page_items), F.lit(0)) == 0, "empty")
+        .when(F.col("page") >= F.coalesce(to_number("envelope.maxPages"), F.lit(1)), "last")
         .when(F.col("page") >= max_pages, "limit")
         .otherwise("more")
     )
+    items = F.when(paged, page_items).when(F.col("body").rlike(r"^\s*\["), parsed("body", "array<string>"))
     return (
-        responses.withColumn("document", document)
-        .withColumn("item_count", F.coalesce(F.array_size(from_body(".items", "array<variant>")), F.lit(0)))
+        responses.withColumn("envelope", F.when(paged, parsed("body", "maxPages string, items array<string>")))
         .withColumn("outcome", outcome)
-        .withColumn("item_count", F.when(paged & ~F.col("outcome").isin(*FAILURES), items).otherwise(0))
-        .drop("body")
+        .withColumn("items", F.when(~F.col("outcome").isin(*FAILURES), items))
+        .withColumn("item_count", F.coalesce(F.when(paged, F.array_size("items")), F.lit(0)))
+        .drop("body", "envelope")
     )
 
 
-def answered_requests(responses: DataFrame, api: str | None = None, max_pages: int = MAX_PAGES) -> DataFrame:
-    """The requests that the fetches of one API, or of all, get to make, each judged by its first response."""
-    if api is not None:
-        responses = responses.where(F.col("api") == api)
-    last_page = max_pages if api in (None, PAGED_API) else 1
-    judged = judge_responses(responses.where(F.col("page").between(1, last_page)), max_pages)
-    pages = keep_first(judged, ["api", "fetch_id", "page"], "response_id")
-    if last_page == 1:
-        return pages
+def answered_requests(responses: DataFrame, apis: Sequence[str] | None = None, max_pages: int = MAX_PAGES) -> DataFrame:
+    """The requests that the fetches of some APIs, or of all, get to make, each judged by its first response.
+
+    The bodies are read and parsed once, now. Which responses come first, and which pages are reached,
+    is worked out on the narrow columns alone.
+    """
+    last_page = F.when(F.col("api") == PAGED_API, max_pages).otherwise(1)
+    responses = responses.where(F.col("page").between(1, last_page))
+    if apis is not None:
+        responses = responses.where(F.col("api").isin(list(apis)))
+    firsts = responses.groupBy("api", "fetch_id", "page").agg(F.min("response_id").alias("response_id"))
+    pages = stage(judge_responses(responses.join(firsts, "response_id", "semi"), max_pages), partition_by="api")
+
     # Repeats are gone, so a fetch has at most ``max_pages`` rows in this window.
-    earlier = Window.partitionBy("api", "fetch_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    go_aheads = F.count_if(F.col("outcome") == "more").over(earlier)
-    return pages.withColumn("reached", go_aheads == F.col("page") - 1).where("reached").drop("reached")
+    earlier = Window.partitionBy("fetch_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    reached = (F.count_if(F.col("outcome") == "more").over(earlier) == F.col("page") - 1).alias("reached")
+    paged = pages.where(F.col("api") == PAGED_API)
+    past_the_end = paged.select("response_id", reached).where("NOT reached")
+    return pages.where(F.col("api") != PAGED_API).unionByName(paged.join(past_the_end, "response_id", "anti"))

@@ -11,6 +11,6 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> int:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
     """Write a new table and return its row count."""
-    return counted(rows, lambda table: table.write.parquet(path))
+    return counted(rows, lambda table: table.write.parquet(path, partitionBy=partition_by))

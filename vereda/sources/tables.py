@@ -34,6 +34,10 @@ SCHEMAS = {
     "change_calls": """call_id bigint, called_at timestamp, db_user string, proc string, migrant_id bigint,
         migration_id bigint, country_id bigint, level_id bigint, motive_id bigint, period_id bigint, entry_id bigint,
         age int, sex string, migration_status string, name string, iso_code string""",
+    "admin_calls": """call_id bigint, called_at timestamp, db_user string, proc string, country_id bigint,
+        entry_id bigint, migration_id bigint, statistic_id bigint, name string, type string, year int,
+        total_migrants bigint, world_percentage decimal(9,3), source string""",
+    "statistic_feeds": "statistic_id bigint, feed string",
     "audit": """audit_id bigint, call_id bigint, affected_table string, affected_id bigint, action_type string,
         action_timestamp timestamp, db_user string""",
 }

@@ -12,13 +12,14 @@ storage's retention rules.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vereda.concurrency import for_each
+from vereda.operators.frames import literal_table
 from vereda.sources.csv_tables import read_csv, write_csv
 from vereda.sources.parquet import read_parquet, write_parquet
 from vereda.storage import files
@@ -51,8 +52,29 @@ class Edition:
             self.written[name] = count
             log.info("%s: %d rows written under %s", name, count, self.folder)
 
+    def add_note(self, title: str, text: str = "") -> None:
+        """Keep a short text with the edition, such as where it was made from."""
+        files.create_marker(self.spark, f"{self.folder}/_{title}", text)
+
+    def note(self, title: str) -> str | None:
+        return files.read_marker(self.spark, f"{self.folder}/_{title}")
+
+    def mark_failed(self, names: Iterable[str]) -> None:
+        """Say that these tables could not be written, so that readers go on with their last good versions."""
+        for name in names:
+            self.add_note(f"FAILED_{name}")
+
+    def last_good(self, name: str) -> str | None:
+        """The folder of a table: here or, if it failed, in the latest edition before in which it did not."""
+        if self.note(f"FAILED_{name}") is None:
+            return f"{self.folder}/{name}"
+        siblings = published_editions(self.spark, self.folder.rpartition("/")[0])
+        earlier = next((edition for edition in siblings if edition.folder < self.folder), None)
+        return earlier and earlier.last_good(name)
+
     def csv(self, name: str, schema: StructType | str) -> DataFrame:
-        return read_csv(self.spark, f"{self.folder}/{name}", schema)
+        folder = self.last_good(name)
+        return read_csv(self.spark, folder, schema) if folder else literal_table(self.spark, [], schema)
 
     def has_table(self, name: str) -> bool:
         return files.exists(self.spark, f"{self.folder}/{name}.parquet")

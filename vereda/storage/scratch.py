@@ -36,8 +36,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_and_reread(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    count = write_parquet(rows, folder)
+def _write_and_reread(rows: DataFrame, folder: str, partition_by: str | None = None) -> tuple[DataFrame, int]:
+    count = write_parquet(rows, folder, partition_by)
     files.remove_at_exit(rows.sparkSession, folder)
     return read_parquet(rows.sparkSession, folder, rows.schema), count
 
@@ -47,9 +47,12 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return _write_and_reread(rows, fresh_folder(rows.sparkSession, "staged"))
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, now, and return them as a table that lasts for this application."""
-    return stage_counted(rows)[0]
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows once, now, and return them as a table that lasts for this application.
+
+    A filter on the column that it is partitioned by opens only the files of the values asked for.
+    """
+    return _write_and_reread(rows, fresh_folder(rows.sparkSession, "staged"), partition_by)[0]
 
 
 class Workspace:

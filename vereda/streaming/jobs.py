@@ -35,12 +35,18 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
 
 
+def _within_range_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the range that a column has in a batch. Unlike a join, it lets a scan skip files."""
+    low, high = batch.agg(F.min(column).cast("bigint"), F.max(column).cast("bigint")).first()
+    return F.col(column).between(*(F.lit(bound).cast(batch.schema[column].dataType) for bound in (low, high)))
+
+
 def stream_stock_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the first-delivered stock of every corridor and year as files land, and list the unusable files."""
     run = StreamRun(spark, data_dir, out_dir, files_per_batch)
-    deliveries = run.source("source_files")
+    deliveries = files.STOCK.blocks(run.source("source_files"))
     first = F.min(F.struct("file_id", "record_no", "total", "male", "female"))
     corridors = (
         stock.kept(files.stock(deliveries))
@@ -91,23 +97,35 @@ def stream_migration_status(
     updates = (
         run.source("change_calls")
         .where((F.col("proc") == "update_migration") & (status.isNull() | status.isin(*STATUSES)))
+        .withColumn("seen_at", F.current_timestamp())
         .groupBy("migration_id")
         .agg(
             last["migration_status"].alias("migration_status"),
             last["call_id"].alias("last_call_id"),
             last["called_at"].alias("changed_at"),
+            (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
         )
     )
-    migrations = run.tables["migrations"].select("migration_id", status.alias("stored_status"))
-    table = run.table("status", migrations.join(updates, "migration_id").schema, upserting(["migration_id"]))
+    # A migration is looked up in the batch that first names it. ``stored`` stays null if there is none.
+    stored = F.struct(status.alias("stored_status")).alias("stored")
+    migrations = run.tables["migrations"].select("migration_id", stored)
+    changes = ["migration_status", "last_call_id", "changed_at"]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        latest = [F.max_by(column, "batch_id").alias(column) for column in changes]
+        return rows.groupBy("migration_id").agg(F.max("stored").alias("stored"), *latest)
+
+    table = run.table("status", migrations.join(updates, "migration_id", "right").drop("is_new").schema, merged)
 
     def store(batch_id: int, rows: DataFrame) -> None:
-        # Staged first: were there no migrations, the join would skip the batch and leave its state unsaved.
-        table.write(batch_id, migrations.join(stage(rows), "migration_id"))
+        rows = stage(rows)
+        new = rows.where("is_new")
+        found = migrations.where(_within_range_of(new, "migration_id")).join(new, "migration_id", "semi")
+        table.write(batch_id, rows.join(found, "migration_id", "left"))
 
     run.sink("status", updates, "update", store)
     run.catch_up()
-    return table.read()
+    return table.read().dropna(subset="stored").select("migration_id", "stored.stored_status", *changes)
 
 
 def stream_call_activity(
@@ -135,7 +153,8 @@ def stream_call_activity(
 
     def store(batch_id: int, rows: DataFrame) -> None:
         touched = callers.write(batch_id, per_caller(rows)).select(*keys).distinct()
-        hours.write(batch_id, hourly(callers.read().join(touched, keys, "semi")))
+        in_range = callers.read().where(_within_range_of(touched, "hour_start"))
+        hours.write(batch_id, hourly(in_range.join(touched, keys, "semi")))
 
     run.sink("activity", new_calls, "update", store)
     run.catch_up()

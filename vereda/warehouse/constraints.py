@@ -8,11 +8,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vereda.concurrency import for_each
+from vereda.concurrency import for_each, together
 from vereda.functions.codes import decode, relabel
+from vereda.operators.first_come import first_come
 from vereda.operators.frames import union_all, union_tagged
-from vereda.operators.joins import flag_found, lookup
+from vereda.operators.joins import flag_found
 from vereda.sources.tables import Tables
+from vereda.storage.scratch import stage
 from vereda.warehouse.model import LINK_TABLES, PACKED, Warehouse
 from vereda.warehouse.schema import AUDITED_TABLES, TABLES, Field, Table
 
@@ -99,12 +101,45 @@ class Constraints:
         checked = self._with_parents(self.rows, self.table.fields).where(F.coalesce(*breaches).isNotNull())
         found = [checked.select(row_id, F.inline(F.array_compact(F.array(*breaches))))]
         for key in self.unique_keys():
-            keyed = self.rows.withColumns(key).select(row_id, *key)
-            shared = keyed.groupBy(*key).agg(F.min("row_id").alias("first"), F.count("*").alias("rows"))
-            later = lookup(keyed, shared.where(F.col("rows") > 1), *key).where(F.col("row_id") > F.col("first"))
+            later = self._later_holders(self.rows, key)
             found.append(later.select("row_id", F.lit("unique"), F.lit(next(iter(key)))).toDF(*found[0].columns))
         return union_all(found)
 
+    def _later_holders(self, rows: DataFrame, key: dict[str, Column]) -> DataFrame:
+        """The ``row_id`` of every row that shares a unique key with one of a lower id."""
+        keyed = rows.withColumns(key).select(F.col(self.table.key).alias("row_id"), *key)
+        shared = keyed.groupBy(*key).agg(F.min("row_id").alias("first"), F.count("*").alias("rows"))
+        # Staged, the repeated keys have a known size, and the table is shuffled again only if they are many.
+        repeated = stage(shared.where(F.col("rows") > 1))
+        return keyed.join(repeated, list(key)).where(F.col("row_id") > F.col("first")).select("row_id")
+
+    def refusals(self, refused_keys: Callable[[str], DataFrame]) -> DataFrame:
+        """The ``row_id`` and first ``reason`` of each row that an enforcing store would refuse, loading by id.
+
+        ``refused_keys`` gives the keys that it refused in a parent table. A refused row claims no unique key.
+        """
+        references = [field for field in self.table.fields if field.parent]
+        checked = self._with_parents(self.rows, references)
+        for field in references:
+            checked = flag_found(checked, refused_keys(field.parent).toDF(field.name), f"refused_{field.name}")
+        breaches = [item for field in self.table.fields for item in _breaches(field).items()]
+        reasons = {
+            "invalid": [broken for rule, broken in breaches if rule != "foreign_key"],
+            "dangling": [broken for rule, broken in breaches if rule == "foreign_key"],
+            "orphaned": [F.col(f"refused_{field.name}") for field in references],
+        }
+        reason = F.coalesce(*(F.when(broken, name) for name, conditions in reasons.items() for broken in conditions))
+        faulty = stage(checked.select(F.col(self.table.key).alias("row_id"), reason.alias("reason")).dropna())
+
+        sound, keys = self.rows.join(faulty, F.col(self.table.key) == F.col("row_id"), "anti"), self.unique_keys()
+        if len(keys) > 1:
+            claims = {f"claim_{name}": value for key in keys for name, value in key.items()}
+            winners = first_come(sound.withColumns(claims), self.table.key, list(claims))
+            duplicates = [sound.join(winners, self.table.key, "anti").select(self.table.key).toDF("row_id")]
+        else:
+            duplicates = [self._later_holders(sound, key) for key in keys]
+        return union_all([faulty, *(ids.withColumn("reason", F.lit("duplicate")) for ids in duplicates)])
+
 
 def all_violations(warehouse: Warehouse, names: Sequence[str] = tuple(TABLES)) -> DataFrame:
     """The breaches in the named tables, each with its ``table_name``."""
@@ -115,8 +150,12 @@ def all_violations(warehouse: Warehouse, names: Sequence[str] = tuple(TABLES)) -
 def stored_violations(tables: Tables) -> DataFrame:
     """The breaches in the six-table layout, under the table and column names of that layout."""
     names = [name for name in AUDITED_TABLES if name not in LINK_TABLES.values()]
-    links = union_tagged({"migration_links": Constraints.of_stored_links(tables).violations()}, "table_name")
-    found = all_violations(Warehouse.stored(tables.spark, tables.folder), names).unionByName(links)
+    links, others = together(
+        tables.spark,
+        Constraints.of_stored_links(tables).violations,
+        lambda: all_violations(Warehouse.of_tables(tables), names),
+    )
+    found = others.unionByName(union_tagged({"migration_links": links}, "table_name"))
     stored_columns = {"migration_links.typed_entry": "entry_id"}
     for name, packed in PACKED.items():
         stored_columns |= {f"{name}.{own}": stored for own, stored in zip(TABLES[name].columns, packed.columns)}

@@ -3,20 +3,31 @@
 A refresh writes the fourteen tables one by one. The stored layout has six: it packs the seven small
 dimensions into ``catalog_entries`` and the two bridge tables into ``migration_links``, told apart
 by ``kind``.
+
+Later editions are laid over either: one holds whole tables, which replace the earlier ones, or is an
+*increment* with only the rows that it added and updated.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vereda.operators.dedup import keep_last
 from vereda.sources.tables import Tables
-from vereda.storage.editions import Edition, publish, published_editions
+from vereda.storage import files
+from vereda.storage.editions import Edition, current_edition, publish, published_editions
 from vereda.warehouse.schema import TABLES
 
 # The folder, within the output of a refresh, that holds the editions of the warehouse.
 AREA = "warehouse"
+# The note on an edition that loaded all tables anew, and the note on an increment that names the stored tables.
+LOADED = "LOADED"
+_BASE = "BASE"
+
+STORED_TABLES = ("countries", "catalog_entries", "migrants", "migrations", "migration_links", "global_statistics")
 
 
 @dataclass(frozen=True)
@@ -56,6 +67,37 @@ def unpack(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("kind") == packed.kind).select(*packed.columns).toDF(*TABLES[name].columns)
 
 
+def stored_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in a folder or, if it holds editions such as those of a quarantine, in the current one."""
+    edition = current_edition(spark, folder)
+    return Tables(spark, edition.folder if edition else folder)
+
+
+def write_increment(
+    edition: Edition, base: str, added: Mapping[str, DataFrame], updated: Mapping[str, DataFrame]
+) -> None:
+    """Make an edition an increment. Tables that no edition holds whole are the stored ones in the folder ``base``."""
+    number = F.lit(int(edition.folder.rpartition("/")[2]))
+    tables = {f"added_{name}": rows for name, rows in added.items()}
+    tables |= {f"updated_{name}": rows.withColumn("edition", number) for name, rows in updated.items()}
+    edition.write(tables=tables)
+    edition.add_note(_BASE, files.qualified(edition.spark, base))
+
+
+def _with_increments(rows: DataFrame, name: str, increments: Sequence[Edition]) -> DataFrame:
+    key, schema = TABLES[name].key, TABLES[name].schema
+    added, updated = (
+        [f"{edition.folder}/{part}.parquet" for edition in increments if edition.has_table(part)]
+        for part in (f"added_{name}", f"updated_{name}")
+    )
+    if added:
+        rows = rows.unionByName(rows.sparkSession.read.schema(schema).parquet(*added))
+    if updated:
+        versions = rows.sparkSession.read.schema(f"{schema}, edition int").parquet(*updated)
+        rows = rows.join(versions, key, "anti").unionByName(keep_last(versions, [key], "edition").drop("edition"))
+    return rows
+
+
 class Warehouse:
     """The fourteen tables by name. A table is opened when it is first asked for."""
 
@@ -77,6 +119,10 @@ class Warehouse:
         """This warehouse with some tables swapped for others."""
         return Warehouse(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def adding(self, **tables: DataFrame) -> "Warehouse":
+        """This warehouse with more rows in some tables."""
+        return self.replacing(**{name: self[name].unionByName(rows) for name, rows in tables.items()})
+
     def save(self, out_dir: str, names: Iterable[str] = tuple(TABLES)) -> None:
         """Publish tables in the warehouse under ``out_dir``. Those not named stay as they were published before."""
         publish(self.spark, f"{out_dir}/{AREA}", tables={name: self[name] for name in names})
@@ -88,26 +134,34 @@ class Warehouse:
 
     @classmethod
     def published(cls, spark: SparkSession, out_dir: str) -> "Warehouse | None":
-        """The warehouse that a refresh loaded under ``out_dir``, with the tables saved since; None if there is none."""
+        """The warehouse that refreshes made under ``out_dir``, with all saved since; None if there is none."""
         editions = list(published_editions(spark, f"{out_dir}/{AREA}"))
 
-        def newest(name: str) -> DataFrame:
-            holder = next((edition for edition in editions if edition.has_table(name)), editions[0])
-            return cls.of_edition(holder)[name]
+        def current(name: str) -> DataFrame:
+            later = list(takewhile(lambda edition: not edition.has_table(name), editions))
+            if len(later) < len(editions):
+                return _with_increments(cls.of_edition(editions[len(later)])[name], name, later)
+            if (base := editions[-1].note(_BASE)) is None:
+                raise FileNotFoundError(f"no edition under {out_dir}/{AREA} holds the table {name}")
+            return _with_increments(cls.stored(spark, base)[name], name, later)
 
-        return cls(spark, newest) if editions else None
+        return cls(spark, current) if editions else None
 
     @classmethod
     def stored(cls, spark: SparkSession, folder: str) -> "Warehouse":
+        """The warehouse that a folder holds in the six-table layout."""
+        return cls.of_tables(stored_tables(spark, folder))
+
+    @classmethod
+    def of_tables(cls, tables: Tables) -> "Warehouse":
         """The warehouse in the six-table layout. Its audit table is optional."""
-        tables = Tables(spark, folder)
 
         def open_table(name: str) -> DataFrame:
             if name in PACKED:
                 return unpack(tables[PACKED[name].table], name)
             return tables.or_empty(name) if name == "audit" else tables[name]
 
-        return cls(spark, open_table)
+        return cls(tables.spark, open_table)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Warehouse":
