@@ -5,6 +5,7 @@ cuts its lineage, outlives any executor, and gives the optimizer its true size w
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -68,6 +69,23 @@ class Workspace:
         return self.stage_counted(rows)[0]
 
 
+_open_blocks: dict[SparkSession, list[str]] = {}
+_open_blocks_lock = threading.Lock()
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup on until the last such block, in whichever thread, has ended."""
+    with _open_blocks_lock:
+        _open_blocks.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _open_blocks_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, _open_blocks[spark].pop())
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A block for a job of many large steps, which then needs room for its largest step rather than for all.
@@ -75,10 +93,9 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
     Each step's shuffle files go as soon as its table is written, and the tables go when the block
     ends. A result that outlives the block must be written with the plain ``stage``.
     """
-    folder, before = fresh_folder(spark, "work"), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    folder = fresh_folder(spark, "work")
     try:
-        yield Workspace(folder)
+        with _dropping_shuffle_files(spark):
+            yield Workspace(folder)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
         files.remove_scratch(spark, folder)
