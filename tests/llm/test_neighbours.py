@@ -40,6 +40,13 @@ def test_recall_against_brute_force_with_exact_scores(spark, shard_numbers):
     assert len({(query, vec_id, score) for query, _, vec_id, score in rows} & expected) >= 0.99 * len(expected)
 
 
+def test_queries_of_several_waves_are_all_answered(spark):
+    vectors = random_vectors(60, 4, seed=4)
+    table = embeddings(spark, vectors.items())
+    found = search(build_index(table, shard_numbers=40), table, 1, skip_self=True)
+    assert tuples(found) == [(query, 1, *brute_force.nearest(vectors, query, 1)[0]) for query in vectors]
+
+
 def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smaller_ids(spark):
     table = embeddings(spark, [(vec_id, [0.1, 0.7, -0.3]) for vec_id in range(900)])
     found = search(build_index(table, shard_numbers=600), table.where("vec_id = 2"), 4, skip_self=True)

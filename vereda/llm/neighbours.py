@@ -22,17 +22,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays
-from vereda.storage.scratch import stage
+from vereda.operators.frames import highest, union_all
+from vereda.storage.scratch import stage, workspace
 
 # How many numbers the vectors of one shard, or of one block of queries, hold together.
 SHARD_NUMBERS = 1 << 19
 # The width of the error bound in standard deviations. At 3, about one borderline neighbour in 700 is missed.
 CONFIDENCE = 3.0
+# Each block of queries needs its own copy of the index in the shuffle, so only this many go at a time.
+BLOCKS_PER_WAVE = 4
 
 _ESTIMATES_PER_STEP = 1 << 20
 _ROUNDING = 1e-6
 _MOST_ROWS_PER_SHARD = 1 << 14
 
+_VISIT = ("dimension", "shard", "block")
 _SHARD = """dimension int, shard bigint, ids array<bigint>, centroid array<double>, codes binary,
     scales array<double>, margins array<double>, vectors array<double>"""
 
@@ -107,7 +111,7 @@ def build_index(vectors: DataFrame, rotation: Rotation = Rotation(), shard_numbe
     """Encode every usable row of a table with a ``vec_id`` and an ``embedding``. Nothing is fitted on a sample."""
     rows, layout = _in_parts(vectors, shard_numbers, "shard")
     shards = rows.groupBy("dimension", "shard").applyInArrow(lambda shard: _encode(shard, rotation), _SHARD)
-    return BitIndex(shards, layout, rotation, shard_numbers)
+    return BitIndex(stage(shards), layout, rotation, shard_numbers)
 
 
 class Shard:
@@ -149,6 +153,12 @@ class Shard:
         return pa.table({"query_id": np.repeat(query_ids, [len(ids) for ids in found_ids]), **found})
 
 
+def _to_every(rows: DataFrame, layout: DataFrame, name: str) -> DataFrame:
+    """A copy of each row for every part that the layout has for its dimension."""
+    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return rows.join(layout, "dimension").withColumn(name, parts).drop("parts")
+
+
 def search(
     index: BitIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE, skip_self: bool = False
 ) -> DataFrame:
@@ -161,10 +171,6 @@ def search(
         raise ValueError("k must be at least 1")
     rotation = index.rotation
 
-    def to_every(rows: DataFrame, layout: DataFrame, name: str) -> DataFrame:
-        copies = rows.join(layout, "dimension").withColumn(name, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        return copies.drop("parts").groupBy("dimension", "shard", "block")
-
     def visit(shard_row: pa.Table, block: pa.Table) -> pa.Table:
         found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
         if len(shard_row) and len(block):
@@ -175,7 +181,13 @@ def search(
         return pa.concat_tables(found)
 
     blocks, block_layout = _in_parts(queries, index.shard_numbers, "block")
-    visits = to_every(index.shards, block_layout, "block").cogroup(to_every(blocks, index.layout, "shard"))
-    found = visits.applyInArrow(visit, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+    with workspace(queries.sparkSession) as work:
+        blocks, results = work.stage(blocks), []
+        for first in range(0, max(highest(block_layout, "parts"), 1), BLOCKS_PER_WAVE):
+            in_wave = F.col("block").between(first, first + BLOCKS_PER_WAVE - 1)
+            shards = _to_every(index.shards, block_layout, "block").where(in_wave).groupBy(*_VISIT)
+            visitors = _to_every(blocks.where(in_wave), index.layout, "shard").groupBy(*_VISIT)
+            found = shards.cogroup(visitors).applyInArrow(visit, "query_id bigint, vec_id bigint, score double")
+            results.append(stage(found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)))
+    return union_all(results)
