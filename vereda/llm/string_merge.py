@@ -7,12 +7,14 @@ with a tree each, and all trees take their steps together.
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from vereda.llm import arrays
 
-FAN_IN = 16
-# Every so-manyth string is sampled, and every so-manyth sample ends a lane.
-_SAMPLE_SPACING = 16
+FAN_IN = 32
+# Lanes are cut at a regular sample of the strings.
+_SAMPLE_SPACING = 8
+_SAMPLES_PER_LANE = 16
 
 # A player in a tree is one integer: its common prefix with the string that last beat it, then its
 # next byte inverted, then its row. Of two players beaten by the same string, the larger comes first.
@@ -64,7 +66,8 @@ class _LoserTrees:
 
     def __init__(self, strings: np.ndarray, shared: np.ndarray, starts: np.ndarray, stops: np.ndarray):
         count, self.width = strings.shape
-        self.octets = arrays.octets(strings.ravel())
+        self.bytes = np.pad(strings.ravel(), (0, self.width + 16))
+        self.octets, self.rests = arrays.octets(self.bytes), sliding_window_view(self.bytes, self.width)
         lanes, leaves = starts.shape
         filled, nobody = starts < stops, (-1 << _ROW_BITS) | count
 
@@ -84,21 +87,18 @@ class _LoserTrees:
         self.winners = players.ravel()
 
     def _byte(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return self.octets[rows * self.width + places].astype(np.uint8)
+        return self.bytes[rows * self.width + places]
 
     def _player(self, rows: np.ndarray, shared: np.ndarray) -> np.ndarray:
         return (shared << 8 | ~self._byte(rows, shared)) << _ROW_BITS | rows
 
     def _extend(self, left: np.ndarray, right: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """The common prefix of pairs of rows, looking only past the ``known`` bytes."""
-        shared, unsettled = known.copy(), np.arange(len(known))
-        while len(unsettled):
-            places = shared[unsettled]
-            differences = self.octets[left[unsettled] * self.width + places]
-            differences ^= self.octets[right[unsettled] * self.width + places]
-            places += np.bitwise_count(~differences & (differences - 1)) >> 3
-            shared[unsettled] = places
-            unsettled = unsettled[(differences == 0) & (places < self.width)]
+        """The common prefix of pairs of rows, looking only past the ``known`` bytes. Eight more settle most."""
+        left, right = left * self.width + known, right * self.width + known
+        differences = self.octets[left] ^ self.octets[right]
+        shared = known + (np.bitwise_count(~differences & (differences - 1)) >> 3)
+        longer = np.flatnonzero(differences == 0)
+        shared[longer] += _common_prefix(self.rests[left[longer] + 8], self.rests[right[longer] + 8])
         return np.minimum(shared, self.width)
 
     def _play(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +128,7 @@ def _lanes(keys: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.
     """Cut groups of runs, one per row of ``firsts`` and ``stops``, into lanes. Equal strings go by their row."""
     sample = np.arange(0, len(keys), _SAMPLE_SPACING)
     groups = np.searchsorted(firsts[:, 0], sample, "right") - 1
-    chosen = np.lexsort((keys[sample], groups))[_SAMPLE_SPACING::_SAMPLE_SPACING]
+    chosen = np.lexsort((keys[sample], groups))[_SAMPLES_PER_LANE::_SAMPLES_PER_LANE]
     splitters, low, high = sample[chosen, None], firsts[groups[chosen]], stops[groups[chosen]]
     while (searching := low < high).any():
         middle = (low + high) // 2
