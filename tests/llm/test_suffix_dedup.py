@@ -79,6 +79,18 @@ def test_odd_rows_and_other_columns(spark):
     assert all(row[name] == f"own {name}" for row in rows for name in CLASHING_NAMES)
 
 
+def test_cut_text_keeps_exactly_the_whole_characters(spark):
+    rng = random.Random(5)
+    texts = dict(enumerate("".join(rng.choices("éèĩ日旦😀😁", k=rng.randint(5, 40))) for _ in range(400)))
+    expected = {}
+    for doc_id, (spans, _) in brute_force.repeats(texts, 16).items():
+        data = bytearray(texts[doc_id].encode())
+        for start, stop in spans:
+            data[start:stop] = b"\xff" * (stop - start)
+        expected[doc_id] = data.decode(errors="ignore")
+    assert by_id(remove_repeats(documents(spark, list(texts.values())), 16), "text") == expected != texts
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_text(spark, texts):
     assert_exact(spark, dict(enumerate(texts)))

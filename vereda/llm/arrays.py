@@ -66,6 +66,14 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(opens))
 
 
+def repeated_rows(keys: np.ndarray) -> np.ndarray:
+    """The rows whose key another row has too, in order of their keys."""
+    order = np.argsort(keys)
+    ordered, repeated = keys[order], np.zeros(len(keys), bool)
+    repeated[1:] = ordered[1:] == ordered[:-1]
+    return order[repeated | np.roll(repeated, -1)]
+
+
 def contains(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key is in the sorted array."""
     if not len(ordered):

@@ -7,7 +7,7 @@ The vocabulary is read once and broadcast; its size is that of its file. Each wo
 import json
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
@@ -15,7 +15,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +22,7 @@ from pyspark.sql.types import StructType
 from vereda.llm import arrays
 from vereda.llm.bpe_automaton import MergeAutomaton
 from vereda.llm.pre_split import word_offsets
-from vereda.llm.text_blocks import TextBlock, map_blocks, text_blocks, text_bytes
+from vereda.llm.text_blocks import TextBlock, prefer_small_batches, text_blocks, text_bytes
 from vereda.operators.frames import as_schema
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -127,61 +126,72 @@ class Vocabulary:
         return arrays.binary_column(data, offsets[arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
 
-def _shared(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
-    """Broadcast a fresh copy, which does not carry a compiled automaton along."""
-    return rows.sparkSession.sparkContext.broadcast(replace(vocabulary))
+# Cuts a batch into parts, and yields each with its result columns.
+_BatchWork = Callable[[Vocabulary, pa.RecordBatch], Iterator[tuple[pa.RecordBatch, dict[str, pa.Array]]]]
 
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(text_bytes().cast("string")).cast("binary")
+def _map_rows(
+    rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], given: Column, work: _BatchWork, results: str
+) -> DataFrame:
+    """The columns to ``keep`` beside the ``results`` that ``work`` makes of a ``given`` column, in small batches."""
+    # A fresh copy, which does not carry a compiled automaton along.
+    shared = rows.sparkSession.sparkContext.broadcast(replace(vocabulary))
 
+    def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, columns in work(shared.value, batch):
+                yield pa.record_batch({"kept": part["kept"], **columns})
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, into: str = "token_ids") -> DataFrame:
-    """Add, or replace, a column with the token ids of every whole ``text``.
+    prefer_small_batches(rows.sparkSession)
+    rows, layout = rows.select(F.struct(*keep).alias("kept"), given), as_schema(results)
+    mapped, row = rows.mapInArrow(each_batch, StructType([rows.schema["kept"], *layout])), F.col("kept")
+    for name in layout.names:
+        row = row.withField(name, _as_valid_text(F.col(name)) if name == "decoded" else F.col(name))
+    return mapped.select(row.alias("row")).select("row.*")
+
+
+def _as_valid_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
+
+
+def _valid_bytes() -> Column:
+    return _as_valid_text(text_bytes()).cast("binary").alias("text")
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """The columns to ``keep`` with, added or replaced, the ``token_ids`` of every whole ``text``.
 
     Special strings in a text become their ids, and none is added. A null or empty text has no ids.
-    Bytes that are not UTF-8 are read as U+FFFD. Every row and every other column stays as it is.
+    Bytes that are not UTF-8 are read as U+FFFD. Every row stays, repeated or not.
     """
-    shared = _shared(docs, vocabulary)
 
-    def token_ids(column: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.record_batch({"text": column})])
-        return pa.concat_arrays([shared.value.encode(block) for block in blocks])
+    def there(own: Vocabulary, batch: pa.RecordBatch) -> Iterator[tuple]:
+        return ((block.rows, {"token_ids": own.encode(block)}) for block in text_blocks([batch]))
 
-    # Marked as varying only so that Spark calls it once, however often the ids are used.
-    return docs.withColumn(into, F.arrow_udf(token_ids, "array<int>").asNondeterministic()(_valid_text()))
+    return _map_rows(docs, vocabulary, keep, _valid_bytes(), there, "token_ids array<int>")
 
 
-def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
-    """Add, or replace, a column with the text that the labels of each row's ids spell.
+def decode(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """The columns to ``keep`` with, added or replaced, the text ``decoded`` from the labels of the ``token_ids``.
 
     Special tokens are spelled out, unknown and null ids are skipped, and a null list is the empty text.
     Where the ids end or begin within a character, U+FFFD stands for the fragment.
     """
-    shared = _shared(rows, vocabulary)
 
-    def label_bytes(column: pa.Array) -> pa.Array:
-        steps = arrays.slices_within(column.value_lengths().fill_null(0).to_numpy(), _IDS_PER_STEP)
-        return pa.concat_arrays([shared.value.decode(column[step]) for step in steps])
+    def back(own: Vocabulary, batch: pa.RecordBatch) -> Iterator[tuple]:
+        for step in arrays.slices_within(batch["token_ids"].value_lengths().fill_null(0).to_numpy(), _IDS_PER_STEP):
+            yield batch[step], {"decoded": own.decode(batch["token_ids"][step])}
 
-    spelled = F.arrow_udf(label_bytes, "binary").asNondeterministic()(ids)
-    return rows.withColumn(into, F.make_valid_utf8(spelled.cast("string")))
+    return _map_rows(rows, vocabulary, keep, F.col("token_ids"), back, "decoded binary")
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns to ``keep``, the ``token_ids`` of ``encode``, their ``decoded`` text, and if it is ``lossless``.
+    """``encode`` and ``decode`` in one worker, which needs less memory than two, and whether that was ``lossless``."""
 
-    Both directions run block by block in one worker, which needs less memory than one after the other.
-    """
-    shared = _shared(docs, vocabulary)
-
-    def there_and_back(block: TextBlock) -> Iterator[pa.RecordBatch]:
-        ids = shared.value.encode(block)
-        decoded = shared.value.decode(ids)
-        results = {"token_ids": ids, "decoded": decoded, "lossless": pc.equal(decoded, block.rows["text"])}
-        yield pa.record_batch({"kept": block.rows["kept"], **results})
-
-    rows = docs.select(F.struct(*keep).alias("kept"), _valid_text().alias("text"))
-    schema = StructType([rows.schema["kept"], *as_schema("token_ids array<int>, decoded binary, lossless boolean")])
-    decoded = F.make_valid_utf8(F.col("decoded").cast("string")).alias("decoded")
-    return map_blocks(rows, there_and_back, schema).select("kept.*", "token_ids", decoded, "lossless")
+    def there_and_back(own: Vocabulary, batch: pa.RecordBatch) -> Iterator[tuple]:
+        for block in text_blocks([batch]):
+            decoded = own.decode(ids := own.encode(block))
+            yield block.rows, {"token_ids": ids, "decoded": decoded, "lossless": pc.equal(decoded, block.rows["text"])}
+
+    results = "token_ids array<int>, decoded binary, lossless boolean"
+    return _map_rows(docs, vocabulary, keep, _valid_bytes(), there_and_back, results)

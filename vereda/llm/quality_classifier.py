@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays
-from vereda.llm.text_blocks import TextBlock, map_blocks, text_blocks, text_bytes, texts
+from vereda.llm.text_blocks import TextBlock, map_blocks, prefer_small_batches, text_blocks, text_bytes, texts
 from vereda.llm.training import SampleBound, labelled_sample, sigmoid
 
 PASSAGE_WORDS = 64
@@ -203,4 +203,5 @@ def keep_good(docs: DataFrame, model: AttentionModel, threshold: float = THRESHO
         blocks = text_blocks([pa.record_batch({"text": column})])
         return pa.concat_arrays([pa.array(_scores(block, model)[0] >= threshold) for block in blocks])
 
+    prefer_small_batches(docs.sparkSession)
     return docs.where(F.arrow_udf(is_good, "boolean")(text_bytes()))

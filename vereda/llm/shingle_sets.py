@@ -75,12 +75,19 @@ def _notes_and_rest(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
     return messages.filter(messages["documents"].is_valid()), messages.filter(messages["documents"].is_null())
 
 
+def _total_holders(postings: np.ndarray) -> np.ndarray:
+    """For every posting, how many documents hold its shingle in all blocks together."""
+    repeated = arrays.repeated_rows(postings["shingle"])
+    holders, counts = np.maximum(-postings["holder"], 1).astype(np.int64), arrays.runs(postings["shingle"][repeated])[1]
+    holders[repeated] = np.repeat(arrays.row_sums(holders[repeated], arrays.offsets_of(counts)), counts)
+    return holders
+
+
 def _count_holders(bucket: pa.Table) -> pa.Table:
     notes, asked = _notes_and_rest(bucket)
     data, offsets = arrays.bytes_of(asked["records"])
     postings = data.view(_POSTING)
-    numbers = arrays.numbered(pa.array(postings["shingle"].copy()))
-    holders = np.bincount(numbers, np.maximum(-postings["holder"], 1))[numbers]
+    holders = _total_holders(postings)
     shared = np.flatnonzero(holders > 1)
     levels = np.ceil(4 * np.log2(holders[shared]))
     answers = parcels.make_records(_ANSWER, postings["shingle"][shared], postings["holder"][shared], levels)

@@ -22,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays, parcels, string_merge
@@ -191,9 +191,17 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, grain: Grain =
         return stage(repeats.groupBy("bucket").applyInArrow(_spans_per_document, _SPANS))
 
 
-def _whole_characters(stretches: pa.Array) -> pa.Array:
-    texts = ["".join(stretch.decode(errors="ignore") for stretch in row) for row in stretches.to_pylist()]
-    return pa.array(texts, pa.string())
+def _character_boundary(place: Column, step: int) -> Column:
+    """The nearest place in ``bytes``, going by ``step``, that is not within a character."""
+    places = [place + step * distance for distance in range(4)]
+    within = [F.substring("bytes", tried + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for tried in places]
+    return F.coalesce(*(F.when(~inside, tried) for inside, tried in zip(within, places)), place)
+
+
+def _stretches(starts: Column, stops: Column) -> Column:
+    """The ``bytes`` from each start to its stop, joined."""
+    parts = F.zip_with(starts, stops, lambda start, stop: F.substring("bytes", start + 1, stop - start).cast("string"))
+    return F.array_join(parts, "")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, grain: Grain = Grain()) -> DataFrame:
@@ -208,11 +216,12 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, grain: Grain =
     spans = F.coalesce("spans", F.array())
     starts = F.array_prepend(spans["stop"], 0)
     stops = F.array_append(spans["start"], F.octet_length("bytes"))
-    stretches = F.zip_with(starts, stops, lambda start, stop: F.substring("bytes", start + 1, stop - start))
+    whole_starts = F.transform(starts, lambda start: _character_boundary(start, 1))
+    whole_stops = F.transform(stops, lambda stop: _character_boundary(stop, -1))
     results = {
-        "text": F.when(F.col("row.text").isNotNull(), F.arrow_udf(_whole_characters, "string")(stretches)),
+        "text": F.when(F.col("row.text").isNotNull(), _stretches(whole_starts, whole_stops)),
         "removed_spans": spans,
-        "kept_bytes": F.array_join(stretches.cast("array<string>"), "").cast("binary"),
+        "kept_bytes": _stretches(starts, stops).cast("binary"),
     }
     row = F.col("row")
     for name, value in results.items():

@@ -89,9 +89,7 @@ def _compare_variants(sightings: np.ndarray) -> np.ndarray:
     Returns those that would tell another task nothing new: all but the earliest sightings of an
     anchor's first two variants.
     """
-    by_anchor = np.argsort(sightings["anchor"])
-    _, sharers = arrays.runs(sightings["anchor"][by_anchor])
-    rows = by_anchor[np.repeat(sharers > 1, sharers)]
+    rows = arrays.repeated_rows(sightings["anchor"])
     rows = rows[np.lexsort([sightings[field][rows] for field in ("doc_id", "variant", "anchor")])]
     anchor, variant, doc_id, need = (sightings[field][rows] for field in _SIGHTING.names)
     firsts, copies = arrays.runs(anchor, variant)

@@ -9,13 +9,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vereda.llm import arrays
 
 BLOCK_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row weighs besides its text. It keeps a block of tiny texts under 2**15 rows.
 _ROW_BYTES = 64
 
@@ -23,6 +24,15 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches of a session that has not chosen their size. Results do not depend on it.
+
+    A batch exists in several copies outside the JVM's heap, where Spark's 64 MB soon exceed an executor's allowance.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(4 * BLOCK_BYTES))
+
+
 def text_bytes() -> Column:
     """The ``text`` column as UTF-8 bytes; a null text is empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
@@ -121,4 +131,5 @@ def map_blocks(
         for block in text_blocks(batches, block_bytes):
             yield from work(block)
 
+    prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(each_block, schema)
