@@ -65,7 +65,8 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]]
     """
     wordings = [(name, wording) for name, group in templates.items() for wording in group]
     index = _template_index(passages.sparkSession, wordings)
-    terms = _term_frequencies(passages, "passage").join(F.broadcast(index), "term", "left")
+    # Every step below groups by passage, so after this one shuffle of the texts no term has to move.
+    terms = _term_frequencies(passages.repartition("passage"), "passage").join(F.broadcast(index), "term", "left")
     terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(1 + len(wordings)))))
     norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = terms.select("passage", "weight", F.inline("postings")).groupBy("passage", "template")
