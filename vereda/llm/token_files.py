@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays
+from vereda.llm.text_blocks import prefer_small_batches
 from vereda.storage import files
 from vereda.storage.scratch import stage
 
@@ -60,6 +61,7 @@ def write_token_files(encoded: DataFrame, folder: str, end_id: int, token_type:
                 yield pa.record_batch({"doc_id": batch["doc_id"], "file": [name] * len(batch), "start": starts})
         system.move(unfinished, f"{path}/{name}")
 
+    prefer_small_batches(encoded.sparkSession)
     rows = encoded.select(F.col("doc_id").cast("bigint"), "token_ids").sortWithinPartitions("doc_id", "token_ids")
     return stage(rows.mapInArrow(write, "doc_id bigint, file string, start bigint"))
 
