@@ -134,13 +134,15 @@ class _Join:
         return pairs.join(self._side("a"), "a").join(self._side("b"), "b").select("a", "b", "size_a", "size_b", overlap)
 
     def _squads(self) -> DataFrame:
-        """The families in squads of bounded size, each with its ``smallest`` size and the ``most_added`` shingles."""
+        """The families in squads of bounded size, with the ``size`` and ``added`` shingles of the easiest to link."""
         counts = self.families.groupBy("family").count()
         squad = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("count") * _SQUADS_PER_PART / self.per_part)).alias("squad")
         members = F.collect_list(F.struct("set_id", "size", "added", "removed")).alias("members")
-        most_added = F.coalesce(F.max(F.array_size("added")), F.lit(0)).alias("most_added")
+        above, below = self.threshold.as_integer_ratio()
+        added = F.coalesce(F.array_size("added"), F.lit(0)).cast("bigint")
+        easiest = F.max_by(F.struct("size", added.alias("added")), added * (above + below) - F.col("size") * above)
         squads = lookup(self.families.drop("prefix"), counts, "family").groupBy("family", squad)
-        return self.work.stage(squads.agg(F.min("size").alias("smallest"), most_added, members))
+        return self.work.stage(squads.agg(F.count("*").alias("count"), easiest.alias("easiest"), members))
 
     def derived_links(self, pairs: DataFrame, one_is_enough: bool) -> DataFrame:
         """The links between members of the families ``a`` and ``b``, from the ``overlap`` of their leaders."""
@@ -148,8 +150,12 @@ class _Join:
         sides = {name: squads.toDF(name, *(f"{column}_{name}" for column in squads.columns[1:])) for name in "ab"}
         for name, side in sides.items():
             tiles = tiles.join(side.drop(f"members_{name}"), name)
-        at_best = F.col("overlap") + F.col("most_added_a") + F.col("most_added_b")
-        tiles = tiles.where(_reaches(threshold, at_best, F.col("smallest_a"), F.col("smallest_b")))
+        at_best = F.col("overlap") + F.col("easiest_a.added") + F.col("easiest_b.added")
+        tiles = tiles.where(_reaches(threshold, at_best, F.col("easiest_a.size"), F.col("easiest_b.size")))
+        # The squad that is joined first is shuffled once per tile, so the larger one goes last.
+        swap, mirrored = F.expr("a != b AND count_a > count_b"), ["a", "squad_a", "squad_b", "b"]
+        places = zip(mirrored, reversed(mirrored))
+        tiles = tiles.withColumns({own: F.when(swap, F.col(other)).otherwise(F.col(own)) for own, other in places})
         for name, side in sides.items():
             side = side.select(name, f"squad_{name}", f"members_{name}").join(self._side(name), name)
             tiles = tiles.join(side, [name, f"squad_{name}"])
