@@ -1,12 +1,12 @@
 """A Parquet table that a stream keeps current, exactly once, without rewriting it for every batch.
 
 Each micro-batch publishes only its own rows, under its batch id. A batch that is run again after a
-crash replaces itself. Reading merges the latest snapshot with the batches after it, and every few
-batches that merge is saved as the next snapshot.
+crash replaces itself. Every sixteen batches are merged into a snapshot, every sixteen such snapshots
+into a larger one, and so on. So both the times that a row is rewritten and the parts that reading
+merges grow only with the logarithm of the number of batches.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from vereda.operators.dedup import keep_last
 from vereda.operators.frames import as_schema, literal_table
 from vereda.storage import files
-from vereda.storage.editions import current_edition, publish
+from vereda.storage.editions import Edition, current_edition, new_edition
 
 Merge = Callable[[DataFrame], DataFrame]
 
 BATCHES_PER_SNAPSHOT = 16
+# The note in which a snapshot names its first batch. One without it holds the whole table.
+_SINCE = "SINCE"
 
 
 def upserting(keys: Sequence[str]) -> Merge:
@@ -48,33 +50,53 @@ class BatchTable:
         merge: Merge | None = None,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ):
+        if batches_per_snapshot < 2:
+            raise ValueError("a snapshot must merge at least two batches")
         self.spark = spark
         self.folder = folder
         self.schema = as_schema(schema)
         self.merge = merge
         self.batches_per_snapshot = batches_per_snapshot
 
-    def _publish(self, part: str, batch_id: int, rows: DataFrame) -> None:
+    def _publish(self, part: str, batch_id: int, rows: DataFrame, since: int = 0) -> Edition:
         stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        publish(self.spark, f"{self.folder}/{part}/{batch_id}", tables={"rows": stamped})
-
-    def _published(self, part: str, batch_id: int) -> list[str]:
-        edition = current_edition(self.spark, f"{self.folder}/{part}/{batch_id}")
-        return [f"{edition.folder}/rows.parquet"] if edition else []
-
-    def _batch_ids(self, part: str) -> list[int]:
-        return sorted(map(int, files.children(self.spark, f"{self.folder}/{part}")), reverse=True)
-
-    def _scan(self, paths: list[str]) -> DataFrame:
+        with new_edition(self.spark, f"{self.folder}/{part}/{batch_id}") as edition:
+            edition.write(tables={"rows": stamped})
+            if since:
+                edition.add_note(_SINCE, str(since))
+        return edition
+
+    def _published(self, part: str, batch_id: int) -> Edition | None:
+        return current_edition(self.spark, f"{self.folder}/{part}/{batch_id}")
+
+    def _cover(self, since: int) -> tuple[list[Edition], int]:
+        """The fewest parts that hold each batch from ``since`` on exactly once, and the first batch that they hold."""
+        names = (files.children(self.spark, f"{self.folder}/{part}") for part in ("snapshots", "batches"))
+        parts, first = [], max((int(name) + 1 for listed in names for name in listed), default=0)
+        while first > since:
+            first -= 1
+            if snapshot := self._published("snapshots", first):
+                parts.append(snapshot)
+                first = int(snapshot.note(_SINCE) or 0)
+            elif batch := self._published("batches", first):
+                parts.append(batch)
+        return parts, first
+
+    def _merged(self, parts: list[Edition]) -> DataFrame:
         stamped = StructType([*self.schema, StructField("batch_id", LongType())])
-        return self.spark.read.schema(stamped).parquet(*paths) if paths else literal_table(self.spark, [], stamped)
+        paths = [f"{part.folder}/rows.parquet" for part in parts]
+        rows = self.spark.read.schema(stamped).parquet(*paths) if paths else literal_table(self.spark, [], stamped)
+        return (self.merge(rows) if self.merge and len(paths) > 1 else rows).select(*self.schema.names)
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Merge one batch into the table. Returns the batch as stored, which is cheap to read again."""
-        self._publish("batches", batch_id, rows)
-        if self.merge and (batch_id + 1) % self.batches_per_snapshot == 0:
-            self.replace(batch_id, self.read())
-        return self._scan(self._published("batches", batch_id)).drop("batch_id")
+        batch, span = self._publish("batches", batch_id, rows), 1
+        while (batch_id + 1) % (span * self.batches_per_snapshot) == 0:
+            span *= self.batches_per_snapshot
+        if self.merge and span > 1:
+            parts, since = self._cover(batch_id + 1 - span)
+            self._publish("snapshots", batch_id, self._merged(parts), since)
+        return self._merged([batch])
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as of a batch."""
@@ -82,8 +104,4 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table as of the last batch written."""
-        snapshot = next((batch for batch in self._batch_ids("snapshots") if self._published("snapshots", batch)), -1)
-        later = [self._published("batches", batch) for batch in self._batch_ids("batches") if batch > snapshot]
-        paths = list(chain(self._published("snapshots", snapshot), *later))
-        rows = self._scan(paths)
-        return (self.merge(rows) if self.merge and len(paths) > 1 else rows).select(*self.schema.names)
+        return self._merged(self._cover(0)[0])
