@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
@@ -47,6 +48,32 @@ def test_queries_of_several_waves_are_all_answered(spark):
     assert tuples(found) == [(query, 1, *brute_force.nearest(vectors, query, 1)[0]) for query in vectors]
 
 
+def test_a_floor_spares_most_exact_scores_and_loses_nothing_above_it(spark):
+    index = build_index(embeddings(spark, random_vectors(3000, 32, seed=5).items()))
+    shard, vectors = Shard(index.shards.toArrow(), index.rotation), random_vectors(40, 32, seed=6)
+    scores = np.array(list(vectors.values())) @ shard.vectors.T
+    queries = pa.table({"vec_id": list(vectors), "embedding": list(vectors.values())})
+    without = queries.append_column("floor", pa.nulls(40, pa.float64()))
+    with_floor = queries.append_column("floor", pa.array(scores.max(axis=1) - 1e-9))
+    assert shard.candidates(with_floor, 20, 3.0, False).sum() < shard.candidates(without, 20, 3.0, False).sum() / 5
+    assert shard.nearest(with_floor, 20, 3.0, False)["vec_id"].to_pylist() == scores.argmax(axis=1).tolist()
+
+
+def test_double_vectors_keep_their_precision(spark):
+    table = spark.createDataFrame([(1, [1.0]), (2, [0.1]), (3, [0.1 + 1e-12])], "vec_id long, embedding array<double>")
+    found = search(build_index(table), table.where("vec_id = 1"), 2, skip_self=True)
+    assert tuples(found) == [(1, 1, 3, 0.1 + 1e-12), (1, 2, 2, 0.1)]
+
+
+def test_shards_smaller_than_k_and_lengths_with_fewer_shards(spark):
+    short = random_vectors(50, 2, seed=7)
+    long = {vec_id + 100: vector for vec_id, vector in random_vectors(3, 3, seed=8).items()}
+    table = embeddings(spark, (short | long).items())
+    found = search(build_index(table, shard_numbers=12), table.where("vec_id % 100 = 0"), 20, skip_self=True)
+    expected = [*brute_force.nearest(short, 0, 20), *brute_force.nearest(long, 100, 20)]
+    assert [row[2:] for row in tuples(found)] == [tuple(pair) for pair in expected]
+
+
 def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smaller_ids(spark):
     table = embeddings(spark, [(vec_id, [0.1, 0.7, -0.3]) for vec_id in range(900)])
     found = search(build_index(table, shard_numbers=600), table.where("vec_id = 2"), 4, skip_self=True)

@@ -4,16 +4,19 @@ A vector's offset from its shard's centroid is turned by a random rotation, and
 of each coordinate. Two scalars go with the bits: a ``scale`` that makes the estimate of an inner
 product unbiased, and a ``margin``, the standard deviation that bounds its error (Gao and Long,
 "RaBitQ: quantizing high-dimensional vectors with a theoretical error bound", 2024). A vector is scored
-exactly only if its upper bound reaches the k-th best exact score among the best estimates.
+exactly only if its upper bound reaches the query's *floor*, an exact score that k vectors are known to have.
 
 The index is a table of bounded shards. Every block of queries visits every shard, so no task holds
-more than one of each, and a crowd of equal vectors is spread like any others.
+more than one of each, and a crowd of equal vectors is spread like any others. The shards are visited
+in growing waves, and each query brings the floor that the earlier waves reached. So the larger the
+index, the smaller the share of it that is scored exactly, and most visits return no row at all.
 
 Vectors that are null, empty or zero, that hold a null or a non-finite number, or that have no id
 take no part. Vectors are compared only with those of the same length. Rows that repeat an id are
 taken for copies and count once. Other columns are ignored, and an empty table gives an empty result.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,23 +25,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays
-from vereda.operators.frames import highest, union_all
+from vereda.operators.frames import highest
+from vereda.operators.joins import lookup
 from vereda.storage.scratch import stage, workspace
 
 # How many numbers the vectors of one shard, or of one block of queries, hold together.
 SHARD_NUMBERS = 1 << 19
 # The width of the error bound in standard deviations. At 3, about one borderline neighbour in 700 is missed.
 CONFIDENCE = 3.0
-# Each block of queries needs its own copy of the index in the shuffle, so only this many go at a time.
-BLOCKS_PER_WAVE = 4
+# A visit puts a shard and a block in the shuffle, so a wave has at most this many for every shard or block there is.
+VISITS_PER_PART = 2
 
+_WAVE_GROWTH = 8
 _ESTIMATES_PER_STEP = 1 << 20
 _ROUNDING = 1e-6
 _MOST_ROWS_PER_SHARD = 1 << 14
 
 _VISIT = ("dimension", "shard", "block")
 _SHARD = """dimension int, shard bigint, ids array<bigint>, centroid array<double>, codes binary,
-    scales array<double>, margins array<double>, vectors array<double>"""
+    scales array<double>, margins array<double>, vectors binary"""
 
 
 @dataclass(frozen=True)
@@ -100,11 +105,11 @@ def _encode(rows: pa.Table, rotation: Rotation) -> pa.Table:
         "centroid": centroid,
         "scales": lengths / (alignment * np.sqrt(bits)),
         "margins": lengths * np.sqrt(np.maximum(alignment**-2 - 1, 0) / (bits - 1)),
-        "vectors": vectors.ravel(),
     }
     lists = {name: arrays.list_column(values, np.array([0, len(values)])) for name, values in lists.items()}
-    codes = [np.packbits(turned > 0, axis=1).tobytes()]
-    return pa.table({"dimension": rows["dimension"][:1], "shard": rows["shard"][:1], "codes": codes, **lists})
+    precision = "<f4" if rows["embedding"].type.value_type == pa.float32() else "<f8"
+    packed = {"codes": [np.packbits(turned > 0, axis=1).tobytes()], "vectors": [vectors.astype(precision).tobytes()]}
+    return pa.table({"dimension": rows["dimension"][:1], "shard": rows["shard"][:1], **packed, **lists})
 
 
 def build_index(vectors: DataFrame, rotation: Rotation = Rotation(), shard_numbers: int = SHARD_NUMBERS) -> BitIndex:
@@ -118,10 +123,11 @@ class Shard:
     """One row of the index, ready to be searched."""
 
     def __init__(self, row: pa.Table, rotation: Rotation):
-        lists = (arrays.values_of(row[name])[0] for name in ("ids", "centroid", "scales", "margins", "vectors"))
-        self.ids, self.centroid, self.scales, self.margins, vectors = lists
-        self.vectors, self.turn = vectors.reshape(len(self.ids), -1), rotation.matrix(len(self.centroid))
-        codes = arrays.bytes_of(row["codes"])[0].reshape(len(self.ids), -1)
+        lists = (arrays.values_of(row[name])[0] for name in ("ids", "centroid", "scales", "margins"))
+        self.ids, self.centroid, self.scales, self.margins = lists
+        codes, vectors = (arrays.bytes_of(row[name])[0].reshape(len(self.ids), -1) for name in ("codes", "vectors"))
+        self.vectors = np.asfortranarray(vectors.view(f"<f{vectors.shape[1] // len(self.centroid)}"), np.float64)
+        self.turn = rotation.matrix(len(self.centroid))
         self.signs = np.unpackbits(codes, axis=1, count=self.turn.shape[1]).astype(np.float32) * 2 - 1
 
     def estimates(self, directions: np.ndarray) -> np.ndarray:
@@ -129,34 +135,54 @@ class Shard:
         with_codes = (directions @ self.turn).astype(np.float32) @ self.signs.T
         return with_codes * self.scales + (directions @ self.centroid)[:, None]
 
-    def _exact(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    def _exact(self, queries: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
         # Added up from left to right, so that equal vectors tie exactly in whichever shard they are.
-        return np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
+        scores = np.zeros(rows.shape)
+        for of_queries, of_vectors in zip(queries.T, self.vectors.T):
+            scores += of_queries[asking] * of_vectors[rows]
+        return scores
 
-    def nearest(self, queries: pa.Table, k: int, confidence: float, skip_self: bool) -> pa.Table:
-        vectors, query_ids = _matrix(queries), queries["vec_id"].to_numpy()
+    def candidates(self, queries: pa.Table, k: int, confidence: float, skip_self: bool) -> np.ndarray:
+        """For every query and vector, whether the upper bound reaches the ``floor``.
+
+        A query with a null floor gets the lowest exact score among its ``k`` best estimates.
+        """
+        vectors, floors = _matrix(queries), queries["floor"].fill_null(-np.inf).to_numpy().copy()
         directions, lengths = _directions(vectors)
+        allowed = (queries["vec_id"].to_numpy()[:, None] != self.ids) | (not skip_self)
+        estimates = np.where(allowed, self.estimates(directions), -np.inf)
+        new = np.flatnonzero(np.isneginf(floors) & (len(self.ids) > k))
+        likeliest = np.argpartition(estimates[new], -min(k, len(self.ids)), axis=1)[:, -k:]
+        floors[new] = self._exact(vectors, new[:, None], likeliest).min(axis=1)
         errors = confidence * self.margins + _ROUNDING * np.linalg.norm(self.centroid)
-        found_ids, found_scores = [], []
-        for query_id, query, length, estimates in zip(query_ids, vectors, lengths, self.estimates(directions)):
-            rows = np.flatnonzero(self.ids != query_id) if skip_self else np.arange(len(self.ids))
-            if len(rows) > k:
-                likeliest = rows[np.argpartition(estimates[rows], -k)[-k:]]
-                in_reach = (estimates + errors) * length >= self._exact(likeliest, query).min()
-                in_reach[likeliest] = True
-                rows = rows[in_reach[rows]]
-            scores = self._exact(rows, query)
-            best = np.argsort(-scores, kind="stable")[:k]
-            found_ids.append(self.ids[rows[best]])
-            found_scores.append(scores[best])
-        found = {"vec_id": np.concatenate(found_ids), "score": np.concatenate(found_scores)}
-        return pa.table({"query_id": np.repeat(query_ids, [len(ids) for ids in found_ids]), **found})
-
-
-def _to_every(rows: DataFrame, layout: DataFrame, name: str) -> DataFrame:
-    """A copy of each row for every part that the layout has for its dimension."""
-    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return rows.join(layout, "dimension").withColumn(name, parts).drop("parts")
+        in_reach = allowed & (estimates + errors >= (floors / lengths)[:, None])
+        in_reach[new[:, None], likeliest] = True
+        return in_reach
+
+    def nearest(self, queries: pa.Table, k: int, confidence: float, skip_self: bool) -> pa.Table:
+        """Each query's ``k`` best ``candidates`` by exact score, as far as they reach the floor that it brought."""
+        asking, rows = np.nonzero(self.candidates(queries, k, confidence, skip_self))
+        scores = self._exact(_matrix(queries), asking, rows)
+        best = np.flatnonzero(scores >= queries["floor"].fill_null(-np.inf).to_numpy()[asking])
+        best = best[np.lexsort((-scores[best], asking[best]))]
+        best = best[arrays.ranges(0, arrays.runs(asking[best])[1]) < k]
+        query_ids = queries["vec_id"].take(asking[best])
+        return pa.table({"query_id": query_ids, "vec_id": self.ids[rows[best]], "score": scores[best]})
+
+
+def _waves(shards: int, blocks: int) -> Iterator[range]:
+    """All shards, in ranges that grow from one shard to as many as the shuffle has room for."""
+    most, first = VISITS_PER_PART * (shards + blocks) // blocks, 0
+    while first < shards:
+        stop = min(first * _WAVE_GROWTH + 1, first + most, shards)
+        yield range(first, stop)
+        first = stop
+
+
+def _to_every(rows: DataFrame, layout: DataFrame, name: str, parts: range) -> DataFrame:
+    """A copy of each row for every one of the ``parts`` that the layout has for its dimension."""
+    numbers = F.explode(F.sequence(F.lit(parts.start), F.least("parts", F.lit(parts.stop)) - 1))
+    return rows.join(layout.where(F.col("parts") > parts.start), "dimension").withColumn(name, numbers).drop("parts")
 
 
 def search(
@@ -178,16 +204,27 @@ def search(
             step = _ESTIMATES_PER_STEP // len(shard.ids) + 1
             for start in range(0, len(block), step):
                 found.append(shard.nearest(block[start : start + step], k, confidence, skip_self))
-        return pa.concat_tables(found)
+        return pa.concat_tables(found).combine_chunks()
 
     blocks, block_layout = _in_parts(queries, index.shard_numbers, "block")
+    n_shards, n_blocks = (max(highest(layout, "parts"), 1) for layout in (index.layout, block_layout))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+
+    def found_in(wave: range, asking: DataFrame) -> DataFrame:
+        shards = index.shards.where(F.col("shard").between(wave[0], wave[-1]))
+        shards = _to_every(shards, block_layout, "block", range(n_blocks)).groupBy(*_VISIT)
+        visitors = _to_every(asking, index.layout, "shard", wave).groupBy(*_VISIT)
+        return shards.cogroup(visitors).applyInArrow(visit, "query_id bigint, vec_id bigint, score double")
+
+    def best_of(found: DataFrame) -> DataFrame:
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    first, *later = _waves(n_shards, n_blocks)
     with workspace(queries.sparkSession) as work:
-        blocks, results = work.stage(blocks), []
-        for first in range(0, max(highest(block_layout, "parts"), 1), BLOCKS_PER_WAVE):
-            in_wave = F.col("block").between(first, first + BLOCKS_PER_WAVE - 1)
-            shards = _to_every(index.shards, block_layout, "block").where(in_wave).groupBy(*_VISIT)
-            visitors = _to_every(blocks.where(in_wave), index.layout, "shard").groupBy(*_VISIT)
-            found = shards.cogroup(visitors).applyInArrow(visit, "query_id bigint, vec_id bigint, score double")
-            results.append(stage(found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)))
-    return union_all(results)
+        blocks = work.stage(blocks)
+        best = best_of(found_in(first, blocks.withColumn("floor", F.lit(None).cast("double"))))
+        for wave in later:
+            best = work.stage(best)
+            floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+            best = best_of(found_in(wave, lookup(blocks, floors, "vec_id")).unionByName(best.drop("rank")))
+        return stage(best)
