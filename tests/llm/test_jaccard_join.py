@@ -78,6 +78,17 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert tuples(kept, "doc_id") == [(1,), (2,), (3,), (9,), (None,)]
 
 
+def test_of_different_rows_with_one_id_the_first_text_stays(spark, as_if_large):
+    docs = documents(spark, ["c d", "a b", "e f", "e f", None, None], [1, 1, 2, 3, 4, 4])
+    assert tuples(keep_one_per_class(docs), "doc_id", "text") == [(1, "a b"), (2, "e f"), (4, None)]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark):
+    kept = keep_one_per_class(documents(spark, ["a b", "a b", "c d"]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 

@@ -30,7 +30,9 @@ from vereda.llm import arrays
 from vereda.llm.parcels import Grain
 from vereda.llm.shingle_sets import shingle_sets
 from vereda.llm.skip_index import ENTRIES_PER_PART, candidate_pairs
+from vereda.llm.text_blocks import text_bytes
 from vereda.operators.components import connected_components
+from vereda.operators.frames import union_all
 from vereda.operators.joins import lookup
 from vereda.storage.scratch import Workspace, stage, workspace
 
@@ -239,8 +241,17 @@ def similarity_classes(
 
 
 def keep_one_per_class(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """One whole row for the smallest id of each of the ``similarity_classes``, and all rows without an id."""
-    firsts = similarity_classes(docs, width, threshold).where("doc_id = component_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    once = rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.first("row").alias("row"))
-    return once.join(firsts, "doc_id", "left_semi").union(rows.where(F.col("doc_id").isNull())).select("row.*")
+    """One whole row for the smallest id of each of the ``similarity_classes``, and all rows without an id.
+
+    Of several rows with that id, the one whose text sorts first stays. The texts meet only the ids that
+    lose a row, so they are not shuffled at all where Spark finds those few enough to broadcast.
+    """
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    verdicts = similarity_classes(docs, width, threshold).groupBy("doc_id").agg(stays, F.count("*").alias("copies"))
+    losing = stage(verdicts.where("NOT stays OR copies > 1"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"), text_bytes().alias("text"))
+    kept = [rows.where("doc_id IS NOT NULL").join(losing, "doc_id", "left_anti"), rows.where("doc_id IS NULL")]
+    if not losing.where("stays").isEmpty():
+        repeated = rows.join(stage(losing.where("stays")), "doc_id", "left_semi")
+        kept.append(repeated.groupBy("doc_id").agg(F.min_by("row", "text").alias("row")))
+    return union_all(part.select("row") for part in kept).select("row.*")
