@@ -61,6 +61,39 @@ def test_a_licence_file_at_the_root_covers_every_path(spark):
     assert {row.path for row in found if row.license == "MPL-2.0"} == {"LICENSE.md", "a", "/b/c/d"}
 
 
+def notices(spark, texts):
+    """The licence that each of the named texts states itself, in a tree that would hand it another."""
+    found = scan(spark, ["LICENSE", *texts], [LESSER, *texts.values()])
+    return {row.path: row.license for row in found if row.origin == "notice"}
+
+
+def test_a_header_is_scored_whole_wherever_it_stands(spark):
+    # The code around the headers and the holders' name are made up for the test.
+    code = "".join(f"step_{number} = run({number})\n" for number in range(150))
+    holders = "THE FIRST AND SECOND EXAMPLE WORKS OF NORTH AND SOUTH NOWHERE, THEIR HEIRS AND THEIR MANY FRIENDS"
+    headers = [
+        ("MIT", wordings.MIT_TEXT),
+        ("BSD-2-Clause", wordings.BSD_2_TEXT),
+        ("BSD-3-Clause", wordings.BSD_3_TEXT),
+        ("BSD-2-Clause", re.sub("THE COPYRIGHT HOLDERS?", holders, wordings.BSD_2_TEXT)),
+        ("BSD-3-Clause", re.sub(r"\d\.", "*", wordings.BSD_3_TEXT)),
+    ]
+    places = {
+        "shebang": lambda header: f"#!/bin/sh\n\n{commented(header, '# ')}{code}",
+        "php": lambda header: f"<?php\n/*\n{commented(header, ' * ')} */\n{code}",
+        "docstring": lambda header: f'"""Helpers.\n\n{OWNER}\n\n{header}\n"""\n{code}',
+        "plain": lambda header: header,
+        "amid_code": lambda header: f"{code}{header}\n{code}",
+        "last": lambda header: f"{code}{header}",
+    }
+    cases = [
+        (f"{place}/{number}", name, put(header))
+        for place, put in places.items()
+        for number, (name, header) in enumerate(headers)
+    ]
+    assert notices(spark, {path: text for path, _, text in cases}) == {path: name for path, name, _ in cases}
+
+
 def test_cosines_equal_those_of_dense_vectors(spark):
     templates = {"one": ["red green blue", "red red yellow 2.0"], "two": ["green yellow black red"]}
     passages = ["Red, green; BLUE", "yellow black and unknown words", "red red red 2.0", "nothing shared"]

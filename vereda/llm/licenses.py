@@ -4,6 +4,9 @@ A file's *passages* are the places where a licence can be stated: its header com
 licence file, and anywhere in the text the paragraphs, lines and sentences with a telling word. Each
 distinct passage becomes a sparse TF-IDF vector of words and word pairs, and is compared by cosine with
 the templates. A file without a match inherits from the licence file in the nearest directory above it.
+
+A statement need not begin or end where a comment, paragraph or sentence does. So *windows* are passages
+too: runs of as many words as a template has, laid wherever a word pair lines up with that template.
 """
 
 import math
@@ -32,51 +35,117 @@ _TERM = r"\p{L}+|\d+(?:\.\d+)*+"
 def _passages(text: Column, is_license_file: Column) -> Column:
     telling = [F.filter(F.split(text, between), lambda part: part.rlike(TELLING_WORD)) for between in _SEPARATORS]
     whole = F.array(F.when(is_license_file, text).otherwise(F.regexp_extract(text, HEADER_COMMENT, 1)))
-    return F.when(is_license_file | text.rlike(TELLING_WORD), F.array_distinct(F.concat(whole, *telling)))
+    return F.array_distinct(F.concat(whole, *telling))
 
 
-def _term_frequencies(rows: DataFrame, key: str) -> DataFrame:
-    """The damped frequency ``tf`` of every word and every pair of neighbouring words in each ``text``."""
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    rows = rows.select(key, F.array_remove(F.regexp_extract_all(spelled, F.lit(_TERM), 0), "the").alias("words"))
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
-    terms = rows.select(key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+def _words(text: str) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.array_remove(F.regexp_extract_all(spelled, F.lit(_TERM), 0), "the")
 
 
-def _template_index(spark: SparkSession, wordings: list[tuple[str, str]]) -> DataFrame:
-    """Each ``term`` of the templates with its ``idf``, and its weights in their vectors of length 1."""
-    templates = literal_table(spark, wordings, "license string, text string")
-    templates = templates.select(F.struct("license", F.monotonically_increasing_id()).alias("template"), "text")
-    terms = _term_frequencies(templates, "template")
-    idf = terms.groupBy("term").agg((1 + F.log((1 + len(wordings)) / (1 + F.count("*")))).alias("idf"))
-    weights = terms.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    norms = weights.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    posting = F.struct("template", (F.col("weight") / F.col("norm")).alias("template_weight"))
-    return stage(weights.join(norms, "template").groupBy("term", "idf").agg(F.collect_list(posting).alias("postings")))
+def _pairs(words: str) -> Column:
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.array_compact(pairs)
 
 
-def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
-    """For each ``passage`` whose ``text`` shares a term with a template, the closest ``license`` and its ``cosine``.
+def _term_frequencies(rows: DataFrame, key: str) -> DataFrame:
+    """The damped frequency ``tf`` of every word and every pair of neighbours in each row's ``words``."""
+    terms = rows.select(key, F.explode(F.concat("words", _pairs("words"))).alias("term"))
+    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
-    ``evidence`` is the length of the passage's vector along that template. The inverse document
-    frequencies are those among the templates, so a verdict does not depend on the rest of the corpus.
-    The index, which is broadcast, is no larger than the templates that the caller holds.
+
+class _Templates:
+    """The ``wordings`` of the templates as words, and an ``index`` of their terms.
+
+    The index has each ``term`` with its ``idf``, and its weights in the templates' vectors of length 1.
     """
-    wordings = [(name, wording) for name, group in templates.items() for wording in group]
-    index = _template_index(passages.sparkSession, wordings)
+
+    def __init__(self, spark: SparkSession, templates: Mapping[str, Sequence[str]]):
+        rows = [(name, *numbered) for name, group in templates.items() for numbered in enumerate(group)]
+        table = literal_table(spark, rows, "license string, number int, text string")
+        template = F.struct("license", "number", F.size("words").alias("size"))
+        self.wordings = table.withColumn("words", _words("text")).withColumn("template", template)
+        self.highest_idf = 1 + math.log(1 + len(rows))
+
+        terms = _term_frequencies(self.wordings, "template")
+        idf = terms.groupBy("term").agg((1 + F.log((1 + len(rows)) / (1 + F.count("*")))).alias("idf"))
+        weights = terms.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
+        norms = weights.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+        postings = F.collect_list(F.struct("template", (F.col("weight") / F.col("norm")).alias("template_weight")))
+        self.index = stage(weights.join(norms, "template").groupBy("term", "idf").agg(postings.alias("postings")))
+
+
+def _stretches(words: Column, longest: int) -> Column:
+    """Overlapping pieces of bounded size. Any ``longest`` words in a row around a telling word lie whole in one."""
+
+    def stretch(first: Column) -> Column:
+        opens, closes = first == 1, first + 2 * longest > F.size(words)
+        text = F.array_join(F.slice(words, first, 2 * longest), " ")
+        return F.struct(text.alias("text"), opens.alias("opens"), closes.alias("closes"))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - longest, F.lit(1)), F.lit(longest))
+    return F.filter(F.transform(firsts, stretch), lambda piece: piece["text"].rlike(TELLING_WORD))
+
+
+def _windows(files: DataFrame, templates: _Templates, min_cosine: float) -> DataFrame:
+    """The ``text`` of the windows in each ``row``'s ``stretches``, with the ``size`` of the template behind each."""
+    keys = ["row", "stretch"]
+    stretches = files.select("row", F.posexplode("stretches").alias("stretch", "piece")).select(*keys, "piece.*")
+    stretches = stretches.repartition(*keys).withColumn("words", F.split("text", " "))
+
+    # No part of a stretch has a higher cosine than the length of the template's vector on the terms they share.
+    terms = stretches.select(*keys, F.explode(F.array_union("words", _pairs("words"))).alias("term"))
+    shared = terms.join(F.broadcast(templates.index), "term").select(*keys, F.inline("postings"))
+    ceiling = F.round(F.sqrt(F.sum(F.col("template_weight") ** 2)), 9).alias("ceiling")
+    in_reach = shared.groupBy(*keys, "template").agg(ceiling).where(F.col("ceiling") >= min_cosine)
+
+    # A template of one word has no pair, and is lined up by that word.
+    marks = F.when(F.size("words") == 1, F.col("words")).otherwise(_pairs("words"))
+    headers = templates.wordings.where(F.col("text").contains("\n"))
+    offsets = headers.select("template", F.posexplode(marks).alias("offset", "term"))
+    places = stretches.select(*keys, F.explode(F.array("words", _pairs("words"))).alias("terms"))
+    places = places.select(*keys, F.posexplode("terms").alias("place", "term"))
+    lined_up = places.join(F.broadcast(offsets), "term").join(in_reach, [*keys, "template"], "semi")
+    span = F.struct((F.col("place") - F.col("offset")).alias("start"), "template.size")
+    spans = lined_up.groupBy(*keys).agg(F.collect_set(span).alias("spans"))
+    windows = stretches.join(spans, keys).select("row", "words", "opens", "closes", F.inline("spans"))
+
+    # A window that juts out of its stretch lies whole in another. One that juts out of the text is pushed back in.
+    start, last_start = F.col("start"), F.size("words") - F.col("size")
+    windows = windows.where((F.col("opens") | (start >= 0)) & (F.col("closes") | (start <= last_start)))
+    first = F.greatest(F.least(start, last_start), F.lit(0)) + 1
+    return windows.select("row", F.array_join(F.slice("words", first, F.col("size")), " ").alias("text"), "size")
+
+
+def _closest(passages: DataFrame, templates: _Templates) -> DataFrame:
+    """As ``match_templates``, but a passage with a ``size`` meets no longer template, of which it is but a fragment."""
     # Every step below groups by passage, so after this one shuffle of the texts no term has to move.
-    terms = _term_frequencies(passages.repartition("passage"), "passage").join(F.broadcast(index), "term", "left")
-    terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(1 + len(wordings)))))
+    passages = passages.repartition("passage")
+    terms = _term_frequencies(passages.withColumn("words", _words("text")), "passage")
+    terms = terms.join(F.broadcast(templates.index), "term", "left")
+    terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(templates.highest_idf)))
     norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    norms = norms.join(passages.select("passage", "size"), "passage")
     products = terms.select("passage", "weight", F.inline("postings")).groupBy("passage", "template")
     products = products.agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product")).join(norms, "passage")
+    products = products.where(F.col("size").isNull() | (F.col("template.size") <= F.col("size")))
     cosine, evidence = F.round(F.col("product") / F.col("norm"), 9), F.round("product", 9)
     match = F.struct("template.license", cosine.alias("cosine"), evidence.alias("evidence"))
     closest = F.min_by(match, F.struct(-cosine, "template.license")).alias("match")
     return products.groupBy("passage").agg(closest).select("passage", "match.*")
 
 
+def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
+    """For each ``passage`` whose ``text`` shares a term with a template, the closest ``license`` and its ``cosine``.
+
+    ``evidence`` is the length of the passage's vector along that template. The inverse document
+    frequencies are those among the templates, so a verdict does not depend on the rest of the corpus.
+    The index, which is broadcast, is no larger than the templates that the caller holds.
+    """
+    passages = passages.select("passage", "text", F.lit(None).cast("int").alias("size"))
+    return _closest(passages, _Templates(passages.sparkSession, templates))
+
+
 def _strongest(*columns: str) -> Column:
     """Of several statements, a grant before a mere reservation of rights, then the best supported, then by name."""
     weaker = [F.col("license") == name for name in (UNRECOGNIZED, RIGHTS_RESERVED)]
@@ -109,18 +178,24 @@ def scan_licenses(
     """
     path, text = F.col("path").cast("string"), F.col("text").cast("string")
     is_license_file = F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))
-    passages = _passages(text, is_license_file).alias("passages")
-    files = files.select("doc_id", path.alias("path"), is_license_file.alias("is_license_file"), passages)
-    files = stage(files.withColumn("row", F.monotonically_increasing_id()))
-
-    stated = files.select("row", F.explode("passages").alias("text")).withColumn("passage", F.unhex(F.md5("text")))
-    matches = match_templates(stage(stated.select("passage", "text").distinct()), templates)
+    text = F.when(is_license_file | text.rlike(TELLING_WORD), text)
+    files = files.select("doc_id", path.alias("path"), is_license_file.alias("is_license_file"), text.alias("text"))
+    known = _Templates(files.sparkSession, templates)
+    longest = known.wordings.agg(F.max("template.size")).first()[0] or 1
+    passages, stretches = _passages(F.col("text"), F.col("is_license_file")), _stretches(F.col("words"), longest)
+    files = files.withColumn("words", _words("text")).withColumns({"passages": passages, "stretches": stretches})
+    files = stage(files.drop("text", "words").withColumn("row", F.monotonically_increasing_id()))
+
+    stated = files.select("row", F.explode("passages").alias("text"))
+    stated = stated.unionByName(stage(_windows(files, known, min_cosine)), allowMissingColumns=True)
+    stated = stated.withColumn("passage", F.unhex(F.md5(F.format_string("%s %s", "size", "text"))))
+    matches = _closest(stage(stated.select("passage", "text", "size").distinct()), known)
     matched = stated.select("row", "passage").join(stage(matches.where(F.col("cosine") >= min_cosine)), "passage")
     own = matched.groupBy("row").agg(_strongest("license", "cosine", "evidence").alias("own")).select("row", "own.*")
 
     steps = F.split(F.regexp_replace("path", "(^|/)[^/]*+$", ""), "/")
     directory = F.filter(steps, lambda step: ~step.isin("", "."))
-    files = stage(files.drop("passages").join(own, "row", "left").withColumn("directory", directory))
+    files = stage(files.drop("passages", "stretches").join(own, "row", "left").withColumn("directory", directory))
     own_statement = F.struct(F.coalesce("license", F.lit(UNRECOGNIZED)).alias("license"), "cosine", "path")
     states_own = F.col("license").isNotNull() | F.col("is_license_file")
     statement = F.when(states_own, own_statement).otherwise(F.col("inherited"))
