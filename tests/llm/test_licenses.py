@@ -94,6 +94,33 @@ def test_a_header_is_scored_whole_wherever_it_stands(spark):
     assert notices(spark, {path: text for path, _, text in cases}) == {path: name for path, name, _ in cases}
 
 
+def test_surrounding_words_neither_hide_a_notice_nor_make_one(spark):
+    # The sentences are made up for the test, and none is a template.
+    sentences = {
+        "This project is licensed under the MIT License.": "MIT",
+        "Distributed under the MIT License.": "MIT",
+        "// This source code is licensed under the MIT license found in the\n"
+        "// LICENSE file in the root directory of this source tree.": "MIT",
+        "# Our little parser is made available under the Apache\n# License, Version 2.0, to everyone.": "Apache-2.0",
+        "Use of this module is governed by a BSD 3-Clause license kept beside it.": "BSD-3-Clause",
+        "You may share it under the GNU Lesser General Public License, version 3, if you wish.": "LGPL-3.0",
+        "You may share it under the GNU General Public License, version 2, if you wish.": "GPL-2.0",
+        "All photographs here are offered under CC BY-NC-SA 4.0 by their makers.": "CC-BY-NC-SA-4.0",
+        "All photographs here are offered under CC BY 4.0 by their makers.": "CC-BY-4.0",
+        "We give these scripts away under the Unlicense as they are.": "Unlicense",
+        "Made by Example Works, with all rights\nreserved by its owners": wordings.RIGHTS_RESERVED,
+        "This project is licensed under the Apache License, Version 1.1.": None,
+        "This work is licensed under the terms that we sent you.": None,
+        "She studied at MIT and lost her driving licence there.": None,
+    }
+    cases = [
+        (f"{length}/{number}", name, "word " * length + sentence + " word" * length)
+        for length in (0, 200, 405)
+        for number, (sentence, name) in enumerate(sentences.items())
+    ]
+    assert notices(spark, {path: text for path, _, text in cases}) == {path: name for path, name, _ in cases if name}
+
+
 def test_cosines_equal_those_of_dense_vectors(spark):
     templates = {"one": ["red green blue", "red red yellow 2.0"], "two": ["green yellow black red"]}
     passages = ["Red, green; BLUE", "yellow black and unknown words", "red red red 2.0", "nothing shared"]

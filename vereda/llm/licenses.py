@@ -25,7 +25,7 @@ MIN_COSINE = 0.75
 UNRECOGNIZED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]*(\.\d+)?)?(\.(txt|md|rst|lesser|lib))?$"
-TELLING_WORD = r"(?i)licen[cs]e|copyright|rights reserved|public domain|creative commons|\bCC[ -]?(BY|0)"
+TELLING_WORD = r"(?i)licen[cs]e|copyright|rights\W++reserved|public\W++domain|creative\W++commons|\bCC\W*+(BY|0)"
 # The block comment, or the run of line comments, that a text begins with.
 HEADER_COMMENT = r"(?s)\A\s*+(/\*.*?\*/|<!--.*?-->|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++)"
 _SEPARATORS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|(?<=[.!?])\s")
@@ -101,8 +101,7 @@ def _windows(files: DataFrame, templates: _Templates, min_cosine: float) -> Data
 
     # A template of one word has no pair, and is lined up by that word.
     marks = F.when(F.size("words") == 1, F.col("words")).otherwise(_pairs("words"))
-    headers = templates.wordings.where(F.col("text").contains("\n"))
-    offsets = headers.select("template", F.posexplode(marks).alias("offset", "term"))
+    offsets = templates.wordings.select("template", F.posexplode(marks).alias("offset", "term"))
     places = stretches.select(*keys, F.explode(F.array("words", _pairs("words"))).alias("terms"))
     places = places.select(*keys, F.posexplode("terms").alias("place", "term"))
     lined_up = places.join(F.broadcast(offsets), "term").join(in_reach, [*keys, "template"], "semi")
