@@ -1,6 +1,9 @@
 """Replay renames under the rule that no two living members of a scope share a name.
 
-Whether a name is free depends on every rename before, so the log is cut into blocks that are
+A name that only one member ever holds or asks for is always free. So only members that contest a name
+are replayed, and each circle of such rivals apart from the others.
+
+There, whether a name is free depends on every rename before, so the log is cut into blocks that are
 replayed side by side. A block starts from the names that the previous pass says are held when it
 opens, and is replayed again only if those have changed. The first block is right after one pass, the
 second after two, and so on; but a member's name is forgotten with its next rename, so in practice
@@ -13,8 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vereda.operators.components import connected_components
 from vereda.operators.dedup import keep_last
 from vereda.operators.frames import union_all
+from vereda.operators.joins import lookup
 from vereda.operators.numbering import number_rows
 from vereda.storage.scratch import stage, stage_counted
 
@@ -31,12 +36,16 @@ def _opening_names(members: DataFrame, applied: DataFrame, asked: DataFrame) ->
     return spans.join(asked, ["scope", "name"]).select(*members.columns, F.explode(within).alias("block"))
 
 
-def applied_renames(members: DataFrame, events: DataFrame, order: str, per_block: int = EVENTS_PER_BLOCK) -> DataFrame:
-    """The ``order`` values, which must be unique, of the events that take effect.
+def _rivalries(members: DataFrame, events: DataFrame) -> DataFrame:
+    """For each name that is asked for, pairs that connect all the members who hold it or ask for it."""
+    claims = union_all([members, events.select(*members.columns, F.lit(True).alias("asked"))]).distinct()
+    names = claims.groupBy("scope", "name").agg(F.min("member").alias("rival"), F.max("asked").alias("wanted"))
+    pairs = lookup(claims, names.where("wanted"), "scope", "name").select("member", "rival")
+    return pairs.where(F.col("member") != F.col("rival"))
 
-    Both tables have the columns ``scope``, ``member`` and ``name``. ``members`` holds the names at
-    the start. An event with a null name, such as a deletion, frees the member's name.
-    """
+
+def _replayed_in_blocks(members: DataFrame, events: DataFrame, order: str, per_block: int) -> DataFrame:
+    """The ``order`` values of the events that take effect when every one is replayed."""
 
     def replay(block: pd.DataFrame) -> pd.DataFrame:
         names, holders = {}, Counter()
@@ -53,7 +62,6 @@ def applied_renames(members: DataFrame, events: DataFrame, order: str, per_block
         block = block.sort_values("turn")
         return block.loc[list(map(takes_effect, block["member"], block["name"], block["turn"]))]
 
-    members = members.select("scope", "member", "name")
     numbered, count = number_rows(events, ["scope", order], "turn", start=0)
     queue = numbered.select(*members.columns, F.floor(F.col("turn") / per_block).alias("block"), "turn")
     asked = stage(queue.groupBy("scope", "name").agg(F.collect_set("block").alias("blocks")))
@@ -72,3 +80,22 @@ def applied_renames(members: DataFrame, events: DataFrame, order: str, per_block
         again = replayed(queue.join(stale, "block", "semi"), opening.join(stale, "block", "semi"))
         applied = stage(applied.join(stale, "block", "anti").unionByName(again))
     return numbered.join(applied, "turn", "semi").select(order)
+
+
+def applied_renames(members: DataFrame, events: DataFrame, order: str, per_block: int = EVENTS_PER_BLOCK) -> DataFrame:
+    """The ``order`` values, which must be unique, of the events that take effect.
+
+    Both tables have the columns ``scope``, ``member`` and ``name``. ``members`` holds the names at
+    the start. An event with a null name, such as a deletion, frees the member's name.
+    """
+    members = members.select("scope", "member", "name")
+    events = stage(events.select(*members.columns, order))
+    rivalries, count = stage_counted(_rivalries(members, events))
+    if not count:
+        return events.select(order)
+    circles = connected_components(rivalries).toDF("member", "scope")
+    # A rival's uncontested renames are replayed too, as they free the name that it held.
+    members, events = (lookup(rows.drop("scope"), circles, "member") for rows in (members, events))
+    is_rival = F.col("scope").isNotNull()
+    replayed = _replayed_in_blocks(members.where(is_rival), events.where(is_rival), order, per_block)
+    return events.where(~is_rival).select(order).unionByName(replayed)
