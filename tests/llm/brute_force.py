@@ -1,9 +1,12 @@
 """The definitions of the operators, written as plainly as possible."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
+from zlib import crc32
 
 
 def words(text):
@@ -96,3 +99,73 @@ def nearest(vectors, query_id, k):
 
     scores = [(vec_id, product(vector)) for vec_id, vector in vectors.items() if vec_id != query_id]
     return sorted(scores, key=lambda pair: (-pair[1], pair[0]))[:k]
+
+
+def hashed_ngrams(text, buckets=10_000):
+    found = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+    return [crc32(b" ".join(found[at : at + n])) % buckets for n in (1, 2, 3) for at in range(len(found) - n + 1)]
+
+
+def importance_ranks(rows, target, percent=5, min_words=20):
+    """For each ``(doc_id, text)``, its id, number of features, weight, score and rank."""
+    features = [hashed_ngrams(text) for _, text in rows]
+    raw = Counter(bucket for own in features for bucket in own)
+    wanted = Counter(bucket for text in target for bucket in hashed_ngrams(text))
+    sizes = raw.total() + 10_000, wanted.total() + 10_000
+    gains = {b: math.floor(1000 * math.log((wanted[b] + 1) * sizes[0] / ((raw[b] + 1) * sizes[1]))) for b in raw}
+    results, candidates = [], []
+    for (doc_id, _), own in zip(rows, features):
+        weight, draw = sum(map(gains.get, own)), int(sha256(f"42:{doc_id}".encode()).hexdigest()[:8], 16)
+        score = weight + math.floor(-1000 * math.log(-math.log((draw + 0.5) / 2**32)))
+        results.append([doc_id, len(own), weight, None if doc_id is None else score, None])
+        if doc_id is not None and len(own) >= len(hashed_ngrams("a " * min_words)):
+            candidates.append(results[-1])
+    candidates.sort(key=lambda result: (-result[3], result[0]))
+    for rank, result in enumerate(candidates[: percent * len(candidates) // 100], 1):
+        result[4] = rank
+    return list(map(tuple, results))
+
+
+def personal_matches(text):
+    """The ``(kind, start, end)`` of every valid match of the four patterns."""
+
+    def digits(found):
+        return [int(digit) for digit in re.findall("[0-9]", found)]
+
+    def luhn(found):
+        return sum(sum(map(int, str(digit << place % 2))) for place, digit in enumerate(digits(found)[::-1])) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: max(map(int, found.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(found)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
+    }
+    matches = ((kind, valid, m) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text or ""))
+    return [(kind, *match.span()) for kind, valid, match in matches if valid(match[0])]
+
+
+def product_codes(rows, parts=8, entries=16, rounds=6):
+    """The codebooks for ``(vec_id, vector)`` rows, and each usable row's id, code and error."""
+    usable = [(i, v) for i, v in rows if v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    usable.sort(key=lambda row: (row[0] is None, row))
+    width = max([1, *(-(-len(vector) // parts) for _, vector in usable)])
+    whole = [[math.floor(4096 * x) for x in vector] + [0] * (parts * width - len(vector)) for _, vector in usable]
+
+    def nearest_entry(part, book):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), index) for index, entry in enumerate(book))
+
+    books, assigned = [], []
+    for position in range(parts):
+        cut = [vector[position * width : (position + 1) * width] for vector in whole]
+        book = cut[:entries]
+        for _ in range(rounds):
+            members = defaultdict(list)
+            for part in cut:
+                members[nearest_entry(part, book)[1]].append(part)
+            for index, own in members.items():
+                book[index] = [sum(column) // len(own) for column in zip(*own)]
+        books.append(book)
+        assigned.append([nearest_entry(part, book) for part in cut])
+    per_row = zip(usable, zip(*assigned))
+    return books, [(i, bytes(index for _, index in own), sum(d for d, _ in own)) for (i, _), own in per_row]

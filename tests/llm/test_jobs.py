@@ -102,3 +102,33 @@ def test_token_digests(spark, sample):
         (doc_id, len(own), digest(",".join(map(str, own)).encode()), digest(texts[doc_id].encode()))
         for doc_id, own in ids.items()
     ]
+
+
+def test_importance_sample(spark, sample):
+    target = [row["text"] for row in read_table(sample, "benchmark")]
+    expected = brute_force.importance_ranks(sorted(texts_in(sample).items()), target)
+    assert tuples(jobs.importance_sample(spark, sample).drop("n_words")) == expected
+
+
+def test_personal_data_spans(spark, sample):
+    texts, rows = texts_in(sample), jobs.personal_data_spans(spark, sample).collect()
+    assert len(rows) == len(texts) and any(row.n_added for row in rows)
+    for row in rows:
+        matches = brute_force.personal_matches(texts[row.doc_id])
+        kinds, written = Counter(kind for kind, _, _ in matches), [":".join(map(str, match)) for match in matches]
+        assert row[1:5] == (kinds["email"], kinds["ip"], kinds["card"], kinds["phone"])
+        assert row.base_sha256 == digest(",".join(written).encode())
+        assert set(written) <= set(row.spans.split(","))
+    without_digits = [row for row in rows if not any(map(str.isdigit, texts[row.doc_id]))]
+    assert sum(row.spans != "" for row in without_digits) <= 0.005 * len(without_digits)
+
+
+def test_embedding_codes(spark, sample):
+    rows = read_table(sample, "embeddings")
+    books, coded = brute_force.product_codes([(row["vec_id"], row["embedding"]) for row in rows])
+    labels, per_label = {row["vec_id"]: row["label"] for row in rows}, Counter()
+    for vec_id, _, error in coded:
+        per_label[labels[vec_id]] += error
+    of_books = digest(",".join(str(value) for book in books for entry in book for value in entry).encode())
+    expected = [(vec_id, code.hex(), error, per_label[labels[vec_id]], of_books) for vec_id, code, error in coded]
+    assert tuples(jobs.embedding_codes(spark, sample)) == expected

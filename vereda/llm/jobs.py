@@ -1,12 +1,16 @@
-"""The operators as jobs on a data folder with ``documents``, ``labels`` and ``embeddings`` tables."""
+"""The operators as jobs on a data folder with ``documents``, ``labels``, ``benchmark`` and ``embeddings`` tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vereda.llm import bpe, mixing, neighbours, sharding
+from vereda.llm import bpe, mixing, neighbours, sharding, vector_codes
+from vereda.llm.importance import Draw, fit_importance, importance_ranks
 from vereda.llm.jaccard_join import similarity_classes
+from vereda.llm.personal_data import find_personal_data, fit_tagger
+from vereda.llm.personal_examples import labelled_examples
+from vereda.llm.personal_patterns import KINDS
 from vereda.llm.quality_classifier import fit_attention_model, score_quality
 from vereda.llm.quality_rules import apply_quality_rules, fit_ngram_model
 from vereda.llm.suffix_dedup import MIN_LENGTH, remove_repeats
@@ -100,3 +104,46 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def importance_sample(spark: SparkSession, data_dir: str, target: str = "benchmark", draw: Draw = Draw()) -> DataFrame:
+    """Each document's weight and score for resembling the ``target`` table, and its rank if it is drawn."""
+    docs = read_table(spark, data_dir, "documents")
+    return importance_ranks(docs, fit_importance(docs, read_table(spark, data_dir, target)), draw)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the patterns' finds by kind and as a digest, all spans, and how many of them the tagger added."""
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("matched", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_tagger(labelled_examples(docs)))
+    return found.withColumn("matched", F.filter("spans", lambda span: span.by_pattern)).select(
+        "doc_id",
+        *map(count_of, KINDS),
+        F.sha2(written(F.col("matched")), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size("matched")).cast("bigint").alias("n_added"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code and error, the error of all with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    coded = vector_codes.compress(vectors.select("vec_id", "embedding", "label"), codebooks)
+    # In a struct, a null label is a key like any other.
+    coded = stage(coded.select("vec_id", "code", "error", F.struct("label").alias("group")))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    return lookup(coded, coded.groupBy("group").agg(total), "group").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )

@@ -133,3 +133,12 @@ def map_blocks(
 
     prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(each_block, schema)
+
+
+def per_text(work: Callable[[TextBlock], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """A function of a binary text column that runs ``work`` on its blocks. No other column passes through Python."""
+
+    def each_block(text: pa.Array) -> pa.Array:
+        return pa.concat_arrays([work(block) for block in text_blocks([pa.record_batch({"text": text})])])
+
+    return F.arrow_udf(each_block, result_type)
