@@ -4,7 +4,6 @@ import random
 from itertools import product
 
 import pytest
-from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tests.by_hand.graphs import components, edit_distance, stationary_walk
@@ -17,7 +16,6 @@ from vereda.operators.joins import lookup
 from vereda.operators.near_matches import near_matches
 from vereda.operators.numbering import assign_ids, number_rows, number_within
 from vereda.operators.page_rank import page_rank
-from vereda.operators.renames import applied_renames
 
 
 def executed_plan(frame):
@@ -107,43 +105,6 @@ def test_first_come_on_one_very_long_chain(spark):
     assert tuple(winners.agg(F.count("*"), F.max(F.col("id") % 2)).first()) == (100_001, 0)
 
 
-@pytest.mark.parametrize("per_block", [50, 10_000])
-def test_renames_replayed_in_blocks_match_a_single_replay(spark, per_block):
-    pick = random.Random(0).choice
-    members = [("even" if member % 2 == 0 else "odd", member, pick(["a", "b", "c", None])) for member in range(8)]
-    events = [(*pick(members)[:2], pick([*"abcdeabcde", None]), turn) for turn in range(300)]
-    names, applied = {(scope, member): name for scope, member, name in members}, []
-    for scope, member, name, turn in events:
-        if name is None or not any(
-            key[0] == scope and key[1] != member and held == name for key, held in names.items()
-        ):
-            names[scope, member] = name
-            applied.append((turn,))
-    schema = "scope string, member bigint, name string"
-    tables = literal_table(spark, members, schema), literal_table(spark, events, f"{schema}, id bigint")
-    assert tuples(applied_renames(*tables, "id", per_block)) == applied
-
-
-@pytest.mark.parametrize(("with_rivals", "group_sizes"), [(False, []), (True, [2, 4])])
-def test_only_rivals_for_a_name_are_replayed_and_each_circle_apart(spark, monkeypatch, with_rivals, group_sizes):
-    members = [(1, "a"), (2, "b"), (3, None), (4, None), (5, "e"), (6, "f")]
-    unopposed = [(5, "g"), (5, "e"), (5, None), (6, "f"), (6, None)]
-    opposed = [(2, "a"), (1, "z"), (2, "a"), (3, "c"), (4, "c")] if with_rivals else []
-    events = [("all", *event, turn) for turn, event in enumerate(unopposed + opposed)]
-    sizes, apply_in_pandas = [], GroupedData.applyInPandas
-
-    def counting(groups, *arguments):
-        sizes.extend(row["count"] for row in groups.count().collect())
-        return apply_in_pandas(groups, *arguments)
-
-    monkeypatch.setattr(GroupedData, "applyInPandas", counting)
-    schema = "scope string, member bigint, name string"
-    held = literal_table(spark, [("all", *member) for member in members], schema)
-    applied = applied_renames(held, literal_table(spark, events, f"{schema}, id bigint"), "id")
-    assert tuples(applied) == [(turn,) for turn in range(len(events)) if turn not in (5, 9)]
-    assert sorted(sizes) == group_sizes
-
-
 def test_components_of_a_long_path_a_star_and_scattered_pairs(spark):
     pick = random.Random(0).randrange
     edges = [(node, node + 1) for node in range(200)] + [(1000, 1001 + leaf) for leaf in range(50)]

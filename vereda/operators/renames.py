@@ -1,101 +1,109 @@
-"""Replay renames under the rule that no two living members of a scope share a name.
+"""Settle renames under the rule that no two living members of a scope share a name, without replaying them.
 
-A name that only one member ever holds or asks for is always free. So only members that contest a name
-are replayed, and each circle of such rivals apart from the others.
+A member that contests no name gets all its renames by a join. For the others, the verdicts are the fixpoint of
+a pass that starts from "all accepted":
 
-There, whether a name is free depends on every rename before, so the log is cut into blocks that are
-replayed side by side. A block starts from the names that the previous pass says are held when it
-opens, and is replayed again only if those have changed. The first block is right after one pass, the
-second after two, and so on; but a member's name is forgotten with its next rename, so in practice
-the openings stop changing almost at once.
+1. The accepted renames cut each member's life into intervals, in each of which it holds one name.
+2. A rename is accepted if no other member's interval with that name is open at its turn.
+
+A verdict depends only on earlier ones. So the first that a pass changes is final, as are all before it, and the
+only fixpoint is what a replay in order would give. Most verdicts settle at once, as a member's past is forgotten
+with its next rename. In a chain, where each rename hinges on the one that vacates its name, a change would travel
+one link per pass; so every few passes the changes are handed down whole chains at once, by pointer doubling.
 """
 
-from collections import Counter
+import logging
+from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vereda.operators.components import connected_components
-from vereda.operators.dedup import keep_last
 from vereda.operators.frames import union_all
-from vereda.operators.joins import lookup
+from vereda.operators.joins import flag_found, lookup
 from vereda.operators.numbering import number_rows
-from vereda.storage.scratch import stage, stage_counted
-
-EVENTS_PER_BLOCK = 200_000
-
-
-def _opening_names(members: DataFrame, applied: DataFrame, asked: DataFrame) -> DataFrame:
-    """For each block, who holds the names that it asks for at the moment it opens."""
-    closing = keep_last(applied, ["member", "block"], "turn").select(*members.columns, F.col("block").alias("since"))
-    holdings = members.withColumn("since", F.lit(-1)).unionByName(closing)
-    # A member has at most one row per block here.
-    spans = holdings.withColumn("until", F.lead("since").over(Window.partitionBy("member").orderBy("since")))
-    within = F.filter("blocks", lambda block: (F.col("since") < block) & (block <= F.coalesce("until", block)))
-    return spans.join(asked, ["scope", "name"]).select(*members.columns, F.explode(within).alias("block"))
-
+from vereda.operators.scans import TURNS_PER_BLOCK, Timeline
+from vereda.storage.scratch import Workspace, stage, workspace
 
-def _rivalries(members: DataFrame, events: DataFrame) -> DataFrame:
-    """For each name that is asked for, pairs that connect all the members who hold it or ask for it."""
-    claims = union_all([members, events.select(*members.columns, F.lit(True).alias("asked"))]).distinct()
-    names = claims.groupBy("scope", "name").agg(F.min("member").alias("rival"), F.max("asked").alias("wanted"))
-    pairs = lookup(claims, names.where("wanted"), "scope", "name").select("member", "rival")
-    return pairs.where(F.col("member") != F.col("rival"))
+log = logging.getLogger(__name__)
 
+PASSES_PER_DOUBLING = 4
 
-def _replayed_in_blocks(members: DataFrame, events: DataFrame, order: str, per_block: int) -> DataFrame:
-    """The ``order`` values of the events that take effect when every one is replayed."""
+_CLAIM = ["scope", "member", "name", "event", "turn"]
 
-    def replay(block: pd.DataFrame) -> pd.DataFrame:
-        names, holders = {}, Counter()
 
-        def takes_effect(member: int, name: str | None, turn: int) -> bool:
-            others = holders[name] - (names.get(member) == name)
-            if turn >= 0 and pd.notna(name) and others > 0:
-                return False
-            holders[names.get(member)] -= 1
-            holders[name] += 1
-            names[member] = name
-            return turn >= 0
+def _with_rival_flag(claims: DataFrame) -> DataFrame:
+    """Flag all claims of the members that hold or ask for a name which is asked for, and which another claims too."""
+    wanted = (F.min("member") != F.max("member")) & (F.count("event") > 0)
+    contested = claims.groupBy("scope", "name").agg(wanted.alias("contested")).where("contested")
+    rivals = lookup(claims, contested, "scope", "name").where("contested").select("scope", "member").distinct()
+    return flag_found(claims, rivals, "rival")
 
-        block = block.sort_values("turn")
-        return block.loc[list(map(takes_effect, block["member"], block["name"], block["turn"]))]
 
-    numbered, count = number_rows(events, ["scope", order], "turn", start=0)
-    queue = numbered.select(*members.columns, F.floor(F.col("turn") / per_block).alias("block"), "turn")
-    asked = stage(queue.groupBy("scope", "name").agg(F.collect_set("block").alias("blocks")))
+def _judged(claims: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add whether each claim's verdict ``flips``, given all verdicts so far, and the turn that it hinges on.
 
-    def replayed(rows: DataFrame, opening: DataFrame) -> DataFrame:
-        blocks = union_all([rows, opening.withColumn("turn", F.lit(-1))]).groupBy("scope", "block")
-        return blocks.applyInPandas(replay, queue.schema)
-
-    opening = stage(_opening_names(members, queue.limit(0), asked))
-    applied = stage(replayed(queue, opening))
-    for _ in range(count // per_block):
-        previous, opening = opening, stage(_opening_names(members, applied, asked))
-        stale, stale_count = stage_counted(opening.subtract(previous).union(previous.subtract(opening)).select("block"))
-        if not stale_count:
-            break
-        again = replayed(queue.join(stale, "block", "semi"), opening.join(stale, "block", "semi"))
-        applied = stage(applied.join(stale, "block", "anti").unionByName(again))
-    return numbered.join(applied, "turn", "semi").select(order)
-
-
-def applied_renames(members: DataFrame, events: DataFrame, order: str, per_block: int = EVENTS_PER_BLOCK) -> DataFrame:
-    """The ``order`` values, which must be unique, of the events that take effect.
-
-    Both tables have the columns ``scope``, ``member`` and ``name``. ``members`` holds the names at
-    the start. An event with a null name, such as a deletion, frees the member's name.
+    Its ``hinge`` is the last attempt to give up the name, if that was another member's and has fared the same.
+    """
+    accepted, name, moves = F.col("accepted"), F.col("name"), F.col("moves")
+    lives = timeline.with_earlier(claims, ["scope", "member"], held=(F.max, F.when(accepted, F.struct("turn", name))))
+    lives = lives.withColumn("moves", ~name.eqNullSafe(F.col("held.name")))
+
+    # A rename is the start of one interval and the end of another.
+    start, end = (F.struct(F.col(at).alias("at"), F.lit(by).alias("by")) for at, by in (("name", 1), ("held.name", -1)))
+    bounds = F.inline(F.array_compact(F.array(start, F.when(moves & F.col("held.name").isNotNull(), end))))
+    swept = timeline.with_earlier(
+        lives.select(*_CLAIM, accepted, moves, bounds),
+        ["scope", "at"],
+        open=(F.sum, F.when(accepted & moves, F.col("by"))),
+        exit=(F.max, F.when(F.col("by") < 0, F.struct("turn", "member", accepted))),
+    )
+    of_others = F.coalesce("open", F.lit(0)) - (~moves).cast("int")
+    flips = accepted != (F.col("event").isNull() | name.isNull() | (of_others == 0))
+    hinge = F.when(~flips & F.expr("exit.member != member AND exit.accepted = accepted"), F.col("exit.turn"))
+    return swept.where("by > 0").select(*_CLAIM, accepted, flips.alias("flips"), hinge.alias("hinge"))
+
+
+def _staged_counting(rows: DataFrame, condition: Column, work: Workspace) -> tuple[DataFrame, int]:
+    observation = Observation()
+    return work.stage(rows.observe(observation, F.count_if(condition).alias("rows"))), observation.get["rows"]
+
+
+def _passed_down(judged: DataFrame, work: Workspace) -> DataFrame:
+    """Also flip the claims whose hinges lead to one that flips. This is a guess, which the next pass checks."""
+    links, pointing = judged.select("turn", "flips", "hinge"), True
+    while pointing:
+        jumped = lookup(links, links.toDF("hinge", "hinge_flips", "further"), "hinge")
+        jumped = jumped.selectExpr("turn", "coalesce(hinge_flips, flips) AS flips", "further AS hinge")
+        links, pointing = _staged_counting(jumped, F.col("hinge").isNotNull(), work)
+    return judged.drop("flips", "hinge").join(links, "turn")
+
+
+def _fixpoint(claims: DataFrame, timeline: Timeline, work: Workspace) -> DataFrame:
+    """The claims that are accepted once a pass changes no verdict."""
+    claims = claims.withColumn("accepted", F.lit(True))
+    for passes in count(1):
+        judged, flipped = _staged_counting(_judged(claims, timeline), F.col("flips"), work)
+        if not flipped:
+            log.info("%d claims of rivals settled in %d passes", timeline.turns, passes)
+            return judged.where("accepted")
+        if passes % PASSES_PER_DOUBLING == 0:
+            judged = _passed_down(judged, work)
+        claims = judged.selectExpr(*_CLAIM, "accepted != flips AS accepted")
+
+
+def applied_renames(members: DataFrame, events: DataFrame, order: str, per_block: int = TURNS_PER_BLOCK) -> DataFrame:
+    """The ``order`` values, which must be unique and not null, of the events that take effect.
+
+    Both tables have the columns ``scope``, ``member`` and ``name``. ``members`` holds the names at the start,
+    which need not differ. An event with a null name, such as a deletion, frees the member's name. No task
+    sorts more than ``per_block`` events of one member or name.
     """
     members = members.select("scope", "member", "name")
-    events = stage(events.select(*members.columns, order))
-    rivalries, count = stage_counted(_rivalries(members, events))
-    if not count:
-        return events.select(order)
-    circles = connected_components(rivalries).toDF("member", "scope")
-    # A rival's uncontested renames are replayed too, as they free the name that it held.
-    members, events = (lookup(rows.drop("scope"), circles, "member") for rows in (members, events))
-    is_rival = F.col("scope").isNotNull()
-    replayed = _replayed_in_blocks(members.where(is_rival), events.where(is_rival), order, per_block)
-    return events.where(~is_rival).select(order).unionByName(replayed)
+    with workspace(members.sparkSession) as work:
+        claims = work.stage(union_all([members, events.select(*members.columns, F.col(order).alias("event"))]))
+        claims, rivalling = _staged_counting(_with_rival_flag(claims), F.col("rival"), work)
+        applied = claims.where("NOT rival").select("event")
+        if rivalling:
+            rivals, turns = number_rows(claims.where("rival"), ["event", "scope", "member"], "turn", start=0)
+            applied = applied.union(_fixpoint(rivals.select(_CLAIM), Timeline(turns, per_block), work).select("event"))
+        return stage(applied.dropna().toDF(order))
