@@ -12,6 +12,7 @@ from tests.samples import START
 from tests.support import assert_same_rows, tuples, write_tables
 from vereda.extract import files, jobs
 from vereda.sources import deliveries
+from vereda.sources.landing import RANGE_BYTES
 from vereda.sources.tables import Tables
 from vereda.storage.editions import current_edition
 
@@ -132,16 +133,18 @@ def test_a_folder_of_files_is_read_in_landing_order(spark, tmp_path):
     assert tuples(inspected, "feed", "encoding") == [("stock", "latin-1"), ("stock", "utf-16")]
 
 
-def test_every_landed_file_is_read_or_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "MAX_FILE_BYTES", 100)
+def test_every_landed_file_is_read_or_reported(spark, tmp_path):
     sound, folder = f"{STOCK_HEADER}A,B,2019,1", tmp_path / "stock"
     folder.mkdir()
-    contents = {"a.csv": sound, "empty.csv": "", "_b.csv": sound, ".c.csv": sound, "huge.csv": sound * 9}
+    large = "\n" * RANGE_BYTES + sound
+    contents = {"a.csv": sound, "empty.csv": "", "_b.csv": sound, ".c.csv": large, "large.csv": large}
     for landed, (name, text) in enumerate(contents.items(), 1):
         (folder / name).write_text(text)
         os.utime(folder / name, (landed, landed))
-    unusable = [(2, "empty"), (3, "unreadable"), (4, "unreadable"), (5, "unreadable")]
-    assert tuples(jobs.inspect_source_files(spark, "unused", str(folder)), "file_id", "state") == [(1, "ok"), *unusable]
-    assert tuples(jobs.extract_stock_files(spark, "unused", str(tmp_path / "out"), str(folder)), "file_id") == [(1,)]
+    unusable = [(2, "empty"), (3, "unreadable"), (4, "unreadable")]
+    states = tuples(jobs.inspect_source_files(spark, "unused", str(folder)), "file_id", "state")
+    assert states == [(1, "ok"), *unusable, (5, "ok")]
+    rows = jobs.extract_stock_files(spark, "unused", str(tmp_path / "out"), str(folder))
+    assert tuples(rows, "file_id") == [(1,), (5,)]
     report = current_edition(spark, str(tmp_path / "out")).csv("stock_unusable_files", "file_id bigint, reason string")
     assert tuples(report) == unusable

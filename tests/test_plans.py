@@ -7,7 +7,7 @@ import pytest
 from tests.support import INPUT_TABLES, file_scans, tuples
 from vereda.extract.files import STOCK
 from vereda.registry import all_jobs, jobs_of
-from vereda.sources.deliveries import read_landing_folder
+from vereda.sources.landing import list_landing_folder
 from vereda.sources.tables import Tables
 
 # Jobs that do part of their work before they return are covered through the operators they use.
@@ -58,13 +58,14 @@ def test_partitioned_tables_give_the_same_rows(spark, awkward, tmp_path, job):
     assert tuples(all_jobs()[job](spark, str(tmp_path))) == tuples(all_jobs()[job](spark, awkward))
 
 
-def test_a_feed_opens_only_its_own_files_in_a_landing_folder(spark, tmp_path, settings):
+def test_a_feed_opens_only_its_own_files_in_a_landing_folder(spark, tmp_path):
     for feed, size in {"stock": 5, "survey": 500}.items():
         (tmp_path / feed).mkdir()
         (tmp_path / feed / "delivery.csv").write_text("x" * size)
-    # Opening the larger file would now be an error.
-    settings({"spark.sql.sources.binaryFile.maxLength": "100"})
-    assert tuples(STOCK.blocks(read_landing_folder(spark, str(tmp_path))), "block") == [("xxxxx",)]
+    listed = list_landing_folder(spark, str(tmp_path))
+    # Opening the other feed's file would now be an error.
+    (tmp_path / "survey" / "delivery.csv").unlink()
+    assert tuples(STOCK.blocks(listed), "block") == [("xxxxx",)]
 
 
 def test_the_extract_phase_reads_every_file_and_body_once(spark, small_sample):

@@ -129,5 +129,5 @@ def unusable_files(blocks: DataFrame, feed: Feed, series: str = NET_MIGRATION_SE
         reason = F.when((F.col("reason") == "ok") & ~F.col("has_series"), "missing_series").otherwise(F.col("reason"))
         per_file = states.groupBy("file_id", "path", "reason").agg(has_series).withColumn("reason", reason)
     else:
-        per_file = states.where(F.col("block_no") == 0)
+        per_file = states.where(F.col("first_record") == 0)
     return where_computed(per_file.select("file_id", "path", "reason"), F.col("reason") != "ok")

@@ -26,8 +26,8 @@ from vereda.load.full import write_warehouse
 from vereda.plans.ledger import pass_deliveries_on, record_deliveries
 from vereda.reports.publishing import EXPORTS, export_dashboard_views, register_views
 from vereda.reports.views import BASE_VIEWS
-from vereda.sources.deliveries import read_landing_folder
 from vereda.sources.documents import publish_collections
+from vereda.sources.landing import list_landing_folder
 from vereda.sources.services import ENDPOINTS, Transport, default_fetches, fetch_responses
 from vereda.sources.tables import Tables
 from vereda.storage.editions import Edition, current_edition, new_edition
@@ -86,7 +86,7 @@ class Refresh:
         if self.transport:
             sources["api_responses"] = fetch_responses(default_fetches(self.spark), self.transport)
         if self.landing_dir:
-            sources["source_files"] = read_landing_folder(self.spark, self.landing_dir)
+            sources["source_files"] = list_landing_folder(self.spark, self.landing_dir)
         return sources
 
     def current(self, area: str) -> Edition:

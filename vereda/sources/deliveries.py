@@ -3,24 +3,23 @@
 Spark's CSV reader takes one encoding and one header for all the files of a scan. Here both are
 values of the file's row, so any number of unlike files are read in one scan, in batch or as a stream.
 
-A file is decoded and cut into blocks of whole records by the task that reads it. The blocks are
-then staged or shuffled, so the fields of a large file are split, picked and typed by many tasks.
+Deliveries are either rows with their ``content`` or the listing of a landing folder, whose large files many
+tasks read in pieces. A file or piece is cut into blocks of whole records by the task that reads it. The blocks
+are then staged or shuffled, so that fields are split, picked and typed evenly across the tasks.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.functions.text import mentions
-from vereda.operators.numbering import assign_ids
-from vereda.storage.files import listing
+from vereda.sources.landing import read_landed
 
 RECORDS_PER_BLOCK = 2000
-# A file becomes one value, and no array in the JVM can be longer.
-MAX_FILE_BYTES = 2**31 - 16
+
+_FILE_COLUMNS = ("file_id", "feed", "path", "encoding", "header")
 
 # A quote opens a quoted part only at the start of a field; anywhere else it is plain text. The
 # quantifiers are possessive, which keeps matching linear and off the stack however long a field is.
@@ -59,8 +58,8 @@ def encoding_of(content: Column) -> Column:
     )
 
 
-def decoded(files: DataFrame) -> DataFrame:
-    """Replace ``content`` with the file's ``encoding``, its ``text`` and the names in its ``header``."""
+def _in_one_piece(files: DataFrame) -> DataFrame:
+    """Replace ``content`` with the file's ``encoding`` and its ``text``, which is also its ``opening``."""
     content, encoding = F.col("content"), F.col("encoding")
     text = (
         F.when(encoding == "utf-8", content.cast("string"))
@@ -68,16 +67,21 @@ def decoded(files: DataFrame) -> DataFrame:
         .when(encoding == "utf-16", _utf16_text(content))
         .otherwise(F.decode(content, "ISO-8859-1"))
     )
-    header_line = F.col("header_line")
     return (
         files.withColumn("encoding", encoding_of(content))
         .withColumn("text", text)
-        .withColumn("header_line", F.regexp_extract("text", rf"\A{_RECORD}", 1))
-        .withColumn("header", F.when(header_line != "", _fields(header_line)))
-        .drop("content", "header_line")
+        .withColumns({"opening": F.col("text"), "first_record": F.lit(0).cast("bigint")})
+        .drop("content")
     )
 
 
+def _in_pieces(files: DataFrame) -> DataFrame:
+    if "content" in files.columns:
+        return _in_one_piece(files)
+    whole, pieces = read_landed(files)
+    return _in_one_piece(whole) if pieces is None else _in_one_piece(whole).unionByName(pieces)
+
+
 def _fields(record: Column) -> Column:
     """The texts of a record's fields. Most records have no quotes, and need only be split."""
     texts = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G{_FIELD}"))
@@ -91,24 +95,33 @@ def field_at(place: Column) -> Column:
 
 
 def in_blocks(files: DataFrame) -> DataFrame:
-    """The decoded files with their text cut into numbered blocks. A file without records has one, which is null."""
+    """The text of the files in blocks, each with the number of its ``first_record`` and the names in its ``header``.
+
+    A file without records has one block, which is null.
+    """
+    header_line = F.col("header_line")
     blocks = F.regexp_extract_all("text", F.lit(rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
-    numbered = F.posexplode_outer(blocks).alias("block_no", "block")
-    return decoded(files).select("file_id", "feed", "path", "encoding", "header", numbered).fillna(0, "block_no")
+    first_record = F.col("first_record") + F.coalesce("block_no", F.lit(0)).cast("bigint") * RECORDS_PER_BLOCK
+    return (
+        _in_pieces(files)
+        .withColumn("header_line", F.regexp_extract("opening", rf"\A{_RECORD}", 1))
+        .withColumn("header", F.when(header_line != "", _fields(header_line)))
+        .select(*_FILE_COLUMNS, "first_record", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .select(*_FILE_COLUMNS, first_record.alias("first_record"), "block")
+    )
 
 
 def _spread(blocks: DataFrame) -> DataFrame:
-    return blocks.repartition("file_id", "block_no")
+    return blocks.repartition("file_id", "first_record")
 
 
 def _split(blocks: DataFrame) -> DataFrame:
     """One row per record with its ``record_no`` and its ``fields``. The header is record 0."""
     lines = F.regexp_extract_all("block", F.lit(rf"\G{_RECORD}"))
-    record_no = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("place")
     return (
         blocks.select("*", F.posexplode_outer(lines).alias("place", "record"))
-        .withColumns({"record_no": record_no, "fields": _fields(F.col("record"))})
-        .drop("block_no", "block", "place", "record")
+        .withColumns({"record_no": F.col("first_record") + F.col("place"), "fields": _fields(F.col("record"))})
+        .drop("first_record", "block", "place", "record")
     )
 
 
@@ -150,7 +163,7 @@ class Feed:
         """
         per_block = blocks.select(
             "file_id",
-            "block_no",
+            "first_record",
             F.when(~self.lacks_columns(), F.col("block")).alias("block"),
             self.places().alias("places"),
             *(derive(F.col("header")).alias(name) for name, derive in from_header.items()),
@@ -180,28 +193,3 @@ def inspect(files: DataFrame, *feeds: Feed) -> DataFrame:
     keys = ["file_id", "feed", "encoding", "header_fields"]
     per_file = shapes.groupBy(*keys, "state").agg(*(count.alias(name) for name, count in counts.items()))
     return per_file.select(*keys, *counts, "state")
-
-
-def read_landing_folder(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
-    """Every file under a folder as a delivery, numbered in the order in which they landed.
-
-    Without ``feed``, a file belongs to the feed that its own folder is named after. The ``content`` is
-    null, which later steps report as ``unreadable``, if the file is over ``MAX_FILE_BYTES`` or is
-    marked as unfinished by a name, its own or a folder's, that begins with ``_`` or ``.``.
-    """
-
-    def feed_of(path: str) -> Column:
-        return (F.lit(feed) if feed else F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)).alias("feed")
-
-    layout = pa.schema({"path": pa.string(), "length": pa.int64(), "modified_ms": pa.int64()})
-    landed = spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in listing(spark, folder)], layout))
-    landed = landed.withColumn("landed_at", F.timestamp_millis("modified_ms"))
-    landed = assign_ids(landed, ["landed_at", "path"], "file_id")
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = files.where(F.col("length") <= MAX_FILE_BYTES)
-    # Taken from the listing's metadata, a filter on the feed skips other feeds' files without opening them.
-    read = files.select(feed_of("_metadata.file_path"), "path", "content").join(landed, "path")
-    no_content = F.when(F.col("length") == 0, F.lit(b"")).alias("content")
-    passed_over = landed.join(files.select("path"), "path", "anti").select("*", feed_of("path"), no_content)
-    return read.unionByName(passed_over).select("file_id", "feed", "path", "landed_at", "content")

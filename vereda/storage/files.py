@@ -1,18 +1,10 @@
 """The few file-system calls the jobs need, on any storage Spark can reach (HDFS, S3, local)."""
 
-from collections.abc import Iterator
 from contextlib import closing
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class ListedFile(NamedTuple):
-    path: str
-    length: int
-    modified_ms: int
-
-
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
@@ -43,17 +35,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
-def listing(spark: SparkSession, folder: str) -> Iterator[ListedFile]:
-    """All files under a folder, also the empty and hidden ones that Spark's readers pass over."""
-    system, target = _resolve(spark, folder)
-    for status in system.listStatus(target):
-        path = status.getPath().toString()
-        if status.isDirectory():
-            yield from listing(spark, path)
-        else:
-            yield ListedFile(path, status.getLen(), status.getModificationTime())
-
-
 def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a file with a short text, and its folders. Fails if the file exists, so a marker has one author."""
     system, target = _resolve(spark, path)
