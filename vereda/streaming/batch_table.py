@@ -1,12 +1,11 @@
-"""A Parquet table that a stream keeps current, exactly once, without rewriting it for every batch.
+"""A Parquet table that a stream keeps current, exactly once.
 
-Each micro-batch publishes only its own rows, under its batch id. A batch that is run again after a
-crash replaces itself. Every sixteen batches are merged into a snapshot, every sixteen such snapshots
-into a larger one, and so on. So both the times that a row is rewritten and the parts that reading
-merges grow only with the logarithm of the number of batches.
+Each micro-batch is written once, as an edition under its batch id, so one that is run again after a crash replaces
+itself. The current rows are an aggregate over all batches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +14,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from vereda.operators.dedup import keep_last
 from vereda.operators.frames import as_schema, literal_table
 from vereda.storage import files
-from vereda.storage.editions import Edition, current_edition, new_edition
+from vereda.storage.editions import Edition, current_edition, publish
 
 Merge = Callable[[DataFrame], DataFrame]
 
-BATCHES_PER_SNAPSHOT = 16
-# The note in which a snapshot names its first batch. One without it holds the whole table.
-_SINCE = "SINCE"
-
 
 def upserting(keys: Sequence[str]) -> Merge:
     """A later batch's row replaces the row with the same key."""
@@ -40,68 +35,36 @@ def adding_up(keys: Sequence[str]) -> Merge:
 
 
 class BatchTable:
-    """The table in ``folder``. Without a ``merge`` it only grows by appending, and needs no snapshots."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        merge: Merge | None = None,
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
-    ):
-        if batches_per_snapshot < 2:
-            raise ValueError("a snapshot must merge at least two batches")
+    """The table in ``folder``. Without a ``merge`` it only grows by appending."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, merge: Merge | None = None):
         self.spark = spark
-        self.folder = folder
+        self.batches = f"{folder}/batches"
         self.schema = as_schema(schema)
         self.merge = merge
-        self.batches_per_snapshot = batches_per_snapshot
 
-    def _publish(self, part: str, batch_id: int, rows: DataFrame, since: int = 0) -> Edition:
+    def _publish(self, batch_id: int, rows: DataFrame) -> Edition:
         stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        with new_edition(self.spark, f"{self.folder}/{part}/{batch_id}") as edition:
-            edition.write(tables={"rows": stamped})
-            if since:
-                edition.add_note(_SINCE, str(since))
-        return edition
-
-    def _published(self, part: str, batch_id: int) -> Edition | None:
-        return current_edition(self.spark, f"{self.folder}/{part}/{batch_id}")
-
-    def _cover(self, since: int) -> tuple[list[Edition], int]:
-        """The fewest parts that hold each batch from ``since`` on exactly once, and the first batch that they hold."""
-        names = (files.children(self.spark, f"{self.folder}/{part}") for part in ("snapshots", "batches"))
-        parts, first = [], max((int(name) + 1 for listed in names for name in listed), default=0)
-        while first > since:
-            first -= 1
-            if snapshot := self._published("snapshots", first):
-                parts.append(snapshot)
-                first = int(snapshot.note(_SINCE) or 0)
-            elif batch := self._published("batches", first):
-                parts.append(batch)
-        return parts, first
-
-    def _merged(self, parts: list[Edition]) -> DataFrame:
+        return publish(self.spark, f"{self.batches}/{batch_id}", tables={"rows": stamped})
+
+    def _newest_first(self) -> Iterator[Edition]:
+        batch_ids = sorted(map(int, files.children(self.spark, self.batches)), reverse=True)
+        return filter(None, (current_edition(self.spark, f"{self.batches}/{batch_id}") for batch_id in batch_ids))
+
+    def _merged(self, batches: list[Edition]) -> DataFrame:
         stamped = StructType([*self.schema, StructField("batch_id", LongType())])
-        paths = [f"{part.folder}/rows.parquet" for part in parts]
+        paths = [f"{batch.folder}/rows.parquet" for batch in batches]
         rows = self.spark.read.schema(stamped).parquet(*paths) if paths else literal_table(self.spark, [], stamped)
         return (self.merge(rows) if self.merge and len(paths) > 1 else rows).select(*self.schema.names)
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Merge one batch into the table. Returns the batch as stored, which is cheap to read again."""
-        batch, span = self._publish("batches", batch_id, rows), 1
-        while (batch_id + 1) % (span * self.batches_per_snapshot) == 0:
-            span *= self.batches_per_snapshot
-        if self.merge and span > 1:
-            parts, since = self._cover(batch_id + 1 - span)
-            self._publish("snapshots", batch_id, self._merged(parts), since)
-        return self._merged([batch])
-
-    def replace(self, batch_id: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table as of a batch."""
-        self._publish("snapshots", batch_id, rows)
+        """Add one batch to the table. Returns the batch as stored, which is cheap to read again."""
+        return self._merged([self._publish(batch_id, rows)])
 
     def read(self) -> DataFrame:
         """The table as of the last batch written."""
-        return self._merged(self._cover(0)[0])
+        return self._merged(list(self._newest_first()))
+
+    def last_batch(self) -> DataFrame:
+        """The rows of the last batch alone, which are the whole table for a stream in complete mode."""
+        return self._merged(list(islice(self._newest_first(), 1)))

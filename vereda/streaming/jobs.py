@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vereda.clean import incidents, stock, survey
 from vereda.extract import files
 from vereda.functions.text import trimmed
-from vereda.storage.scratch import stage
+from vereda.storage.scratch import workspace
 from vereda.streaming.batch_table import adding_up, upserting
 from vereda.streaming.runner import FILES_PER_BATCH, StreamRun
 from vereda.vocabulary import STATUSES
@@ -118,10 +118,11 @@ def stream_migration_status(
     table = run.table("status", migrations.join(updates, "migration_id", "right").drop("is_new").schema, merged)
 
     def store(batch_id: int, rows: DataFrame) -> None:
-        rows = stage(rows)
-        new = rows.where("is_new")
-        found = migrations.where(_within_range_of(new, "migration_id")).join(new, "migration_id", "semi")
-        table.write(batch_id, rows.join(found, "migration_id", "left"))
+        with workspace(spark) as work:
+            rows = work.stage(rows)
+            new = rows.where("is_new")
+            found = migrations.where(_within_range_of(new, "migration_id")).join(new, "migration_id", "semi")
+            table.write(batch_id, rows.join(found, "migration_id", "left"))
 
     run.sink("status", updates, "update", store)
     run.catch_up()
@@ -173,6 +174,6 @@ def stream_survey_motives(
         return rows.groupBy("category", "motive").agg(F.count("*").alias("profiles"), F.sum("count").alias("answers"))
 
     table = run.table("motives", per_motive(profiles).schema)
-    run.sink("profiles", profiles, "complete", lambda batch_id, rows: table.replace(batch_id, per_motive(rows)))
+    run.sink("profiles", profiles, "complete", lambda batch_id, rows: table.write(batch_id, per_motive(rows)))
     run.catch_up()
-    return table.read()
+    return table.last_batch()
