@@ -1,4 +1,4 @@
-"""Report jobs. ``data_dir`` holds the stored warehouse or is the output folder of a refresh.
+"""Report jobs. ``data_dir`` holds the stored warehouse, a shared copy of one, or the output of a refresh.
 
 Dashboard controls are keyword arguments. A job that is given an ``exports_dir`` computes its figures from
 the CSV files that ``export_views`` wrote there, and reads no warehouse table.
@@ -9,12 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vereda.changes.replay import with_pending_audit
-from vereda.reports import countries, dashboard, motives, origins, pair, publishing, risks, views
+from vereda.changes.replay import replay, with_pending_audit
+from vereda.concurrency import together
+from vereda.operators.frames import literal_table, union_tagged
+from vereda.reports import countries, dashboard, flows, live_views, motives, origins, pair, publishing, risks, views
 from vereda.reports.countries import DEFAULT_FOCUS, YearRange
 from vereda.reports.sources import ExportedViews, PageInputs, page_inputs
 from vereda.sources.tables import Tables
+from vereda.storage.catalog import SharedTables
+from vereda.storage.editions import publish
+from vereda.storage.scratch import fresh_folder
 from vereda.vocabulary import ATOMIC_RISKS, FIRST_YEAR, HOME_CODE, HOME_COUNTRY, LAST_YEAR, PEER_COUNTRY
+from vereda.warehouse import sharing
 from vereda.warehouse.model import Warehouse
 
 
@@ -98,6 +104,62 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_and_verify(_with_audit(spark, data_dir))
 
 
+def share_live_views(
+    spark: SparkSession, data_dir: str, name: str = sharing.DEFAULT_NAME, location: str | None = None
+) -> DataFrame:
+    """Share the stored warehouse and its nine views under a ``name``, then write its pending changes to that copy.
+
+    Returns the views' sizes ``before`` and ``after`` the changes, each time as a new session reads them by name.
+    """
+
+    def reading(stage: str) -> list[tuple]:
+        return [(stage, *sizes) for sizes in live_views.view_sizes(spark.newSession(), name).collect()]
+
+    def share() -> list[tuple]:
+        sharing.share(stored.replacing(audit=stored["audit"].limit(0)), shared)
+        live_views.publish_live_views(shared)
+        return reading("before")
+
+    tables, shared = Tables(spark, data_dir), SharedTables(spark, name, location or fresh_folder(spark, "shared"))
+    stored = Warehouse.of_tables(tables)
+    before, settled = together(spark, share, lambda: together(spark, *(changes.settled for changes in replay(tables))))
+    sharing.write_changes(shared, settled)
+    schema = "stage string, view_name string, row_count bigint, measure_sum bigint"
+    return literal_table(spark, before + reading("after"), schema)
+
+
+def _laid_out(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
+    """The shared warehouse in ``data_dir``, or else a new copy of the tables that the reports on flows read."""
+    warehouse = Warehouse.open(spark, data_dir)
+    if SharedTables.at(spark, data_dir):
+        return warehouse
+    shared = SharedTables(spark, "migration_flows", location or fresh_folder(spark, "shared"))
+    return sharing.share(warehouse, shared, ["migrants", "migrations", "countries", "periods"])
+
+
+def migration_flows(
+    spark: SparkSession, data_dir: str, years: YearRange | None = None, location: str | None = None
+) -> DataFrame:
+    """Count people, migrations and returns per year, origin and destination, on tables bucketed by migrant.
+
+    Unless ``data_dir`` holds such tables they are first stored under ``location``, which later runs can then read.
+    """
+    return flows.flows(_laid_out(spark, data_dir, location), years)
+
+
+def onward_moves(spark: SparkSession, data_dir: str, years: YearRange | None = None) -> DataFrame:
+    """Count the people who went on from one destination to another, per year of arrival."""
+    return flows.onward_moves(Warehouse.open(spark, data_dir), years)
+
+
+def export_migration_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the motive, trend and status views as CSV from one scan of the migrations, and return all their rows."""
+    counted = views.migration_views(Warehouse.open(spark, data_dir))
+    edition = publish(spark, out_dir, csv=counted)
+    saved = (edition.csv(name, counted[name].schema).withColumnRenamed("total_migrations", "total") for name in counted)
+    return union_tagged(dict(zip(counted, saved)), "view_name")
+
+
 def export_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the six dashboard views as CSV, and report what the files hold."""
     edition = publishing.export_dashboard_views(Warehouse.open(spark, data_dir), out_dir)

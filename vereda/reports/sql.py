@@ -334,3 +334,36 @@ SELECT (SELECT coalesce(sum(total_migrations), 0)::BIGINT FROM ({TOP_MOTIVES}))
     (SELECT count(*) {_LINKS} WHERE kind = 'risk') AS risk_cases,
     (SELECT count(*) {_LINKS} WHERE kind = 'impact') AS impact_records
 """
+
+MIGRATION_FLOWS = """
+SELECT year, origin.name AS origin_country, destination.name AS destination_country,
+    count(DISTINCT (migrant_id, destination_country_id)) AS people, count(*) AS migrations,
+    count(*) FILTER (migration_status IN ('Returned', 'Deported')) AS ended
+FROM migrations JOIN migrants USING (migrant_id)
+JOIN catalog_entries ON kind = 'period' AND entry_id = period_id AND year IS NOT NULL
+JOIN countries origin ON origin.country_id = origin_country_id
+JOIN countries destination ON destination.country_id = destination_country_id
+GROUP BY ALL
+"""
+
+ONWARD_MOVES = """
+WITH stays AS (
+    SELECT migrant_id, year, arg_max(destination_country_id, migration_id) AS country_id
+    FROM migrations JOIN catalog_entries ON kind = 'period' AND entry_id = period_id AND year IS NOT NULL
+    GROUP BY ALL
+)
+SELECT later.year, previous.name AS previous_country, destination.name AS destination_country, count(*) AS people
+FROM stays later ASOF JOIN stays earlier ON later.migrant_id = earlier.migrant_id AND later.year > earlier.year
+JOIN countries previous ON previous.country_id = earlier.country_id
+JOIN countries destination ON destination.country_id = later.country_id
+WHERE later.country_id <> earlier.country_id
+GROUP BY ALL
+"""
+
+EXPORT_MIGRATION_VIEWS = f"""
+SELECT 'vw_top_motives' AS view_name, category, motive, total_migrations AS total FROM ({TOP_MOTIVES})
+UNION ALL BY NAME
+SELECT 'vw_yearly_trends' AS view_name, year, destination_country, total_migrations AS total FROM ({YEARLY_TRENDS})
+UNION ALL BY NAME
+SELECT 'vw_status_distribution' AS view_name, * FROM ({STATUS_DISTRIBUTION})
+"""

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from vereda.functions.codes import listed_order
 from vereda.functions.numbers import rounded_percent, rounded_quotient
+from vereda.storage.scratch import stage
 from vereda.vocabulary import ACTIONS, ASYLUM_SOURCE, HOME_CODE, HOME_COUNTRY, IMPACT_TYPES, STATUSES, UNKNOWN
 from vereda.warehouse.members import destination_names
 from vereda.warehouse.model import Warehouse
 
 View = Callable[[Warehouse], DataFrame]
 
+_WHERE_AND_WHEN = ("destination_country_id", "period_id")
+
 
 def _sum_counts(counts: DataFrame, labels: list[str], measure: str) -> DataFrame:
     return counts.groupBy(*labels).agg(F.sum("count").alias(measure))
@@ -45,16 +48,15 @@ def _region_names(warehouse: Warehouse) -> DataFrame:
     return warehouse["regions"].withColumnRenamed("name", "region")
 
 
+def _motives(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
+    labelled = counts.join(warehouse["motives"].withColumnRenamed("name", "motive"), "motive_id")
+    labelled = labelled.join(warehouse["motive_categories"].withColumnRenamed("name", "category"), "category_id")
+    return _sum_counts(labelled, ["category", "motive"], "total_migrations").orderBy(F.desc("total_migrations"))
+
+
 def motives(warehouse: Warehouse, destination: str | None = None) -> DataFrame:
     """Migrations per motive and category. Motives without a category are left out."""
-    counts = (
-        migrations_to(warehouse, destination)
-        .groupBy("motive_id")
-        .count()
-        .join(warehouse["motives"].withColumnRenamed("name", "motive"), "motive_id")
-        .join(warehouse["motive_categories"].withColumnRenamed("name", "category"), "category_id")
-    )
-    return _sum_counts(counts, ["category", "motive"], "total_migrations").orderBy(F.desc("total_migrations"))
+    return _motives(warehouse, migrations_to(warehouse, destination).groupBy("motive_id").count())
 
 
 def migrant_origins(warehouse: Warehouse, destination: str | None = HOME_CODE) -> DataFrame:
@@ -136,31 +138,29 @@ def demographics(warehouse: Warehouse, destination: str | None = None) -> DataFr
     )
 
 
-def _per_destination_and_year(warehouse: Warehouse, *further_keys: str) -> DataFrame:
-    counts = (
-        warehouse["migrations"]
-        .groupBy("destination_country_id", "period_id", *further_keys)
-        .count()
-        .join(destination_names(warehouse), "destination_country_id")
-        .join(warehouse["periods"], "period_id")
-    )
-    return _sum_counts(counts, ["destination_country", "year", *further_keys], "total")
+def _per_destination_and_year(warehouse: Warehouse, counts: DataFrame, *further_keys: str) -> DataFrame:
+    labelled = counts.join(destination_names(warehouse), "destination_country_id")
+    labelled = labelled.join(warehouse["periods"], "period_id")
+    return _sum_counts(labelled, ["destination_country", "year", *further_keys], "total")
 
 
-def yearly_trends(warehouse: Warehouse) -> DataFrame:
-    """Migrations per year and destination."""
+def _yearly_trends(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
     return (
-        _per_destination_and_year(warehouse)
+        _per_destination_and_year(warehouse, counts)
         .select("year", "destination_country", F.col("total").alias("total_migrations"))
         .orderBy(F.desc("year"), F.desc("total_migrations"))
     )
 
 
-def status_distribution(warehouse: Warehouse) -> DataFrame:
-    """Migrations per destination, year and status, with their percentage of that destination and year."""
-    counts = _per_destination_and_year(warehouse, "migration_status")
+def yearly_trends(warehouse: Warehouse) -> DataFrame:
+    """Migrations per year and destination."""
+    return _yearly_trends(warehouse, warehouse["migrations"].groupBy(*_WHERE_AND_WHEN).count())
+
+
+def _status_distribution(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
+    totals = _per_destination_and_year(warehouse, counts, "migration_status")
     whole = F.sum("total").over(Window.partitionBy("destination_country", "year"))
-    return counts.withColumn("percentage", rounded_percent("total", whole, digits=2, half_up=True)).orderBy(
+    return totals.withColumn("percentage", rounded_percent("total", whole, digits=2, half_up=True)).orderBy(
         "destination_country",
         F.asc_nulls_last("year"),
         listed_order("migration_status", STATUSES),
@@ -168,6 +168,27 @@ def status_distribution(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def status_distribution(warehouse: Warehouse) -> DataFrame:
+    """Migrations per destination, year and status, with their percentage of that destination and year."""
+    counts = warehouse["migrations"].groupBy(*_WHERE_AND_WHEN, "migration_status").count()
+    return _status_distribution(warehouse, counts)
+
+
+def migration_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The three views that count all migrations, by name, from a single scan of them that is made now.
+
+    The scan counts two grouping sets. The yearly trends are a roll-up of the second.
+    """
+    by_status = [*_WHERE_AND_WHEN, "migration_status"]
+    groups = warehouse["migrations"].groupingSets([["motive_id"], by_status], "motive_id", *by_status)
+    counts = stage(groups.agg(F.count("*").alias("count"), (F.grouping("motive_id") == 0).alias("by_motive")))
+    return {
+        "vw_top_motives": _motives(warehouse, counts.where("by_motive")),
+        "vw_yearly_trends": _yearly_trends(warehouse, counts.where("NOT by_motive")),
+        "vw_status_distribution": _status_distribution(warehouse, counts.where("NOT by_motive")),
+    }
+
+
 def audit_summary(warehouse: Warehouse) -> DataFrame:
     """Audited changes per table and action, with the time of the latest."""
     return (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vereda.operators.dedup import keep_last
 from vereda.sources.tables import Tables
 from vereda.storage import files
+from vereda.storage.catalog import SharedTables
 from vereda.storage.editions import Edition, current_edition, publish, published_editions
 from vereda.warehouse.schema import TABLES
 
@@ -163,7 +164,14 @@ class Warehouse:
 
         return cls(tables.spark, open_table)
 
+    @classmethod
+    def of_shared(cls, shared: SharedTables) -> "Warehouse":
+        """A copy that is shared through the catalog, whose buckets and folders then serve every report."""
+        return cls(shared.spark, lambda name: shared[name].select(*TABLES[name].columns))
+
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Warehouse":
-        """The warehouse in a folder, which is either the output of a refresh or holds the stored tables."""
+        """The warehouse in a folder: a shared copy, the output of a refresh, or the stored tables."""
+        if shared := SharedTables.at(spark, folder):
+            return cls.of_shared(shared)
         return cls.published(spark, folder) or cls.stored(spark, folder)
