@@ -74,7 +74,7 @@ def file_scans(spark):
     executions = store.executionsList().reverseIterator()
     while executions.hasNext() and (execution := executions.next()).submissionTime() >= int(began):
         tree, *nodes = re.split(r"\n\n+(?=\(\d+\) )", execution.physicalPlanDescription())
-        ran = re.findall(r"Scan parquet +\((\d+)\)", tree.partition("== Initial Plan ==")[0])
+        ran = re.findall(r"Scan parquet \S* +\((\d+)\)", tree.partition("== Initial Plan ==")[0])
         scans += [node for node in nodes if re.match(r"\((\d+)\)", node)[1] in ran]
 
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vereda.analytics import corridors, estimates, models, places
+from vereda.analytics import corridors, estimates, models, places, pyramids
 from vereda.clean import incidents, stock
+from vereda.clean.places import demographics
+from vereda.extract.raw import extract_from
 from vereda.reports.countries import country_series
 from vereda.sources.tables import Tables
 from vereda.warehouse.model import Warehouse
@@ -77,3 +79,8 @@ def impute_migrant_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_destinations(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Group the destinations that people move to for similar reasons."""
     return models.clustered(models.motive_profiles(Warehouse.open(spark, data_dir)), clusters)
+
+
+def asylum_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the age and sex pyramid of asylum seekers per year, for each origin and for all together."""
+    return pyramids.age_profile(demographics(extract_from(Tables(spark, data_dir)["api_responses"], "demographics")))

@@ -1,6 +1,6 @@
 """What the analysis jobs with one exact answer return, stated as DuckDB SQL."""
 
-from vereda.clean.sql import CLEAN_INCIDENTS, CLEAN_STOCK, SURVEY_DESTINATION, SURVEY_MOTIVE
+from vereda.clean.sql import CLEAN_DEMOGRAPHICS, CLEAN_INCIDENTS, CLEAN_STOCK, SURVEY_DESTINATION, SURVEY_MOTIVE
 from vereda.functions.sql import quoted, trim
 from vereda.reports.sql import SERIES
 from vereda.vocabulary import ATOMIC_RISKS
@@ -62,3 +62,22 @@ lines AS (
 SELECT country, years, slope, forecast_year, greatest(mean_total + slope * (forecast_year - mean_year), 0) AS forecast
 FROM lines
 """
+
+ASYLUM_AGE_PROFILE = f"""
+WITH cells AS (
+    SELECT year, iso_origin, total, cell.*
+    FROM ({CLEAN_DEMOGRAPHICS}), LATERAL (VALUES
+        ('Female', '0-4', f_0_4), ('Female', '5-11', f_5_11), ('Female', '12-17', f_12_17),
+        ('Female', '18-59', f_18_59), ('Female', '60+', f_60),
+        ('Female', 'Unknown', f_total - f_0_4 - f_5_11 - f_12_17 - f_18_59 - f_60),
+        ('Male', '0-4', m_0_4), ('Male', '5-11', m_5_11), ('Male', '12-17', m_12_17),
+        ('Male', '18-59', m_18_59), ('Male', '60+', m_60),
+        ('Male', 'Unknown', m_total - m_0_4 - m_5_11 - m_12_17 - m_18_59 - m_60),
+        ('Unknown', 'Unknown', total - f_total - m_total)
+    ) AS cell (sex, age_band, people)
+)
+SELECT year, iso_origin, sex, age_band, people, people::DOUBLE * 100 / total AS share FROM cells
+UNION ALL
+SELECT year, NULL, sex, age_band, sum(people)::BIGINT, sum(people)::DOUBLE * 100 / sum(total)
+FROM cells GROUP BY year, sex, age_band
+"""

@@ -134,3 +134,28 @@ EXPORT_DOCUMENTS = f"""
 SELECT collection, count(*) AS documents, min(id) AS min_id, max(id) AS max_id, sum(nulls)::BIGINT AS null_fields
 FROM ({_DOCUMENTS}) WHERE collection IS NOT NULL GROUP BY collection
 """
+
+
+def _linked_names(kind: str) -> str:
+    return f"""coalesce((
+        SELECT list_sort(list(DISTINCT e.name))
+        FROM migration_links l JOIN catalog_entries e USING (kind, entry_id)
+        WHERE l.migration_id = m.migration_id AND kind = '{kind}' AND e.name IS NOT NULL
+    ), [])"""
+
+
+BUILD_MIGRATION_FACTS = f"""
+SELECT m.migration_id, m.migrant_id, period.year, m.migration_status, destination.name AS destination_country,
+    motive.name AS motive, category.name AS category, p.sex, p.age, level.name AS socioeconomic_level,
+    origin.name AS origin_country, area.name AS origin_region,
+    {_linked_names("risk")} AS risks, {_linked_names("impact")} AS impacts
+FROM migrations m
+LEFT JOIN migrants p ON p.migrant_id = m.migrant_id
+LEFT JOIN countries destination ON destination.country_id = m.destination_country_id
+LEFT JOIN countries origin ON origin.country_id = p.origin_country_id
+LEFT JOIN catalog_entries period ON period.kind = 'period' AND period.entry_id = m.period_id
+LEFT JOIN catalog_entries motive ON motive.kind = 'motive' AND motive.entry_id = m.motive_id
+LEFT JOIN catalog_entries category ON category.kind = 'category' AND category.entry_id = motive.parent_id
+LEFT JOIN catalog_entries level ON level.kind = 'level' AND level.entry_id = p.socioeconomic_level_id
+LEFT JOIN catalog_entries area ON area.kind = 'region' AND area.entry_id = origin.region_id
+"""
