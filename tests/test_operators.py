@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.by_hand.graphs import components, edit_distance, stationary_walk
 from tests.support import tuples
+from vereda.operators import bloom
 from vereda.operators.components import connected_components
 from vereda.operators.dedup import flag_first, keep_first, keep_last
 from vereda.operators.first_come import first_come
@@ -131,3 +132,15 @@ def test_near_matches_miss_no_pair(spark, limit):
     right = literal_table(spark, zip(targets), "target string")
     expected = {(*pair, distance) for pair in product(texts, targets) if (distance := edit_distance(*pair)) <= limit}
     assert set(tuples(near_matches(left, "text", right, "target", limit))) == expected
+
+
+@pytest.mark.parametrize(("blocks", "most_in_vain"), [(bloom.MAX_BLOCKS, 0.005), (100, 0.3), (10, 1)])
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch, blocks, most_in_vain):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", blocks)
+    rows = spark.range(200_000).selectExpr("id", "string(id) AS label", "id % 7 AS day")
+    batches = rows.where("id % 20 = 0").select("id"), rows.where("id % 100 = 1").select("label", "day")
+    passed = bloom.possibly_among(rows, *batches, rows.select("day").limit(0))
+    assert passed.columns == rows.columns
+    wanted = F.expr("id % 20 = 0 OR id % 100 = 1")
+    matches, others = passed.agg(F.count_if(wanted), F.count_if(~wanted)).first()
+    assert matches == 12_000 and others <= most_in_vain * 188_000

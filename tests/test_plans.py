@@ -11,7 +11,10 @@ from vereda.sources.landing import list_landing_folder
 from vereda.sources.tables import Tables
 
 # Jobs that do part of their work before they return are covered through the operators they use.
-EAGER_REPORTS = {"audit_summary", "publish_views", "export_views", "headline_kpis", "dashboard_from_exports"}
+EAGER_REPORTS = {
+    *("audit_summary", "publish_views", "export_views", "headline_kpis", "dashboard_from_exports"),
+    *("share_live_views", "migration_flows", "export_migration_views"),
+}
 LAZY_JOBS = [
     *sorted(jobs_of("reports").keys() - EAGER_REPORTS),
     *("check_constraints", "latest_migration", "read_migrants", "read_records", "inspect_source_files"),
@@ -80,6 +83,16 @@ def test_a_merge_reads_its_calls_once_and_judges_only_the_rows_they_touch(spark,
     assert 0 < len(scans["migrations"]) <= 3
 
 
+def test_three_views_come_from_one_scan_of_the_migrations(spark, small_sample):
+    assert len(scans_by(spark, "export_migration_views", small_sample)["migrations"]) == 1
+
+
+def test_keyed_reads_filter_the_tables_before_any_shuffle(spark, small_sample, as_if_large):
+    stages = plan_of(spark, "read_migrants", small_sample).split("Exchange hashpartitioning")
+    scanning = [stage for stage in stages if re.search(r"FileScan parquet \[(migration_id|migrant_id#\w+,age)", stage)]
+    assert len(scanning) == 2 and all("bloom_word_0" in stage for stage in scanning)
+
+
 @pytest.mark.parametrize(
     ("job", "column"), [("stream_migration_status", "migration_id"), ("stream_call_activity", "hour_start")]
 )

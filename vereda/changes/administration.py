@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vereda.changes import judging
 from vereda.changes.applying import TableChanges
 from vereda.functions.codes import decode
+from vereda.operators.bloom import possibly_among
 from vereda.operators.dedup import flag_first, keep_first
 from vereda.operators.frames import union_all, union_tagged
 from vereda.operators.joins import flag_found, lookup
@@ -128,7 +129,8 @@ def keyed_reads(tables: Tables) -> DataFrame:
 
     def asked_for(proc: str, rows: DataFrame, column: str) -> DataFrame:
         keyed = rows.select(F.col(column).alias("key"), F.col(rows.columns[0]).alias("row_id"), "*")
-        return keyed.join(calls.where(F.col("proc") == proc).select("key").distinct(), "key", "semi")
+        is_large = proc in ("read_migration", "read_statistic")
+        return possibly_among(keyed, calls.where(F.col("proc") == proc).select("key")) if is_large else keyed
 
     records = union_tagged({proc: asked_for(proc, rows, column) for proc, (_, rows, column) in reads.items()}, "proc")
     return lookup(calls, records, "proc", "key").select("call_id", "proc", "row_id", *_RECORD)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vereda.changes import judging
 from vereda.changes.applying import TableChanges, with_defaults
+from vereda.operators.bloom import possibly_among
 from vereda.operators.frames import as_schema, highest
 from vereda.storage.scratch import stage, stage_counted
 from vereda.warehouse.audit import call_log
@@ -53,7 +54,9 @@ def _applied(warehouse: Warehouse, judged: TableChanges) -> Applied:
 
 def read_rows(warehouse: Warehouse, name: str, wanted: DataFrame) -> DataFrame:
     """The rows of a table that match a row of ``wanted`` in all its columns, such as an id or a year."""
-    return warehouse[name].join(wanted.distinct(), wanted.columns, "semi").select(*TABLES[name].columns)
+    rows, wanted = warehouse[name], stage(wanted.distinct())
+    in_own_types = wanted.select(*(F.col(column).try_cast(rows.schema[column].dataType) for column in wanted.columns))
+    return possibly_among(rows, in_own_types).join(wanted, wanted.columns, "semi").select(*TABLES[name].columns)
 
 
 def insert_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> Applied:
@@ -81,9 +84,14 @@ def update_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> Applied:
 
 def delete_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> Applied:
     """Delete the rows that the batch names by key, except those that another row refers to."""
-    batch = _calls(batch, name, required=[TABLES[name].key], optional=[])
-    holds = [judging.held_by_rows(warehouse[child], column) for child, column in references_to(name)]
-    deletions = judging.settle_deletes(warehouse[name], TABLES[name].key, batch, holds)
+    key = TABLES[name].key
+    batch = _calls(batch, name, required=[key], optional=[])
+
+    def touched(table: str, column: str) -> DataFrame:
+        return possibly_among(warehouse[table], batch.select(key).toDF(column))
+
+    holds = [judging.held_by_rows(touched(child, column), column) for child, column in references_to(name)]
+    deletions = judging.settle_deletes(touched(name, key), key, batch, holds)
     return _applied(warehouse, TableChanges(name, warehouse[name], deletes=judging.judge_deletes(batch, deletions)))
 
 

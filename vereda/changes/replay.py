@@ -20,8 +20,8 @@ from vereda.changes import judging
 from vereda.changes.applying import TableChanges
 from vereda.changes.calls import batch_of, batches_of
 from vereda.concurrency import together
+from vereda.operators.bloom import possibly_among
 from vereda.operators.frames import union_all, union_tagged
-from vereda.operators.joins import flag_found
 from vereda.sources.tables import Tables
 from vereda.storage.scratch import stage
 from vereda.warehouse.constraints import Constraints, with_typed_entry
@@ -51,10 +51,9 @@ def _held_by_link_calls(tables: Tables) -> DataFrame:
 
 
 def _touched(migrations: DataFrame, creates: DataFrame, *by_id: DataFrame) -> DataFrame:
-    """The migrations that a call names, and those of the migrants who are to get another. No other can matter."""
-    named = flag_found(migrations, union_all(calls.select("migration_id") for calls in by_id).distinct(), "named")
-    rivals = flag_found(named, creates.select("migrant_id").distinct(), "rival")
-    return stage(rivals.where("named OR rival").select(*migrations.columns))
+    """The migrations that a call names, those of the migrants who are to get another, and a few that do not matter."""
+    named = union_all(calls.select("migration_id") for calls in by_id)
+    return stage(possibly_among(migrations, named, creates.select("migrant_id")))
 
 
 def migration_changes(tables: Tables, *further_holds: DataFrame) -> tuple[TableChanges, DataFrame]:
@@ -62,7 +61,7 @@ def migration_changes(tables: Tables, *further_holds: DataFrame) -> tuple[TableC
     creates, updates, deletes = batches_of(tables, "create_migration", "update_migration", "delete_migration")
     stored = constraints_of(tables, "migrations")
     constraints = replace(stored, rows=_touched(stored.rows, creates, updates, deletes))
-    links = flag_found(tables["migration_links"], deletes.select("migration_id").distinct(), "named").where("named")
+    links = possibly_among(tables["migration_links"], deletes.select("migration_id"))
     holds = [judging.held_by_rows(links, "migration_id"), *further_holds]
     deletions = judging.settle_deletes(constraints.rows, "migration_id", deletes, holds)
     changes = TableChanges(

@@ -81,3 +81,18 @@ SELECT m.*, requests, (SELECT max(migration_id) FROM migrations WHERE migrant_id
 FROM migrants m
 JOIN (SELECT migrant_id, count(*) AS requests FROM {_calls("read_migrant")} GROUP BY 1) USING (migrant_id)
 """
+
+APPEND_TO_DATABASE = """
+SELECT * FROM (
+    SELECT migrant_id, destination_country_id, period_id, motive_id, migration_status, 'stored' AS batch,
+        migration_id AS source_id
+    FROM migrations
+    UNION ALL
+    SELECT migrant_id, country_id, period_id, motive_id, 'In transit', 'calls', call_id
+    FROM change_calls WHERE proc = 'create_migration'
+)
+WHERE migrant_id IS NOT NULL AND destination_country_id IS NOT NULL AND period_id IS NOT NULL AND motive_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY migrant_id, destination_country_id, period_id ORDER BY batch = 'calls', source_id
+) = 1
+"""

@@ -1,9 +1,11 @@
 """Tables in a relational database, written and read in parallel over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from vereda.session import runs_in_one_process
@@ -13,6 +15,56 @@ from vereda.storage.scratch import fresh_folder
 URL_SETTING = "spark.vereda.jdbc.url"
 ROWS_PER_EXCHANGE = 10_000
 
+# The standard classes of SQL states: a broken constraint, a transaction rolled back, and an unknown name.
+_CONFLICT_STATES = ("23", "40")
+_UNKNOWN_NAME_STATE = "42"
+
+
+class TransactionConflict(RuntimeError):
+    """A statement was undone because it broke a constraint or clashed with another transaction."""
+
+
+def _state_of(error: Py4JJavaError) -> str:
+    cause = error.java_exception
+    return (cause.getSQLState() if "getSQLState" in dir(cause) else None) or ""
+
+
+class Connection:
+    """A connection from the driver, for statements that move no rows through it. Each is one transaction."""
+
+    def __init__(self, connection):
+        self._connection = connection
+        self._quote = connection.getMetaData().getIdentifierQuoteString().strip()
+
+    def quoted(self, column: str) -> str:
+        return f"{self._quote}{column.replace(self._quote, 2 * self._quote)}{self._quote}"
+
+    def execute(self, sql: str) -> int:
+        """Run a statement and return how many rows it changed."""
+        with closing(self._connection.createStatement()) as statement:
+            try:
+                return statement.executeUpdate(sql)
+            except Py4JJavaError as error:
+                if _state_of(error).startswith(_CONFLICT_STATES):
+                    raise TransactionConflict(error.java_exception.getMessage()) from error
+                raise
+
+    def numbers(self, sql: str) -> list[int]:
+        """The integers in the one row of a query. Null is 0."""
+        with closing(self._connection.createStatement()) as statement:
+            row = statement.executeQuery(sql)
+            row.next()
+            return [row.getLong(column + 1) for column in range(row.getMetaData().getColumnCount())]
+
+    def has_table(self, table: str) -> bool:
+        try:
+            self.numbers(f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if _state_of(error).startswith(_UNKNOWN_NAME_STATE):
+                return False
+            raise
+        return True
+
 
 @dataclass(frozen=True)
 class Database:
@@ -22,9 +74,26 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def write(self, rows: DataFrame, table: str, replace: bool = False) -> None:
-        """Append rows, or replace the table with them. Each task commits its rows in one transaction."""
+    @contextmanager
+    def connect(self, spark: SparkSession) -> Iterator[Connection]:
+        """Connect the way Spark's reader does, so that the same drivers and options are found."""
+        sql = spark._jvm.org.apache.spark.sql
+        settings = spark._jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": "unused"})
+        factory = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory
+        with closing(factory(sql.execution.datasources.jdbc.JDBCOptions(settings)).apply(-1)) as connection:
+            yield Connection(connection)
+
+    def write(
+        self, rows: DataFrame, table: str, replace: bool = False, column_types: Mapping[str, str] | None = None
+    ) -> None:
+        """Append rows, or replace the table with them. Each task commits its rows in one transaction.
+
+        A table that has to be created gets the ``column_types`` given, and else the usual ones of its database.
+        """
         writer = rows.repartition(self.connections).write.options(batchsize=ROWS_PER_EXCHANGE)
+        if column_types:
+            declared = ", ".join(f"`{name}` {kind}" for name, kind in column_types.items())
+            writer = writer.option("createTableColumnTypes", declared)
         writer.jdbc(self.url, table, "overwrite" if replace else "append", dict(self.properties))
 
     def scan(self, spark: SparkSession, table: str, key: str, lowest: int, highest: int) -> DataFrame:
