@@ -1,9 +1,10 @@
 """The statistics and the whole refresh, put together from the hand-read files and the SQL statements."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
 from operator import itemgetter
+from tempfile import TemporaryDirectory
 
 from tests.by_hand import deliveries
 from tests.support import read_table, sql_rows, write_tables
@@ -142,3 +143,35 @@ class RefreshByHand:
         sizes |= {"migrants": len(migrants), "migrations": len(migrations)}
         sizes |= {"migration_risk": len(risk_links), "migration_impact": len(impact_links)}
         self.warehouse = sizes | {"audit": sum(sizes.values()) + len(migrations)}
+
+
+def incremental_refresh(folder):
+    """Every statistic after the folder's deliveries are merged into its stored warehouse."""
+    countries = read_table(folder, "countries")
+    codes = {(row["iso_code"] or "").strip().upper() for row in countries} - {""}
+    names = {row["name"].strip().lower() for row in countries}
+    for row in sorted(sql_rows(folder, load_sql.LOAD_GEOGRAPHY), key=itemgetter("country_id")):
+        if row["iso_code"] not in codes and row["name"].lower() not in names:
+            countries.append(row | {"country_id": max((own["country_id"] for own in countries), default=0) + 1})
+    lines = deliveries.extract_stock_files(folder)
+    lines = [{name: str(value) for name, value in line.items() if value is not None} for line in lines]
+    tables = {name: read_table(folder, name) for name in ("api_responses", "source_files")}
+    tables |= {"countries": countries, "migrant_stock": [row | {"line_id": place} for place, row in enumerate(lines)]}
+    with TemporaryDirectory() as scratch:
+        matched = [row for row in load_statistics(write_tables(scratch, **tables)) if row["country_id"]]
+    identity, subject = itemgetter("feed", "country_id", "year"), itemgetter("country_id", "year", "source")
+    figures = {identity(row): row for row in sorted(matched, key=itemgetter("total_migrants"))}
+
+    stored = [row | {"feed": None, "action": "untouched"} for row in read_table(folder, "global_statistics")]
+    recorded = {row["statistic_id"]: row["feed"] for row in read_table(folder, "statistic_feeds")}
+    candidates, last_id = defaultdict(list), max((row["id"] for row in stored), default=0)
+    for row in sorted(stored, key=itemgetter("id")):
+        candidates[subject(row), recorded.get(row["id"])].append(row)
+    for (feed, _, _), figure in sorted(figures.items()):
+        values = {name: figure[name] for name in ("country_id", "year", "source", "total_migrants", "world_percentage")}
+        if free := candidates[subject(figure), feed] or candidates[subject(figure), None]:
+            row = free.pop()
+            row.update(values, feed=feed, action="confirmed" if row | values == row else "restated")
+        else:
+            stored.append(values | {"id": (last_id := last_id + 1), "feed": feed, "action": "inserted"})
+    return stored

@@ -1,10 +1,12 @@
 """Merging new and restated deliveries into a stored warehouse."""
 
 import json
+from collections import Counter
 from decimal import Decimal
 
+from tests.by_hand import refresh as by_hand
 from tests.samples import START
-from tests.support import read_table, tuples, write_tables
+from tests.support import assert_same_rows, published, tuples, write_tables
 from vereda.plans.jobs import full_refresh, incremental_refresh
 from vereda.reports.jobs import origin_countries
 from vereda.reports.publishing import read_exports
@@ -35,19 +37,23 @@ def answered(number, api, key, body):
 
 
 def changes_by(spark, folder, out_dir):
-    return tuples(incremental_refresh(spark, folder, out_dir).where("inserted + updated > 0").drop("row_count"))
+    """Per table that a merge changes, how many inserts and updates it audits."""
+    incremental_refresh(spark, folder, out_dir)
+    audit = published(spark, f"{out_dir}/warehouse", "added_audit")
+    counts = Counter((row["affected_table"], row["action_type"]) for row in audit)
+    return sorted({(table, counts[table, "Insert"], counts[table, "Update"]) for table, _ in counts})
 
 
-def test_new_late_and_restated_deliveries(spark, tmp_path):
+def test_new_repeated_and_restated_deliveries(spark, tmp_path):
     out_dir, files, responses = str(tmp_path / "out"), [], []
 
     def merge(*deliveries):
-        files.extend((file_id, feed, "", START, text.encode()) for file_id, feed, text in deliveries)
+        files.extend(delivered(*delivery) for delivery in deliveries)
         folder = write_tables(tmp_path / "in", source_files=files, api_responses=responses, **STORED)
-        changes = incremental_refresh(spark, folder, out_dir).where("inserted + updated > 0")
+        changes = changes_by(spark, folder, out_dir)
         exports = read_exports(spark, current_edition(spark, f"{out_dir}/exports"))
         columns = ["year", "destination_country", "total_migrants", "world_percentage"]
-        return tuples(changes.drop("row_count")), tuples(exports["vw_international_comparison"], *columns)
+        return changes, tuples(exports["vw_international_comparison"], *columns)
 
     changes, figures = merge(
         (10, "population", POPULATION + "Cuba,2018,1,-500\nCuba,2019,1,10\nMexico,2019,1,20\nPeru,2019,1,10"),
@@ -55,20 +61,21 @@ def test_new_late_and_restated_deliveries(spark, tmp_path):
         (12, "incidents", "Incident year,Cause of Death\n2019,Drowning\n2019,Cold"),
     )
     assert changes == [
-        ("global_statistics", 2, 0),
+        ("global_statistics", 2, 1),
         ("migrants", 1, 0),
         ("migration_risk", 1, 0),
         ("migrations", 1, 1),
         ("periods", 1, 0),
         ("risks", 1, 0),
     ]
-    assert figures == [(2018, "Cuba", 500, None), (2019, "Cuba", 10, Decimal(25)), (2019, "Mexico", 20, Decimal(50))]
+    assert figures == [(2018, "Cuba", 500, 100), (2019, "Cuba", 10, Decimal(25)), (2019, "Mexico", 20, Decimal(50))]
+    assert [row["country"] for row in published(spark, f"{out_dir}/warehouse", "unmatched_figures")] == ["Peru"]
     assert merge() == ([], figures)
 
     responses.append((1, 1, "country", "PE", None, 1, 200, json.dumps([{"name": {"common": "Peru"}}]), START))
+    # As in a full refresh, the first statement of a figure counts.
     changes, figures = merge(
-        (5, "population", POPULATION + "Mexico,2019,1,999"),
-        (20, "population", POPULATION + "Cuba,2019,1,70"),
+        (5, "population", POPULATION + "Cuba,2019,1,70"),
         (21, "survey", "p4_6,p4_8\n1,19\n2,19"),
         (22, "incidents", "Incident year,Cause of Death\n2020,Cold"),
     )
@@ -80,25 +87,22 @@ def test_new_late_and_restated_deliveries(spark, tmp_path):
         ("regions", 1, 0),
     ]
     assert figures[1:] == [
-        (2019, "Cuba", 70, Decimal(70)),
-        (2019, "Mexico", 20, Decimal(20)),
-        (2019, "Peru", 10, Decimal(10)),
+        (2019, "Cuba", 70, Decimal("63.64")),
+        (2019, "Mexico", 20, Decimal("18.18")),
+        (2019, "Peru", 10, Decimal("9.09")),
     ]
     warehouse = Warehouse.open(spark, out_dir)
     assert all_violations(warehouse).collect() == []
-    assert tuples(warehouse["audit"], "audit_id") == [(number,) for number in range(1, 17)]
+    assert tuples(warehouse["audit"], "audit_id") == [(number,) for number in range(1, 18)]
 
 
-def test_two_increments_add_no_statistic_twice(spark, small_sample, tmp_path):
-    names = ["countries", "catalog_entries", "migrants", "migrations", "migration_links", "global_statistics"]
-    stored = {name: read_table(small_sample, name) for name in [*names, "statistic_feeds"]}
-    early = {name: read_table(small_sample, name)[::2] for name in ("api_responses", "source_files")}
-    incremental_refresh(spark, write_tables(tmp_path / "early", **stored, **early), str(tmp_path / "stepwise"))
-    sizes = {
-        way: tuples(incremental_refresh(spark, small_sample, str(tmp_path / way)), "table_name", "row_count")
-        for way in ("stepwise", "at_once")
-    }
-    assert sizes["stepwise"] == sizes["at_once"]
+def test_a_merge_equals_the_plain_version_and_its_rerun_changes_nothing(spark, small_sample, tmp_path):
+    expected = by_hand.incremental_refresh(small_sample)
+    assert {row["action"] for row in expected} >= {"inserted", "restated", "untouched"}
+    assert_same_rows(incremental_refresh(spark, small_sample, str(tmp_path)), expected)
+    feeds = published(spark, tmp_path / "warehouse", "statistic_feeds")
+    assert changes_by(spark, small_sample, str(tmp_path)) == []
+    assert_same_rows(published(spark, tmp_path / "warehouse", "statistic_feeds"), feeds)
 
 
 def test_stored_statistics_are_restated_and_regions_and_impact_links_added(spark, tmp_path):
@@ -112,7 +116,7 @@ def test_stored_statistics_are_restated_and_regions_and_impact_links_added(spark
             *((number, 2020, 2, number, None, general) for number in (5, 6, 7)),
             (8, 2021, 2, 8, None, general),
         ],
-        "statistic_feeds": [(2, "WORLDPOP"), (3, "WORLDPOP"), (7, "WB_API"), (8, "WB_API")],
+        "statistic_feeds": [(2, "WORLDPOP"), (3, "WORLDPOP"), (7, "WB_API"), (8, "WB_API"), (9, "UNDESA")],
         "api_responses": [
             answered(1, "demographics", "CUB", {"items": [{"year": 2018, "total": 400}]}),
             answered(2, "country", "FR", [{"name": {"common": "France"}, "region": "Europe"}]),
@@ -129,6 +133,8 @@ def test_stored_statistics_are_restated_and_regions_and_impact_links_added(spark
     assert totals == {1: 400, 2: 2, 3: 90, 4: 4, 5: 5, 6: 91, 7: 7, 8: 8, 9: 92}
     audit = warehouse["audit"].where("affected_table = 'global_statistics'")
     assert tuples(audit, "affected_id", "action_type") == [(1, "Update"), (3, "Update"), (6, "Update"), (9, "Insert")]
+    feeds = sorted(tuple(row.values()) for row in published(spark, f"{out_dir}/warehouse", "statistic_feeds"))
+    assert feeds == [(2, "WORLDPOP"), (3, "WORLDPOP"), (6, "WORLDPOP"), (7, "WB_API"), (8, "WB_API"), (9, "WORLDPOP")]
     assert tuples(warehouse["regions"]) == [(1, "Americas"), (2, "Europe")]
     assert tuples(warehouse["countries"])[-1] == (3, "France", "FR", 2)
     assert tuples(warehouse["migration_impact"].where("migration_id > 0")) == [(50, 1, 6)]
@@ -146,10 +152,9 @@ def test_a_full_refresh_is_a_base_to_go_on_from(spark, tmp_path):
     }
     full_refresh(spark, write_tables(tmp_path / "in", **inputs), out_dir, skip_documents=True)
     assert changes_by(spark, str(tmp_path / "in"), out_dir) == []
-    later = [delivered(3, "population", POPULATION + "Cuba,2019,1,20"), delivered(4, "survey", "p4_6,p4_8\n1,19")]
+    later = [delivered(0, "population", POPULATION + "Cuba,2019,1,20"), delivered(4, "survey", "p4_6,p4_8\n1,19")]
     inputs["source_files"] += later
     assert changes_by(spark, write_tables(tmp_path / "in", **inputs), out_dir) == [("global_statistics", 0, 2)]
     statistics = Warehouse.open(spark, out_dir)["global_statistics"]
-    # Looked at again, the repeated figure of 2020 would count once and have a share of 100.
-    expected = [(2019, 20, 40), (2019, 30, 60), (2020, 5, 50)]
+    expected = [(2019, 20, Decimal("33.33")), (2019, 30, 50), (2020, 5, 50)]
     assert tuples(statistics, "year", "total_migrants", "world_percentage") == expected

@@ -14,8 +14,10 @@ from vereda.registry import PACKAGES, Job, all_jobs, jobs_of
 from vereda.session import build_session
 from vereda.sources.parquet import write_parquet
 from vereda.sources.services import http_get
+from vereda.storage.catalog import SharedTables
 from vereda.warehouse.model import Warehouse
 from vereda.warehouse.schema import AUDITED_TABLES
+from vereda.warehouse.sharing import LAYOUTS
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--skip-feed-check", action="store_true", help="do not look for absent feeds first")
     refresh.add_argument("--landing", help="read CSV files from this folder, which has a subfolder per feed")
     refresh.add_argument("--live", action="store_true", help="ask the web services instead of reading recordings")
+    refresh.add_argument("--share", metavar="NAME", help="also share the warehouse and its views under this name")
     refresh.set_defaults(command=_refresh)
 
     run = commands.add_parser("run", parents=[spark], help="run one job and show or save its result")
@@ -63,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, default=20, help="number of rows to print otherwise")
     run.set_defaults(command=_run)
 
-    change = commands.add_parser("change", parents=[spark], help="change rows of the warehouse that a refresh loaded")
+    change = commands.add_parser("change", parents=[spark], help="change rows of a loaded or a shared warehouse")
     change.add_argument("action", choices=PROCEDURES)
     change.add_argument("table", choices=AUDITED_TABLES, metavar="TABLE")
     change.add_argument("batch", help="Parquet table with a call_id, and the key or the columns to set")
@@ -75,7 +78,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(options: argparse.Namespace) -> int:
     spark = build_session(options.master, dict(options.conf))
-    refresh = Refresh(spark, options.data, options.out, options.landing, http_get if options.live else None)
+    transport = http_get if options.live else None
+    refresh = Refresh(spark, options.data, options.out, options.landing, transport, shared_name=options.share)
     status = 0
     try:
         outcomes = refresh.run(options.only, options.start, options.skip_documents, not options.skip_feed_check)
@@ -102,12 +106,16 @@ def _run(options: argparse.Namespace) -> int:
 
 def _change(options: argparse.Namespace) -> int:
     spark = build_session(options.master, dict(options.conf))
-    warehouse = Warehouse.published(spark, options.data)
+    shared = SharedTables.at(spark, options.data)
+    warehouse = Warehouse.of_shared(shared) if shared else Warehouse.published(spark, options.data)
     if warehouse is None:
         log.error("no refresh has loaded a warehouse under %s", options.data)
         return 1
     changed, verdicts = PROCEDURES[options.action](warehouse, options.table, spark.read.parquet(options.batch))
-    changed.save(options.data, [options.table, "audit"])
+    if shared:
+        shared.publish({name: changed[name] for name in (options.table, "audit")}, LAYOUTS)
+    else:
+        changed.save(options.data, [options.table, "audit"])
     verdicts.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
     return 0
 

@@ -50,8 +50,7 @@ class _Load:
         numbered = statistics.with_new_ids(statistics.with_country(figures, self.so_far), after=0)
         self.tables["global_statistics"] = statistics.statistic_rows(numbered)
         self.rejected["rejected_statistics"] = numbered.where(F.col("country_id").isNull()).select(*figures.columns)
-        share_is_ours = F.lit(True).alias("share_is_ours")
-        self.ledger["figures"] = numbered.select(*statistics.FEED_KEY, "total_migrants", "id", share_is_ours)
+        self.ledger["statistic_feeds"] = statistics.feed_records(numbered)
 
     def survey(self) -> links.Lineup:
         periods = self.tables["periods"]
@@ -74,7 +73,7 @@ def write_warehouse(
 ) -> None:
     """Write the fourteen tables, parents before children, and count every one again from its files.
 
-    Beside them go the ``rejected_*`` rows, and the ``figures`` and ``profiles`` from which an incremental
+    Beside them go the ``rejected_*`` rows, and the ``statistic_feeds`` and ``profiles`` from which an incremental
     refresh goes on. ``on_written`` is told the name of each table that is complete.
     """
     spark = edition.spark

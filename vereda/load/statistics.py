@@ -66,3 +66,9 @@ def match_report(matched: DataFrame) -> DataFrame:
     """Per feed, how many figures were loaded and how many found no country."""
     unmatched = F.count_if(F.col("country_id").isNull())
     return matched.groupBy("feed").agg(F.count("country_id").alias("loaded"), unmatched.alias("unmatched"))
+
+
+def feed_records(numbered: DataFrame) -> DataFrame:
+    """The feed of each statistic whose source does not tell it."""
+    general = numbered.where(F.col("id").isNotNull() & (F.col("source") == GENERAL_SOURCE))
+    return general.select(F.col("id").alias("statistic_id"), "feed")

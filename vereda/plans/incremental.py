@@ -1,13 +1,13 @@
-"""The incremental refresh: merge deliveries not seen before into a warehouse.
+"""The incremental refresh: merge clean deliveries into a warehouse.
 
 That is the warehouse which a full refresh loaded under the output folder, or else the stored one in the
 data folder. Its tables are never rewritten. Each run publishes one *increment*, which holds the rows it
 added or changed, their audit, and its entries in the ledger. They are published together, so a run that
-is stopped leaves no trace, and a run that is repeated finds nothing to do.
+is stopped leaves no trace, and a run that is repeated finds nothing to change.
 
 What counts as new:
 
-* a region, if its name is free, and a country, if its name and code both are;
+* a country, if neither its code nor its name finds a stored one, and its region, if no region has that name;
 * a figure, by the rules of ``restatements``;
 * a survey profile, the first time it is delivered. Its migration is linked to an impact that has room;
 * a cause of death, if no risk has that description.
@@ -18,41 +18,26 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vereda.changes.judging import judge_inserts, with_outcome
-from vereda.clean import incidents, outputs, places
 from vereda.clean.survey import PROFILE
 from vereda.concurrency import for_each, together
-from vereda.extract.raw import extracted
 from vereda.functions.text import name_key
 from vereda.load import dimensions, links
+from vereda.load.statistics import reported_figures, with_country
 from vereda.load.survey import SurveyLoad, survey_load
 from vereda.operators.dedup import keep_first
 from vereda.operators.frames import highest, literal_table
 from vereda.operators.joins import lookup
 from vereda.operators.numbering import assign_ids
-from vereda.plans.ledger import DELIVERY_KEYS, Ledger, delivery_ids, record_deliveries
-from vereda.plans.restatements import delivered_figures, statistic_changes
+from vereda.plans.ledger import Ledger
+from vereda.plans.restatements import statistic_changes
 from vereda.sources.tables import Tables
 from vereda.storage.editions import Edition, new_edition
-from vereda.storage.scratch import stage, stage_counted
+from vereda.storage.scratch import stage
 from vereda.warehouse.audit import BulkChange, bulk_log, inserts
-from vereda.warehouse.constraints import Constraints
 from vereda.warehouse.members import ids_by_label
 from vereda.warehouse.model import AREA, Warehouse, write_increment
 from vereda.warehouse.schema import TABLES
 
-GROWING_TABLES = (
-    "regions",
-    "countries",
-    "periods",
-    "risks",
-    "global_statistics",
-    "migrants",
-    "migrations",
-    "migration_risk",
-    "migration_impact",
-)
-
 
 def _last_id(warehouse: Warehouse, name: str) -> int:
     return highest(warehouse[name], TABLES[name].key)
@@ -62,42 +47,33 @@ def _no_rows(warehouse: Warehouse, name: str) -> DataFrame:
     return literal_table(warehouse.spark, [], TABLES[name].schema)
 
 
-def _among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """The rows with one of the ids. New ids are high, so a lower bound lets the scan skip the old files unread."""
-    ids = ids.toDF(key)
-    return rows.where(F.col(key) >= ids.agg(F.min(key)).first()[0]).join(ids, key, "semi")
-
-
-def _extract(tables: Tables, new: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The raw extracts of the new deliveries. A fetch that gained a response is read again as a whole."""
-    fetches = stage(new["api_responses"].select("fetch_id").distinct())
-    return extracted({**new, "api_responses": _among(tables.or_empty("api_responses"), "fetch_id", fetches)})
+def _appended(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """The rows in the order of their own ids, under new ones that follow those of a table."""
+    key = TABLES[name].key
+    return assign_ids(rows.withColumnRenamed(key, "own_id"), ["own_id"], key, _last_id(warehouse, name))
 
 
-def _insertable(warehouse: Warehouse, name: str, batch: DataFrame) -> DataFrame:
-    """The rows of a batch that a table accepts, under new ids."""
-    accepted = with_outcome(judge_inserts(Constraints.of(warehouse, name), stage(batch)), "inserted")
-    return assign_ids(accepted, ["call_id"], TABLES[name].key, _last_id(warehouse, name)).select(*TABLES[name].columns)
+def _geography(warehouse: Warehouse, places: DataFrame) -> dict[str, DataFrame]:
+    fetched = dimensions.geography(places)
+    regions = fetched.regions.withColumn("label", name_key("name"))
+    matched = with_country(fetched.countries.selectExpr("iso_code AS iso", "name AS country"), warehouse)
+    unknown = matched.where(F.col("matched_by") == "none").selectExpr("country AS name")
+    countries = _appended(warehouse, "countries", fetched.countries.join(unknown, "name", "semi"))
 
+    stored = ids_by_label(warehouse["regions"], name_key("name"))
+    added = _appended(warehouse, "regions", regions.join(countries, "region_id", "semi").join(stored, "label", "anti"))
+    ids = regions.select("region_id", "label").join(stored.union(added.select("label", "region_id")), "label")
+    countries = lookup(countries, ids, "region_id").withColumn("region_id", F.col("member_id"))
+    return {name: rows.select(*TABLES[name].columns) for name, rows in (("regions", added), ("countries", countries))}
 
-def _geography(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    fetched = stage(places.countries(raw["countries"]).withColumnsRenamed({"fetch_id": "call_id", "iso": "iso_code"}))
-    regions = _insertable(warehouse, "regions", fetched.selectExpr("call_id", "region AS name"))
-    warehouse = warehouse.adding(regions=regions)
-    region_ids = ids_by_label(warehouse["regions"], name_key("name")).toDF("region", "region_id")
-    batch = lookup(fetched.withColumn("region", name_key("region")), region_ids, "region")
-    return {"regions": regions, "countries": _insertable(warehouse, "countries", batch)}
 
-
-def _survey(warehouse: Warehouse, ledger: Ledger, raw: Mapping[str, DataFrame]) -> tuple[DataFrame, SurveyLoad]:
-    profiles = stage(outputs.survey_profiles(raw))
-    unseen = profiles.join(ledger.entries("profiles", profiles.select(*PROFILE).schema), PROFILE, "anti")
+def _survey(warehouse: Warehouse, ledger: Ledger, profiles: DataFrame) -> tuple[DataFrame, SurveyLoad]:
+    unseen = profiles.join(ledger.profiles(profiles.select(*PROFILE).schema), PROFILE, "anti")
     last_ids = for_each(warehouse.spark, ["periods", "migrants", "migrations"], lambda name: _last_id(warehouse, name))
     return unseen.select(*PROFILE), survey_load(unseen, warehouse, *last_ids.values())
 
 
-def _new_risks(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> DataFrame:
-    derived = incidents.derived_risks(incidents.tidy(outputs.incident_reports(raw)))
+def _new_risks(warehouse: Warehouse, derived: DataFrame) -> DataFrame:
     as_stored = derived.withColumn("stored_as", F.substring("description", 1, dimensions.STORED_RISK_LENGTH))
     known = warehouse["risks"].select(F.col("description").alias("stored_as"))
     unknown = keep_first(as_stored, ["stored_as"], "first_report_id").join(known, "stored_as", "anti")
@@ -121,34 +97,26 @@ def _impact_links(warehouse: Warehouse, new_migrations: DataFrame) -> DataFrame:
     return links.impact_rows(assign_ids(with_room, ["migration_id"], "id", _last_id(warehouse, "migration_impact")))
 
 
-def merge_deliveries(tables: Tables, out_dir: str) -> Edition | None:
-    """Publish an increment for the deliveries not yet merged, and return it; None if there are none."""
+def merge_deliveries(tables: Tables, clean: Mapping[str, DataFrame], out_dir: str) -> Edition:
+    """Publish an increment for the clean files, and return it.
+
+    Beside its rows it holds the ``unmatched_figures``, which found no country, and the others' ``figure_outcomes``.
+    """
     spark, ledger = tables.spark, Ledger(tables.spark, out_dir)
-    sources = {name: tables.or_empty(name) for name in DELIVERY_KEYS}
-    unseen, count = stage_counted(delivery_ids(sources).join(ledger.deliveries(), ["source", "id"], "anti"))
-    if not count:
-        return None
-    deliveries = {
-        name: _among(sources[name], key, unseen.where(F.col("source") == name).select("id"))
-        for name, key in DELIVERY_KEYS.items()
-    }
-    raw, before = _extract(tables, deliveries), Warehouse.published(spark, out_dir) or Warehouse.of_tables(tables)
-    geography, figures, (profiles, survey), risks = together(
-        spark,
-        lambda: _geography(before, raw),
-        lambda: stage(delivered_figures(raw)),
-        lambda: _survey(before, ledger, raw),
-        lambda: _new_risks(before, raw),
+    before = Warehouse.published(spark, out_dir) or Warehouse.of_tables(tables)
+    geography, risks = together(
+        spark, lambda: _geography(before, clean["countries"]), lambda: _new_risks(before, clean["derived_risks"])
     )
-
-    grown = before.adding(**geography, **survey.tables)
-    # The record of feeds goes by the ids of the stored statistics, which mean nothing after a full load.
-    recorded_feeds = tables.or_empty("statistic_feeds").where(F.lit(not ledger.starts_with_full_load))
-    statistics, risk_links, impact_links = together(
+    grown = before.adding(**geography)
+    figures = stage(with_country(reported_figures(clean["statistics"], clean["demographics"]), grown))
+    statistics, (profiles, survey) = together(
         spark,
-        lambda: statistic_changes(figures, ledger, recorded_feeds, grown, geography["countries"]),
-        lambda: _risk_links(grown, risks),
-        lambda: _impact_links(grown, survey.migrations),
+        lambda: statistic_changes(figures, before["global_statistics"], ledger.statistic_feeds(tables)),
+        lambda: _survey(grown, ledger, clean["survey"]),
+    )
+    grown = grown.adding(**survey.tables)
+    risk_links, impact_links = together(
+        spark, lambda: _risk_links(grown, risks), lambda: _impact_links(grown, survey.migrations)
     )
     added = {
         **geography,
@@ -160,11 +128,16 @@ def merge_deliveries(tables: Tables, out_dir: str) -> Edition | None:
     }
     changes = [*inserts(added), survey.status_updates, BulkChange("global_statistics", "Update", statistics.restated)]
     added["audit"] = bulk_log(changes, after=_last_id(before, "audit"))
+    beside = {
+        "profiles": profiles,
+        "statistic_feeds": statistics.feeds,
+        "figure_outcomes": statistics.outcomes,
+        "unmatched_figures": figures.where(F.col("country_id").isNull()).drop("country_id", "matched_by"),
+    }
     with new_edition(spark, f"{out_dir}/{AREA}") as edition:
         together(
             spark,
             lambda: write_increment(edition, tables.folder, added, {"global_statistics": statistics.restated}),
-            lambda: edition.write(tables={"profiles": profiles, "figures": statistics.figures}),
-            lambda: record_deliveries(edition, deliveries),
+            lambda: edition.write(tables=beside),
         )
     return edition

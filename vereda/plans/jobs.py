@@ -4,18 +4,17 @@ A job for a single phase first runs any earlier phase that has published nothing
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vereda.clean.outputs import read_clean
 from vereda.extract.raw import read_extracts
-from vereda.operators.frames import literal_table, row_counts
-from vereda.plans.incremental import GROWING_TABLES, merge_deliveries
+from vereda.operators.frames import row_counts
+from vereda.plans.incremental import merge_deliveries
 from vereda.plans.refresh import Refresh, RefreshFailed
-from vereda.reports.publishing import EXPORTS, export_dashboard_views, export_sizes
+from vereda.plans.restatements import OUTCOMES
+from vereda.reports.publishing import EXPORTS, export_sizes
 from vereda.sources.tables import Tables
 from vereda.storage.editions import current_edition
 from vereda.storage.scratch import fresh_folder
-from vereda.warehouse.model import Warehouse
 from vereda.warehouse.schema import TABLES
 
 
@@ -93,21 +92,17 @@ def resume_refresh(
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the deliveries not seen before into the warehouse, and export the views again.
+    """Extract and clean the deliveries, merge them into the warehouse, and export the views again.
 
     That is the warehouse under ``out_dir``, or at first the stored one. Reports on ``out_dir`` show the merge.
-    Returns, per table that can grow, the rows this run ``inserted`` and ``updated``, and its ``row_count`` now.
+    Returns every statistic as it is now, with the ``feed`` of the figure that it got and the ``action`` taken:
+    ``inserted``, ``restated``, ``confirmed`` or ``untouched``.
     """
-    out_dir = out_dir or fresh_folder(spark, "refresh")
-    increment = merge_deliveries(Tables(spark, data_dir), out_dir)
-    warehouse = Warehouse.published(spark, out_dir) or Warehouse.stored(spark, data_dir)
-    export_dashboard_views(warehouse, f"{out_dir}/exports")
-
-    schema = TABLES["audit"].schema
-    audit = increment.table("added_audit", schema) if increment else literal_table(spark, [], schema)
-    actions = {"inserted": "Insert", "updated": "Update"}
-    changes = audit.groupBy(F.col("affected_table").alias("table_name")).agg(
-        *(F.count_if(F.col("action_type") == action).alias(name) for name, action in actions.items())
-    )
-    sizes = row_counts({name: warehouse[name] for name in GROWING_TABLES}, "table_name")
-    return sizes.join(changes, "table_name", "left").fillna(0).select("table_name", *actions, "row_count")
+    refresh = _refresh(spark, data_dir, out_dir)
+    for phase in ("extract", "clean"):
+        refresh.run(only=phase)
+    clean = read_clean(refresh.current("clean"), ["countries", "statistics", "demographics", "survey", "derived_risks"])
+    increment = merge_deliveries(Tables(spark, data_dir), clean, refresh.out_dir)
+    refresh.run(only="export")
+    outcomes = increment.table("figure_outcomes", OUTCOMES)
+    return refresh.warehouse()["global_statistics"].join(outcomes, "id", "left").fillna({"action": "untouched"})

@@ -1,39 +1,17 @@
-"""What a warehouse has already taken in, so that an incremental refresh takes nothing twice.
+"""What a warehouse knows about its own rows, so that an incremental refresh takes nothing twice.
 
-A full load and every increment keep these tables beside their rows, in the same edition.
+A full load and every increment keep these tables beside their rows, in the same edition: the survey ``profiles``
+that they loaded, and all ``statistic_feeds`` as they left them.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vereda.operators.frames import literal_table, union_tagged
-from vereda.storage import files
+from vereda.operators.frames import literal_table
+from vereda.sources.tables import SCHEMAS, Tables
 from vereda.storage.editions import Edition, published_editions
 from vereda.warehouse.model import AREA, LOADED
 
-DELIVERY_KEYS = {"api_responses": "response_id", "source_files": "file_id"}
-
-# The note by which each phase of a full refresh tells the next where the list of its deliveries is.
-_DELIVERIES = "DELIVERIES"
-
-
-def delivery_ids(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``source`` table and ``id`` of every response and file."""
-    return union_tagged({name: rows.select(DELIVERY_KEYS[name]).toDF("id") for name, rows in sources.items()}, "source")
-
-
-def record_deliveries(edition: Edition, sources: Mapping[str, DataFrame]) -> None:
-    if sources:
-        edition.write(tables={"deliveries": delivery_ids(sources)})
-        edition.add_note(_DELIVERIES, files.qualified(edition.spark, f"{edition.folder}/deliveries.parquet"))
-
-
-def pass_deliveries_on(source: Edition, edition: Edition) -> None:
-    if path := source.note(_DELIVERIES):
-        edition.add_note(_DELIVERIES, path)
-
 
 class Ledger:
     """The ledger of the warehouse under ``out_dir``, from its last full load on."""
@@ -48,14 +26,17 @@ class Ledger:
                 self.starts_with_full_load = True
                 break
 
+    def _paths(self, name: str) -> list[str]:
+        return [f"{edition.folder}/{name}.parquet" for edition in self.editions if edition.has_table(name)]
+
     def _read(self, paths: list[str], schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
 
-    def deliveries(self) -> DataFrame:
-        paths = [path for edition in self.editions if (path := edition.note(_DELIVERIES))]
-        return self._read(paths, "source string, id bigint")
+    def profiles(self, schema: StructType) -> DataFrame:
+        return self._read(self._paths("profiles"), schema)
 
-    def entries(self, name: str, schema: StructType | str) -> DataFrame:
-        """All entries of one kind. A column that an edition did not record is null."""
-        paths = [f"{edition.folder}/{name}.parquet" for edition in self.editions if edition.has_table(name)]
-        return self._read(paths, schema)
+    def statistic_feeds(self, tables: Tables) -> DataFrame:
+        """The latest record. That of the stored tables goes by their ids, which mean nothing after a full load."""
+        if (paths := self._paths("statistic_feeds")) or self.starts_with_full_load:
+            return self._read(paths[:1], SCHEMAS["statistic_feeds"])
+        return tables.or_empty("statistic_feeds")

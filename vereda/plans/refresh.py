@@ -19,20 +19,22 @@ from pyspark.sql import functions as F
 
 from vereda.clean.catalogs import seed_entries
 from vereda.clean.outputs import read_clean, write_clean
-from vereda.concurrency import for_each, together
+from vereda.concurrency import for_each
 from vereda.extract.files import FEEDS
 from vereda.extract.raw import read_extracts, write_extracts
 from vereda.load.full import write_warehouse
-from vereda.plans.ledger import pass_deliveries_on, record_deliveries
+from vereda.reports.live_views import publish_live_views
 from vereda.reports.publishing import EXPORTS, export_dashboard_views, register_views
 from vereda.reports.views import BASE_VIEWS
 from vereda.sources.documents import publish_collections
 from vereda.sources.landing import list_landing_folder
 from vereda.sources.services import ENDPOINTS, Transport, default_fetches, fetch_responses
 from vereda.sources.tables import Tables
+from vereda.storage.catalog import SharedTables
 from vereda.storage.editions import Edition, current_edition, new_edition
 from vereda.warehouse.model import AREA, Warehouse
 from vereda.warehouse.schema import TABLES
+from vereda.warehouse.sharing import share
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +71,8 @@ class Refresh:
     """A refresh from the tables in ``data_dir`` into ``out_dir``. Each phase is the method of its name.
 
     A ``landing_dir`` with a folder of CSV files per feed takes the place of the ``source_files``
-    table, and a ``transport`` to the live services that of the recorded responses.
+    table, and a ``transport`` to the live services that of the recorded responses. With a ``shared_name``,
+    publishing also gives other sessions the warehouse and its views under that name, with its files in ``live/``.
     """
 
     spark: SparkSession
@@ -78,6 +81,7 @@ class Refresh:
     landing_dir: str | None = None
     transport: Transport | None = None
     on_table_written: Callable[[str], None] | None = None
+    shared_name: str | None = None
 
     @cached_property
     def sources(self) -> dict[str, DataFrame]:
@@ -105,11 +109,8 @@ class Refresh:
         return [name for name in expected if name not in present]
 
     def extract(self) -> None:
-        # Ids from a landing folder or the live services say nothing about the rows of the input tables.
-        replaced = {"api_responses": self.transport, "source_files": self.landing_dir}
-        recorded = {name: rows for name, rows in self.sources.items() if not replaced[name]}
         with new_edition(self.spark, f"{self.out_dir}/raw") as raw:
-            together(self.spark, lambda: write_extracts(raw, self.sources), lambda: record_deliveries(raw, recorded))
+            write_extracts(raw, self.sources)
 
     def clean(self) -> None:
         tables = Tables(self.spark, self.data_dir)
@@ -117,13 +118,11 @@ class Refresh:
         raw = current_edition(self.spark, f"{self.out_dir}/raw") or Edition(self.spark, f"{self.out_dir}/raw")
         with new_edition(self.spark, f"{self.out_dir}/clean") as edition:
             write_clean(edition, read_extracts(raw), catalog)
-            pass_deliveries_on(raw, edition)
 
     def load(self) -> None:
         clean = self.current("clean")
         with new_edition(self.spark, f"{self.out_dir}/{AREA}") as edition:
             write_warehouse(edition, read_clean(clean), self.on_table_written)
-            pass_deliveries_on(clean, edition)
 
     def warehouse(self) -> Warehouse:
         warehouse = Warehouse.published(self.spark, self.out_dir)
@@ -134,6 +133,10 @@ class Refresh:
     def publish(self) -> None:
         register_views(self.warehouse())
         for_each(self.spark, BASE_VIEWS, lambda name: log.info("%s: %d rows", name, self.spark.table(name).count()))
+        if self.shared_name:
+            shared = SharedTables(self.spark, self.shared_name, f"{self.out_dir}/live")
+            share(self.warehouse(), shared)
+            publish_live_views(shared)
 
     def documents(self) -> None:
         _, failed = publish_collections(self.spark, TABLES, self.warehouse().__getitem__, f"{self.out_dir}/documents")

@@ -1,121 +1,72 @@
 """Merge delivered figures into the statistics.
 
-A feed has one figure per country and year: that of its latest delivery, where a full refresh keeps the
-first. The figure *restates* a statistic with the same country, year and source, and is added only if
-there is none to restate:
+A feed has one figure per country and year: its largest. The figure *takes* a stored statistic with the same country,
+year and source, and is inserted only if there is none to take:
 
-1. Among the statistics known to come from its feed, it restates the one with the highest id.
-2. Otherwise it takes over a statistic whose feed nobody recorded. The feeds, by name, get those from
-   the highest id down, so that no two share one.
+1. Among the statistics recorded for its feed, it takes the one with the highest id.
+2. Otherwise it takes one whose feed nobody recorded. The feeds, by name, get those from the highest id down,
+   so that no two share one.
 
-Only the feeds and years that a delivery touches are looked at, whatever the size of the history.
+The feed of every statistic taken or inserted is recorded, so merging the same figures again changes nothing.
 """
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vereda.clean import outputs, places
-from vereda.clean.statistics import SOURCES, source_order, with_world_share
-from vereda.load.statistics import ASYLUM_COLUMNS, FEED_KEY, with_country
-from vereda.operators.dedup import keep_last
+from vereda.clean.statistics import SOURCES
+from vereda.load.statistics import feed_records
 from vereda.operators.frames import highest
 from vereda.operators.numbering import assign_ids
-from vereda.plans.ledger import Ledger
 from vereda.storage.scratch import stage
-from vereda.vocabulary import ASYLUM_SOURCE, GENERAL_SOURCE
-from vereda.warehouse.model import Warehouse
+
+OUTCOMES = "id bigint, feed string, action string"
 
 _SUBJECT = ["country_id", "year", "source"]
+_VALUES = ["total_migrants", "world_percentage"]
 
 
 class StatisticChanges(NamedTuple):
-    """The statistics to insert and to update, and the ``figures`` for the ledger."""
+    """The statistics to insert and to update, what became of each figure, and the whole record of feeds afterwards."""
 
     added: DataFrame
     restated: DataFrame
-    figures: DataFrame
-
-
-def delivered_figures(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The latest statement of each figure in the raw extracts."""
-    general = outputs.figures(raw).withColumnRenamed("source", "feed")
-    items = places.usable_demographics(raw["demographics"]).select(*ASYLUM_COLUMNS, "source_order.*")
-    asylum = items.select(F.lit(ASYLUM_SOURCE), *ASYLUM_COLUMNS, source_order("fetch_id", "page", "position"))
-    return keep_last(general.union(asylum), FEED_KEY, "source_order")
-
-
-def _years_per_feed(figures: DataFrame) -> dict[str, list[int]]:
-    """Five feeds with at most 10,000 years each."""
-    return dict(figures.groupBy("feed").agg(F.collect_set("year")).collect())
-
-
-def _in_scope(years: Mapping[str, list[int]]) -> Column:
-    return reduce(or_, ((F.col("feed") == feed) & F.col("year").isin(own) for feed, own in years.items()), F.lit(False))
-
-
-def _statements(figures: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Each feed's figure per country and year, with its share of all that the feed states for the year."""
-    # A figure from a full refresh has no place in its source, and comes before all that have one.
-    figures = figures.withColumns({"standing": F.struct("source_order", "iso", "country"), "source": F.col("feed")})
-    is_asylum = F.col("feed") == ASYLUM_SOURCE
-    shared = with_world_share(stage(keep_last(figures, FEED_KEY, "standing"))).withColumns(
-        {
-            "source": F.when(is_asylum, ASYLUM_SOURCE).otherwise(GENERAL_SOURCE),
-            "world_percentage": F.when(is_asylum, 0).otherwise(F.col("world_percentage")).cast("decimal(5,2)"),
-        }
-    )
-    return keep_last(with_country(shared, warehouse).dropna(subset="country_id"), [*_SUBJECT, "feed"], "standing")
+    outcomes: DataFrame
+    feeds: DataFrame
 
 
-def _with_row(statements: DataFrame, held: DataFrame) -> DataFrame:
-    """Give each statement the ``row`` that it restates, if any. ``held`` has the statistics with their known feed."""
-    row = F.struct("id", "total_migrants", "world_percentage", "share_is_ours").alias("row")
-    newest = held.groupBy(*_SUBJECT, "feed").agg(F.max(row).alias("row"))
-    matched = statements.join(newest, [*_SUBJECT, "feed"], "left")
-    turn = F.count_if(F.col("row").isNull()).over(Window.partitionBy(*_SUBJECT).orderBy("feed"))
+def _with_taken_id(figures: DataFrame, held: DataFrame) -> DataFrame:
+    """Give each figure the id of the statistic that it has ``taken``, if any. ``held`` has the recorded feeds."""
+    recorded = held.groupBy(*_SUBJECT, "feed").agg(F.max("id").alias("own"))
+    matched = figures.join(recorded, [*_SUBJECT, "feed"], "left")
+    turn = F.count_if(F.col("own").isNull()).over(Window.partitionBy(*_SUBJECT).orderBy("feed"))
     place = F.row_number().over(Window.partitionBy(*_SUBJECT).orderBy(F.desc("id")))
-    spare = held.where(F.col("feed").isNull()).select(*_SUBJECT, row.alias("spare"), place.alias("turn"))
+    spare = held.where(F.col("feed").isNull()).select(*_SUBJECT, F.col("id").alias("spare"), place.alias("turn"))
+    # Spark applies this limit in every task before the shuffle, so a subject with many statistics is no burden.
     spare = spare.where(F.col("turn") <= len(SOURCES))
     paired = matched.withColumn("turn", turn).join(spare, [*_SUBJECT, "turn"], "left")
-    return paired.withColumn("row", F.coalesce("row", "spare")).drop("turn", "spare")
-
-
-def statistic_changes(
-    delivered: DataFrame, ledger: Ledger, recorded_feeds: DataFrame, warehouse: Warehouse, new_countries: DataFrame
-) -> StatisticChanges:
-    """What the delivered figures change in a warehouse that already holds the ``new_countries``.
-
-    A new figure also shifts the world share of the others of its feed and year, in the rows whose share
-    was computed here, and a new country can give a home to an earlier figure that matched nothing.
-    """
-    with_links = delivered.withColumns({"id": F.lit(None).cast("bigint"), "share_is_ours": F.lit(None).cast("boolean")})
-    earlier, touched = ledger.entries("figures", with_links.schema), delivered.select("feed", "year")
-    if not new_countries.isEmpty():
-        homed = with_country(earlier, warehouse.replacing(countries=new_countries)).dropna(subset="country_id")
-        touched = touched.union(homed.select("feed", "year"))
-    years = _years_per_feed(touched)
-    in_years = F.col("year").isin(sorted(set().union(*years.values())))
-    statements = _statements(delivered.union(earlier.where(_in_scope(years)).select(*delivered.columns)), warehouse)
-
-    links = earlier.where(in_years).select("id", "feed", "share_is_ours")
-    links = links.unionByName(recorded_feeds.toDF("id", "feed"), allowMissingColumns=True).dropna(subset="id")
-    links = links.groupBy("id").agg(F.max("feed").alias("feed"), F.bool_or("share_is_ours").alias("share_is_ours"))
-    statistics = warehouse["global_statistics"]
-    held = statistics.where(in_years).join(links, "id", "left")
-    held = held.withColumn("feed", F.when(F.col("source") == ASYLUM_SOURCE, ASYLUM_SOURCE).otherwise(F.col("feed")))
-
-    is_new = F.col("row").isNull()
-    settled = assign_ids(_with_row(statements, held), FEED_KEY, "id", highest(statistics, "id"), only=is_new)
-    new_total = ~F.col("total_migrants").eqNullSafe(F.col("row.total_migrants"))
-    new_share = F.col("row.share_is_ours") & ~F.col("world_percentage").eqNullSafe(F.col("row.world_percentage"))
-    settled = settled.withColumns({"id": F.coalesce("id", "row.id"), "share_is_ours": new_total})
+    return paired.withColumn("taken", F.coalesce("own", "spare"))
+
+
+def statistic_changes(matched: DataFrame, statistics: DataFrame, feeds: DataFrame) -> StatisticChanges:
+    """What figures with a ``feed`` and a ``country_id`` change in the statistics and in the record of their feeds."""
+    largest = F.max(F.struct(*_VALUES)).alias("stated")
+    figures = matched.dropna(subset="country_id").groupBy(*_SUBJECT, "feed").agg(largest)
+    held = statistics.join(feeds.toDF("id", "feed"), "id", "left")
+    stored = statistics.select(F.col("id").alias("taken"), F.struct(*_VALUES).alias("stored"))
+    is_new, order = F.col("taken").isNull(), ["feed", "country_id", "year"]
+    settled = assign_ids(_with_taken_id(figures, held), order, "id", highest(statistics, "id"), only=is_new)
+    settled = settled.withColumn("id", F.coalesce("id", "taken")).select("*", "stated.*")
+
+    added = settled.where(is_new).withColumn("action", F.lit("inserted"))
+    action = F.when(F.col("stated") == F.col("stored"), "confirmed").otherwise("restated")
+    taking = stage(settled.join(stored, "taken").withColumn("action", action).drop("stored"))
+    # Starting from the statistics drops the records of deleted ones, whose ids a new statistic may get.
+    known = held.where(F.col("feed").isNotNull()).select("id", "feed").toDF(*feeds.columns)
     return StatisticChanges(
-        added=settled.where(is_new).select(*statistics.columns),
-        restated=settled.where(~is_new & (new_total | new_share)).select(*statistics.columns),
-        figures=with_links.union(settled.select(*with_links.columns)),
+        added=added.select(*statistics.columns),
+        restated=taking.where(F.col("action") == "restated").select(*statistics.columns),
+        outcomes=added.unionByName(taking).select("id", "feed", "action"),
+        feeds=known.union(feed_records(settled.where(F.col("own").isNull()))),
     )
