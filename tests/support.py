@@ -65,17 +65,21 @@ def tuples(frame, *columns):
 
 
 @contextmanager
-def file_scans(spark):
-    """Yields a list that, after the block, describes every Parquet scan in the plans that ran within it."""
+def plans_run(spark, kind=r"\w.*?"):
+    """Yields a list that, after the block, describes every step of a kind in the plans that ran within it."""
     listeners, store = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
-    began, scans = time.time() * 1000, []
-    yield scans
+    began, steps = time.time() * 1000, []
+    yield steps
     listeners.waitUntilEmpty()
     executions = store.executionsList().reverseIterator()
     while executions.hasNext() and (execution := executions.next()).submissionTime() >= int(began):
         tree, *nodes = re.split(r"\n\n+(?=\(\d+\) )", execution.physicalPlanDescription())
-        ran = re.findall(r"Scan parquet \S* +\((\d+)\)", tree.partition("== Initial Plan ==")[0])
-        scans += [node for node in nodes if re.match(r"\((\d+)\)", node)[1] in ran]
+        ran = re.findall(rf"{kind} +\((\d+)\)", tree.partition("== Initial Plan ==")[0])
+        steps += [node for node in nodes if re.match(r"\((\d+)\)", node)[1] in ran]
+
+
+def file_scans(spark):
+    return plans_run(spark, r"Scan parquet \S*")
 
 
 def sql_rows(folder, statement):
