@@ -50,6 +50,13 @@ def test_the_sample_keeps_its_bounds_and_ignores_the_layout(training):
     assert 30_000 < sum(map(len, small["text"].to_pylist())) <= 40_000
 
 
+def test_long_labelled_texts_are_learnt_from_as_long_as_they_fit(spark):
+    docs = documents(spark, [word * 160_000 for word in ("good ", "#### ", "fine ", "$$$$ ")], quality=[1, 0, 1, 0])
+    assert len(labelled_sample(docs, docs, SampleBound())) == 4
+    with pytest.raises(ValueError, match="longer than the sample's bound"):
+        labelled_sample(docs, docs, SampleBound(text_bytes=1000))
+
+
 def test_only_labels_of_zero_and_one_on_known_documents_count(spark):
     rows = [(0, 1), (0, 0), (1, None), (2, 7), (3, 1), (9, 1), (None, 1)]
     labels = spark.createDataFrame(rows, "doc_id long, quality int")

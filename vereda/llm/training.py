@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from vereda.llm.text_blocks import texts
 
-# No single text may take more than one part in so many of a sample's bytes.
-_LEAST_TEXTS = 16
-
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -25,16 +22,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
     """Whole texts with their ``label``, drawn and ordered by a hash of ``doc_id``, so that reruns agree.
 
     ``labels`` has a ``doc_id`` and a ``quality`` of 0 or 1; any other value, null included, is no
-    label. A repeated row counts once, and of conflicting labels the lower.
+    label. A repeated row counts once, and of conflicting labels the lower. A text that alone
+    exceeds the bound on bytes is passed over, and it is an error if all that were drawn do.
     """
     corpus, draw = texts(docs), [F.xxhash64("doc_id"), "doc_id"]
     labels = labels.select("doc_id", F.col("quality").try_cast("double").alias("label")).where("label IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.min("label").alias("label")).join(corpus, "doc_id", "left_semi")
-    sample = corpus.join(F.broadcast(labels.orderBy(*draw).limit(bound.rows)), "doc_id")
-    sample = sample.where(F.octet_length("text") <= bound.text_bytes // _LEAST_TEXTS)
+    drawn = corpus.join(F.broadcast(labels.orderBy(*draw).limit(bound.rows)), "doc_id")
+    sample = drawn.where(F.octet_length("text") <= bound.text_bytes)
     sample = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     so_far = F.sum(F.octet_length("text")).over(Window.orderBy(*draw))
-    return sample.withColumn("bytes", so_far).where(F.col("bytes") <= bound.text_bytes).toArrow()
+    fitting = sample.withColumn("bytes", so_far).where(F.col("bytes") <= bound.text_bytes).toArrow()
+    if not len(fitting) and not drawn.isEmpty():
+        raise ValueError(f"every labelled text is longer than the sample's bound of {bound.text_bytes} bytes")
+    return fitting
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
