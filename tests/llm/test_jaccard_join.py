@@ -78,9 +78,16 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert tuples(kept, "doc_id") == [(1,), (2,), (3,), (9,), (None,)]
 
 
-def test_of_different_rows_with_one_id_the_first_text_stays(spark, as_if_large):
-    docs = documents(spark, ["c d", "a b", "e f", "e f", None, None], [1, 1, 2, 3, 4, 4])
-    assert tuples(keep_one_per_class(docs), "doc_id", "text") == [(1, "a b"), (2, "e f"), (4, None)]
+def test_unlike_texts_with_one_id_each_keep_a_row(spark, as_if_large):
+    docs = documents(spark, ["c d", "a b", "a b", "e f", "e f", None, None], [1, 1, 3, 2, 3, 4, 4])
+    assert tuples(keep_one_per_class(docs), "doc_id", "text") == [(1, "a b"), (1, "c d"), (2, "e f"), (4, None)]
+
+
+def test_rows_that_share_ids_are_classed_by_their_texts(spark):
+    texts = with_copies(seed=7, originals=20)
+    ids = [row // 4 for row in range(len(texts))]
+    expected = [(ids[row], size, ids[first]) for row, (size, first) in expected_classes(texts, 5, 0.8).items()]
+    assert tuples(similarity_classes(documents(spark, texts, ids))) == sorted(expected)
 
 
 def test_texts_are_not_shuffled_to_drop_a_few_copies(spark):

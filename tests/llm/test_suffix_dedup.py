@@ -79,6 +79,18 @@ def test_odd_rows_and_other_columns(spark):
     assert all(row[name] == f"own {name}" for row in rows for name in CLASHING_NAMES)
 
 
+def test_rows_that_share_ids_are_each_cut_by_their_own_text(spark):
+    texts = with_copies(seed=6, originals=20)
+    rows = [(row % 12, text) for row, text in enumerate(texts)] * 2
+    expected = []
+    for doc_id, text in rows[: len(texts)]:
+        # No text has this character, so no match runs over it.
+        earlier = "\x01".join(other or "" for other_id, other in rows[: len(texts)] if other_id < doc_id)
+        expected += [(doc_id, brute_force.repeats({0: earlier, 1: text}, 50)[1][1])] * 2
+    cut = remove_repeats(documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]), grain=FINE)
+    assert sorted(map(tuple, cut.select("doc_id", "kept_bytes").collect())) == sorted(expected)
+
+
 def test_cut_text_keeps_exactly_the_whole_characters(spark):
     rng = random.Random(5)
     texts = dict(enumerate("".join(rng.choices("éèĩ日旦😀😁", k=rng.randint(5, 40))) for _ in range(400)))

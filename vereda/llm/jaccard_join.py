@@ -13,8 +13,9 @@ relations in exact set similarity join", 2017):
 
 A to Z are lower-cased. A text with fewer words than a shingle is a single shingle. Null and empty
 texts have empty sets, which are linked to nothing, not even to each other. A similarity equal to the
-threshold links. Rows with one ``doc_id`` are taken for copies and each is answered; rows without an
-id take no part. Other columns are ignored, and an empty table gives empty results.
+threshold links. Rows with one ``doc_id`` are each answered by their own text, and sharing an id links
+nothing; rows without an id take no part. Other columns are ignored, and an empty table gives empty
+results. A task needs about forty times its longest text.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays
@@ -32,8 +33,10 @@ from vereda.llm.shingle_sets import shingle_sets
 from vereda.llm.skip_index import ENTRIES_PER_PART, candidate_pairs
 from vereda.llm.text_blocks import text_bytes
 from vereda.operators.components import connected_components
-from vereda.operators.frames import union_all
+from vereda.operators.dedup import flag_first
+from vereda.operators.frames import highest, union_all
 from vereda.operators.joins import lookup
+from vereda.operators.numbering import assign_ids
 from vereda.storage.scratch import Workspace, stage, workspace
 
 SHINGLE_WORDS = 5
@@ -52,6 +55,10 @@ class SimilarPairs(NamedTuple):
     links: DataFrame
 
 
+def _identity() -> Column:
+    return F.struct("doc_id", "text_hash")
+
+
 def _reaches(threshold: Fraction, overlap, size, other_size):
     """Whether sets of these sizes are similar enough. Works on numbers, arrays and columns, without rounding."""
     return overlap * (threshold.numerator + threshold.denominator) >= (size + other_size) * threshold.numerator
@@ -96,13 +103,23 @@ class _Join:
             raise ValueError("a shingle needs at least one word, and the threshold must be above 0 and at most 1")
         self.threshold, self.per_part, self.work = Fraction(threshold).limit_denominator(10**6), per_part, work
         self.documents = work.stage(shingle_sets(docs, width, self.threshold, grain))
-        same = [F.first(column).alias(column) for column in ("size", "commonness", "shared", "prefix")]
-        linkable = self.documents.where(F.col("digest").isNotNull())
-        self.sets = work.stage(linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id"), *same))
+        self.sets = self._distinct_sets()
         self.families = work.stage(self._families())
         pairs = candidate_pairs(self._entries(), self.threshold, per_part, work)
         self.candidates = work.stage(self._with_overlap(pairs))
 
+    def _distinct_sets(self) -> DataFrame:
+        """Each set once, with its ``first`` row. That row's id is its ``set_id``, unless another set has it already."""
+        same = [F.first(column).alias(column) for column in ("size", "commonness", "shared", "prefix")]
+        sets = self.documents.dropna(subset="digest").groupBy("digest").agg(F.min(_identity()).alias("first"), *same)
+        sets = self.work.stage(sets.withColumn("set_id", F.col("first.doc_id")))
+        if sets.groupBy("set_id").count().where("count > 1").isEmpty():
+            return sets
+        later = flag_first(sets.select("set_id", "digest"), ["set_id"], "digest", "named").where("NOT named")
+        renamed = assign_ids(later.select("digest"), ["digest"], "new_id", highest(self.documents, "doc_id"))
+        sets = sets.join(renamed, "digest", "left").withColumn("set_id", F.coalesce("new_id", "set_id"))
+        return self.work.stage(sets.drop("new_id"))
+
     def _side(self, name: str) -> DataFrame:
         return self.sets.select("set_id", "size", "shared").toDF(name, f"size_{name}", f"shared_{name}")
 
@@ -179,12 +196,11 @@ class _Join:
         tiles = tiles.selectExpr("a = b AS within", "overlap", "shared_a", "members_a", "shared_b", "members_b")
         return tiles.mapInArrow(compare, "a bigint, b bigint, similarity double")
 
-    def per_document(self, labels: DataFrame, name: str) -> DataFrame:
-        """Every document with the label of its set's ``digest``, or else its own id."""
-        documents = self.documents.select("doc_id", F.col("size").alias("n_shingles"), "digest")
-        labelled = documents.join(labels.toDF("digest", name), "digest")
-        alone = documents.where(F.col("digest").isNull()).withColumn(name, F.col("doc_id"))
-        return stage(labelled.unionByName(alone).drop("digest"))
+    def per_document(self, labels: DataFrame, otherwise: Column) -> DataFrame:
+        """Every document with the label that a table gives to its set's ``digest``, if its set could be linked."""
+        documents = self.documents.select("doc_id", "text_hash", F.col("size").alias("n_shingles"), "digest")
+        alone = documents.where(F.col("digest").isNull()).withColumn(labels.columns[1], otherwise)
+        return stage(documents.join(labels, "digest").unionByName(alone).drop("digest"))
 
 
 def similar_pairs(
@@ -203,7 +219,8 @@ def similar_pairs(
         followed = join.families.where("family != set_id").select(F.col("family").alias("set_id")).distinct()
         within = join.sets.join(followed, "set_id").selectExpr("set_id AS a", "set_id AS b", "size(shared) AS overlap")
         links = join.derived_links(within.unionByName(join.candidates.select(within.columns)), one_is_enough=False)
-        return SimilarPairs(join.per_document(join.sets.select("digest", "set_id"), "set_id"), stage(links))
+        members = join.per_document(join.sets.select("digest", "set_id"), F.col("doc_id"))
+        return SimilarPairs(members.drop("text_hash"), stage(links))
 
 
 def link_counts(pairs: SimilarPairs) -> DataFrame:
@@ -215,14 +232,8 @@ def link_counts(pairs: SimilarPairs) -> DataFrame:
     return lookup(pairs.members, totals, "set_id").select("doc_id", "n_links")
 
 
-def similarity_classes(
-    docs: DataFrame,
-    width: int = SHINGLE_WORDS,
-    threshold: float = THRESHOLD,
-    grain: Grain = Grain(),
-    per_part: int = ENTRIES_PER_PART,
-) -> DataFrame:
-    """For every document, ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to.
+def _classes(docs: DataFrame, width: int, threshold: float, grain: Grain, per_part: int) -> DataFrame:
+    """Every document with the identity of the ``earliest`` row that links lead to.
 
     A family is connected through its leader, so pairs within it are never formed, and one link
     between two families is enough.
@@ -235,23 +246,36 @@ def similarity_classes(
         by_followers = by_followers.join(families.toDF("a", "family_a"), "a").join(families.toDF("b", "family_b"), "b")
         edges = join.candidates.where(leaders_link).select("a", "b").union(by_followers.select("family_a", "family_b"))
         sets = lookup(families, connected_components(edges).toDF("family", "component"), "family")
-        sets = work.stage(sets.select("set_id", F.coalesce("component", "family").alias("component")))
-        named = lookup(sets, sets.groupBy("component").agg(F.min("set_id").alias("smallest")), "component")
-        return join.per_document(named.join(join.sets, "set_id").select("digest", "smallest"), "component_id")
+        sets = sets.join(join.sets.select("set_id", "digest", "first"), "set_id")
+        sets = work.stage(sets.select("digest", "first", F.coalesce("component", "family").alias("component")))
+        named = lookup(sets, sets.groupBy("component").agg(F.min("first").alias("earliest")), "component")
+        return join.per_document(named.select("digest", "earliest"), _identity())
+
+
+def similarity_classes(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    grain: Grain = Grain(),
+    per_part: int = ENTRIES_PER_PART,
+) -> DataFrame:
+    """For every document, ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to."""
+    classes = _classes(docs, width, threshold, grain, per_part)
+    return classes.select("doc_id", "n_shingles", F.col("earliest.doc_id").alias("component_id"))
 
 
 def keep_one_per_class(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """One whole row for the smallest id of each of the ``similarity_classes``, and all rows without an id.
+    """One whole row with the smallest id of each class of linked texts, and all rows without an id.
 
-    Of several rows with that id, the one whose text sorts first stays. The texts meet only the ids that
-    lose a row, so they are not shuffled at all where Spark finds those few enough to broadcast.
+    Unlike texts that share an id are in different classes, so each can stay. The texts meet only the list of
+    those that lose a row, so they are not shuffled at all where Spark finds it short enough to broadcast.
     """
-    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
-    verdicts = similarity_classes(docs, width, threshold).groupBy("doc_id").agg(stays, F.count("*").alias("copies"))
-    losing = stage(verdicts.where("NOT stays OR copies > 1"))
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"), text_bytes().alias("text"))
-    kept = [rows.where("doc_id IS NOT NULL").join(losing, "doc_id", "left_anti"), rows.where("doc_id IS NULL")]
+    key, stays = ["doc_id", "text_hash"], F.bool_or(_identity() == F.col("earliest")).alias("stays")
+    classes = _classes(docs, width, threshold, Grain(), ENTRIES_PER_PART)
+    losing = stage(classes.groupBy(*key).agg(stays, F.count("*").alias("copies")).where("NOT stays OR copies > 1"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text_bytes()), F.struct("*")).toDF(*key, "row")
+    kept = [rows.where("doc_id IS NOT NULL").join(losing, key, "left_anti"), rows.where("doc_id IS NULL")]
     if not losing.where("stays").isEmpty():
-        repeated = rows.join(stage(losing.where("stays")), "doc_id", "left_semi")
-        kept.append(repeated.groupBy("doc_id").agg(F.min_by("row", "text").alias("row")))
+        repeated = rows.join(stage(losing.where("stays")), key, "left_semi")
+        kept.append(repeated.groupBy(*key).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")))
     return union_all(part.select("row") for part in kept).select("row.*")

@@ -36,13 +36,13 @@ def total_bytes(corpus: DataFrame) -> int:
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """The texts that can be compared with others: those that have an id."""
-    return texts(docs).where(F.col("doc_id").isNotNull())
+    """The texts that can be compared, those with an id. A ``text_hash`` tells apart different texts of one id."""
+    return texts(docs).where(F.col("doc_id").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
 
 
-def in_fixed_order(rows: DataFrame, *tie_breakers: str) -> DataFrame:
+def in_fixed_order(rows: DataFrame) -> DataFrame:
     """Order each partition, so that a task rerun after a lost executor forms the same blocks and parcels."""
-    return rows.sortWithinPartitions("doc_id", *tie_breakers)
+    return rows.sortWithinPartitions("doc_id", "text_hash")
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:

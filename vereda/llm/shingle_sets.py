@@ -23,14 +23,14 @@ from vereda.llm import arrays, parcels
 from vereda.llm.parcels import Grain
 from vereda.llm.text_blocks import TextBlock, map_blocks
 
-SHINGLE_SET = """doc_id bigint, size bigint, digest binary, commonness double, shared array<bigint>,
-    prefix array<bigint>"""
+SHINGLE_SET = """doc_id bigint, text_hash bigint, size bigint, digest binary, commonness double,
+    shared array<bigint>, prefix array<bigint>"""
 
 # ``holder`` is a row of the block or, where it is negative, minus the number of rows that hold the shingle.
 _POSTING = np.dtype([("shingle", "<u8"), ("holder", "<i2")])
 # ``level`` grows with the logarithm of the number of documents that hold the shingle.
 _ANSWER = np.dtype([("shingle", "<u8"), ("holder", "<i2"), ("level", "u1")])
-_DOCUMENT = np.dtype([("doc_id", "<i8"), ("size", "<i8")])
+_DOCUMENT = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("size", "<i8")])
 # A row with ``documents`` is a block's note to itself, and its records name the holders that the others only count.
 _MESSAGE = "bucket int, records binary, block bigint, documents binary"
 
@@ -60,13 +60,14 @@ def _send_postings(width: int, buckets: int, block: TextBlock) -> Iterator[pa.Re
     yield sent.append_column("documents", pa.nulls(len(sent), pa.binary()))
 
     counted = np.repeat(holders > 1, holders)
+    identities = [block.rows[column].to_numpy() for column in ("doc_id", "text_hash")]
     sizes = np.bincount(rows, minlength=len(block))
     yield pa.record_batch(
         {
             "bucket": parcels.bucket_of(arrays.scramble(name.to_numpy()), buckets),
             "records": [parcels.make_records(_POSTING, shingles[counted], rows[counted]).tobytes()],
             "block": name,
-            "documents": [parcels.make_records(_DOCUMENT, block.rows["doc_id"].to_numpy(), sizes).tobytes()],
+            "documents": [parcels.make_records(_DOCUMENT, *identities, sizes).tobytes()],
         }
     )
 
@@ -119,6 +120,7 @@ def _assemble_sets(threshold: Fraction, block: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": documents["doc_id"].copy(),
+            "text_hash": documents["text_hash"].copy(),
             "size": sizes,
             "digest": pa.array([digest(row) if able else None for row, able in enumerate(can_link)], pa.binary()),
             "commonness": arrays.row_sums(postings["level"], offsets) / np.maximum(sizes, 1),

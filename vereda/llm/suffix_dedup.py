@@ -42,10 +42,10 @@ _BYTES_PER_SUFFIX = 32
 # Before front coding and compression, a wave's suffixes take at most so many times the bytes of the corpus.
 _WAVE_TO_CORPUS = 2
 
-_SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("size", "<i4")])
+_SPAN = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("size", "<i4")])
 # A run, or with a null ``shared``, spans that their sender already knows to be repeats.
 _RUN = "bucket int, records binary, shared binary, tails binary"
-_SPANS = "doc_id bigint, spans array<struct<start: int, stop: int>>"
+_SPANS = "doc_id bigint, text_hash bigint, spans array<struct<start: int, stop: int>>"
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,10 @@ def _sorted_runs(strings: np.ndarray, spans: np.ndarray, ranges: _KeyRanges) ->
     nothing = pa.nulls(len(settled), pa.binary())
     yield settled.append_column("shared", nothing).append_column("tails", nothing)
 
-    spans, firsts = _join_touching(spans.compress(~repeat), np.cumsum(~equal)[~repeat])
+    spans = spans.compress(~repeat)
+    copy = np.cumsum(np.diff(spans["start"], prepend=0) < 0)
+    _, in_one_text = arrays.runs(np.cumsum(~equal)[~repeat], spans["text_hash"], copy)
+    spans, firsts = _join_touching(spans, arrays.owners(in_one_text))
     strings = strings.take(np.flatnonzero(~repeat)[firsts], axis=0)
     bucket = ranges.bucket_of(strings)
     order = np.argsort(bucket, kind="stable")
@@ -136,11 +139,12 @@ def _send_runs(
 ) -> Iterator[pa.RecordBatch]:
     chosen, windows = _chosen_places(excerpts), sliding_window_view(excerpts.data, length)
     chosen = chosen[ranges.wave_of(arrays.octets(excerpts.data)[chosen + length - 8]) == wave]
-    doc_ids, shifts = excerpts.rows["doc_id"].to_numpy(), excerpts.rows["start"].to_numpy() - excerpts.offsets[:-1]
+    doc_ids, hashes, starts = (excerpts.rows[name].to_numpy() for name in ("doc_id", "text_hash", "start"))
+    shifts = starts - excerpts.offsets[:-1]
     for first in range(0, len(chosen), per_run):
         places = chosen[first : first + per_run]
         rows = excerpts.row_at(places)
-        spans = parcels.make_records(_SPAN, doc_ids[rows], places + shifts[rows], length)
+        spans = parcels.make_records(_SPAN, doc_ids[rows], hashes[rows], places + shifts[rows], length)
         yield from _sorted_runs(windows[places], spans, ranges)
 
 
@@ -156,21 +160,23 @@ def _merge_range(length: int, buckets: int, bucket: pa.Table) -> pa.Table:
 
 def _spans_per_document(bucket: pa.Table) -> pa.Table:
     spans = parcels.unpack(bucket["records"], _SPAN)
-    doc_ids, document = np.unique(spans["doc_id"], return_inverse=True)
+    _, document = np.unique(arrays.scramble(spans["doc_id"]).view(np.int64) ^ spans["text_hash"], return_inverse=True)
     order = np.argsort(document << 32 | spans["start"])
     spans, _ = _join_touching(spans.take(order), document[order])
     pairs = pa.StructArray.from_arrays([spans["start"].copy(), spans["start"] + spans["size"]], ["start", "stop"])
-    offsets = arrays.offsets_of(arrays.runs(spans["doc_id"])[1])
-    return pa.table({"doc_id": doc_ids, "spans": arrays.list_column(pairs, offsets)})
+    firsts, counts = arrays.runs(spans["doc_id"], spans["text_hash"])
+    owners = {name: spans[name][firsts] for name in ("doc_id", "text_hash")}
+    return pa.table({**owners, "spans": arrays.list_column(pairs, arrays.offsets_of(counts))})
 
 
 def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, grain: Grain = Grain()) -> DataFrame:
-    """For each ``doc_id`` that has repeats, their ``spans``: ascending, maximal byte ranges ``(start, stop)``.
+    """For each ``doc_id`` and ``text_hash`` with repeats, their ``spans``: ascending, maximal byte ranges.
 
     A byte of the UTF-8 text is a repeat if a string of ``min_length`` bytes (16 to 255) covers it
     that also occurs in a document with a smaller id. Matches never cross documents, and repeats
-    within one document do not count. So null, empty and short texts have no spans, a row that is
-    repeated with its id is no repeat of itself, and rows without an id take no part.
+    within one document do not count. So null, empty and short texts have no spans, and rows without an
+    id take no part. Rows with one id are each judged by their own text, and none is a repeat of another.
+    A task needs about forty times its longest text.
     """
     if not 16 <= min_length <= 255:
         raise ValueError(f"min_length must be from 16 to 255 bytes, not {min_length}")
@@ -212,7 +218,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, grain: Grain =
     A null text stays null, with no spans and no bytes. An empty table gives an empty one.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint"), text_bytes().alias("bytes"))
-    rows = lookup(rows, repeated_spans(docs, min_length, grain), "doc_id")
+    rows = rows.withColumn("text_hash", F.xxhash64("bytes"))
+    rows = lookup(rows, repeated_spans(docs, min_length, grain), "doc_id", "text_hash")
     spans = F.coalesce("spans", F.array())
     starts = F.array_prepend(spans["stop"], 0)
     stops = F.array_append(spans["start"], F.octet_length("bytes"))

@@ -28,7 +28,7 @@ from vereda.llm import arrays, parcels
 from vereda.llm.text_blocks import TextBlock, map_blocks
 from vereda.storage.scratch import Workspace
 
-EXCERPT = "doc_id bigint, start int, text binary, chosen binary"
+EXCERPT = "doc_id bigint, text_hash bigint, start int, text binary, chosen binary"
 
 _NO_WINDOW, _FIRST_WINDOWS, _ALL_WINDOWS = range(3)
 _SIGHTING = np.dtype([("anchor", "<i4"), ("variant", "<u8"), ("doc_id", "<i8"), ("need", "u1")])
@@ -160,6 +160,7 @@ def _cut_excerpts(length: int, block: TextBlock) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(
         {
             "doc_id": block.rows["doc_id"].take(rows),
+            "text_hash": block.rows["text_hash"].take(rows),
             "start": (starts - block.offsets[rows]).astype(np.int32),
             "text": arrays.binary_column(block.data[kept], offsets),
             "chosen": arrays.binary_column(chosen[kept], offsets),
@@ -171,7 +172,7 @@ def select_suffixes(corpus: DataFrame, length: int, buckets: int, block_bytes: i
     """The stretches of text that hold a needed window, as ``EXCERPT`` rows.
 
     ``start`` is an excerpt's place in its document, and ``chosen`` has a byte for each of its bytes
-    that is 1 where a needed suffix begins.
+    that is 1 where a needed suffix begins. Texts with one id pool their needs, which costs only extra suffixes.
     """
     send = partial(_send_sightings, length, buckets)
     sightings = map_blocks(parcels.in_fixed_order(corpus), send, parcels.PARCEL, block_bytes)
