@@ -109,8 +109,8 @@ def test_surrounding_words_neither_hide_a_notice_nor_make_one(spark):
         "All photographs here are offered under CC BY 4.0 by their makers.": "CC-BY-4.0",
         "We give these scripts away under the Unlicense as they are.": "Unlicense",
         "Made by Example Works, with all rights\nreserved by its owners": wordings.RIGHTS_RESERVED,
-        "This project is licensed under the Apache License, Version 1.1.": None,
-        "This work is licensed under the terms that we sent you.": None,
+        "This project is licensed under the Apache License, Version 1.1.": UNRECOGNIZED,
+        "This work is licensed under the terms that we sent you.": UNRECOGNIZED,
         "She studied at MIT and lost her driving licence there.": None,
     }
     cases = [
@@ -121,6 +121,26 @@ def test_surrounding_words_neither_hide_a_notice_nor_make_one(spark):
     assert notices(spark, {path: text for path, _, text in cases}) == {path: name for path, name, _ in cases if name}
 
 
+def test_restricted_files_never_pass_for_permissive_ones(spark):
+    # The notices are made up for the test.
+    cases = {
+        "// SPDX-License-Identifier: BUSL-1.1": UNRECOGNIZED,
+        "// SPDX-License-Identifier: EPL-2.0": UNRECOGNIZED,
+        "Licensed under GPLv3": UNRECOGNIZED,
+        "# License: ask our lawyers": UNRECOGNIZED,
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.": UNRECOGNIZED,
+        "This code is NOT licensed under the MIT License. Confidential. All rights reserved.": wordings.RIGHTS_RESERVED,
+        "It is no longer distributed under the\n# Apache License, Version 2.0.": UNRECOGNIZED,
+        "It isn't released under the MIT License but licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Unlike the MIT License, our terms forbid resale.": None,
+        wordings.gnu_header("GNU General Public License", "1"): "GPL-1.0",
+        wordings.gnu_header("GNU Library General Public License", "2"): "LGPL-2.0",
+        "Subject to the Mozilla Public License Version 1.1.": "MPL-1.1",
+    }
+    expected = {str(number): name for number, name in enumerate(cases.values()) if name}
+    assert notices(spark, {str(number): text for number, text in enumerate(cases)}) == expected
+
+
 def test_cosines_equal_those_of_dense_vectors(spark):
     templates = {"one": ["red green blue", "red red yellow 2.0"], "two": ["green yellow black red"]}
     passages = ["Red, green; BLUE", "yellow black and unknown words", "red red red 2.0", "nothing shared"]

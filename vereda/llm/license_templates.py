@@ -87,9 +87,12 @@ _WORDINGS = {
     "BSD-2-Clause": [*_notices("BSD 2-Clause License"), BSD_2_TEXT],
     "BSD-3-Clause": [*_notices("BSD 3-Clause License"), BSD_3_TEXT],
     "ISC": [*_notices("ISC License"), ISC_GRANT],
+    "MPL-1.1": _notices("Mozilla Public License Version 1.1"),
     "MPL-2.0": [*_notices("Mozilla Public License Version 2.0"), MPL_HEADER],
+    "GPL-1.0": _gnu("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),

@@ -7,6 +7,10 @@ the templates. A file without a match inherits from the licence file in the near
 
 A statement need not begin or end where a comment, paragraph or sentence does. So *windows* are passages
 too: runs of as many words as a template has, laid wherever a word pair lines up with that template.
+
+A wrong permissive licence lets restricted text into a training set, so doubt goes the other way. A licence that is
+only denied or compared with is not read at all, a passage matches no template whose version it lacks, and a file
+that states terms which match nothing does not inherit.
 """
 
 import math
@@ -21,11 +25,23 @@ from vereda.operators.joins import lookup
 from vereda.storage.scratch import stage
 
 MIN_COSINE = 0.75
-# What a licence file says that matches no template. It hides the licences above it.
+# What a licence file or a notice says that matches no template. It hides the licences above it.
 UNRECOGNIZED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]*(\.\d+)?)?(\.(txt|md|rst|lesser|lib))?$"
 TELLING_WORD = r"(?i)licen[cs]e|copyright|rights\W++reserved|public\W++domain|creative\W++commons|\bCC\W*+(BY|0)"
+# A statement of terms, whatever they are.
+STATES_TERMS = (
+    r"(?im)SPDX-Licen[cs]e-Identifier|\blicen[cs]ed\W++(?:\w++\W++){0,3}?under\b|^\W{0,20}+licen[cs]e: *+\w"
+    r"|\b(?:released|distributed|available|offered|published)\W++under\W++(?:\w++\W++){0,12}?licen[cs]e"
+)
+# A licence that is said not to apply, to the end of its clause; or one that something is only set against.
+NOT_A_GRANT = (
+    r"(?i)(?:\b(?:not|never|no\W++longer)|n['’]t)\W++(?:\w++\s++){0,2}?"
+    r"(?:(?:licen[cs]ed|released|distributed|available|offered)\W++under|covered\W++by)\b"
+    r"(?:(?![.;!?](?:\s|\z)|\bbut\b|\n\W{0,20}\n)[\s\S]){0,200}+"
+    r"|\b(?:unlike|instead\W++of|rather\W++than|(?:in)?compatible\W++with)\s++(?:[\w-]++\s++){0,5}?licen[cs]e\b"
+)
 # The block comment, or the run of line comments, that a text begins with.
 HEADER_COMMENT = r"(?s)\A\s*+(/\*.*?\*/|<!--.*?-->|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++)"
 _SEPARATORS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|(?<=[.!?])\s")
@@ -54,6 +70,13 @@ def _term_frequencies(rows: DataFrame, key: str) -> DataFrame:
     return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
+def _version() -> Column:
+    """The term in which a template's ``words`` give the version that its ``license`` is named with; else nothing."""
+    number = F.regexp_extract("license", r"-(\d+\.\d+)$", 1)
+    spellings = F.array(number, F.concat(F.lit("version "), F.regexp_replace(number, r"\.0$", "")))
+    return F.coalesce(F.get(F.array_intersect(spellings, F.concat("words", _pairs("words"))), 0), F.lit(""))
+
+
 class _Templates:
     """The ``wordings`` of the templates as words, and an ``index`` of their terms.
 
@@ -63,7 +86,7 @@ class _Templates:
     def __init__(self, spark: SparkSession, templates: Mapping[str, Sequence[str]]):
         rows = [(name, *numbered) for name, group in templates.items() for numbered in enumerate(group)]
         table = literal_table(spark, rows, "license string, number int, text string")
-        template = F.struct("license", "number", F.size("words").alias("size"))
+        template = F.struct("license", "number", F.size("words").alias("size"), _version().alias("version"))
         self.wordings = table.withColumn("words", _words("text")).withColumn("template", template)
         self.highest_idf = 1 + math.log(1 + len(rows))
 
@@ -125,8 +148,10 @@ def _closest(passages: DataFrame, templates: _Templates) -> DataFrame:
     terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(templates.highest_idf)))
     norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     norms = norms.join(passages.select("passage", "size"), "passage")
-    products = terms.select("passage", "weight", F.inline("postings")).groupBy("passage", "template")
-    products = products.agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product")).join(norms, "passage")
+    products = terms.select("passage", "term", "weight", F.inline("postings")).groupBy("passage", "template")
+    has_version = F.bool_or(F.col("template.version").isin("", F.col("term"))).alias("has_version")
+    products = products.agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product"), has_version)
+    products = products.where("has_version").join(norms, "passage")
     products = products.where(F.col("size").isNull() | (F.col("template.size") <= F.col("size")))
     cosine, evidence = F.round(F.col("product") / F.col("norm"), 9), F.round("product", 9)
     match = F.struct("template.license", cosine.alias("cosine"), evidence.alias("evidence"))
@@ -169,11 +194,12 @@ def scan_licenses(
 
     ``origin`` says where the ``license`` comes from: the file's own ``notice``, its being a
     ``license_file``, ``inherited``, or ``none``. ``declared_in`` is the path of the file that states it, and
-    ``cosine`` how well it matched. A licence file that matches nothing declares ``UNRECOGNIZED``.
+    ``cosine`` how well it matched. A licence file or notice that matches nothing declares ``UNRECOGNIZED``.
 
     A null or empty text can only inherit, and a file without a path cannot. Empty and ``.`` steps of a
     path are ignored. Ties go to the first licence name, then the first path. Repeated rows and rows
     without an id are each answered, other columns are ignored, and an empty table gives an empty one.
+    A text with a telling word is held whole, as its words, by one task.
     """
     path, text = F.col("path").cast("string"), F.col("text").cast("string")
     is_license_file = F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))
@@ -182,6 +208,8 @@ def scan_licenses(
     known = _Templates(files.sparkSession, templates)
     longest = known.wordings.agg(F.max("template.size")).first()[0] or 1
     passages, stretches = _passages(F.col("text"), F.col("is_license_file")), _stretches(F.col("words"), longest)
+    states_terms = F.col("is_license_file") | F.coalesce(F.col("text").rlike(STATES_TERMS), F.lit(False))
+    files = files.withColumns({"states_terms": states_terms, "text": F.regexp_replace("text", NOT_A_GRANT, "")})
     files = files.withColumn("words", _words("text")).withColumns({"passages": passages, "stretches": stretches})
     files = stage(files.drop("text", "words").withColumn("row", F.monotonically_increasing_id()))
 
@@ -196,7 +224,7 @@ def scan_licenses(
     directory = F.filter(steps, lambda step: ~step.isin("", "."))
     files = stage(files.drop("passages", "stretches").join(own, "row", "left").withColumn("directory", directory))
     own_statement = F.struct(F.coalesce("license", F.lit(UNRECOGNIZED)).alias("license"), "cosine", "path")
-    states_own = F.col("license").isNotNull() | F.col("is_license_file")
+    states_own = F.col("license").isNotNull() | F.col("states_terms")
     statement = F.when(states_own, own_statement).otherwise(F.col("inherited"))
     origin = F.when(F.col("is_license_file"), "license_file").when(states_own, "notice")
     return lookup(files, _nearest_declarations(files), "directory").select(
