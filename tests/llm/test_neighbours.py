@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import with_clashing_columns
-from tests.support import tuples
+from tests.support import plans_run, tuples
 from vereda.llm.neighbours import Shard, build_index, search
 
 
@@ -44,10 +44,19 @@ def test_recall_against_brute_force_with_exact_scores(spark, shard_numbers):
 def test_queries_of_several_waves_are_all_answered(spark):
     vectors = random_vectors(60, 4, seed=4)
     table = embeddings(spark, vectors.items())
-    found = search(build_index(table, shard_numbers=40), table, 1, skip_self=True)
+    found = search(build_index(table, shard_numbers=160), table, 1, skip_self=True, block_numbers=1000)
     assert tuples(found) == [(query, 1, *brute_force.nearest(vectors, query, 1)[0]) for query in vectors]
 
 
+def test_a_search_shuffles_no_shard(spark, as_if_large):
+    table = embeddings(spark, random_vectors(60, 4, seed=4).items())
+    index = build_index(table, shard_numbers=160)
+    with plans_run(spark) as steps:
+        search(index, table.where("vec_id < 3"), 2)
+    with_codes = [step for step in steps if "codes#" in step or "vectors#" in step]
+    assert with_codes and not any("Exchange" in step.splitlines()[0] for step in with_codes)
+
+
 def test_a_floor_spares_most_exact_scores_and_loses_nothing_above_it(spark):
     index = build_index(embeddings(spark, random_vectors(3000, 32, seed=5).items()))
     shard, vectors = Shard(index.shards.toArrow(), index.rotation), random_vectors(40, 32, seed=6)
@@ -69,7 +78,7 @@ def test_shards_smaller_than_k_and_lengths_with_fewer_shards(spark):
     short = random_vectors(50, 2, seed=7)
     long = {vec_id + 100: vector for vec_id, vector in random_vectors(3, 3, seed=8).items()}
     table = embeddings(spark, (short | long).items())
-    found = search(build_index(table, shard_numbers=12), table.where("vec_id % 100 = 0"), 20, skip_self=True)
+    found = search(build_index(table, shard_numbers=160), table.where("vec_id % 100 = 0"), 20, skip_self=True)
     expected = [*brute_force.nearest(short, 0, 20), *brute_force.nearest(long, 100, 20)]
     assert [row[2:] for row in tuples(found)] == [tuple(pair) for pair in expected]
 
@@ -82,7 +91,8 @@ def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smaller_ids(spark):
 
 def test_unusable_repeated_and_differently_long_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    usable = [(10, [1.0, 2.0]), (11, [3.0, 0.0]), (11, [3.0, 0.0]), (12, [-1.0, 0.0]), (13, [1.0, 1.0, 1.0])]
+    usable = [(10, [1.0, 2.0]), (11, [3.0, 0.0]), (11, [3.0, 0.0]), (11, [4.0, 0.0])]
+    usable += [(12, [-1.0, 0.0]), (13, [1.0, 1.0, 1.0])]
     table = with_clashing_columns(embeddings(spark, [*enumerate(unusable), (None, [9.0, 9.0]), *usable]))
     queries = table.where("vec_id NOT IN (11, 12)")
     assert tuples(search(build_index(table), queries, 20, skip_self=True)) == [(10, 1, 11, 3.0), (10, 2, 12, -1.0)]

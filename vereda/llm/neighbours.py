@@ -6,42 +6,51 @@ product unbiased, and a ``margin``, the standard deviation that bounds its error
 "RaBitQ: quantizing high-dimensional vectors with a theoretical error bound", 2024). A vector is scored
 exactly only if its upper bound reaches the query's *floor*, an exact score that k vectors are known to have.
 
-The index is a table of bounded shards. Every block of queries visits every shard, so no task holds
-more than one of each, and a crowd of equal vectors is spread like any others. The shards are visited
-in growing waves, and each query brings the floor that the earlier waves reached. So the larger the
-index, the smaller the share of it that is scored exactly, and most visits return no row at all.
+The codes stay packed: for each of their bytes a query has a table of what its 256 values add to the estimate.
+
+The index is a table of bounded shards, which are scanned where they lie and never shuffled. The queries
+come to them in broadcast blocks of bounded size, and a crowd of equal vectors is spread like any others.
+The shards are visited in growing waves, and each query brings the floor that the earlier waves reached.
+So the larger the index, the smaller the share of it that is scored exactly, and most visits return no row.
 
 Vectors that are null, empty or zero, that hold a null or a non-finite number, or that have no id
 take no part. Vectors are compared only with those of the same length. Rows that repeat an id are
-taken for copies and count once. Other columns are ignored, and an empty table gives an empty result.
+taken for copies, and the vector that sorts first stands for them. Other columns are ignored, and an
+empty table gives an empty result.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays
-from vereda.operators.frames import highest
-from vereda.operators.joins import lookup
+from vereda.operators.frames import literal_table
+from vereda.sources.parquet import read_parquet
 from vereda.storage.scratch import stage, workspace
 
-# How many numbers the vectors of one shard, or of one block of queries, hold together.
+# How many numbers the vectors of one shard hold together, and those of one block of queries.
 SHARD_NUMBERS = 1 << 19
+BLOCK_NUMBERS = 1 << 22
 # The width of the error bound in standard deviations. At 3, about one borderline neighbour in 700 is missed.
 CONFIDENCE = 3.0
-# A visit puts a shard and a block in the shuffle, so a wave has at most this many for every shard or block there is.
-VISITS_PER_PART = 2
 
 _WAVE_GROWTH = 8
 _ESTIMATES_PER_STEP = 1 << 20
 _ROUNDING = 1e-6
-_MOST_ROWS_PER_SHARD = 1 << 14
+# A shorter vector counts as this many numbers, for its id, its code and its scalars.
+_LEAST_NUMBERS = 32
+_CODES_PER_STEP = 1 << 10
+
+_SIGNS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 
-_VISIT = ("dimension", "shard", "block")
+_FOUND = "query_id bigint, vec_id bigint, score double"
+_RANKED = "query_id bigint, rank int, vec_id bigint, score double"
 _SHARD = """dimension int, shard bigint, ids array<bigint>, centroid array<double>, codes binary,
     scales array<double>, margins array<double>, vectors binary"""
 
@@ -61,12 +70,11 @@ class Rotation:
 
 @dataclass(frozen=True)
 class BitIndex:
-    """``shards`` has a row of codes per shard, and ``layout`` the number of shards (``parts``) per dimension."""
+    """``shards`` has a row of codes per shard, in a folder per ``wave``. ``waves`` has their number by dimension."""
 
     shards: DataFrame
-    layout: DataFrame
+    waves: dict[int, int]
     rotation: Rotation
-    shard_numbers: int
 
 
 def _in_parts(vectors: DataFrame, numbers: int, name: str) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +83,7 @@ def _in_parts(vectors: DataFrame, numbers: int, name: str) -> tuple[DataFrame, D
     finite = F.forall(embedding, lambda number: F.abs(number) < float("inf"))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda number: number != 0))
     usable = usable.select(F.col("vec_id").cast("bigint"), embedding, F.size(embedding).alias("dimension"))
-    per_part = F.least(numbers / F.col("dimension"), F.lit(_MOST_ROWS_PER_SHARD))
+    per_part = numbers / F.greatest("dimension", F.lit(_LEAST_NUMBERS))
     layout = stage(usable.groupBy("dimension").agg(F.ceil(F.count("*") / per_part).alias("parts")))
     once = usable.groupBy("dimension", "vec_id").agg(F.min(embedding).alias("embedding")).join(layout, "dimension")
     return once.withColumn(name, F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts"), layout
@@ -114,9 +122,12 @@ def _encode(rows: pa.Table, rotation: Rotation) -> pa.Table:
 
 def build_index(vectors: DataFrame, rotation: Rotation = Rotation(), shard_numbers: int = SHARD_NUMBERS) -> BitIndex:
     """Encode every usable row of a table with a ``vec_id`` and an ``embedding``. Nothing is fitted on a sample."""
-    rows, layout = _in_parts(vectors, shard_numbers, "shard")
+    rows, _ = _in_parts(vectors, shard_numbers, "shard")
     shards = rows.groupBy("dimension", "shard").applyInArrow(lambda shard: _encode(shard, rotation), _SHARD)
-    return BitIndex(stage(shards), layout, rotation, shard_numbers)
+    # The first wave has a shard for every core.
+    rounds = F.floor(F.col("shard") / vectors.sparkSession.sparkContext.defaultParallelism)
+    shards = stage(shards.withColumn("wave", F.ceil(F.log(float(_WAVE_GROWTH), rounds + 1))), partition_by="wave")
+    return BitIndex(shards, dict(shards.groupBy("dimension").agg(F.max("wave") + 1).collect()), rotation)
 
 
 class Shard:
@@ -126,14 +137,20 @@ class Shard:
         lists = (arrays.values_of(row[name])[0] for name in ("ids", "centroid", "scales", "margins"))
         self.ids, self.centroid, self.scales, self.margins = lists
         codes, vectors = (arrays.bytes_of(row[name])[0].reshape(len(self.ids), -1) for name in ("codes", "vectors"))
-        self.vectors = np.asfortranarray(vectors.view(f"<f{vectors.shape[1] // len(self.centroid)}"), np.float64)
-        self.turn = rotation.matrix(len(self.centroid))
-        self.signs = np.unpackbits(codes, axis=1, count=self.turn.shape[1]).astype(np.float32) * 2 - 1
+        self.codes, self.vectors = codes, vectors.view(f"<f{vectors.shape[1] // len(self.centroid)}")
+        turn = rotation.matrix(len(self.centroid))
+        self.turn = np.pad(turn, [(0, 0), (0, -turn.shape[1] % 8)])
 
     def estimates(self, directions: np.ndarray) -> np.ndarray:
         """The estimated inner products of unit queries, one per row, with every vector."""
-        with_codes = (directions @ self.turn).astype(np.float32) @ self.signs.T
-        return with_codes * self.scales + (directions @ self.centroid)[:, None]
+        turned = (self.turn.T @ directions.T).astype(np.float32)
+        tables = _SIGNS_OF_BYTES @ turned.reshape(-1, 8, len(directions))
+        with_codes = np.zeros((len(self.ids), len(directions)), np.float32)
+        for first in range(0, len(self.ids), _CODES_PER_STEP):
+            step = slice(first, first + _CODES_PER_STEP)
+            for table, values in zip(tables, self.codes[step].T):
+                with_codes[step] += table.take(values, axis=0)
+        return with_codes.T * self.scales + (directions @ self.centroid)[:, None]
 
     def _exact(self, queries: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
         # Added up from left to right, so that equal vectors tie exactly in whichever shard they are.
@@ -170,61 +187,48 @@ class Shard:
         return pa.table({"query_id": query_ids, "vec_id": self.ids[rows[best]], "score": scores[best]})
 
 
-def _waves(shards: int, blocks: int) -> Iterator[range]:
-    """All shards, in ranges that grow from one shard to as many as the shuffle has room for."""
-    most, first = VISITS_PER_PART * (shards + blocks) // blocks, 0
-    while first < shards:
-        stop = min(first * _WAVE_GROWTH + 1, first + most, shards)
-        yield range(first, stop)
-        first = stop
-
-
-def _to_every(rows: DataFrame, layout: DataFrame, name: str, parts: range) -> DataFrame:
-    """A copy of each row for every one of the ``parts`` that the layout has for its dimension."""
-    numbers = F.explode(F.sequence(F.lit(parts.start), F.least("parts", F.lit(parts.stop)) - 1))
-    return rows.join(layout.where(F.col("parts") > parts.start), "dimension").withColumn(name, numbers).drop("parts")
-
-
 def search(
-    index: BitIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE, skip_self: bool = False
+    index: BitIndex,
+    queries: DataFrame,
+    k: int,
+    confidence: float = CONFIDENCE,
+    skip_self: bool = False,
+    block_numbers: int = BLOCK_NUMBERS,
 ) -> DataFrame:
     """Each query's ``k`` nearest, or all if there are fewer: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     ``score`` is the exact inner product in double precision, and ties go to the smaller ``vec_id``.
-    With ``skip_self`` a query does not find the vector that has its own id.
+    With ``skip_self`` a query does not find the vector that has its own id. The driver holds one block at a time.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    rotation = index.rotation
-
-    def visit(shard_row: pa.Table, block: pa.Table) -> pa.Table:
-        found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
-        if len(shard_row) and len(block):
-            shard = Shard(shard_row, rotation)
-            step = _ESTIMATES_PER_STEP // len(shard.ids) + 1
-            for start in range(0, len(block), step):
-                found.append(shard.nearest(block[start : start + step], k, confidence, skip_self))
-        return pa.concat_tables(found).combine_chunks()
-
-    blocks, block_layout = _in_parts(queries, index.shard_numbers, "block")
-    n_shards, n_blocks = (max(highest(layout, "parts"), 1) for layout in (index.layout, block_layout))
+    spark, rotation = queries.sparkSession, index.rotation
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
 
-    def found_in(wave: range, asking: DataFrame) -> DataFrame:
-        shards = index.shards.where(F.col("shard").between(wave[0], wave[-1]))
-        shards = _to_every(shards, block_layout, "block", range(n_blocks)).groupBy(*_VISIT)
-        visitors = _to_every(asking, index.layout, "shard", wave).groupBy(*_VISIT)
-        return shards.cogroup(visitors).applyInArrow(visit, "query_id bigint, vec_id bigint, score double")
-
-    def best_of(found: DataFrame) -> DataFrame:
-        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
-
-    first, *later = _waves(n_shards, n_blocks)
-    with workspace(queries.sparkSession) as work:
-        blocks = work.stage(blocks)
-        best = best_of(found_in(first, blocks.withColumn("floor", F.lit(None).cast("double"))))
-        for wave in later:
-            best = work.stage(best)
-            floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
-            best = best_of(found_in(wave, lookup(blocks, floors, "vec_id")).unionByName(best.drop("rank")))
-        return stage(best)
+    def visit(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (Shard(batch.slice(row, 1), rotation) for batch in batches for row in range(len(batch))):
+            step = _ESTIMATES_PER_STEP // max(len(shard.ids), _CODES_PER_STEP) + 1
+            for start in range(0, len(block.value), step):
+                yield from shard.nearest(block.value[start : start + step], k, confidence, skip_self).to_batches()
+
+    def answer(block: DataFrame, dimension: int, results: str) -> None:
+        best = literal_table(spark, [], _RANKED)
+        with workspace(spark) as waves:
+            for wave in range(index.waves.get(dimension, 0)):
+                floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+                sent = spark.sparkContext.broadcast(block.join(floors, "vec_id", "left").toArrow().combine_chunks())
+                shards = index.shards.where((F.col("wave") == wave) & (F.col("dimension") == dimension))
+                found = shards.mapInArrow(partial(visit, sent), _FOUND).unionByName(best.drop("rank"))
+                best = waves.stage(found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k))
+                sent.destroy()
+            best.write.parquet(results, mode="append")
+
+    blocks, layout = _in_parts(queries, block_numbers, "block")
+    with workspace(spark) as work:
+        blocks, results = stage(blocks, partition_by="block"), f"{work.folder}/results"
+        literal_table(spark, [], _RANKED).write.parquet(results)
+        for dimension, count in layout.collect():
+            for number in range(count):
+                block = blocks.where((F.col("block") == number) & (F.col("dimension") == dimension))
+                answer(block.select("vec_id", "embedding"), dimension, results)
+        return stage(read_parquet(spark, results, _RANKED))
