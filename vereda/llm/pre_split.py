@@ -9,7 +9,6 @@ character and its neighbours::
 from functools import cache
 
 import numpy as np
-from tokenizers.pre_tokenizers import ByteLevel
 
 from vereda.llm import arrays
 
@@ -26,7 +25,10 @@ def _class_of(spelling: int) -> int:
 
     Classes change with the version of Unicode, so they are read off the library that defines the
     tokenizer file's format: a character is of the class whose example it is not split from.
+    It is imported only here, so that the other operators work without it.
     """
+    from tokenizers.pre_tokenizers import ByteLevel
+
     character = spelling.to_bytes(4, "little").decode()[0]
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
     return next((kind for kind, example in _EXAMPLES.items() if len(split(example + character)) == 1), _OTHER)

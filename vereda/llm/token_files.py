@@ -6,17 +6,15 @@ documents ended before it and where the last of them did, which stitches togethe
 cross blocks. Only the places of the separators are shuffled, never the tokens.
 
 Spark cannot read part of a binary file, so the bytes go through ``pyarrow.fs``. The folder must be on
-storage that it opens too: a shared mount, HDFS, S3, GCS or Azure.
+storage that it opens too: a shared mount, HDFS, S3, GCS or Azure. Any other is refused before the work begins.
 """
 
 import uuid
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from vereda.llm import arrays
 from vereda.llm.text_blocks import prefer_small_batches
 from vereda.storage import files
 from vereda.storage.scratch import stage
+from vereda.storage.worker_files import locate, reachable, rows_in
 
 BLOCK_TOKENS = 1 << 22
 # The scan has two levels, blocks within a stripe and stripes within a file, so no file fills one task.
@@ -33,10 +32,6 @@ BLOCKS_PER_STRIPE = 64
 _BLOCK = "file string, file_tokens bigint, stripe bigint, block bigint, ends array<bigint>"
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
 def write_token_files(encoded: DataFrame, folder: str, end_id: int, token_type: str = "<u2") -> DataFrame:
     """Write the ``token_ids`` of each partition to one file in a new folder, each row followed by ``end_id``.
 
@@ -44,13 +39,13 @@ def write_token_files(encoded: DataFrame, folder: str, end_id: int, token_type:
     Null ids are an empty document. An id that does not fit ``token_type`` is an error. A file gets its
     name only when it is complete, and a rerun task writes the same file again.
     """
-    folder = files.qualified(encoded.sparkSession, folder)
+    folder = reachable(encoded.sparkSession, folder)
     files.create_marker(encoded.sparkSession, f"{folder}/_STARTED")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        (system, path), name = _locate(folder), f"part-{TaskContext.get().partitionId():06d}.bin"
+        (system, path), name = locate(folder), f"part-{TaskContext.get().partitionId():06d}.bin"
         unfinished, written, stored = f"{path}/.{uuid.uuid4().hex}", 0, pa.from_numpy_dtype(np.dtype(token_type).type)
         with system.open_output_stream(unfinished) as stream:
             for batch in chain([first], batches):
@@ -68,7 +63,7 @@ def write_token_files(encoded: DataFrame, folder: str, end_id: int, token_type:
 
 def _stripes(spark: SparkSession, folder: str, token_bytes: int, stripe_tokens: int) -> DataFrame:
     """One row, and about one task, for every stripe of every file. Only the listing is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(reachable(spark, folder))
     listing = listing.selectExpr("path AS file", f"length DIV {token_bytes} AS file_tokens").where("file_tokens > 0")
     stripes = listing.withColumn("stripe", F.expr(f"explode(sequence(0, (file_tokens - 1) DIV {stripe_tokens}))"))
     count, tokens = stripes.agg(F.count("*"), F.sum(F.least("file_tokens", F.lit(stripe_tokens)))).first()
@@ -89,8 +84,8 @@ def count_tokens(
     token_bytes, stripe_tokens = np.dtype(token_type).itemsize, block_tokens * BLOCKS_PER_STRIPE
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stripe in chain.from_iterable(batch.to_pylist() for batch in batches):
-            (system, path), total = _locate(stripe["file"]), stripe["file_tokens"]
+        for stripe in rows_in(batches):
+            (system, path), total = locate(stripe["file"]), stripe["file_tokens"]
             begin = stripe["stripe"] * stripe_tokens
             with system.open_input_file(path) as file:
                 for first in range(begin, min(begin + stripe_tokens, total), block_tokens):
