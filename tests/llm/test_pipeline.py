@@ -8,6 +8,8 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_NAMES, by_id, documents, edited, junk, labelled, prose, with_clashing_columns
 from tests.support import tuples
+from vereda.llm.jobs import read_table, training_labels
+from vereda.llm.quality_classifier import fit_attention_model, score_quality
 
 RANDOM = random.Random(1)
 ORIGINAL, PASSAGE, OPENING = prose(RANDOM, 300), prose(RANDOM, 60), prose(RANDOM, 200)
@@ -78,7 +80,9 @@ def test_odd_rows_pass_through_every_stage(spark, folder):
     rows = [(None, "no id"), (5001, None), (5002, ""), (5003, "said twice"), (5003, "said twice"), (5005, " ")]
     docs, stages = table(spark, *map(list, zip(*rows))), dict(corpus_pipeline.STAGES)
     found = {name: apply(spark, docs, folder) for name, apply in stages.items()}
-    assert Counter(tuples(found["quality_classifier"])) <= Counter(tuples(docs))
+    model = fit_attention_model(read_table(spark, folder, "documents"), training_labels(spark, folder))
+    good = by_id(score_quality(docs, model), "predicted")
+    assert tuples(found["quality_classifier"]) == [row for row in tuples(docs) if good[row[0]]]
     assert tuples(found["suffix_array_dedup"]) == tuples(docs)
     assert tuples(found["ngram_jaccard_join"]) == tuples(docs.distinct())
     assert sum(len(brute_force.words(row.text)) for row in found["source_mixing"].collect()) in range(6, 13)
