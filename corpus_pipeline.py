@@ -4,11 +4,13 @@ Each stage takes the session, all documents that the stage before it kept, and t
 result is written to the cluster's shared folder and read again, so a lost executor costs at most part of
 one stage. All stages but the last return the columns they were given. An empty table passes through
 every stage, and columns that a stage does not name are carried along whatever they are called.
+Texts are never cut short, so a task needs about forty times its longest.
 
     spark-submit --py-files vereda.zip corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +24,27 @@ from vereda.session import build_session
 from vereda.storage.editions import publish
 from vereda.storage.scratch import stage, workspace
 
+log = logging.getLogger(__name__)
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the attention classifier, fitted on the folder's labelled documents, predicts to be good.
 
-    Null and empty texts are scored like any other. Without labels nothing is rejected.
+    Null and empty texts are scored like any other, and repeated rows all stay or all go.
+    Without any label there is nothing to learn from: all rows stay, with a warning.
     """
     model = fit_attention_model(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
-    return keep_good(docs, model) if model.is_trained else docs
+    if not model.is_trained:
+        log.warning("%s has no labelled documents to learn from, so none is rejected for its quality", sf_dir)
+        return docs
+    return keep_good(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 or more on five-word shingles.
 
-    Texts without words are in no group and stay, as do rows without an id. A repeated row stays once.
+    Texts without words are in no group and stay, as do rows without an id. A repeated row stays once,
+    and unlike texts that share an id are judged apart.
     """
     return keep_one_per_class(docs)
 
@@ -44,6 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out every 50 bytes that a document with a smaller id has too, and count ``n_chars`` again.
 
     A document that loses all its words goes. One that loses nothing, null or empty or not, is unchanged.
+    Rows with one id are each cut by their own text, and lose nothing to each other.
     """
     cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("document")))
     untouched = F.size("removed_spans") == 0
@@ -58,7 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin the rows so that the sources, weighted 3, 1, 2, ... by name, share 150% of the words.
 
     No row is taken more than twice, and copies keep their ``doc_id``. A null source is the last source,
-    and a source without a single word is left out.
+    and a source without a single word is left out. Rows that come in with one id are all taken equally often.
     """
     sources = mixing.cyclic_weights(mixing.source_sizes(docs, mixing.word_count()), SOURCE_WEIGHTS)
     rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
@@ -66,7 +76,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, and whether decoding them gives its text back. A null text has no tokens."""
+    """Every row's token ids, and whether decoding them gives its text back.
+
+    A null text has no tokens, and each of several equal rows is encoded.
+    """
     tokens = bpe.round_trip(docs, bpe.Vocabulary.load(), keep=["doc_id", "lang", "source"]).drop("decoded")
     return tokens.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
