@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.changes.replay import replay, with_pending_audit
-from vereda.concurrency import together
 from vereda.operators.frames import literal_table, union_tagged
 from vereda.reports import countries, dashboard, flows, live_views, motives, origins, pair, publishing, risks, views
 from vereda.reports.countries import DEFAULT_FOCUS, YearRange
@@ -115,15 +114,12 @@ def share_live_views(
     def reading(stage: str) -> list[tuple]:
         return [(stage, *sizes) for sizes in live_views.view_sizes(spark.newSession(), name).collect()]
 
-    def share() -> list[tuple]:
-        sharing.share(stored.replacing(audit=stored["audit"].limit(0)), shared)
-        live_views.publish_live_views(shared)
-        return reading("before")
-
     tables, shared = Tables(spark, data_dir), SharedTables(spark, name, location or fresh_folder(spark, "shared"))
     stored = Warehouse.of_tables(tables)
-    before, settled = together(spark, share, lambda: together(spark, *(changes.settled for changes in replay(tables))))
-    sharing.write_changes(shared, settled)
+    sharing.share(stored.replacing(audit=stored["audit"].limit(0)), shared)
+    live_views.publish_live_views(shared)
+    before = reading("before")
+    sharing.write_changes(shared, [changes.settled() for changes in replay(tables)])
     schema = "stage string, view_name string, row_count bigint, measure_sum bigint"
     return literal_table(spark, before + reading("after"), schema)
 

@@ -103,11 +103,8 @@ MEASURES = {
 def publish_live_views(shared: SharedTables) -> None:
     """Create or replace the views beside the shared tables."""
     tables = {name: shared.full_name(name) for name in TABLES}
-
-    def create(view: str) -> None:
-        shared.spark.sql(f"CREATE OR REPLACE VIEW {shared.full_name(view)} AS {STATEMENTS[view].format(**tables)}")
-
-    for_each(shared.spark, STATEMENTS, create)
+    for view, statement in STATEMENTS.items():
+        shared.spark.sql(f"CREATE OR REPLACE VIEW {shared.full_name(view)} AS {statement.format(**tables)}")
 
 
 def attach(spark: SparkSession, location: str) -> str:

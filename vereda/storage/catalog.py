@@ -39,7 +39,7 @@ class Layout:
     def suited_to(self, rows: DataFrame, buckets: int) -> "Layout":
         """Without buckets if one key would overfill one, and without folders if there would be too many."""
         layout = self
-        if self.bucket_key:
+        if self.bucket_key and buckets > MAX_BUCKET_SKEW:
             sizes = rows.groupBy(F.pmod(F.hash(self.bucket_key), F.lit(buckets))).count()
             largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
             if largest > MAX_BUCKET_SKEW * max(ROWS_PER_BUCKET, total / buckets):
@@ -135,7 +135,8 @@ class SharedTables:
             for_each(self.spark, tables, write)
             edition.add_note(_DATABASE, self.database)
             edition.add_note(_BUCKETS, str(buckets))
-        for_each(self.spark, tables, lambda table: self._register(edition, table))
+        for table in tables:
+            self._register(edition, table)
 
     def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Add rows in place, in new files of the table's own buckets and folders."""
