@@ -10,13 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays
 from vereda.llm.text_blocks import BLOCK_BYTES, texts
 
 PARCEL = "bucket int, records binary"
+# Beyond this, a task takes several buckets, one after the other.
+MAX_TASKS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -72,3 +74,8 @@ def pack_by_document(records: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 def unpack(parcels: arrays.ArrowColumn, layout: np.dtype) -> np.ndarray:
     return arrays.bytes_of(parcels)[0].view(layout)
+
+
+def by_bucket(parcels: DataFrame, buckets: int) -> GroupedData:
+    """Deal the buckets out to tasks in turn. Hashing them would give some tasks several and others none."""
+    return parcels.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")

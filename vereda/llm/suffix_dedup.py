@@ -190,7 +190,7 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, grain: Grain =
 
         def repeats_in(wave: int) -> DataFrame:
             send = partial(_send_runs, min_length, per_bucket, ranges, wave)
-            runs = map_blocks(excerpts, send, _RUN, 4 * grain.block_bytes).groupBy("bucket")
+            runs = parcels.by_bucket(map_blocks(excerpts, send, _RUN, 4 * grain.block_bytes), ranges.buckets)
             return runs.applyInArrow(lambda bucket: _merge_range(min_length, buckets, bucket), parcels.PARCEL)
 
         repeats = union_all(work.stage(repeats_in(wave)) for wave in range(ranges.waves))

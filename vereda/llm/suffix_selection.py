@@ -175,8 +175,9 @@ def select_suffixes(corpus: DataFrame, length: int, buckets: int, block_bytes: i
     that is 1 where a needed suffix begins. Texts with one id pool their needs, which costs only extra suffixes.
     """
     send = partial(_send_sightings, length, buckets)
-    sightings = map_blocks(parcels.in_fixed_order(corpus), send, parcels.PARCEL, block_bytes)
-    needs = sightings.groupBy("bucket").applyInArrow(lambda bucket: _needs_of_bucket(buckets, bucket), parcels.PARCEL)
+    sent = map_blocks(parcels.in_fixed_order(corpus), send, parcels.PARCEL, block_bytes)
+    sightings = parcels.by_bucket(sent, buckets)
+    needs = sightings.applyInArrow(lambda bucket: _needs_of_bucket(buckets, bucket), parcels.PARCEL)
     lists = "doc_id bigint, first_windows array<int>, all_windows array<int>"
     needs = work.stage(needs.groupBy("bucket").applyInArrow(_needs_per_document, lists))
     return map_blocks(corpus.join(needs, "doc_id"), partial(_cut_excerpts, length), EXCERPT, block_bytes)
