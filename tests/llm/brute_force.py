@@ -8,6 +8,10 @@ from hashlib import sha256
 from itertools import combinations
 from zlib import crc32
 
+import numpy as np
+
+GOLDEN = 0x9E3779B97F4A7C15
+
 
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -24,6 +28,57 @@ def text_counts(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def scrambled(value):
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def word_hash(word):
+    data = word.encode()
+    chunks = ((int.from_bytes(data[at : at + 8], "little"), len(data) - at) for at in range(0, len(data), 8))
+    return sum(scrambled(chunk + left * GOLDEN) for chunk, left in chunks) % 2**64
+
+
+def ngram_probability(text, weights, bias):
+    """The logistic function of the mean weights of words, word pairs, and runs of two, three and four characters."""
+    hashes, characters = list(map(word_hash, words(text))), [int.from_bytes(sign.encode()) for sign in text or ""]
+    kinds = [hashes, [scrambled(word - following) for word, following in zip(hashes, [*hashes[1:], 0])]]
+    for length in (2, 3, 4):
+        runs = (characters[at : at + length] for at in range(len(characters)))
+        kinds.append([sum(sign * GOLDEN**place for place, sign in enumerate(run, 1)) % 2**64 for run in runs])
+    means = [sum(float(weights[gram >> 46]) for gram in kind) / len(kind) for kind in kinds if kind]
+    return 1 / (1 + math.exp(-bias - sum(means)))
+
+
+def passage_features(text):
+    def root_shares(values, bins, enough):
+        return [math.sqrt(values.count(value) / max(len(values), enough)) for value in range(bins)]
+
+    data, found = (text or "").encode(), words(text)
+    count, windows = max(1, math.ceil(len(found) / 64)), list(zip(found, found[1:], found[2:]))
+    firsts = [passage * len(found) // count for passage in range(count + 1)]
+    starts = [word.start() for word in re.finditer(rb"[^\x20\x09-\x0D]+", data)]
+    cuts = [0, *(starts[first] for first in firsts[1:-1]), len(data)]
+    repeated = {place + lag for place, window in enumerate(windows) if windows.count(window) > 1 for lag in range(3)}
+    doubled = {place for place in range(len(found) - 1) if found[place] == found[place + 1]}
+    for passage in range(count):
+        own, places = data[cuts[passage] : cuts[passage + 1]], set(range(firsts[passage], firsts[passage + 1]))
+        buckets = [word_hash(found[place]) % 128 for place in places]
+        repetition = [len(places & marked) / max(len(places), 1) for marked in (doubled, repeated)]
+        length = [len(places) / 64, len(places) / max(len(own), 1)]
+        yield root_shares(own, 256, 128) + root_shares(buckets, 128, 32) + repetition + length
+
+
+def attention_score(text, weights):
+    """Encode one passage at a time, and score the mean of the encodings under their gated attention."""
+    encoded = [np.tanh(features @ weights["encoder"] + weights["encoder_bias"]) for features in passage_features(text)]
+    gated = [np.tanh(own @ weights["content"]) / (1 + np.exp(-own @ weights["gate"])) for own in encoded]
+    pooled = np.average(encoded, axis=0, weights=[math.exp(own @ weights["salience"]) for own in gated])
+    return 1 / (1 + math.exp(-pooled @ weights["output"] - weights["output_bias"][0]))
+
+
 def repeats(texts, length):
     """For each id, the spans of bytes that a smaller id has too, and the bytes that remain."""
     seen, results = set(), {}

@@ -1,14 +1,17 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, with_clashing_columns
+from tests.support import tuples
 from vereda.llm import license_templates as wordings
-from vereda.llm.licenses import UNRECOGNIZED, match_templates, scan_licenses
+from vereda.llm.licenses import MIN_COSINE, UNRECOGNIZED, match_templates, scan_licenses
 
 # The owner and the projects are made up.
 OWNER = "Copyright (c) 2021 Example Works. All rights reserved."
@@ -141,28 +144,55 @@ def test_restricted_files_never_pass_for_permissive_ones(spark):
     assert notices(spark, {str(number): text for number, text in enumerate(cases)}) == expected
 
 
-def test_cosines_equal_those_of_dense_vectors(spark):
-    templates = {"one": ["red green blue", "red red yellow 2.0"], "two": ["green yellow black red"]}
-    passages = ["Red, green; BLUE", "yellow black and unknown words", "red red red 2.0", "nothing shared"]
+def terms(text):
+    words = re.findall(r"[a-z]+|\d\.\d", text.lower())
+    return Counter([*words, *zip(words, words[1:])])
 
-    def terms(text):
-        words = re.findall(r"[a-z]+|\d\.\d", text.lower())
-        return Counter([*words, *zip(words, words[1:])])
 
-    known = [(name, terms(wording)) for name, group in templates.items() for wording in group]
+def closest(text, templates, longest=math.inf):
+    """By dense vectors: the highest cosine with a template of at most so many words, its licence, and the evidence."""
+    known = [(name, wording, terms(wording)) for name, group in templates.items() for wording in group]
 
     def vector(counts):
-        idf = {term: 1 + math.log(4 / (1 + sum(term in other for _, other in known))) for term in counts}
-        weights = {term: (1 + math.log(count)) * idf[term] for term, count in counts.items()}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+        idf = {term: 1 + math.log((1 + len(known)) / (1 + sum(term in own[2] for own in known))) for term in counts}
+        return Counter({term: (1 + math.log(count)) * idf[term] for term, count in counts.items()})
+
+    own, matches = vector(terms(text)), []
+    for name, other in ((name, vector(counts)) for name, wording, counts in known if len(wording.split()) <= longest):
+        evidence = sum(own[term] * weight for term, weight in other.items()) / math.hypot(*other.values())
+        matches.append((evidence / (math.hypot(*own.values()) or 1), name, evidence))
+    return max(matches)
 
-    def closest(text):
-        own = Counter(vector(terms(text)))
-        return max((sum(own[term] * weight for term, weight in vector(other).items()), name) for name, other in known)
 
+def test_cosines_equal_those_of_dense_vectors(spark):
+    templates = {"one": ["red green blue", "red red yellow 2.0"], "two": ["green yellow black red"]}
+    passages = ["Red, green; BLUE", "yellow black and unknown words", "red red red 2.0", "nothing shared"]
     found = match_templates(spark.createDataFrame(list(enumerate(passages)), "passage int, text string"), templates)
-    expected = {number: (pytest.approx(closest(text)[0]), closest(text)[1]) for number, text in enumerate(passages[:3])}
-    assert {row.passage: (row.cosine, row.license) for row in found.collect()} == expected
+    expected = {number: pytest.approx(closest(text, templates)) for number, text in enumerate(passages[:3])}
+    assert {row.passage: (row.cosine, row.license, row.evidence) for row in found.collect()} == expected
+
+
+def test_a_random_tree_equals_scoring_every_window_and_walking_the_ancestors(spark):
+    templates = {"one": ["red green license blue"], "two": ["green yellow black license red white pink"]}
+    rng, texts, stated = random.Random(0), {}, {}
+    for number in range(200):
+        path = "/".join([*rng.choices("abc", k=rng.randrange(4)), rng.choice(["LICENSE", *[str(number)] * 9])])
+        notice = [word for word in rng.choice([*templates.values()])[0].split() if rng.random() < 0.7]
+        texts[path] = ["license", *["word"] * rng.randrange(3), *notice, *["word"] * rng.randrange(20)]
+    for path, words in texts.items():
+        windows = [(words[at : at + size], size) for size in (4, 7) for at in range(max(1, len(words) - size + 1))]
+        matches = [closest(" ".join(window), templates, size) for window, size in [(words, math.inf), *windows]]
+        if strong := [(evidence, name) for cosine, name, evidence in matches if cosine >= MIN_COSINE]:
+            stated[path] = max(strong)[1]
+        elif path.endswith("LICENSE"):
+            stated[path] = UNRECOGNIZED
+
+    def license_of(path):
+        sources = [path, *(str(folder / "LICENSE") for folder in PurePosixPath(path).parents)]
+        return next(((path, stated[source], source) for source in sources if source in stated), (path, None, None))
+
+    found = scan_licenses(documents(spark, list(map(" ".join, texts.values())), path=list(texts)), templates)
+    assert tuples(found, "path", "license", "declared_in") == sorted(map(license_of, texts))
 
 
 def test_an_empty_table(spark):

@@ -72,6 +72,21 @@ def test_counts_equal_their_definitions(spark, ngram_model):
     assert by_id(verdicts, *COUNTS) == dict(enumerate(map(brute_force.text_counts, texts)))
 
 
+def test_probabilities_and_verdicts_equal_a_plain_version(spark, ngram_model):
+    texts = [*ODD_TEXTS, *labelled(seed=8, count=30)[0]]
+    verdicts = by_id(apply_quality_rules(documents(spark, texts), ngram_model), "probability", "kept", "base_failed")
+    for doc_id, text in enumerate(texts):
+        expected = brute_force.ngram_probability(text, ngram_model.weights, ngram_model.bias)
+        assert verdicts[doc_id][:2] == (pytest.approx(expected), expected >= 0.5 and not verdicts[doc_id][2])
+
+
+def test_attention_scores_equal_a_plain_version(spark, attention_model):
+    texts = [*ODD_TEXTS, " again and again" * 50, *labelled(seed=8, count=30)[0]]
+    expected = [brute_force.attention_score(text, attention_model.weights) for text in texts]
+    scores = by_id(score_quality(documents(spark, texts), attention_model), "score")
+    assert scores == pytest.approx(dict(enumerate(expected)), abs=1e-6)
+
+
 def test_the_base_rules_at_their_limits(spark, ngram_model):
     distinct = [f"w{number}" for number in range(50)]
     texts = [None, *map(" ".join, [distinct[:49], distinct, distinct + ["x"] * 50, distinct + ["x"] * 51])]
