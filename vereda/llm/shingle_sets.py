@@ -138,8 +138,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, grain: Grain)
     in an order that all sets agree on, and the ``prefix`` of those that must meet a similar set's.
     """
     corpus = parcels.identified_texts(docs)
-    send = partial(_send_postings, width, grain.buckets(docs.sparkSession, parcels.total_bytes(corpus)))
+    buckets = grain.buckets(docs.sparkSession, parcels.total_bytes(corpus))
     rows = parcels.in_fixed_order(corpus).withColumn("row", F.monotonically_increasing_id())
-    postings = map_blocks(rows, send, _MESSAGE, grain.block_bytes)
-    answers = postings.groupBy("bucket").applyInArrow(_count_holders, _MESSAGE)
+    postings = map_blocks(rows, partial(_send_postings, width, buckets), _MESSAGE, grain.block_bytes)
+    answers = parcels.by_bucket(postings, buckets).applyInArrow(_count_holders, _MESSAGE)
     return answers.groupBy("block").applyInArrow(lambda block: _assemble_sets(threshold, block), SHINGLE_SET)
