@@ -13,6 +13,7 @@ from vereda.llm.parcels import Grain
 from vereda.llm.skip_index import probe_cells
 
 FINE = {"grain": Grain(block_bytes=3000, bucket_bytes=8000), "per_part": 48}
+RELAYED = {"grain": Grain(block_bytes=3000, bucket_bytes=8000, fan_out=3)}
 
 
 def expected_classes(texts, width, threshold):
@@ -40,7 +41,9 @@ def test_skipping_blocks_finds_exactly_the_pairs_that_pass_the_position_test():
     assert {(pair["a"], pair["b"]) for pair in found} == expected
 
 
-@pytest.mark.parametrize(("width", "threshold", "tuning"), [(4, 0.85, {}), (5, 0.8, FINE), (1, 0.5, FINE), (2, 1, {})])
+@pytest.mark.parametrize(
+    ("width", "threshold", "tuning"), [(4, 0.85, {}), (5, 0.8, FINE), (1, 0.5, FINE), (2, 1, {}), (4, 0.85, RELAYED)]
+)
 def test_classes_equal_those_of_all_pairs(spark, width, threshold, tuning):
     texts = with_copies(seed=width)
     classes = similarity_classes(documents(spark, texts), width, threshold, **tuning)

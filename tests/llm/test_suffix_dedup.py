@@ -12,6 +12,7 @@ from vereda.llm.parcels import Grain
 from vereda.llm.suffix_dedup import remove_repeats
 
 FINE = Grain(block_bytes=2000, bucket_bytes=16000)
+RELAYED = Grain(block_bytes=2000, bucket_bytes=16000, fan_out=3)
 
 
 def assert_exact(spark, texts, length=50, grain=Grain()):
@@ -36,7 +37,7 @@ def test_front_coded_runs_merge_into_the_sorted_order_with_its_common_prefixes(l
     assert np.array_equal(merged, string_merge.shared_prefixes(strings[order]))
 
 
-@pytest.mark.parametrize(("length", "grain"), [(50, Grain()), (50, FINE), (16, FINE), (131, FINE)])
+@pytest.mark.parametrize(("length", "grain"), [(50, Grain()), (50, FINE), (16, FINE), (131, FINE), (50, RELAYED)])
 def test_copies_edits_and_shared_passages_are_cut_exactly(spark, length, grain):
     texts = with_copies(seed=length)
     ids = random.Random(1).sample(range(-(2**40), 2**40), len(texts))
@@ -79,7 +80,8 @@ def test_odd_rows_and_other_columns(spark):
     assert all(row[name] == f"own {name}" for row in rows for name in CLASHING_NAMES)
 
 
-def test_rows_that_share_ids_are_each_cut_by_their_own_text(spark):
+@pytest.mark.parametrize("grain", [FINE, RELAYED])
+def test_rows_that_share_ids_are_each_cut_by_their_own_text(spark, grain):
     texts = with_copies(seed=6, originals=20)
     rows = [(row % 12, text) for row, text in enumerate(texts)] * 2
     expected = []
@@ -87,7 +89,7 @@ def test_rows_that_share_ids_are_each_cut_by_their_own_text(spark):
         # No text has this character, so no match runs over it.
         earlier = "\x01".join(other or "" for other_id, other in rows[: len(texts)] if other_id < doc_id)
         expected += [(doc_id, brute_force.repeats({0: earlier, 1: text}, 50)[1][1])] * 2
-    cut = remove_repeats(documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]), grain=FINE)
+    cut = remove_repeats(documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]), grain=grain)
     assert sorted(map(tuple, cut.select("doc_id", "kept_bytes").collect())) == sorted(expected)
 
 

@@ -102,7 +102,7 @@ class _Join:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("a shingle needs at least one word, and the threshold must be above 0 and at most 1")
         self.threshold, self.per_part, self.work = Fraction(threshold).limit_denominator(10**6), per_part, work
-        self.documents = work.stage(shingle_sets(docs, width, self.threshold, grain))
+        self.documents = work.stage(shingle_sets(docs, width, self.threshold, grain, work))
         self.sets = self._distinct_sets()
         self.families = work.stage(self._families())
         pairs = candidate_pairs(self._entries(), self.threshold, per_part, work)

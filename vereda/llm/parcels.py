@@ -3,10 +3,18 @@
 A Spark row costs several times the size of a hash and an id. So a task packs all its records for
 one *bucket* into a single binary value, a parcel, and the task that gets a bucket joins its parcels
 into one NumPy array. The number of buckets follows the size of the corpus, and senders combine equal
-keys first, so a bucket fits in memory however large or skewed the corpus is.
+keys first.
+
+That alone would let a key that every sender has outgrow its bucket, and shrink the parcels to single
+records. So where there are more buckets than one sender should address, records travel in several *hops*.
+Each settles one more digit of the bucket's number, and ends at a *relay* that hears only from the senders
+that agree with it in the other digits. A relay gets as much as a bucket, and combines equal keys again.
+What a group holds of one key then grows with the number of hops, not with that of the blocks.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,24 +22,48 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays
-from vereda.llm.text_blocks import BLOCK_BYTES, texts
+from vereda.llm.text_blocks import BLOCK_BYTES, TextBlock, texts
 
 PARCEL = "bucket int, records binary"
 # Beyond this, a task takes several buckets, one after the other.
 MAX_TASKS = 1 << 17
 
 
+@dataclass(frozen=True)
+class Hop:
+    """A step on the way to the buckets, after which the records for one bucket are ``spread`` over so many stops."""
+
+    spread: int
+
+    @property
+    def is_last(self) -> bool:
+        return self.spread == 1
+
+    def stops(self, bucket: np.ndarray, sender: int) -> np.ndarray:
+        """Where a sender's records for these buckets go. Sorted buckets give sorted stops."""
+        return bucket if self.is_last else bucket - bucket % self.spread + sender % self.spread
+
+
 @dataclass(frozen=True)
 class Grain:
-    """How much text a task handles at a time. Results do not depend on it."""
+    """How much text a task handles at a time, and to how many stops it may send. Results do not depend on it."""
 
     block_bytes: int = BLOCK_BYTES
     bucket_bytes: int = 8 << 20
+    fan_out: int = 1 << 14
 
     def buckets(self, spark: SparkSession, text_bytes: int) -> int:
         """How many buckets the records of so much text are dealt into."""
         return max(text_bytes // self.bucket_bytes + 1, spark.sparkContext.defaultParallelism)
 
+    def hops(self, buckets: int) -> list[Hop]:
+        """The fewest hops that reach so many buckets, all with the same number of stops per sender."""
+        if self.fan_out < 2:
+            raise ValueError(f"a sender must be able to reach at least two stops, not {self.fan_out}")
+        digits = next(digits for digits in count(1) if self.fan_out**digits >= buckets)
+        base = next(base for base in count(1) if base**digits >= buckets)
+        return [Hop(base**place) for place in reversed(range(digits))]
+
 
 def total_bytes(corpus: DataFrame) -> int:
     return corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -47,6 +79,21 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("doc_id", "text_hash")
 
 
+def with_row_numbers(rows: DataFrame) -> DataFrame:
+    """Add a ``row`` number. That of a block's first row is a name that no other block has."""
+    return rows.withColumn("row", F.monotonically_increasing_id())
+
+
+def sender_of(block: TextBlock) -> int:
+    """An evenly spread number for a block of numbered rows."""
+    return arrays.scramble(block.rows["row"][:1].to_numpy()).item()
+
+
+def stop_of(received: pa.Table) -> int:
+    """The number of the relay or bucket that has received these parcels."""
+    return received["bucket"][0].as_py()
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket that the upper half of each 64-bit hash selects. Sorted hashes give sorted buckets."""
     return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
@@ -79,3 +126,18 @@ def unpack(parcels: arrays.ArrowColumn, layout: np.dtype) -> np.ndarray:
 def by_bucket(parcels: DataFrame, buckets: int) -> GroupedData:
     """Deal the buckets out to tasks in turn. Hashing them would give some tasks several and others none."""
     return parcels.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
+
+
+def relayed(
+    parcels: DataFrame, buckets: int, hops: Sequence[Hop], relay: Callable[[Hop, pa.Table], pa.Table]
+) -> GroupedData:
+    """Take parcels through the hops that are left, to their buckets. ``relay`` combines a stop's and sends them on."""
+    received = by_bucket(parcels, buckets)
+    if not hops:
+        return received
+
+    def send_on(arrived: pa.Table) -> pa.Table:
+        # Parcels arrive in any order, but a relay that is rerun must break its ties as it did before.
+        return relay(hops[0], arrived.sort_by("records"))
+
+    return relayed(received.applyInArrow(send_on, parcels.schema), buckets, hops[1:], relay)

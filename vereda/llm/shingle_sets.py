@@ -1,16 +1,17 @@
 """Each document's set of word shingles, reduced to what can matter in a similarity join.
 
 The texts are read once and never shuffled. Every block tells the buckets how many of its documents
-hold each shingle, so a shingle that is everywhere costs one record per block. The buckets answer
-only for shingles that the corpus holds twice or more. A shingle that no other document has counts
-towards a set's size but can be in no intersection, and a set with too many of those is similar to
-nothing. That settles most documents before any pair is formed.
+hold each shingle. Any relays on the way add those counts up, so a shingle that is everywhere fills no
+bucket, and hand the answers back to the senders that asked. The buckets answer only for shingles that
+the corpus holds twice or more. A shingle that no other document has counts towards a set's size but can
+be in no intersection, and a set with too many of those is similar to nothing. That settles most
+documents before any pair is formed.
 
 Shingles are identified by 64-bit hashes.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -20,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays, parcels
-from vereda.llm.parcels import Grain
+from vereda.llm.parcels import Grain, Hop
 from vereda.llm.text_blocks import TextBlock, map_blocks
+from vereda.storage.scratch import Workspace
 
 SHINGLE_SET = """doc_id bigint, text_hash bigint, size bigint, digest binary, commonness double,
     shared array<bigint>, prefix array<bigint>"""
@@ -50,14 +52,20 @@ def _shingles(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], rows[distinct]
 
 
-def _send_postings(width: int, buckets: int, block: TextBlock) -> Iterator[pa.RecordBatch]:
+def _questions(postings: np.ndarray, stops: np.ndarray, asker: int) -> pa.RecordBatch:
+    """Messages that carry the postings, and name the block or relay that the answers go back to."""
+    sent = parcels.pack(postings, stops)
+    sent = sent.append_column("block", pa.repeat(pa.scalar(asker, pa.int64()), len(sent)))
+    return sent.append_column("documents", pa.nulls(len(sent), pa.binary()))
+
+
+def _send_postings(width: int, buckets: int, hop: Hop, block: TextBlock) -> Iterator[pa.RecordBatch]:
     shingles, rows = _shingles(block, width)
     name = block.rows["row"][:1]
     firsts, holders = arrays.runs(shingles)
     postings = parcels.make_records(_POSTING, shingles[firsts], np.where(holders > 1, -holders, rows[firsts]))
-    sent = parcels.pack(postings, parcels.bucket_of(shingles[firsts], buckets))
-    sent = sent.append_column("block", pa.repeat(name[0], len(sent)))
-    yield sent.append_column("documents", pa.nulls(len(sent), pa.binary()))
+    stops = hop.stops(parcels.bucket_of(shingles[firsts], buckets), parcels.sender_of(block))
+    yield _questions(postings, stops, name[0].as_py())
 
     counted = np.repeat(holders > 1, holders)
     identities = [block.rows[column].to_numpy() for column in ("doc_id", "text_hash")]
@@ -84,19 +92,59 @@ def _total_holders(postings: np.ndarray) -> np.ndarray:
     return holders
 
 
-def _count_holders(bucket: pa.Table) -> pa.Table:
-    notes, asked = _notes_and_rest(bucket)
+def _answered(messages: pa.Table, find_shared: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """The notes, and an answer to every sender. ``find_shared`` says which postings are shared, at what levels."""
+    notes, asked = _notes_and_rest(messages)
     data, offsets = arrays.bytes_of(asked["records"])
     postings = data.view(_POSTING)
-    holders = _total_holders(postings)
-    shared = np.flatnonzero(holders > 1)
-    levels = np.ceil(4 * np.log2(holders[shared]))
+    shared, levels = find_shared(postings)
     answers = parcels.make_records(_ANSWER, postings["shingle"][shared], postings["holder"][shared], levels)
     records = arrays.binary_column(answers, np.searchsorted(shared, offsets // _POSTING.itemsize))
     answered = asked.set_column(1, "records", records).filter(np.diff(arrays.bytes_of(records)[1]) > 0)
     return pa.concat_tables([notes, answered.cast(notes.schema)])
 
 
+def _count_holders(bucket: pa.Table) -> pa.Table:
+    def find_shared(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        holders = _total_holders(postings)
+        shared = np.flatnonzero(holders > 1)
+        return shared, np.ceil(4 * np.log2(holders[shared]))
+
+    return _answered(bucket, find_shared)
+
+
+def _ask_on(buckets: int, hop: Hop, relay: pa.Table) -> pa.Table:
+    """One posting per shingle for all that a relay was asked. Counts only order the shingles, so they may saturate."""
+    postings, here = parcels.unpack(_notes_and_rest(relay)[1]["records"], _POSTING), parcels.stop_of(relay)
+    shingles, firsts = np.unique(postings["shingle"], return_index=True)
+    holders = np.minimum(_total_holders(postings)[firsts], np.iinfo(_POSTING["holder"]).max)
+    stops = hop.stops(parcels.bucket_of(shingles, buckets), here)
+    return pa.table(_questions(parcels.make_records(_POSTING, shingles, -holders), stops, here))
+
+
+def _hand_back(relay: pa.Table) -> pa.Table:
+    """Answer a relay's senders from the answers that it got itself, the messages without a ``block``."""
+    known = parcels.unpack(relay.filter(relay["block"].is_null())["records"], _ANSWER)
+    known = known.take(np.argsort(known["shingle"]))
+
+    def find_shared(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shared = np.flatnonzero(arrays.contains(known["shingle"], postings["shingle"]))
+        return shared, known["level"][np.searchsorted(known["shingle"], postings["shingle"][shared])]
+
+    return _answered(relay.filter(relay["block"].is_valid()), find_shared)
+
+
+def _answers(asked: DataFrame, buckets: int, hops: Sequence[Hop], work: Workspace) -> DataFrame:
+    """The answers to messages that have so many hops left to go."""
+    if not hops:
+        return parcels.by_bucket(asked, buckets).applyInArrow(_count_holders, _MESSAGE)
+    asked = work.stage(asked)
+    asked_on = parcels.by_bucket(asked, buckets).applyInArrow(lambda relay: _ask_on(buckets, hops[0], relay), _MESSAGE)
+    to_relay = {"bucket": F.col("block").cast("int"), "block": F.lit(None).cast("bigint")}
+    returned = _answers(asked_on, buckets, hops[1:], work).withColumns(to_relay)
+    return parcels.by_bucket(asked.union(work.stage(returned)), buckets).applyInArrow(_hand_back, _MESSAGE)
+
+
 def _assemble_sets(threshold: Fraction, block: pa.Table) -> pa.Table:
     note, answered = _notes_and_rest(block)
     documents, counted = parcels.unpack(note["documents"], _DOCUMENT), parcels.unpack(note["records"], _POSTING)
@@ -130,7 +178,7 @@ def _assemble_sets(threshold: Fraction, block: pa.Table) -> pa.Table:
     )
 
 
-def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, grain: Grain) -> DataFrame:
+def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, grain: Grain, work: Workspace) -> DataFrame:
     """One ``SHINGLE_SET`` row for every row of ``docs`` that has an id.
 
     ``size`` counts its distinct shingles. ``digest`` is equal for equal sets, and null for a set that
@@ -139,7 +187,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, grain: Grain)
     """
     corpus = parcels.identified_texts(docs)
     buckets = grain.buckets(docs.sparkSession, parcels.total_bytes(corpus))
-    rows = parcels.in_fixed_order(corpus).withColumn("row", F.monotonically_increasing_id())
-    postings = map_blocks(rows, partial(_send_postings, width, buckets), _MESSAGE, grain.block_bytes)
-    answers = parcels.by_bucket(postings, buckets).applyInArrow(_count_holders, _MESSAGE)
+    first_hop, *hops = grain.hops(buckets)
+    rows = parcels.with_row_numbers(parcels.in_fixed_order(corpus))
+    postings = map_blocks(rows, partial(_send_postings, width, buckets, first_hop), _MESSAGE, grain.block_bytes)
+    answers = _answers(postings, buckets, hops, work)
     return answers.groupBy("block").applyInArrow(lambda block: _assemble_sets(threshold, block), SHINGLE_SET)

@@ -6,8 +6,8 @@ The sort is the distributed string merge sort of Bingmann, Sanders and Schimek
 1. ``suffix_selection`` leaves out the suffixes that cannot change the result.
 2. A sample of the rest gives the splitters between the key ranges.
 3. Each task sorts its suffixes into runs, cuts them at the splitters and sends them front-coded.
-   Of equal suffixes it sends only the earliest document's, so a passage that is everywhere reaches
-   its range once per run.
+   Of equal suffixes it sends only the earliest document's. Any relays on the way merge the runs they
+   get and do the same, so a passage that is everywhere fills no range.
 4. Each range merges its runs with loser trees. The common prefixes that fall out of the merge show
    which suffixes are equal, and all but those of the earliest document are repeats.
 
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vereda.llm import arrays, parcels, string_merge
-from vereda.llm.parcels import Grain
+from vereda.llm.parcels import Grain, Hop
 from vereda.llm.suffix_selection import select_suffixes
 from vereda.llm.text_blocks import TextBlock, map_blocks, text_bytes
 from vereda.operators.frames import union_all
@@ -108,12 +108,11 @@ def _join_touching(spans: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np
     return united, firsts
 
 
-def _sorted_runs(strings: np.ndarray, spans: np.ndarray, ranges: _KeyRanges) -> Iterator[pa.RecordBatch]:
-    length = strings.shape[1]
-    order = np.argsort(string_merge.sort_keys(strings), kind="stable")
-    strings, spans = strings.take(order, axis=0), spans.take(order)
-    equal = string_merge.shared_prefixes(strings) == length
-    repeat = _is_repeat(spans, equal)
+def _cut_run(
+    strings: np.ndarray, spans: np.ndarray, equal: np.ndarray, ranges: _KeyRanges, hop: Hop, sender: int
+) -> Iterator[pa.RecordBatch]:
+    """Send off sorted suffixes, some ``equal`` to the one before: the repeats as spans, the rest as a run per stop."""
+    length, repeat = strings.shape[1], _is_repeat(spans, equal)
     settled = parcels.pack_by_document(spans.compress(repeat), ranges.buckets)
     nothing = pa.nulls(len(settled), pa.binary())
     yield settled.append_column("shared", nothing).append_column("tails", nothing)
@@ -123,7 +122,7 @@ def _sorted_runs(strings: np.ndarray, spans: np.ndarray, ranges: _KeyRanges) ->
     _, in_one_text = arrays.runs(np.cumsum(~equal)[~repeat], spans["text_hash"], copy)
     spans, firsts = _join_touching(spans, arrays.owners(in_one_text))
     strings = strings.take(np.flatnonzero(~repeat)[firsts], axis=0)
-    bucket = ranges.bucket_of(strings)
+    bucket = hop.stops(ranges.bucket_of(strings), sender)
     order = np.argsort(bucket, kind="stable")
     strings = strings.take(order, axis=0)
     starts, counts = arrays.runs(bucket[order])
@@ -135,7 +134,7 @@ def _sorted_runs(strings: np.ndarray, spans: np.ndarray, ranges: _KeyRanges) ->
 
 
 def _send_runs(
-    length: int, per_run: int, ranges: _KeyRanges, wave: int, excerpts: TextBlock
+    length: int, per_run: int, ranges: _KeyRanges, hop: Hop, wave: int, excerpts: TextBlock
 ) -> Iterator[pa.RecordBatch]:
     chosen, windows = _chosen_places(excerpts), sliding_window_view(excerpts.data, length)
     chosen = chosen[ranges.wave_of(arrays.octets(excerpts.data)[chosen + length - 8]) == wave]
@@ -145,16 +144,36 @@ def _send_runs(
         places = chosen[first : first + per_run]
         rows = excerpts.row_at(places)
         spans = parcels.make_records(_SPAN, doc_ids[rows], hashes[rows], places + shifts[rows], length)
-        yield from _sorted_runs(windows[places], spans, ranges)
+        strings = windows[places]
+        order = np.argsort(string_merge.sort_keys(strings), kind="stable")
+        strings = strings.take(order, axis=0)
+        equal = string_merge.shared_prefixes(strings) == length
+        yield from _cut_run(strings, spans.take(order), equal, ranges, hop, parcels.sender_of(excerpts))
 
 
-def _merge_range(length: int, buckets: int, bucket: pa.Table) -> pa.Table:
-    settled, runs = bucket.filter(bucket["shared"].is_null()), bucket.drop_null()
+def _merge(length: int, runs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of the runs, the order that sorts them, and which in that order equal the one before."""
     shared, offsets = arrays.bytes_of(runs["shared"])
     strings = string_merge.front_decode(arrays.bytes_of(runs["tails"])[0], shared, length)
     order, shared = string_merge.merge_runs(strings, shared, offsets)
+    return strings, order, shared == length
+
+
+def _relay_runs(length: int, ranges: _KeyRanges, hop: Hop, relay: pa.Table) -> pa.Table:
+    settled, runs = relay.filter(relay["shared"].is_null()), relay.drop_null()
+    if not len(runs):
+        return settled
+    strings, order, equal = _merge(length, runs)
+    spans = parcels.unpack(runs["records"], _SPAN).take(order)
+    sent = _cut_run(strings.take(order, axis=0), spans, equal, ranges, hop, parcels.stop_of(relay))
+    return pa.concat_tables([settled, pa.Table.from_batches(sent).cast(settled.schema)])
+
+
+def _merge_range(length: int, buckets: int, bucket: pa.Table) -> pa.Table:
+    settled, runs = bucket.filter(bucket["shared"].is_null()), bucket.drop_null()
+    _, order, equal = _merge(length, runs)
     spans = parcels.unpack(runs["records"], _SPAN).take(order)
-    repeats = [spans.compress(_is_repeat(spans, shared == length)), parcels.unpack(settled["records"], _SPAN)]
+    repeats = [spans.compress(_is_repeat(spans, equal)), parcels.unpack(settled["records"], _SPAN)]
     return pa.table(parcels.pack_by_document(np.concatenate(repeats), buckets))
 
 
@@ -185,12 +204,14 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, grain: Grain =
     per_bucket = grain.bucket_bytes // _BYTES_PER_SUFFIX
     per_wave = _WAVE_TO_CORPUS * buckets * grain.bucket_bytes // (min_length + _SPAN.itemsize)
     with workspace(docs.sparkSession) as work:
-        excerpts = work.stage(select_suffixes(corpus, min_length, buckets, grain.block_bytes, work))
+        excerpts = work.stage(select_suffixes(corpus, min_length, buckets, grain, work))
         ranges = _key_ranges(excerpts, min_length, per_bucket, per_wave)
+        first_hop, *hops = grain.hops(ranges.buckets)
 
         def repeats_in(wave: int) -> DataFrame:
-            send = partial(_send_runs, min_length, per_bucket, ranges, wave)
-            runs = parcels.by_bucket(map_blocks(excerpts, send, _RUN, 4 * grain.block_bytes), ranges.buckets)
+            send = partial(_send_runs, min_length, per_bucket, ranges, first_hop, wave)
+            sent = map_blocks(parcels.with_row_numbers(excerpts), send, _RUN, 4 * grain.block_bytes)
+            runs = parcels.relayed(sent, ranges.buckets, hops, partial(_relay_runs, min_length, ranges))
             return runs.applyInArrow(lambda bucket: _merge_range(min_length, buckets, bucket), parcels.PARCEL)
 
         repeats = union_all(work.stage(repeats_in(wave)) for wave in range(ranges.waves))

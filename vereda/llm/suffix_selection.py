@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vereda.llm import arrays, parcels
+from vereda.llm.parcels import Grain, Hop
 from vereda.llm.text_blocks import TextBlock, map_blocks
 from vereda.storage.scratch import Workspace
 
@@ -32,6 +33,8 @@ EXCERPT = "doc_id bigint, text_hash bigint, start int, text binary, chosen binar
 
 _NO_WINDOW, _FIRST_WINDOWS, _ALL_WINDOWS = range(3)
 _SIGHTING = np.dtype([("anchor", "<i4"), ("variant", "<u8"), ("doc_id", "<i8"), ("need", "u1")])
+# Until its last hop, a sighting carries the bucket that it is bound for.
+_UNDER_WAY = np.dtype([("sighting", _SIGHTING), ("bucket", "<i4")])
 _NEED = np.dtype([("anchor", "<i4"), ("doc_id", "<i8"), ("need", "u1")])
 
 
@@ -100,7 +103,12 @@ def _compare_variants(sightings: np.ndarray) -> np.ndarray:
     return np.delete(rows, firsts[arrays.ranges(0, variants) < 2])
 
 
-def _send_sightings(length: int, buckets: int, block: TextBlock) -> Iterator[pa.RecordBatch]:
+def _dispatch(sightings: np.ndarray, bucket: np.ndarray, hop: Hop, sender: int) -> pa.RecordBatch:
+    records = sightings if hop.is_last else parcels.make_records(_UNDER_WAY, sightings, bucket)
+    return parcels.pack(records, hop.stops(bucket, sender))
+
+
+def _send_sightings(length: int, buckets: int, hop: Hop, block: TextBlock) -> Iterator[pa.RecordBatch]:
     """One sighting per document and anchor. At most two of an anchor go to its bucket; the rest are salted."""
     pieces = _Pieces(block, length)
     order = np.argsort(pieces.anchor, kind="stable")
@@ -112,7 +120,17 @@ def _send_sightings(length: int, buckets: int, block: TextBlock) -> Iterator[pa.
     salted = _compare_variants(sightings)
     sightings["anchor"] = anchor.astype(np.int32)
     anchor[salted] ^= arrays.scramble(doc_id[salted])
-    yield parcels.pack(sightings, parcels.bucket_of(anchor, buckets))
+    yield _dispatch(sightings, parcels.bucket_of(anchor, buckets), hop, parcels.sender_of(block))
+
+
+def _relay_sightings(hop: Hop, relay: pa.Table) -> pa.Table:
+    """Again at most two sightings of an anchor go on to its bucket. The rest stay at the relay's own number."""
+    arrived, here = parcels.unpack(relay["records"], _UNDER_WAY), parcels.stop_of(relay)
+    sightings, bucket, anchor = arrived["sighting"].copy(), arrived["bucket"].copy(), arrived["sighting"]["anchor"]
+    _, sightings["anchor"] = np.unique(bucket.astype(np.int64) << 32 | anchor.astype(np.uint32), return_inverse=True)
+    bucket[_compare_variants(sightings)] = here
+    sightings["anchor"] = anchor
+    return pa.table(_dispatch(sightings, bucket, hop, here))
 
 
 def _needs_of_bucket(buckets: int, bucket: pa.Table) -> pa.Table:
@@ -168,16 +186,17 @@ def _cut_excerpts(length: int, block: TextBlock) -> Iterator[pa.RecordBatch]:
     )
 
 
-def select_suffixes(corpus: DataFrame, length: int, buckets: int, block_bytes: int, work: Workspace) -> DataFrame:
+def select_suffixes(corpus: DataFrame, length: int, buckets: int, grain: Grain, work: Workspace) -> DataFrame:
     """The stretches of text that hold a needed window, as ``EXCERPT`` rows.
 
     ``start`` is an excerpt's place in its document, and ``chosen`` has a byte for each of its bytes
     that is 1 where a needed suffix begins. Texts with one id pool their needs, which costs only extra suffixes.
     """
-    send = partial(_send_sightings, length, buckets)
-    sent = map_blocks(parcels.in_fixed_order(corpus), send, parcels.PARCEL, block_bytes)
-    sightings = parcels.by_bucket(sent, buckets)
+    first_hop, *hops = grain.hops(buckets)
+    rows = parcels.with_row_numbers(parcels.in_fixed_order(corpus))
+    sent = map_blocks(rows, partial(_send_sightings, length, buckets, first_hop), parcels.PARCEL, grain.block_bytes)
+    sightings = parcels.relayed(sent, buckets, hops, _relay_sightings)
     needs = sightings.applyInArrow(lambda bucket: _needs_of_bucket(buckets, bucket), parcels.PARCEL)
     lists = "doc_id bigint, first_windows array<int>, all_windows array<int>"
     needs = work.stage(needs.groupBy("bucket").applyInArrow(_needs_per_document, lists))
-    return map_blocks(corpus.join(needs, "doc_id"), partial(_cut_excerpts, length), EXCERPT, block_bytes)
+    return map_blocks(corpus.join(needs, "doc_id"), partial(_cut_excerpts, length), EXCERPT, grain.block_bytes)
