@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from vereda.changes.procedures import PROCEDURES
-from vereda.plans.refresh import PHASES, Refresh, RefreshFailed
+from vereda.plans.refresh import PHASES, Refresh, RefreshFailed, share_output
 from vereda.registry import PACKAGES, Job, all_jobs, jobs_of
 from vereda.session import build_session
 from vereda.sources.parquet import write_parquet
@@ -70,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     change.add_argument("action", choices=PROCEDURES)
     change.add_argument("table", choices=AUDITED_TABLES, metavar="TABLE")
     change.add_argument("batch", help="Parquet table with a call_id, and the key or the columns to set")
+    change.add_argument("--share", metavar="NAME", help="also bring the copy shared under this name up to date")
     change.set_defaults(command=_change)
 
     commands.add_parser("jobs", help="list the jobs and their arguments").set_defaults(command=_list_jobs)
@@ -111,12 +112,16 @@ def _change(options: argparse.Namespace) -> int:
     if warehouse is None:
         log.error("no refresh has loaded a warehouse under %s", options.data)
         return 1
+    if shared and options.share:
+        raise ValueError(f"{options.data} is itself a shared copy; --share needs the output folder of a refresh")
     changed, verdicts = PROCEDURES[options.action](warehouse, options.table, spark.read.parquet(options.batch))
     if shared:
         shared.publish({name: changed[name] for name in (options.table, "audit")}, LAYOUTS)
     else:
         changed.save(options.data, [options.table, "audit"])
     verdicts.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
+    if options.share:
+        share_output(spark, options.data, options.share)
     return 0
 
 

@@ -9,7 +9,7 @@ from vereda.clean.outputs import read_clean
 from vereda.extract.raw import read_extracts
 from vereda.operators.frames import row_counts
 from vereda.plans.incremental import merge_deliveries
-from vereda.plans.refresh import Refresh, RefreshFailed
+from vereda.plans.refresh import Refresh, RefreshFailed, share_output
 from vereda.plans.restatements import OUTCOMES
 from vereda.reports.publishing import EXPORTS, export_sizes
 from vereda.sources.tables import Tables
@@ -91,10 +91,13 @@ def resume_refresh(
     return refresh.current("exports").csv("vw_international_comparison", EXPORTS["vw_international_comparison"].schema)
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shared_name: str | None = None
+) -> DataFrame:
     """Extract and clean the deliveries, merge them into the warehouse, and export the views again.
 
-    That is the warehouse under ``out_dir``, or at first the stored one. Reports on ``out_dir`` show the merge.
+    That is the warehouse under ``out_dir``, or at first the stored one. Reports on ``out_dir`` show the merge,
+    and with a ``shared_name`` so do the tables and views that other sessions find under that name.
     Returns every statistic as it is now, with the ``feed`` of the figure that it got and the ``action`` taken:
     ``inserted``, ``restated``, ``confirmed`` or ``untouched``.
     """
@@ -104,5 +107,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     clean = read_clean(refresh.current("clean"), ["countries", "statistics", "demographics", "survey", "derived_risks"])
     increment = merge_deliveries(Tables(spark, data_dir), clean, refresh.out_dir)
     refresh.run(only="export")
+    if shared_name:
+        share_output(spark, refresh.out_dir, shared_name)
     outcomes = increment.table("figure_outcomes", OUTCOMES)
     return refresh.warehouse()["global_statistics"].join(outcomes, "id", "left").fillna({"action": "untouched"})

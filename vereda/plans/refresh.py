@@ -23,7 +23,7 @@ from vereda.concurrency import for_each
 from vereda.extract.files import FEEDS
 from vereda.extract.raw import read_extracts, write_extracts
 from vereda.load.full import write_warehouse
-from vereda.reports.live_views import publish_live_views
+from vereda.reports.live_views import attach
 from vereda.reports.publishing import EXPORTS, export_dashboard_views, register_views
 from vereda.reports.views import BASE_VIEWS
 from vereda.sources.documents import publish_collections
@@ -34,7 +34,7 @@ from vereda.storage.catalog import SharedTables
 from vereda.storage.editions import Edition, current_edition, new_edition
 from vereda.warehouse.model import AREA, Warehouse
 from vereda.warehouse.schema import TABLES
-from vereda.warehouse.sharing import share
+from vereda.warehouse.sharing import mirror
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,13 @@ def chosen_phases(only: str | None = None, start: str | None = None, skip_docume
     return [name for name in PHASES[PHASES.index(start or PHASES[0]) :] if not (skip_documents and name == "documents")]
 
 
+def share_output(spark: SparkSession, out_dir: str, name: str) -> None:
+    """Give other sessions the warehouse under ``out_dir`` as it is now, and its views. Only changes are written."""
+    location = f"{out_dir}/live"
+    written = mirror(out_dir, SharedTables(spark, name, location))
+    log.info("shared as %s; tables written: %s", attach(spark, location), ", ".join(written) or "none")
+
+
 @dataclass
 class Refresh:
     """A refresh from the tables in ``data_dir`` into ``out_dir``. Each phase is the method of its name.
@@ -134,9 +141,7 @@ class Refresh:
         register_views(self.warehouse())
         for_each(self.spark, BASE_VIEWS, lambda name: log.info("%s: %d rows", name, self.spark.table(name).count()))
         if self.shared_name:
-            shared = SharedTables(self.spark, self.shared_name, f"{self.out_dir}/live")
-            share(self.warehouse(), shared)
-            publish_live_views(shared)
+            share_output(self.spark, self.out_dir, self.shared_name)
 
     def documents(self) -> None:
         _, failed = publish_collections(self.spark, TABLES, self.warehouse().__getitem__, f"{self.out_dir}/documents")

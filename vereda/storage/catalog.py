@@ -25,6 +25,7 @@ MAX_BUCKET_SKEW = 4
 _AREA = "shared"
 _DATABASE = "DATABASE"
 _BUCKETS = "BUCKETS"
+_SOURCE = "SOURCE"
 # The table property that marks a table as one of ours, and names its files.
 _FOLDER = "vereda.folder"
 
@@ -114,16 +115,37 @@ class SharedTables:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
         self.spark.sql(f"ALTER TABLE {spare} RENAME TO {self.full_name(table)}")
 
-    def _buckets(self) -> int:
+    def _edition_of(self, table: str) -> Edition | None:
+        return next((own for own in published_editions(self.spark, self.root) if own.has_table(table)), None)
+
+    def buckets(self) -> int:
+        """How many buckets the tables that were published last have."""
         return int(current_edition(self.spark, self.root).note(_BUCKETS))
 
-    def publish(self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout], buckets: int = 0) -> None:
+    def source(self) -> str | None:
+        """What the last publication here was copied from, if it was into this database and named a source."""
+        edition = current_edition(self.spark, self.root)
+        return edition.note(_SOURCE) if edition and edition.note(_DATABASE) == self.database else None
+
+    def is_intact(self, table: str) -> bool:
+        """Whether a table was published here, and its name points at no other files."""
+        if (edition := self._edition_of(table)) is None:
+            return False
+        return not self._is_known(table) or self._registered_folder(table) == f"{edition.folder}/{table}.parquet"
+
+    def publish(
+        self,
+        tables: Mapping[str, DataFrame],
+        layouts: Mapping[str, Layout],
+        buckets: int = 0,
+        source: str | None = None,
+    ) -> None:
         """Write the tables and, once all are complete, point their names at them. Other tables stay as they are.
 
         Without a number of ``buckets`` they get as many as those published before, and so still join them in place.
         A name that someone else's table has is refused, since dropping that could delete its files.
         """
-        buckets = buckets or self._buckets()
+        buckets = buckets or self.buckets()
         if foreign := [table for table in tables if self._is_known(table) and not self._registered_folder(table)]:
             raise ValueError(f"the database {self.database} already has other tables called {', '.join(foreign)}")
         self._create_database()
@@ -135,18 +157,19 @@ class SharedTables:
             for_each(self.spark, tables, write)
             edition.add_note(_DATABASE, self.database)
             edition.add_note(_BUCKETS, str(buckets))
+            if source:
+                edition.add_note(_SOURCE, source)
         for table in tables:
             self._register(edition, table)
 
     def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Add rows in place, in new files of the table's own buckets and folders."""
-        rows = rows.repartition(self._buckets(), layout.bucket_key) if layout.bucket_key else rows
+        rows = rows.repartition(self.buckets(), layout.bucket_key) if layout.bucket_key else rows
         rows.select(self[table].columns).write.insertInto(self.full_name(table))
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table with its layout, attached first if this catalog lacks it. If its name is taken, just its rows."""
-        edition = next((own for own in published_editions(self.spark, self.root) if own.has_table(table)), None)
-        if edition is None:
+        if (edition := self._edition_of(table)) is None:
             raise FileNotFoundError(f"no edition under {self.root} holds the table {table}")
         if not self._is_known(table):
             self._create_database()

@@ -85,6 +85,12 @@ def write_increment(
     edition.add_note(_BASE, files.qualified(edition.spark, base))
 
 
+def changes_table(edition: Edition, name: str) -> bool:
+    """Whether an edition replaces a table, or adds or updates any of its rows."""
+    parts = filter(edition.has_table, (f"added_{name}", f"updated_{name}"))
+    return edition.has_table(name) or any(not edition.table(part, TABLES[name].schema).isEmpty() for part in parts)
+
+
 def _with_increments(rows: DataFrame, name: str, increments: Sequence[Edition]) -> DataFrame:
     key, schema = TABLES[name].key, TABLES[name].schema
     added, updated = (

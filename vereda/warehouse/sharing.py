@@ -6,13 +6,16 @@ Migrations have a folder per period and statistics one per year, so a report on
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import takewhile
 
 from vereda.changes.applying import TableChanges
 from vereda.changes.judging import with_outcome
 from vereda.concurrency import for_each
+from vereda.storage import files
 from vereda.storage.catalog import Layout, SharedTables, buckets_for
+from vereda.storage.editions import published_editions
 from vereda.warehouse.audit import call_log
-from vereda.warehouse.model import LINK_TABLES, Warehouse, unpack
+from vereda.warehouse.model import AREA, LINK_TABLES, Warehouse, changes_table, unpack
 from vereda.warehouse.schema import TABLES
 
 DEFAULT_NAME = "migration_warehouse"
@@ -26,13 +29,41 @@ LAYOUTS = {
 }
 
 
+def _buckets_needed(warehouse: Warehouse) -> int:
+    return buckets_for(max(warehouse[name].count() for name in ("migrants", "migrations")))
+
+
 def share(warehouse: Warehouse, shared: SharedTables, names: Iterable[str] = tuple(TABLES)) -> Warehouse:
     """Store the named tables of a warehouse, replacing earlier ones, and return the warehouse that is now shared."""
-    buckets = buckets_for(max(warehouse[name].count() for name in ("migrants", "migrations")))
-    shared.publish({name: warehouse[name] for name in names}, LAYOUTS, buckets)
+    shared.publish({name: warehouse[name] for name in names}, LAYOUTS, _buckets_needed(warehouse))
     return Warehouse.of_shared(shared)
 
 
+def mirror(out_dir: str, shared: SharedTables) -> list[str]:
+    """Bring a shared copy up to date with the warehouse under ``out_dir``, and return the names of the tables written.
+
+    The copy remembers the edition that it shows, so only the tables that later editions changed are written, and
+    those whose names have come to point elsewhere. All are written the first time, after anything else was published
+    into the copy, and when the facts need another number of buckets, as tables join in place only with equal numbers.
+    Rows that were appended to the copy alone last until their table is next written.
+    """
+    spark = shared.spark
+    editions = list(published_editions(spark, files.qualified(spark, f"{out_dir}/{AREA}")))
+    if not editions:
+        raise FileNotFoundError(f"no warehouse is published under {out_dir}")
+    warehouse, shown = Warehouse.published(spark, out_dir), shared.source()
+    later, buckets = list(takewhile(lambda edition: edition.folder != shown, editions)), _buckets_needed(warehouse)
+    anew = len(later) == len(editions) or buckets != shared.buckets()
+
+    def is_stale(name: str) -> bool:
+        return anew or not shared.is_intact(name) or any(changes_table(edition, name) for edition in later)
+
+    stale = [name for name, found in for_each(spark, TABLES, is_stale).items() if found]
+    if stale or later:
+        shared.publish({name: warehouse[name] for name in stale}, LAYOUTS, buckets, source=editions[0].folder)
+    return stale
+
+
 def write_changes(shared: SharedTables, settled: Sequence[TableChanges]) -> None:
     """Bring a shared copy of the stored warehouse up to date with settled calls on its migrants, migrations and links.
 
