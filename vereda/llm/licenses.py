@@ -46,6 +46,15 @@ NOT_A_GRANT = (
 HEADER_COMMENT = r"(?s)\A\s*+(/\*.*?\*/|<!--.*?-->|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++)"
 _SEPARATORS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|(?<=[.!?])\s")
 _TERM = r"\p{L}+|\d+(?:\.\d+)*+"
+# Text grows a hundredfold once it is spread into terms and their postings, so a task gets only this much of it.
+TEXT_BYTES_PER_TASK = 2 << 20
+_MAX_TASKS = 1 << 17
+
+
+def _dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys, into as many tasks as the terms of the rows' ``text`` will need."""
+    needed = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_TASK + 1
+    return rows.repartition(min(max(needed, rows.sparkSession.sparkContext.defaultParallelism), _MAX_TASKS), *keys)
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
@@ -114,7 +123,7 @@ def _windows(files: DataFrame, templates: _Templates, min_cosine: float) -> Data
     """The ``text`` of the windows in each ``row``'s ``stretches``, with the ``size`` of the template behind each."""
     keys = ["row", "stretch"]
     stretches = files.select("row", F.posexplode("stretches").alias("stretch", "piece")).select(*keys, "piece.*")
-    stretches = stretches.repartition(*keys).withColumn("words", F.split("text", " "))
+    stretches = _dealt_by(stretches, *keys).withColumn("words", F.split("text", " "))
 
     # No part of a stretch has a higher cosine than the length of the template's vector on the terms they share.
     terms = stretches.select(*keys, F.explode(F.array_union("words", _pairs("words"))).alias("term"))
@@ -142,7 +151,7 @@ def _windows(files: DataFrame, templates: _Templates, min_cosine: float) -> Data
 def _closest(passages: DataFrame, templates: _Templates) -> DataFrame:
     """As ``match_templates``, but a passage with a ``size`` meets no longer template, of which it is but a fragment."""
     # Every step below groups by passage, so after this one shuffle of the texts no term has to move.
-    passages = passages.repartition("passage")
+    passages = _dealt_by(passages, "passage")
     terms = _term_frequencies(passages.withColumn("words", _words("text")), "passage")
     terms = terms.join(F.broadcast(templates.index), "term", "left")
     terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(templates.highest_idf)))
