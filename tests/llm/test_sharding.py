@@ -50,5 +50,13 @@ def test_each_shard_is_one_file_of_whole_rows_and_no_python_runs(spark, tmp_path
     assert sorted(files) == sorted({f"shard={shard}" for shard in by_id(written, "shard").values()})
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_more_shards_get_more_tasks_and_not_larger_ones(spark, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    assigned = assign_shards(documents(spark, ["ab"] * 3000), 400)
+    shards_per_task = tuples(assigned.groupBy(F.spark_partition_id()).agg(F.count_distinct("shard").alias("n")), "n")
+    assert len(shards_per_task) > 40 and max(shards_per_task) <= (8,)
+
+
 def test_an_empty_table(spark, tmp_path):
     assert write_shards(assign_shards(documents(spark, [])), str(tmp_path / "shards")).collect() == []

@@ -21,6 +21,9 @@ _HASH_BITS = 62
 # How many bits further one pass over the rows of oversized buckets looks.
 _BITS_PER_PASS = 4
 _ID_BYTES = 8
+# A slot's number picks its task, and so must fit an int.
+_SLOT_BITS = 30
+_MAX_TASKS = 1 << 19
 
 
 def stored_bytes() -> Column:
@@ -98,10 +101,12 @@ def assign_shards(
         directory = _directory(rows, limit)
 
     # The directory is indexed by the bits that every shard uses, and a slot lists the few shards below it.
-    common_depth = directory.agg(F.min("depth")).first()[0] or 0
-    slots = directory.groupBy(_bucket("lowest", common_depth).alias("slot"))
+    common_depth = min(directory.agg(F.min("depth")).first()[0] or 0, _SLOT_BITS)
+    slots = directory.groupBy(_bucket("lowest", common_depth).cast("int").alias("slot"))
     slots = slots.agg(F.collect_list(F.struct("shard", "depth")).alias("shards"))
-    placed = rows.withColumn("slot", _bucket("address", common_depth)).repartition("slot").join(slots, "slot")
+    tasks = min(1 << common_depth, _MAX_TASKS)
+    placed = rows.withColumn("slot", _bucket("address", common_depth).cast("int")).repartitionById(tasks, "slot")
+    placed = placed.join(slots.repartitionById(tasks, "slot"), "slot")
     own = F.filter("shards", lambda entry: _bucket("address", entry["depth"]) == entry["shard"])
     placed, row = placed.select("row", "n_bytes", F.inline(own)), F.col("row")
     for name in ("n_bytes", "depth", "shard"):
