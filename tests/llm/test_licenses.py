@@ -42,6 +42,15 @@ TREE = [
     ("tie/COPYING", "ISC License", "ISC", "license_file", "tie/COPYING"),
     ("tie/twice", "", "ISC", "inherited", "tie/COPYING"),
     ("tie/twice", "", "ISC", "inherited", "tie/COPYING"),
+    ("both/COPYING", "Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0", "license_file", "both/COPYING"),
+    ("both/LICENSE-BUNDLED", wordings.MIT_TEXT, "MIT", "license_file", "both/LICENSE-BUNDLED"),
+    ("both/a.c", "", "CC-BY-SA-4.0", "inherited", "both/COPYING"),
+    ("unclear/LICENSE", "Ask us first.", UNRECOGNIZED, "license_file", "unclear/LICENSE"),
+    ("unclear/LICENSE-BUNDLED", wordings.MIT_TEXT, "MIT", "license_file", "unclear/LICENSE-BUNDLED"),
+    ("unclear/a.c", "", UNRECOGNIZED, "inherited", "unclear/LICENSE"),
+    ("shut/LICENSE", OWNER, wordings.RIGHTS_RESERVED, "license_file", "shut/LICENSE"),
+    ("shut/LICENSE-BUNDLED", wordings.MIT_TEXT, "MIT", "license_file", "shut/LICENSE-BUNDLED"),
+    ("shut/a.c", "", wordings.RIGHTS_RESERVED, "inherited", "shut/LICENSE"),
     ("closed.txt", f"{OWNER}\nText.", wordings.RIGHTS_RESERVED, "notice", "closed.txt"),
     ("open.txt", f"{OWNER}\nText.\nReleased under the MIT License.", "MIT", "notice", "open.txt"),
     (None, "This work is licensed under the GNU General Public License, version 3.", "GPL-3.0", "notice", None),
@@ -144,6 +153,30 @@ def test_restricted_files_never_pass_for_permissive_ones(spark):
     assert notices(spark, {str(number): text for number, text in enumerate(cases)}) == expected
 
 
+def test_the_strictest_of_several_statements_counts_and_a_single_one_stays_itself(spark):
+    # The notices are made up for the test.
+    bundled = f"\n\nIt includes a parser under these terms:\n\n{wordings.MIT_TEXT}"
+    cases = {
+        f"Licensed under the GNU General Public License, version 3.{bundled}": "GPL-3.0",
+        f"{LESSER}\n\nThe pictures are licensed under CC BY-NC 4.0.{bundled}": "CC-BY-NC-4.0",
+        f"// SPDX-License-Identifier: BUSL-1.1{bundled}": UNRECOGNIZED,
+        "// SPDX-License-Identifier: (MIT OR ISC) AND LicenseRef-Example": UNRECOGNIZED,
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": "Apache-2.0",
+        "<!-- SPDX-License-Identifier: MIT. Enjoy it -->": "MIT",
+        "Business Source License 1.1\n\nChange License: Apache License, Version 2.0": UNRECOGNIZED,
+        f'{wordings.APACHE_HEADER}\n\nWith the "Commons Clause", you may not sell it.': UNRECOGNIZED,
+        "Released under the MIT License, for non-commercial use only.": UNRECOGNIZED,
+        f"{wordings.BSD_3_TEXT}\n\nIt may not be used for commercial purposes.": UNRECOGNIZED,
+        "Released under the Unlicense for any purpose, commercial or non-commercial.": "Unlicense",
+        "Her driving licence is for personal use only.": None,
+    }
+    for name, group in wordings.TEMPLATES.items():
+        cases |= {f"{words}{wording} {words}": name for wording in group for words in ("", "word " * 9)}
+    found = notices(spark, {str(number): text for number, text in enumerate(cases)})
+    assert {text: found.get(str(number)) for number, text in enumerate(cases)} == cases
+
+
 def terms(text):
     words = re.findall(r"[a-z]+|\d\.\d", text.lower())
     return Counter([*words, *zip(words, words[1:])])

@@ -107,6 +107,8 @@ _WORDINGS = {
 }
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+# The licences that ask for no more than credit.
+PERMISSIVE = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "CC0-1.0", "CC-BY-4.0", "Unlicense")
 
 TEMPLATES = {name: [*wordings, f"SPDX-License-Identifier: {name}"] for name, wordings in _WORDINGS.items()}
 TEMPLATES[RIGHTS_RESERVED] = ["All rights reserved."]

@@ -10,7 +10,8 @@ too: runs of as many words as a template has, laid wherever a word pair lines up
 
 A wrong permissive licence lets restricted text into a training set, so doubt goes the other way. A licence that is
 only denied or compared with is not read at all, a passage matches no template whose version it lacks, and a file
-that states terms which match nothing does not inherit.
+that states terms which match nothing does not inherit. Of several licences in one file or directory the strictest
+counts, and a permissive one does not count beside a rider or an SPDX tag that asks for more.
 """
 
 import math
@@ -19,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vereda.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from vereda.llm.license_templates import PERMISSIVE, RIGHTS_RESERVED, TEMPLATES
 from vereda.operators.frames import literal_table
 from vereda.operators.joins import lookup
 from vereda.storage.scratch import stage
@@ -42,6 +43,15 @@ NOT_A_GRANT = (
     r"(?:(?![.;!?](?:\s|\z)|\bbut\b|\n\W{0,20}\n)[\s\S]){0,200}+"
     r"|\b(?:unlike|instead\W++of|rather\W++than|(?:in)?compatible\W++with)\s++(?:[\w-]++\s++){0,5}?licen[cs]e\b"
 )
+# Words that take back part of what a licence beside them grants.
+RIDER = (
+    r"(?i)\b(?:commons\W++clause|business\W++source\W++licen[cs]e"
+    r"|(?:non\W?+commercial|research|academic|personal|evaluation)\W++(?:use|purposes)\W++only"
+    r"|not?\W++(?:\w++\W++){0,3}?commercial\W++(?:use|purposes))\b"
+)
+# Captures the expression of an SPDX tag, such as ``(MIT OR ISC) AND BUSL-1.1``.
+_SPDX_NAME = r"\w++(?:[.-]\w++)*+\+?+"
+SPDX_TAG = rf"(?i)SPDX-Licen[cs]e-Identifier:[\h(]*+({_SPDX_NAME}(?:[\h)]++(?:AND|OR|WITH)[\h(]++{_SPDX_NAME})*+)"
 # The block comment, or the run of line comments, that a text begins with.
 HEADER_COMMENT = r"(?s)\A\s*+(/\*.*?\*/|<!--.*?-->|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++)"
 _SEPARATORS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|(?<=[.!?])\s")
@@ -179,17 +189,29 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]]
     return _closest(passages, _Templates(passages.sparkSession, templates))
 
 
-def _strongest(*columns: str) -> Column:
-    """Of several statements, a grant before a mere reservation of rights, then the best supported, then by name."""
-    weaker = [F.col("license") == name for name in (UNRECOGNIZED, RIGHTS_RESERVED)]
-    return F.min_by(F.struct(*columns), F.struct(*weaker, -F.col("evidence"), *columns))
+def _asks_for_more(text: Column) -> Column:
+    """Whether a text has a rider, or an SPDX tag with anything but permissive licences and exceptions to them."""
+    names = F.split(F.lower(F.array_join(F.regexp_extract_all(text, F.lit(SPDX_TAG)), " ")), r"[\h()+]+")
+    harmless = ["", "and", "or", "with", *map(str.lower, PERMISSIVE)]
+    return text.rlike(RIDER) | F.exists(names, lambda name: ~name.isin(harmless) & ~name.contains("-exception"))
+
+
+def _strictest(*columns: str, yields: Column | bool = False) -> Column:
+    """Of several statements, the one that permits least, then the best supported, then the first by name.
+
+    One that ``yields`` counts only where there is no other.
+    """
+    name = F.col("license")
+    from_strictest = [name == RIGHTS_RESERVED, name.rlike("-N[CD]-"), ~name.isin(UNRECOGNIZED, *PERMISSIVE)]
+    leniency = [~applies for applies in (*from_strictest, name == UNRECOGNIZED)]
+    return F.min_by(F.struct(*columns), F.struct(F.lit(yields), *leniency, -F.col("evidence"), *columns))
 
 
 def _nearest_declarations(files: DataFrame) -> DataFrame:
     """For each ``directory`` at or below one with a licence file, what it ``inherited`` from the nearest."""
     declaring = files.where("is_license_file").withColumn("license", F.coalesce("license", F.lit(UNRECOGNIZED)))
     declared = declaring.groupBy(F.col("directory").alias("ancestor"))
-    declared = declared.agg(_strongest("license", "cosine", "path").alias("inherited"))
+    declared = declared.agg(_strictest("license", "cosine", "path").alias("inherited"))
     depths = F.explode(F.sequence(F.lit(0), F.size("directory"))).alias("depth")
     lineage = files.select("directory").dropna().distinct().select("directory", depths)
     found = lookup(lineage.withColumn("ancestor", F.slice("directory", 1, F.col("depth"))), declared, "ancestor")
@@ -204,6 +226,7 @@ def scan_licenses(
     ``origin`` says where the ``license`` comes from: the file's own ``notice``, its being a
     ``license_file``, ``inherited``, or ``none``. ``declared_in`` is the path of the file that states it, and
     ``cosine`` how well it matched. A licence file or notice that matches nothing declares ``UNRECOGNIZED``.
+    Of several licences, one that forbids some uses comes first, and the permissive ones come after all others.
 
     A null or empty text can only inherit, and a file without a path cannot. Empty and ``.`` steps of a
     path are ignored. Ties go to the first licence name, then the first path. Repeated rows and rows
@@ -218,7 +241,8 @@ def scan_licenses(
     longest = known.wordings.agg(F.max("template.size")).first()[0] or 1
     passages, stretches = _passages(F.col("text"), F.col("is_license_file")), _stretches(F.col("words"), longest)
     states_terms = F.col("is_license_file") | F.coalesce(F.col("text").rlike(STATES_TERMS), F.lit(False))
-    files = files.withColumns({"states_terms": states_terms, "text": F.regexp_replace("text", NOT_A_GRANT, "")})
+    files = files.withColumns({"states_terms": states_terms, "asks_for_more": _asks_for_more(F.col("text"))})
+    files = files.withColumn("text", F.regexp_replace("text", NOT_A_GRANT, ""))
     files = files.withColumn("words", _words("text")).withColumns({"passages": passages, "stretches": stretches})
     files = stage(files.drop("text", "words").withColumn("row", F.monotonically_increasing_id()))
 
@@ -227,15 +251,21 @@ def scan_licenses(
     stated = stated.withColumn("passage", F.unhex(F.md5(F.format_string("%s %s", "size", "text"))))
     matches = _closest(stage(stated.select("passage", "text", "size").distinct()), known)
     matched = stated.select("row", "passage").join(stage(matches.where(F.col("cosine") >= min_cosine)), "passage")
-    own = matched.groupBy("row").agg(_strongest("license", "cosine", "evidence").alias("own")).select("row", "own.*")
+    # Many grants open with a copyright line that reserves all rights.
+    strictest = _strictest("license", "cosine", "evidence", yields=F.col("license") == RIGHTS_RESERVED)
+    own = matched.groupBy("row").agg(strictest.alias("own"))
+    overruled = F.col("asks_for_more") & F.col("own.license").isin(*PERMISSIVE)
+    states_own = F.col("states_terms") | F.col("own").isNotNull()
+    files = files.join(own, "row", "left").withColumn("states_own", states_own)
+    files = files.withColumn("own", F.when(~overruled, F.col("own")))
 
     steps = F.split(F.regexp_replace("path", "(^|/)[^/]*+$", ""), "/")
     directory = F.filter(steps, lambda step: ~step.isin("", "."))
-    files = stage(files.drop("passages", "stretches").join(own, "row", "left").withColumn("directory", directory))
+    files = files.select("doc_id", "path", "is_license_file", "states_own", "own.*")
+    files = stage(files.withColumn("directory", directory))
     own_statement = F.struct(F.coalesce("license", F.lit(UNRECOGNIZED)).alias("license"), "cosine", "path")
-    states_own = F.col("license").isNotNull() | F.col("states_terms")
-    statement = F.when(states_own, own_statement).otherwise(F.col("inherited"))
-    origin = F.when(F.col("is_license_file"), "license_file").when(states_own, "notice")
+    statement = F.when(F.col("states_own"), own_statement).otherwise(F.col("inherited"))
+    origin = F.when(F.col("is_license_file"), "license_file").when(F.col("states_own"), "notice")
     return lookup(files, _nearest_declarations(files), "directory").select(
         "doc_id",
         "path",
