@@ -128,24 +128,28 @@ def test_any_warehouse_table_can_be_copied_to_a_database(spark, awkward):
     assert_same_rows(copied, read_table(awkward, "migrants"))
 
 
-@pytest.mark.parametrize(("target", "replacements"), [(None, [False, True]), ("given", [False])])
-def test_rows_doubled_by_a_repeated_task_are_dealt_with(spark, awkward, monkeypatch, target, replacements):
-    write, writes = Database.write, []
-
-    def write_some_twice(database, rows, table, replace):
-        writes.append(replace)
-        write(database, rows if replace else rows.union(rows.limit(5)), table, replace)
-
-    monkeypatch.setattr(Database, "write", write_some_twice)
-    copied = jobs.copy_through_database(spark, awkward, target=target)
-    assert_same_rows(copied, read_table(awkward, "global_statistics"))
-    assert writes == replacements
+@pytest.mark.parametrize("target", [None, "given"])
+def test_a_repeated_task_doubles_no_row_in_the_database(spark, awkward, monkeypatch, target):
+    url, write = default_url(spark), Database.write
+    if target:
+        write(Database(url), spark.read.parquet(f"{awkward}/global_statistics.parquet").limit(0), target)
+    monkeypatch.setattr(Database, "write", lambda *given, **named: [write(*given, **named) for _ in range(2)])
+    copied = jobs.copy_through_database(spark, awkward, url, target)
+    for rows in [copied, spark.read.jdbc(url, target)] if target else [copied]:
+        assert_same_rows(rows, read_table(awkward, "global_statistics"))
+
+
+def test_a_stopped_copy_is_finished_by_running_it_again(spark, awkward):
+    url = default_url(spark)
+    Database(url).write(spark.read.parquet(f"{awkward}/global_statistics.parquet").limit(40), "begun")
+    assert_same_rows(jobs.copy_through_database(spark, awkward, url, "begun"), read_table(awkward, "global_statistics"))
 
 
-def test_a_database_table_that_holds_other_rows_is_refused_and_not_emptied(spark, awkward):
+@pytest.mark.parametrize("column", ["id", "year"])
+def test_a_database_table_that_holds_other_rows_is_refused_and_left_as_it_is(spark, awkward, column):
     url = default_url(spark)
     statistics = spark.read.parquet(f"{awkward}/global_statistics.parquet")
-    Database(url).write(statistics.withColumn("id", -statistics.id), "taken")
-    with pytest.raises(RuntimeError, match="holds 220"):
+    Database(url).write(others := statistics.withColumn(column, -statistics[column]), "taken")
+    with pytest.raises(RuntimeError, match="holds 110 rows"):
         jobs.copy_through_database(spark, awkward, url, "taken")
-    assert spark.read.jdbc(url, "taken").where("id < 0").count() == 110
+    assert tuples(spark.read.jdbc(url, "taken")) == tuples(others)

@@ -83,10 +83,8 @@ class Database:
         with closing(factory(sql.execution.datasources.jdbc.JDBCOptions(settings)).apply(-1)) as connection:
             yield Connection(connection)
 
-    def write(
-        self, rows: DataFrame, table: str, replace: bool = False, column_types: Mapping[str, str] | None = None
-    ) -> None:
-        """Append rows, or replace the table with them. Each task commits its rows in one transaction.
+    def write(self, rows: DataFrame, table: str, column_types: Mapping[str, str] | None = None) -> None:
+        """Append rows. Each task commits its own, so one that runs twice doubles them; ``KeyedTable`` prevents that.
 
         A table that has to be created gets the ``column_types`` given, and else the usual ones of its database.
         """
@@ -94,7 +92,7 @@ class Database:
         if column_types:
             declared = ", ".join(f"`{name}` {kind}" for name, kind in column_types.items())
             writer = writer.option("createTableColumnTypes", declared)
-        writer.jdbc(self.url, table, "overwrite" if replace else "append", dict(self.properties))
+        writer.jdbc(self.url, table, "append", dict(self.properties))
 
     def scan(self, spark: SparkSession, table: str, key: str, lowest: int, highest: int) -> DataFrame:
         """Read a whole table or view, split by ``key``. The bounds only balance the split; they filter nothing."""
