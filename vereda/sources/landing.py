@@ -51,7 +51,9 @@ def _content(file: dict) -> bytes | None:
         return None if file["length"] else b""
     system, path = locate(file["path"])
     with system.open_input_stream(path, compression=None) as stream:
-        return stream.read(file["length"])
+        if len(content := stream.read(file["length"])) < file["length"]:
+            raise OSError(f"{file['path']} has become shorter since it was listed")
+    return content
 
 
 def _read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

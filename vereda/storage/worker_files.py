@@ -71,7 +71,8 @@ def _entries_of(path: str, hidden: bool) -> Iterator[dict]:
     if (own := system.get_file_info(inner)).is_file:
         yield _entry(path, hidden, own)
         return
-    for info in system.get_file_info(FileSelector(inner)):
+    # The hidden folder of an upload is gone once that finishes, which may be since its parent was listed.
+    for info in system.get_file_info(FileSelector(inner, allow_not_found=hidden)):
         # Hadoop keeps the checksums of a local file beside it, and does not list them either.
         if not re.fullmatch(r"\..+\.crc", name := info.base_name):
             yield _entry(f"{path.rstrip('/')}/{name}", hidden or name.startswith(("_", ".")), info)
