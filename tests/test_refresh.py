@@ -8,14 +8,16 @@ from pathlib import Path
 import pytest
 
 from tests.by_hand import refresh as by_hand
-from tests.support import assert_same_rows, published, read_table, rows_of, tuples
+from tests.support import assert_same_rows, file_scans, published, read_table, rows_of, shuffle_keys, tuples
 from vereda.clean.jobs import clean_statistics
 from vereda.clean.outputs import REMOVAL_REPORT
 from vereda.load.jobs import load_statistics
 from vereda.plans import jobs
 from vereda.plans.refresh import PHASES, Refresh, RefreshFailed, chosen_phases
+from vereda.reports import views
 from vereda.warehouse.constraints import all_violations
 from vereda.warehouse.jobs import export_documents
+from vereda.warehouse.model import Warehouse
 from vereda.warehouse.schema import TABLES
 
 
@@ -93,6 +95,24 @@ def test_the_removal_report_balances(spark, awkward, refreshed, tmp_path):
         assert unusable + repeated + kept == input_rows and min(unusable, repeated) >= 0
 
 
+@pytest.mark.parametrize("phases", [{"only": "publish"}, {"start": "publish", "skip_documents": True}])
+def test_every_view_is_computed_and_counted_once(spark, awkward, refreshed, caplog, settings, phases):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    with caplog.at_level(logging.INFO, "vereda"), file_scans(spark) as scans:
+        Refresh(spark, awkward, str(refreshed[0])).run(**phases)
+    counted = [message.partition(":")[0] for message in caplog.messages if message.startswith("vw_")]
+    assert sorted(counted) == sorted(views.BASE_VIEWS)
+    assert sum("migration_risk.parquet" in scan for scan in scans) == 1
+
+
+def test_a_loaded_warehouse_is_shared_with_its_facts_joined_in_place(spark, awkward, refreshed, as_if_large):
+    refresh = Refresh(spark, awkward, str(refreshed[0]), shared_name="loaded")
+    refresh.run(only="publish")
+    plain, shared = map(views.demographics, (refresh.warehouse(), Warehouse.open(spark, f"{refresh.out_dir}/live")))
+    assert "migrant_id" in shuffle_keys(plain) and "migrant_id" not in shuffle_keys(shared)
+    assert tuples(shared) == tuples(plain) != []
+
+
 def test_a_second_run_replaces_the_first(spark, awkward, refreshed):
     out_dir, first = refreshed
     sizes = table_sizes(spark, out_dir)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand.calls import AUDITED_PROCS, CallByCall
-from tests.support import assert_same_rows, file_scans, read_table, sql_rows, tuples, write_tables
+from tests.support import assert_same_rows, file_scans, read_table, shuffle_keys, sql_rows, tuples, write_tables
 from vereda.reports import flows, jobs, live_views, sql, views
 from vereda.storage import catalog
 from vereda.storage.catalog import Layout, SharedTables
@@ -43,11 +43,6 @@ def sizes_by_sql(folder, audit):
     return sorted([summary, *(tuple(row.values()) for row in sql_rows(folder, statement))])
 
 
-def shuffle_keys(rows):
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return " ".join(re.findall(r"Exchange hashpartitioning\((.*)\)", plan))
-
-
 def spoil_other_folders(table, kept):
     """Make it an error to open any of a table's folders but those named."""
     spoiled = [file for file in Path(table).glob("*/*.parquet") if file.parent.name not in kept]

@@ -9,9 +9,9 @@ phase can be run alone, and a stopped run can be taken up at the phase that fail
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,9 +137,9 @@ class Refresh:
             raise FileNotFoundError(f"no warehouse is published under {self.out_dir}; run the load phase")
         return warehouse
 
-    def publish(self) -> None:
+    def publish(self, counted: Iterable[str] = tuple(BASE_VIEWS)) -> None:
         register_views(self.warehouse())
-        for_each(self.spark, BASE_VIEWS, lambda name: log.info("%s: %d rows", name, self.spark.table(name).count()))
+        for_each(self.spark, counted, lambda name: log.info("%s: %d rows", name, self.spark.table(name).count()))
         if self.shared_name:
             share_output(self.spark, self.out_dir, self.shared_name)
 
@@ -161,11 +161,14 @@ class Refresh:
         if check_feeds and "extract" in phases:
             for feed in self.absent_feeds():
                 log.warning("nothing has come from the %s", feed)
-        outcomes = []
+        steps, outcomes = {phase: getattr(self, phase) for phase in PHASES}, []
+        if "export" in phases:
+            # The export counts its views as it writes them, so they are computed only then.
+            steps["publish"] = partial(self.publish, [name for name in BASE_VIEWS if name not in EXPORTS])
         for phase in phases:
             began, error = time.monotonic(), None
             try:
-                getattr(self, phase)()
+                steps[phase]()
             except Exception as failure:
                 error = failure
             outcomes.append(PhaseOutcome(phase, error is None, time.monotonic() - began))
