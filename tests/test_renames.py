@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import plans_run, tuples
 from vereda.operators import renames
 from vereda.operators.frames import literal_table
 from vereda.operators.scans import Timeline
@@ -66,6 +66,19 @@ def test_long_chains_take_few_passes_whether_they_succeed_or_fail(settle):
     assert settle(members, events)[1] <= 5
 
 
+def test_a_long_log_of_sought_after_names_takes_few_passes(settle):
+    pick = random.Random(0).randrange
+    members = [("all", member, f"name {member}") for member in range(10)]
+    events = [("all", pick(10), f"name {pick(20)}") for _ in range(1200)]
+    assert settle(members, events, per_block=400)[1] <= 3
+
+
+def test_chains_across_many_stretches_take_few_passes_and_are_never_broadcast(spark, settle):
+    with plans_run(spark, "BroadcastExchange") as broadcasts:
+        assert settle(*chain("blocked", 100, "name 99"), per_block=10)[1] <= 5
+    assert broadcasts and not [step for step in broadcasts if "flips" in step]
+
+
 def test_no_members_and_no_events(settle):
     assert settle([], []) == (0, 0)
 
