@@ -138,6 +138,22 @@ def test_a_hot_key_gets_no_buckets_and_scattered_values_no_folders(spark, monkey
     assert Layout("hot", "id").suited_to(rows, buckets=64) == Layout()
 
 
+@pytest.mark.parametrize("rows", [0, 1_500_000, 15_000_000, 90_000_000, 60_000_000_000])
+def test_buckets_multiply_rather_than_grow(rows):
+    assert rows / catalog.buckets_for(rows) <= 1_000_000
+
+
+def test_no_table_gets_more_buckets_than_spark_accepts(spark):
+    assert catalog.buckets_for(10**13) <= int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+
+def test_flows_are_the_same_over_more_buckets(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog, "ROWS_PER_BUCKET", len(read_table(awkward, "migrations")) // 5)
+    counted = jobs.migration_flows(spark, awkward, location=str(tmp_path))
+    assert SharedTables.at(spark, str(tmp_path)).buckets() > 4
+    assert_same_rows(counted, sql_rows(awkward, sql.MIGRATION_FLOWS))
+
+
 def test_facts_of_some_years_are_read_without_the_others(spark, small_sample, awkward, tmp_path):
     facts.publish_facts(Warehouse.open(spark, awkward), str(tmp_path))
     written = facts.publish_facts(Warehouse.open(spark, small_sample), str(tmp_path))

@@ -17,7 +17,10 @@ from vereda.concurrency import for_each
 from vereda.storage import files
 from vereda.storage.editions import Edition, current_edition, new_edition, published_editions
 
-ROWS_PER_BUCKET = 8_000_000
+# One task sorts, groups and joins a whole bucket, and holds some hundred bytes for each of its rows.
+ROWS_PER_BUCKET = 1_000_000
+# The highest power of two that Spark accepts by default.
+MAX_BUCKETS = 65_536
 MAX_PARTITIONS = 1000
 # A bucket is read by one task, so a table with a bucket of this many times the usual size is not bucketed.
 MAX_BUCKET_SKEW = 4
@@ -60,7 +63,7 @@ class Layout:
 
 def buckets_for(rows: int) -> int:
     """Enough buckets for so many rows. It is a power of two, so that it seldom changes as a table grows."""
-    return max(4, 1 << (rows // ROWS_PER_BUCKET).bit_length())
+    return min(MAX_BUCKETS, max(4, 1 << (rows // ROWS_PER_BUCKET).bit_length()))
 
 
 class SharedTables:
